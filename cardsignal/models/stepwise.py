@@ -1,0 +1,121 @@
+"""Boosting one MLlib tree at a time, for what MLlib's own boosting loop cannot do.
+
+That is: other losses, a fresh weighted sample for every tree, a start from the mean label with
+every tree shrunk, and stopping as soon as patience runs out. A tree costs more this way, because
+MLlib prepares the cards anew for each.
+"""
+
+from contextlib import ExitStack, closing
+from dataclasses import dataclass
+
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardsignal.models.boosting import BoostedTrees, FoldModel
+from cardsignal.models.ensembles import weighted_sum
+from cardsignal.models.objectives import OBJECTIVES, Objective
+from cardsignal.models.validation import LossCurve
+from cardsignal.operators.metrics import metric
+from cardsignal.operators.sampling import GradientRates, gradient_weight
+from cardsignal.sources.scratch import temporary_table
+
+TREES_BETWEEN_STORES = 10
+# Keeps the Newton step defined for a card that is already predicted perfectly.
+MIN_HESSIAN = 1e-12
+
+
+@dataclass(frozen=True)
+class StepwiseBoosting(BoostedTrees):
+    """Newton boosting: each tree fits -gradient / Hessian, with the Hessian as weight.
+
+    Attributes:
+        objective: ``squared``, ``logistic`` or ``quartic``. Early stopping watches this loss.
+        gradient_rates: If set, each tree after the first is fitted to a sample by gradient size.
+    """
+
+    objective: str = "squared"
+    gradient_rates: GradientRates | None = None
+
+    def __post_init__(self):
+        super().__post_init__()
+        if self.objective not in OBJECTIVES:
+            raise ValueError(f"the objective must be one of {', '.join(OBJECTIVES)}")
+
+    @property
+    def _loss(self) -> Objective:
+        return OBJECTIVES[self.objective]
+
+    def _to_prediction(self, score: Column) -> Column:
+        return self._loss.to_prediction(score)
+
+    def _fit_fold(self, cards: DataFrame, fold: int) -> FoldModel:
+        size, mean = cards.where(f"fold != {fold}").selectExpr("count(*)", "avg(label)").first()
+        start = self._loss.start(mean)
+        prediction = self._to_prediction(F.col("score"))
+        labels = (F.expr(f"if(fold {side} {fold}, label, NULL)") for side in ("!=", "="))
+        losses = [metric(self._loss.metric, label, prediction) for label in labels]
+
+        trees, curve = [], LossCurve(self.max_iterations, self.patience)
+        with closing(_Scores(cards.withColumn("score", F.lit(start)), self.learning_rate)) as scores:
+            while not curve.has_stopped:
+                training = scores.table.where(f"fold != {fold}")
+                trees.append(self._grow_tree(training, size, self._seed_of(fold), len(trees)))
+                scores.add(trees[-1])
+                curve.record(*scores.table.agg(*losses).first())
+        kept = trees[: curve.best_iteration]
+        return FoldModel(weighted_sum(kept, [self.learning_rate] * len(kept)), curve, start)
+
+    def _grow_tree(
+        self, training: DataFrame, size: int, seed: int, trees_so_far: int
+    ) -> DecisionTreeRegressionModel:
+        label, score, gradient = F.col("label"), F.col("score"), F.col("gradient")
+        seed = seed + trees_so_far
+        rows = training.withColumn("gradient", self._loss.gradient(label, score))
+        weight = F.lit(1.0)
+        if self.gradient_rates is not None and trees_so_far:
+            weight = gradient_weight(rows, "card_id", size, self.gradient_rates, seed)
+        # Raising the Hessian limits a card's step without moving the point where steps cancel.
+        floor = F.abs(gradient) / self._loss.max_step
+        hessian = F.greatest(self._loss.hessian(label, score), floor, F.lit(MIN_HESSIAN))
+        steps = rows.select(
+            "features", (-gradient / hessian).alias("label"), (weight * hessian).alias("weight")
+        )
+        # A forest of one, since only forests can sample cards and inputs.
+        learner = RandomForestRegressor(
+            numTrees=1, bootstrap=False, weightCol="weight", seed=seed, **self._tree_settings()
+        )
+        return learner.fit(steps.where("weight > 0")).trees[0]
+
+
+class _Scores:
+    """Cards with the ``score`` of all trees so far.
+
+    The newest trees are applied on the fly. Every few trees the scores are stored in the shared
+    folder, so an iteration never gets dearer and a lost executor costs only a reread.
+    """
+
+    def __init__(self, table: DataFrame, learning_rate: float):
+        self.table = self._stored = table
+        self._learning_rate = learning_rate
+        self._newest: list[DecisionTreeRegressionModel] = []
+        self._resources = ExitStack()
+
+    def add(self, tree: DecisionTreeRegressionModel) -> None:
+        self._newest.append(tree)
+        steps = weighted_sum(self._newest, [self._learning_rate] * len(self._newest))
+        stepped = steps.transform(self._stored).withColumn("score", F.expr("score + prediction"))
+        self.table = stepped.drop("prediction")
+        if len(self._newest) == TREES_BETWEEN_STORES:
+            self._store()
+
+    def close(self) -> None:
+        self._resources.close()
+
+    def _store(self) -> None:
+        partitions = self._stored.rdd.getNumPartitions()
+        with self._resources.pop_all():
+            stored = self._resources.enter_context(temporary_table(self.table))
+        self.table = self._stored = stored.coalesce(partitions).persist()
+        self._resources.callback(self._stored.unpersist)
+        self._newest = []

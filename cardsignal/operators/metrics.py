@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsignal.functions import losses
+from cardsignal.functions.literals import array_sql
 from cardsignal.operators.ranking import running_total
 
 POOLED_FOLD = 0
@@ -72,11 +73,11 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.00
     That moves its distribution function by less than 1 / k, and the AUC by less than 2 / k.
     """
     points = int(2 / tolerance) + 1
-    levels = ", ".join(f"{(point + 0.5) / points!r}D" for point in range(points))
+    levels = array_sql(((point + 0.5) / points for point in range(points)), "double")
 
     def quantiles(label: int) -> Column:
         values = f"if(label = {label}, prediction, NULL)"
-        return F.expr(f"percentile_approx({values}, array({levels}), {4 * points})")
+        return F.expr(f"percentile_approx({values}, {levels}, {4 * points})")
 
     sketches = scored.groupBy(*by).agg(
         F.struct(*_class_counts()).alias("sizes"),

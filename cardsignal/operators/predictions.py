@@ -69,7 +69,7 @@ def require_runs(predictions: DataFrame, runs: Sequence[str]) -> None:
 
 
 def line_up(cards: DataFrame, predictions: DataFrame, runs: Sequence[str]) -> DataFrame:
-    """``card_id``, ``split``, ``target`` and ``predictions``: an array in the order of ``runs``.
+    """``cards`` with their ``split`` and ``predictions``: an array in the order of ``runs``.
 
     A prediction that a run lacks is null. One grouping does the work of a join per run, and it
     fails if a run has a card twice in one split.
@@ -87,8 +87,7 @@ def line_up(cards: DataFrame, predictions: DataFrame, runs: Sequence[str]) -> Da
         .where(f"if(copies > 1, {refusal}, true)")
         .drop("copies")
     )
-    labelled = cards.select("card_id", split_of("target").alias("split"), "target")
-    return labelled.join(lined_up, ["card_id", "split"])
+    return cards.withColumn("split", split_of("target")).join(lined_up, ["card_id", "split"])
 
 
 def fully_covered(lined_up: DataFrame) -> DataFrame:

@@ -7,12 +7,18 @@ added. Only those totals, one row per bucket, ever meet in a task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cardsignal.sources.scratch import checkpoint
 
 HASH_BUCKET_BITS = 12
+TOP_ROWS_LIMIT = 50_000
+
+
+def seeded_draw(key: str, seed: int | str) -> Column:
+    """A 64-bit random number that depends only on ``seed`` and the column ``key``."""
+    return F.xxhash64(F.lit(str(seed)), key)
 
 
 def shuffled_rank(rows: DataFrame, key: str, seed: int | str, by: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +26,7 @@ def shuffled_rank(rows: DataFrame, key: str, seed: int | str, by: Sequence[str]
 
     The order depends on ``seed`` and the unique ``key`` alone, not on the layout of the rows.
     """
-    draw = F.xxhash64(F.lit(str(seed)), key)
+    draw = seeded_draw(key, seed)
     bucketed = rows.withColumn("_number", F.shiftright(draw, 64 - HASH_BUCKET_BITS))
     return _accumulate(bucketed, by, [draw, F.col(key)], F.lit(1), "rank", "group_size")
 
@@ -30,6 +36,13 @@ def ordered_rank(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = (
     return running_total(rows, F.lit(1), order, by, name="rank", total_name="group_size")
 
 
+def row_at(rows: DataFrame, order: Sequence[Column], rank: int) -> Row:
+    """The row that ``ordered_rank`` would give ``rank``. Near the top, no full sort is needed."""
+    if rank <= TOP_ROWS_LIMIT:
+        return rows.orderBy(*order).limit(rank).offset(rank - 1).collect()[0]
+    return ordered_rank(rows, order).where(F.col("rank") == rank).drop("rank", "group_size").first()
+
+
 def running_total(
     rows: DataFrame,
     value: Column,

@@ -1,12 +1,13 @@
 """Seeded folds, permutations and samples that do not depend on how the rows are laid out."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.operators.ranking import ordered_rank, shuffled_rank
+from cardsignal.operators.ranking import ordered_rank, row_at, seeded_draw, shuffled_rank
 
 FOLDS = 11
 STRATIFIED_FOLDS = 5
@@ -25,6 +26,11 @@ class GradientRates:
         if self.top < 0 or self.other <= 0 or self.top + self.other > 1:
             raise ValueError("the rates must be positive and add up to at most 1")
 
+    @property
+    def other_weight(self) -> float:
+        """The weight with which the drawn rows stand for all that were not kept."""
+        return (1 - self.top) / self.other
+
 
 def assign_folds(
     rows: DataFrame,
@@ -78,13 +84,37 @@ def sample_by_gradient(
     ).drop("rank", "group_size")
     weight = (
         F.when(F.col("is_top"), 1.0)
-        .when(F.col("rank") <= F.col("_draws"), (1 - rates.top) / rates.other)
+        .when(F.col("rank") <= F.col("_draws"), rates.other_weight)
         .otherwise(0.0)
     )
     drawn = shuffled_rank(marked, key, seed, [*by, "is_top"])
     return drawn.withColumn("weight", weight).drop("rank", "group_size", "_draws")
 
 
+def gradient_weight(
+    rows: DataFrame, key: str, size: int, rates: GradientRates, seed: int | str
+) -> Column:
+    """The weights of ``sample_by_gradient`` for one group of ``size`` rows, as an expression.
+
+    Only the two rows at which the weight changes are looked up, so wide rows are never shuffled.
+    """
+    rest, draws = size - math.floor(size * rates.top), math.floor(size * rates.other)
+    if rest == 0:
+        return F.lit(1.0)
+    magnitude, draw, tie = F.abs("gradient"), seeded_draw(key, seed), F.col(key)
+    narrow = rows.select("gradient", draw.alias("draw"), key)
+
+    edge = row_at(narrow, [magnitude, tie.desc()], rest)
+    limit = abs(edge.gradient)
+    is_top = (magnitude > limit) | ((magnitude == limit) & (tie < edge[key]))
+    if draws == 0:
+        return is_top.cast("double")
+
+    last = row_at(narrow.where(~is_top), [draw, tie], draws)
+    is_drawn = (draw < last.draw) | ((draw == last.draw) & (tie <= last[key]))
+    return F.when(is_top, 1.0).when(is_drawn, rates.other_weight).otherwise(0.0)
+
+
 def first_rows(rows: DataFrame, count: int, leading: str) -> DataFrame:
     """The first ``count`` rows by ``leading`` and then by every other column, nulls last."""
     order = [leading, *(column for column in rows.columns if column != leading)]

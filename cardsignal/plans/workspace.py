@@ -14,7 +14,7 @@ from cardsignal.features.table import feature_table
 from cardsignal.session import side_by_side
 from cardsignal.sources import tables
 from cardsignal.sources.scratch import scratch_folder
-from cardsignal.sources.stages import StageStore, fingerprint
+from cardsignal.sources.stages import Stage, StageStore, fingerprint
 
 
 @dataclass(frozen=True)
@@ -58,33 +58,33 @@ class Workspace:
     def stack_dir(self) -> str:
         return f"{self.output_dir}/stack"
 
-    def card_features(self) -> DataFrame:
+    def card_features(self) -> Stage:
         """The stored features of the card tables."""
         return self.stages.table(
             "card_features",
             self._origin(*tables.CARD_TABLES),
             lambda: card_features(tables.read_cards(self.spark, self.data_dir), self.settings),
-        ).rows
+        )
 
-    def profile(self, spec: ProfileSpec) -> DataFrame:
+    def profile(self, spec: ProfileSpec) -> Stage:
         """The stored profile of the log that the spec's prefix names."""
         log = tables.LOG_TABLES[spec.prefix]
 
         def build() -> DataFrame:
             return card_profile(tables.read_table(self.spark, self.data_dir, log), spec, self.settings)
 
-        return self.stages.table(f"{spec.prefix}_profile", [self._origin(log), spec], build).rows
+        return self.stages.table(f"{spec.prefix}_profile", [self._origin(log), spec], build)
 
     def features(self) -> DataFrame:
         """The stored feature table; only its missing or outdated stages are computed."""
-        parts: list[Callable[[], DataFrame]] = [
+        parts: list[Callable[[], Stage]] = [
             self.card_features,
             lambda: self.profile(self.history_spec),
             lambda: self.profile(self.recent_spec),
         ]
 
         def build() -> DataFrame:
-            return feature_table(*side_by_side(self.spark, lambda part: part(), parts))
+            return feature_table(*side_by_side(self.spark, lambda part: part().rows, parts))
 
         return self.stages.table("feature_table", self.features_origin(), build).rows
 

@@ -19,7 +19,7 @@ ALL_CARDS_SQL = """
 
 def entity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored row per card: outlier label, tenure, target encodings and indicators."""
-    return Workspace.fresh(spark, data_dir).card_features()
+    return Workspace.fresh(spark, data_dir).card_features().rows
 
 
 _ENCODINGS_SQL = ", ".join(

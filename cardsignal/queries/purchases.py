@@ -9,7 +9,7 @@ from cardsignal.functions.arithmetic import divide_to_infinity
 from cardsignal.operators.predictions import union_tagged
 from cardsignal.plans import ingest
 from cardsignal.sources.scratch import scratch_folder
-from cardsignal.sources.tables import LOG_TABLES, read_logs, read_table
+from cardsignal.sources.tables import LOG_TABLES, SCHEMAS, SOURCE_TABLES, read_logs, read_table
 
 PER_MILLE_LEVELS = (10, 250, 500, 750, 950, 990, 999)
 QUANTILE_ACCURACY = 5_000
@@ -180,6 +180,32 @@ VALIDATE_TRANSACTIONS_SQL = f"""
 """
 
 
+def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the four source tables with narrower numeric types, and report the choice of each."""
+    return ingest.narrow_tables(spark, data_dir, scratch_folder(spark, "narrowed"))
+
+
+_RANGES_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind,
+               min({column})::DOUBLE AS min_value, max({column})::DOUBLE AS max_value FROM {table}"""
+    for table in SOURCE_TABLES
+    for column, kind in map(str.split, SCHEMAS[table].split(", "))
+    if kind != "string"
+)
+
+NARROW_TYPES_SQL = f"""
+    SELECT table_name, column_name, min_value, max_value, CASE
+        WHEN min_value IS NULL THEN kind
+        WHEN kind = 'double' THEN if(greatest(-min_value, max_value) < 3.4028234e38, 'float', kind)
+        WHEN min_value > -128 AND max_value < 127 THEN 'tinyint'
+        WHEN min_value > -32768 AND max_value < 32767 THEN 'smallint'
+        WHEN min_value > -2147483648 AND max_value < 2147483647 THEN 'int'
+        ELSE 'bigint'
+    END AS narrow_type
+    FROM ({_RANGES_SQL})
+"""
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each log's raw amounts, within 0.02% in rank, to show where the cap cuts."""
     amount = F.col("purchase_amount")

@@ -10,8 +10,8 @@ REPORT_SCHEMA = "feature string, importance double, folds bigint, position int"
 
 def write_importance_report(fold_importances: DataFrame, folder: str) -> None:
     """Write one run's mean importances, highest first, to ``<folder>/importance.csv``."""
-    ranked = rank_importance(fold_importances).drop("run").repartition(1)
-    writer = csv_writer(ranked.sortWithinPartitions("position"))
+    ranked = rank_importance(fold_importances, by=())
+    writer = csv_writer(ranked.coalesce(1).sortWithinPartitions("position"))
     writer.save(f"{folder}/importance.csv", mode="overwrite")
 
 

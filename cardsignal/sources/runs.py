@@ -18,7 +18,7 @@ from cardsignal.operators.predictions import SPLITS, scored_rows
 from cardsignal.session import side_by_side, small_table
 from cardsignal.sources import files
 from cardsignal.sources.csv_files import csv_writer, scan_csv
-from cardsignal.sources.scratch import WorkingTable
+from cardsignal.sources.scratch import temporary_table
 
 PREDICTION_FILE_SCHEMA = "card_id string, target double"
 
@@ -109,8 +109,7 @@ def write_runs(predictions: DataFrame, root: str, folders: Mapping[str, str]) ->
     ).where("slot > 0")
 
     # Laid out by run and split first, each file's write reads only its own rows.
-    with WorkingTable(spark, "runs") as working:
-        laid_out = working.write(numbered, partition_by=("slot", "split"))
+    with temporary_table(numbered, partition_by=("slot", "split")) as laid_out:
         filled = set(laid_out.select("slot", "split").distinct().collect())
 
         def write(part: tuple[int, str]) -> None:

@@ -6,6 +6,8 @@ Intermediate results live here rather than on executors, so losing an executor n
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,33 +43,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class WorkingTable:
-    """A Parquet table that is rewritten many times, such as the state of a training loop.
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed again when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
 
-    Unlike a chain of checkpoints, it keeps only its newest version on disk.
-    """
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        self._purpose = purpose
-        self._folder: str | None = None
-
-    def __enter__(self) -> "WorkingTable":
-        return self
-
-    def __exit__(self, *_exception) -> None:
-        self._remove_own_folder()
-
-    def write(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Store ``rows``, which may derive from the previous version, and read them back."""
-        folder = scratch_folder(self._spark, self._purpose)
+@contextmanager
+def temporary_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``rows`` stored as Parquet until the block ends. Unlike a checkpoint, it leaves nothing."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, "table") as folder:
         rows.write.partitionBy(list(partition_by)).parquet(folder)
-        self._remove_own_folder()
-        self._folder = folder
-        return self._spark.read.schema(rows.schema).parquet(files.literal(folder))
-
-    def _remove_own_folder(self) -> None:
-        if self._folder is not None:
-            system, location = files.locate(self._spark, self._folder)
-            system.delete(location, True)
-            self._folder = None
+        yield spark.read.schema(rows.schema).parquet(files.literal(folder))

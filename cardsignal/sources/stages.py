@@ -4,13 +4,14 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, is_dataclass
 from datetime import date
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsignal.session import side_by_side
 from cardsignal.sources import files
 
 logger = logging.getLogger(__name__)
@@ -58,13 +59,35 @@ class StageStore:
 
     def once(self, name: str, depends_on: Any, job: Callable[[], Any]) -> Any:
         """Run ``job`` unless it has finished before; either way return its small JSON result."""
-        path = f"{self._home(name, depends_on)}.json"
-        if files.exists(self.spark, path):
-            logger.info("%s has finished before", name)
-        else:
+        path = self._record(name, depends_on)
+        if not files.exists(self.spark, path):
             files.commit_json(self.spark, path, job())
         return files.read_json(self.spark, path)
 
+    def each(
+        self,
+        name: str,
+        depends_on: Any,
+        items: Sequence,
+        job: Callable[[Any], Any],
+        prepare: Callable[[], int],
+    ) -> list:
+        """Run ``job`` once per item, as ``once`` does, and return all results in order.
+
+        Only if an item is still due is ``prepare`` called, first; it sets up what the jobs share
+        and says how many of them may run side by side.
+        """
+        due = [i for i in items if not files.exists(self.spark, self._record(name, [depends_on, i]))]
+        logger.info("%s: %d of %d are still to do", name, len(due), len(items))
+
+        def result_of(item: Any) -> Any:
+            return self.once(name, [depends_on, item], lambda: job(item))
+
+        return side_by_side(self.spark, result_of, items, at_once=prepare() if due else 1)
+
+    def _record(self, name: str, depends_on: Any) -> str:
+        return f"{self._home(name, depends_on)}.json"
+
     def _home(self, name: str, depends_on: Any) -> str:
         return f"{files.below(self.root, name)}/{digest(depends_on)}"
 
