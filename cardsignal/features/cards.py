@@ -18,7 +18,7 @@ ENCODED_LABELS = {"outlier_prob": "outliers", "target_mean": "target"}
 
 def flag_outliers(cards: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Add the 0/1 label ``outliers``; it is null for a card without a target."""
-    return cards.withColumn("outliers", flag_below(F.col("target"), settings.outlier_below))
+    return cards.withColumn("outliers", flag_below("target", settings.outlier_below))
 
 
 def drop_outliers(cards: DataFrame) -> DataFrame:
@@ -28,11 +28,11 @@ def drop_outliers(cards: DataFrame) -> DataFrame:
 
 def add_tenure(cards: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Read ``first_active_month`` as a date; add its ``quarter`` and its age, ``elapsed_time``."""
-    activation = F.col("first_active_month")
-    return cards.withColumn("first_active_month", dates.parse_month(activation)).withColumns(
+    activation = "first_active_month"
+    return cards.withColumn(activation, dates.parse_month(activation)).withColumns(
         {
             "quarter": F.quarter(activation),
-            "elapsed_time": dates.whole_days(activation, dates.midnight(settings.as_of)),
+            "elapsed_time": dates.whole_days(activation, settings.as_of),
         }
     )
 
@@ -47,7 +47,7 @@ def card_features(cards: DataFrame, settings: FeatureSettings = DEFAULTS) -> Dat
 
 def activation_calendar() -> dict[str, Column]:
     """Optional columns for ``card_features``: where the activation date lies in the calendar."""
-    activation = F.col("first_active_month")
+    activation = "first_active_month"
     parts = dates.calendar_parts(activation)
     return {
         "first_year": F.year(activation),

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from cardsignal.features import purchases
 from cardsignal.features.settings import DEFAULTS, HOLIDAYS, FeatureSettings
-from cardsignal.functions.dates import midnight, whole_days
-from cardsignal.operators.aggregate import Spec, aggregate_by_spec
+from cardsignal.functions.dates import whole_days
+from cardsignal.operators.aggregate import Spec, aggregate_by_spec, aggregate_scattered
+
+# A log in more partitions than this shows each task only one or two purchases of most cards.
+SCATTERED_PARTITIONS = 32
 
 _CALENDAR_PARTS = ("month", "day", "hour", "weekofyear")
+_CODES = (*_CALENDAR_PARTS, "weekday", "weekend", "authorized_flag", "category_1", "category_3")
 _CATEGORY_MEANS = tuple(f"{category}_purchase_mean" for category in purchases.AMOUNT_CATEGORIES)
 _SPAN_INPUTS = ("purchase_date_min", "purchase_date_max", "card_id_size")
 
@@ -31,7 +35,12 @@ class ProfileSpec:
             column: [name for name in names if f"{column}_{name}" in wanted]
             for column, names in self.statistics.items()
         }
-        return replace(self, statistics={column: names for column, names in kept.items() if names})
+        return self.updated(kept)
+
+    def updated(self, changes: Spec) -> "ProfileSpec":
+        """The spec with other statistics for some columns. A column given none is left out."""
+        merged = {**self.statistics, **changes}
+        return replace(self, statistics={name: kept for name, kept in merged.items() if kept})
 
 
 _MEAN = ("mean",)
@@ -76,38 +85,48 @@ HISTORY = ProfileSpec(
 )
 
 
-def card_profile(raw: DataFrame, spec: ProfileSpec, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+def card_profile(
+    raw: DataFrame, spec: ProfileSpec, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
     """Clean a raw log, derive the purchase features and roll them up by card.
 
     If the spec has the first and last purchase time and the row count, the columns of
     ``activity_span`` are added as well.
     """
-    rows = purchases.clean_purchases(raw, settings)
+
+    def derive(rows: DataFrame) -> DataFrame:
+        dated = purchases.add_holiday_countdowns(purchases.add_calendar_parts(rows), settings)
+        return purchases.add_amount_terms(dated, settings)
+
+    cleaned = purchases.clean_purchases(raw, settings)
     if any(column in spec.statistics for column in _CATEGORY_MEANS):
-        rows = purchases.add_category_amounts(rows, _MEAN)
-    rows = purchases.add_calendar_parts(rows)
-    rows = purchases.add_holiday_countdowns(rows, settings)
-    rows = purchases.add_amount_terms(rows, settings)
-    profile = aggregate_by_spec(rows, ["card_id"], spec.statistics, spec.prefix, _CALENDAR_PARTS)
+        cleaned = purchases.add_category_amounts(cleaned, _MEAN)
+
+    outputs = spec.statistics, spec.prefix, _CODES
+    is_wide = sum(map(len, spec.statistics.values())) > len(raw.columns)
+    if is_wide and raw.rdd.getNumPartitions() > SCATTERED_PARTITIONS:
+        profile = aggregate_scattered(cleaned, "card_id", derive, *outputs)
+    else:
+        profile = aggregate_by_spec(derive(cleaned), ["card_id"], *outputs)
 
     span_inputs = [f"{spec.prefix}_{name}" for name in _SPAN_INPUTS]
     if not set(span_inputs) <= set(profile.columns):
         return profile
-    span = activity_span(*map(F.col, span_inputs), settings.as_of)
+    span = activity_span(*span_inputs, settings.as_of)
     return profile.withColumns({f"{spec.prefix}_{name}": value for name, value in span.items()})
 
 
-def activity_span(first: Column, last: Column, count: Column, as_of: date) -> dict[str, Column]:
+def activity_span(first: str, last: str, count: str, as_of: date) -> dict[str, Column]:
     """The days a card was active, in all and per purchase, and since its last and first one."""
     active_days = whole_days(first, last)
     return {
         "purchase_date_diff": active_days,
         "purchase_date_average": F.try_divide(active_days, count),
-        "purchase_date_uptonow": whole_days(last, midnight(as_of)),
-        "purchase_date_uptomin": whole_days(first, midnight(as_of)),
+        "purchase_date_uptonow": whole_days(last, as_of),
+        "purchase_date_uptomin": whole_days(first, as_of),
     }
 
 
-def activation_offsets(activation: Column, first: Column, last: Column) -> dict[str, Column]:
+def activation_offsets(activation: str, first: str, last: str) -> dict[str, Column]:
     """The days from a card's activation to its first and last purchase; they may be negative."""
     return {"first_buy": whole_days(activation, first), "last_buy": whole_days(activation, last)}

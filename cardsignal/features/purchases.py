@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.features.settings import DEFAULTS, FeatureSettings
 from cardsignal.functions import dates
-from cardsignal.functions.cleaning import cap_values, map_codes, nan_to_null, null_sentinels
+from cardsignal.functions.cleaning import cap_values, fill_default, map_codes, null_sentinels
 from cardsignal.operators.aggregate import add_group_statistics
 
 # Text codes of the yes/no flags and of the payment plan.
@@ -24,34 +24,31 @@ def clean_purchases(
 
     Unreadable times and codes become null. If ``strict``, a flag other than Y or N fails the job.
     """
-    plan = F.coalesce("category_3", F.lit(settings.default_plan))
-    region = nan_to_null(F.col("category_2"))
-    amount = nan_to_null(F.col("purchase_amount"))
     return raw.withColumns(
         {
-            "purchase_date": dates.parse_timestamp(F.col("purchase_date")),
-            "purchase_amount": cap_values(amount, settings.amount_cap),
-            "installments": null_sentinels(F.col("installments"), settings.unknown_installments),
-            "authorized_flag": map_codes(F.col("authorized_flag"), FLAG_CODES, strict),
-            "category_1": map_codes(F.col("category_1"), FLAG_CODES, strict),
-            "category_2": F.coalesce(region, F.lit(settings.default_region)),
-            "category_3": map_codes(plan, PLAN_CODES),
-            "merchant_id": F.coalesce("merchant_id", F.lit(settings.default_merchant)),
+            "purchase_date": dates.parse_timestamp("purchase_date"),
+            "purchase_amount": cap_values("purchase_amount", settings.amount_cap),
+            "installments": null_sentinels("installments", settings.unknown_installments),
+            "authorized_flag": map_codes("authorized_flag", FLAG_CODES, strict=strict),
+            "category_1": map_codes("category_1", FLAG_CODES, strict=strict),
+            "category_2": fill_default("category_2", float(settings.default_region)),
+            "category_3": map_codes("category_3", PLAN_CODES, settings.default_plan),
+            "merchant_id": fill_default("merchant_id", settings.default_merchant),
         }
     )
 
 
 def add_calendar_parts(purchases: DataFrame) -> DataFrame:
     """Add ``month``, ``day``, ``hour``, ``weekofyear``, ``weekday`` and ``weekend``."""
-    return purchases.withColumns(dates.calendar_parts(F.col("purchase_date")))
+    return purchases.withColumns(dates.calendar_parts("purchase_date"))
 
 
 def add_holiday_countdowns(purchases: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Add the days left until each holiday, or 0 if it is past or far away."""
     countdowns = dates.holiday_countdowns(
-        F.col("_age"), settings.as_of, settings.holidays, settings.holiday_horizon
+        "_age", settings.as_of, settings.holidays, settings.holiday_horizon
     )
-    return purchases.withColumn("_age", _age_days(settings)).withColumns(countdowns).drop("_age")
+    return _with_age(purchases, settings).withColumns(countdowns).drop("_age")
 
 
 def add_amount_terms(purchases: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
@@ -59,13 +56,15 @@ def add_amount_terms(purchases: DataFrame, settings: FeatureSettings = DEFAULTS)
 
     A zero divisor gives null: one infinite price would spoil every statistic of its card.
     """
-    amount, months = F.col("purchase_amount"), F.col("month_diff")
-    return purchases.withColumns(
-        {
-            "price": F.try_divide(amount, "installments"),
-            "month_diff": dates.month_diff(_age_days(settings), F.col("month_lag")),
-        }
-    ).withColumns({"duration": amount * months, "amount_month_ratio": F.try_divide(amount, months)})
+    terms = {
+        "price": F.expr("try_divide(purchase_amount, installments)"),
+        "month_diff": dates.month_diff("_age", "month_lag"),
+    }
+    weighted = {
+        "duration": F.expr("purchase_amount * month_diff"),
+        "amount_month_ratio": F.expr("try_divide(purchase_amount, month_diff)"),
+    }
+    return _with_age(purchases, settings).withColumns(terms).withColumns(weighted).drop("_age")
 
 
 def add_category_amounts(
@@ -78,5 +77,5 @@ def add_category_amounts(
     return add_group_statistics(purchases, AMOUNT_CATEGORIES, wanted, within)
 
 
-def _age_days(settings: FeatureSettings) -> Column:
-    return dates.whole_days(F.col("purchase_date"), dates.midnight(settings.as_of))
+def _with_age(purchases: DataFrame, settings: FeatureSettings) -> DataFrame:
+    return purchases.withColumn("_age", dates.whole_days("purchase_date", settings.as_of))

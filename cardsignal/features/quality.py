@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardsignal.features.purchases import FLAG_CODES, PLAN_CODES
 from cardsignal.features.settings import DEFAULTS, FeatureSettings
-from cardsignal.functions.cleaning import map_codes, nan_to_null, null_sentinels
+from cardsignal.functions.arithmetic import row_sum
+from cardsignal.functions.cleaning import map_codes, null_sentinels
 from cardsignal.functions.dates import parse_timestamp
 
 
@@ -28,18 +29,20 @@ def quality_report(
 
 
 def _row_rules(settings: FeatureSettings) -> dict[str, Column]:
-    amount, plan = nan_to_null(F.col("purchase_amount")), F.col("category_3")
-    authorized, remote = (map_codes(F.col(c), FLAG_CODES) for c in ("authorized_flag", "category_1"))
-    installments = null_sentinels(F.col("installments"), settings.unknown_installments)
+    def is_missing(column: str) -> Column:
+        return F.expr(f"nanvl({column}, NULL) IS NULL")
+
+    flags = [map_codes(column, FLAG_CODES) for column in ("authorized_flag", "category_1")]
+    installments = null_sentinels("installments", settings.unknown_installments)
     return {
         "null_card": F.isnull("card_id"),
-        "bad_time": F.isnull(parse_timestamp(F.col("purchase_date"))),
-        "bad_flag": F.isnull(authorized) | F.isnull(remote),
-        "null_amount": F.isnull(amount),
-        "amount_over_cap": amount > settings.amount_cap,
+        "bad_time": F.isnull(parse_timestamp("purchase_date")),
+        "bad_flag": F.isnull(row_sum(flags)),
+        "null_amount": is_missing("purchase_amount"),
+        "amount_over_cap": F.expr("nanvl(purchase_amount, NULL)") > settings.amount_cap,
         "unknown_installments": F.isnull(installments),
-        "null_category_2": F.isnull(nan_to_null(F.col("category_2"))),
-        "null_category_3": F.isnull(plan),
-        "bad_category_3": ~plan.isin(list(PLAN_CODES)),
+        "null_category_2": is_missing("category_2"),
+        "null_category_3": F.isnull("category_3"),
+        "bad_category_3": ~F.col("category_3").isin(list(PLAN_CODES)),
         "null_merchant": F.isnull("merchant_id"),
     }

@@ -34,6 +34,7 @@ class FeatureSettings:
         holidays: The date of each countdown column.
         holiday_horizon: A countdown is 0 from this many days before its holiday.
         card_levels: The codes of each card category that get an indicator.
+        extras: Optional groups of columns for the feature table; see ``features.table.EXTRAS``.
     """
 
     as_of: date = date(2019, 1, 20)
@@ -46,6 +47,7 @@ class FeatureSettings:
     holidays: Mapping[str, date] = field(default_factory=HOLIDAYS.copy)
     holiday_horizon: int = 100
     card_levels: Mapping[str, Sequence[int]] = field(default_factory=CARD_LEVELS.copy)
+    extras: Sequence[str] = ()
 
 
 DEFAULTS = FeatureSettings()

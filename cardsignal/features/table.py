@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.features import periods
+from cardsignal.features.cards import (
+    activation_calendar,
+    outlier_rate_combinations,
+    tenure_interactions,
+)
 from cardsignal.features.profiles import HISTORY, RECENT, activation_offsets
+from cardsignal.features.settings import DEFAULTS, FeatureSettings
 from cardsignal.functions.dates import epoch_seconds
+from cardsignal.functions.names import quoted
 
 LABELS = ("target", "outliers")
 
@@ -28,6 +35,14 @@ NOT_INPUTS = (
 # The category encodings contain each card's own outlier label, so the classifier omits them.
 CARD_CATEGORY_PREFIX = "feature_"
 
+# Groups of columns that the table has only if the settings ask for them.
+EXTRAS = {
+    "activation_calendar": lambda _settings: activation_calendar(),
+    "tenure_interactions": tenure_interactions,
+    "outlier_rate_combinations": outlier_rate_combinations,
+    "lifetime_combinations": lambda _settings: periods.lifetime_values(with_combinations=True),
+}
+
 
 def join_profiles(*tables: DataFrame) -> DataFrame:
     """Join tables of one row per card, keeping a card that only some of them know.
@@ -37,7 +52,9 @@ def join_profiles(*tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.join(right, "card_id", "full"), tables)
 
 
-def feature_table(cards: DataFrame, history: DataFrame, recent: DataFrame) -> DataFrame:
+def feature_table(
+    cards: DataFrame, history: DataFrame, recent: DataFrame, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
     """Join the card features with both profiles and add the features that span them.
 
     The first and last purchase times end up as seconds since 1970.
@@ -45,11 +62,13 @@ def feature_table(cards: DataFrame, history: DataFrame, recent: DataFrame) -> Da
     added = {}
     for prefix in (HISTORY.prefix, RECENT.prefix):
         times = [f"{prefix}_purchase_date_min", f"{prefix}_purchase_date_max"]
-        offsets = activation_offsets(F.col("first_active_month"), *map(F.col, times))
+        offsets = activation_offsets("first_active_month", *times)
         added |= {f"{prefix}_{name}": days for name, days in offsets.items()}
-        added |= {time: epoch_seconds(F.col(time)) for time in times}
+        added |= {time: epoch_seconds(time) for time in times}
     added |= periods.cross_period_sums() | periods.cross_period_ratios()
     added |= periods.blended_prices() | periods.lifetime_values()
+    for name in settings.extras:
+        added |= EXTRAS[name](settings)
     return join_profiles(cards, recent, history).withColumns(added)
 
 
@@ -67,7 +86,7 @@ def select_features(
 ) -> DataFrame:
     """The feature table cut to the key, the labels and the model inputs."""
     inputs = model_inputs(features.columns, dropped, dropped_prefixes)
-    return features.selectExpr("card_id", *LABELS, *inputs)
+    return features.selectExpr("card_id", *LABELS, *map(quoted, inputs))
 
 
 def split_labeled(features: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,8 +97,9 @@ def split_labeled(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 def input_coverage(features: DataFrame) -> DataFrame:
     """Per model input, whether the classifier reads it and how many cards have a value for it."""
     inputs = model_inputs(features.columns)
+    names = [quoted(name) for name in inputs]
     counts = {
-        f"{side}_filled": ", ".join(f"count({name}) FILTER (WHERE {rows})" for name in inputs)
+        f"{side}_filled": ", ".join(f"count({name}) FILTER (WHERE {rows})" for name in names)
         for side, rows in (("train", "target IS NOT NULL"), ("test", "target IS NULL"))
     }
     totals = features.selectExpr(

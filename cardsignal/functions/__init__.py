@@ -1 +1,5 @@
-"""Column expressions. They run inside the JVM and need no shuffle."""
+"""Column expressions. They run inside the JVM and need no shuffle.
+
+Most take column names and build their result from one piece of SQL. Every operator applied to a
+``Column`` is a dozen calls into the JVM, which for a table of 200 features adds up to seconds.
+"""

@@ -1,37 +1,49 @@
-"""Repairs for raw values. Null stays null in all of them."""
+"""Repairs for raw values."""
 
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsignal.functions.literals import literal_sql
+from cardsignal.functions.names import quoted
 
-def nan_to_null(value: Column) -> Column:
-    """Treat NaN as missing. Left alone, Spark would count it and rank it above every number."""
-    return F.nanvl(value, F.lit(None))
 
+def fill_default(column: str, default: str | float) -> Column:
+    """Put ``default`` in place of a missing value. Among doubles, NaN counts as missing."""
+    value = f"nanvl({quoted(column)}, NULL)" if isinstance(default, float) else quoted(column)
+    return F.expr(f"coalesce({value}, {literal_sql(default)})")
 
-def cap_values(value: Column, upper: float) -> Column:
-    """Limit a value from above. ``least`` would turn a null into the limit."""
-    return F.when(value > upper, upper).otherwise(value)
 
+def cap_values(column: str, upper: float) -> Column:
+    """Limit a double from above. Null stays null, which it would not under ``least``.
 
-def null_sentinels(value: Column, sentinels: Collection) -> Column:
+    NaN becomes null too: Spark would count it, and rank it above every number.
+    """
+    value, limit = f"nanvl({quoted(column)}, NULL)", literal_sql(float(upper))
+    return F.expr(f"if({value} > {limit}, {limit}, {value})")
+
+
+def null_sentinels(column: str, sentinels: Collection) -> Column:
     """Replace the codes that stand for "unknown" with null."""
-    return F.when(~value.isin(list(sentinels)), value)
+    codes = ", ".join(map(literal_sql, sentinels or [None]))
+    return F.expr(f"if({quoted(column)} IN ({codes}), NULL, {quoted(column)})")
+
 
+def map_codes(
+    column: str, codes: Mapping[str, int], default: str | None = None, strict: bool = False
+) -> Column:
+    """Translate text codes to numbers, taking a missing one for ``default``.
 
-def map_codes(value: Column, codes: Mapping[str, int], strict: bool = False) -> Column:
-    """Translate text codes to numbers. Anything else gives null, or fails the job if strict."""
-    mapped = F
-    for code, number in codes.items():
-        mapped = mapped.when(value == code, number)
-    if not strict:
-        return mapped
-    expected = F.lit(f"expected one of {', '.join(codes)} but found ")
-    return mapped.otherwise(F.raise_error(F.concat(expected, F.coalesce(value, F.lit("null")))))
+    Anything else gives null, or fails the job if ``strict``.
+    """
+    value = f"coalesce({quoted(column)}, {literal_sql(default)})"
+    cases = " ".join(f"WHEN {literal_sql(code)} THEN {number}" for code, number in codes.items())
+    complaint = literal_sql(f"{column} should be one of {', '.join(codes)} but is ")
+    other = f"raise_error({complaint} || coalesce({value}, 'null'))" if strict else "NULL"
+    return F.expr(f"CASE {value} {cases} ELSE {other} END")
 
 
-def flag_below(value: Column, bound: float) -> Column:
+def flag_below(column: str, bound: float) -> Column:
     """1 where a value is strictly below ``bound``, else 0, so that its mean is a rate."""
-    return (value < bound).cast("int")
+    return F.expr(f"int({quoted(column)} < {literal_sql(bound)})")

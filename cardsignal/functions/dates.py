@@ -6,6 +6,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsignal.functions.literals import literal_sql
+from cardsignal.functions.names import quoted
+
 EPOCH = date(1970, 1, 1)
 DAYS_PER_MONTH = 30
 SATURDAY = 5
@@ -14,61 +17,63 @@ _MONTH = r"(?!0000)\d{4}-\d{2}"
 _TIME = _MONTH + r"-\d{2} \d{2}:\d{2}:\d{2}"
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(column: str) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm:ss``; other text and impossible times give null."""
-    return F.when(text.rlike(rf"\A{_TIME}\z"), text.try_cast("timestamp_ntz"))
+    return _cast_if_written_as(column, _TIME, "timestamp_ntz")
 
 
-def parse_month(text: Column) -> Column:
+def parse_month(column: str) -> Column:
     """Read exactly ``yyyy-MM`` as the first day of that month; anything else gives null."""
-    return F.when(text.rlike(rf"\A{_MONTH}\z"), text.try_cast("date"))
-
+    return _cast_if_written_as(column, _MONTH, "date")
 
-def midnight(day: date) -> Column:
-    """The start of ``day`` as a local time."""
-    return F.expr(f"TIMESTAMP_NTZ '{day:%Y-%m-%d} 00:00:00'")
 
+def whole_days(start: str | date, end: str | date) -> Column:
+    """Full 24-hour periods between two columns or dates, floored: minus 12 hours is -1."""
+    first, last = _local_time(start), _local_time(end)
+    midnights = f"datediff(date({last}), date({first}))"
+    return F.expr(f"{midnights} - bigint({first} + make_dt_interval({midnights}) > {last})")
 
-def whole_days(start: Column, end: Column) -> Column:
-    """Full 24-hour periods from ``start`` to ``end``, floored: minus 12 hours is -1."""
-    span = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
-    towards_zero = F.extract(F.lit("DAY"), span)
-    return towards_zero - (span < F.make_dt_interval(towards_zero)).cast("bigint")
 
-
-def epoch_seconds(time: Column) -> Column:
+def epoch_seconds(column: str) -> Column:
     """Seconds since 1970, reading the local time as if it were UTC."""
-    return (time - midnight(EPOCH)).cast("decimal(20, 6)").cast("double")
+    return F.expr(f"double(CAST({_local_time(column)} - {_local_time(EPOCH)} AS decimal(18, 6)))")
 
 
-def calendar_parts(time: Column) -> dict[str, Column]:
+def calendar_parts(column: str) -> dict[str, Column]:
     """Month, day, hour, ISO week, weekday (Monday is 0) and a weekend flag that is never null."""
-    weekday = F.weekday(time)
+    time = quoted(column)
+    parts = ("month", "day", "hour", "weekofyear", "weekday")
     return {
-        "month": F.month(time),
-        "day": F.dayofmonth(time),
-        "hour": F.hour(time),
-        "weekofyear": F.weekofyear(time),
-        "weekday": weekday,
-        "weekend": F.when(weekday >= SATURDAY, 1).otherwise(0),
+        **{part: F.expr(f"{part}({time})") for part in parts},
+        "weekend": F.expr(f"if(weekday({time}) >= {SATURDAY}, 1, 0)"),
     }
 
 
 def holiday_countdowns(
-    age_days: Column, as_of: date, holidays: Mapping[str, date], horizon: int
+    age_days: str, as_of: date, holidays: Mapping[str, date], horizon: int
 ) -> dict[str, Column]:
     """Per holiday, the whole days left if there are between 1 and ``horizon`` - 1, else 0.
 
-    ``age_days`` is the whole days from the event to ``as_of``. Every countdown differs from it by
-    a constant, so the date arithmetic is done once per row however many holidays there are.
+    The column ``age_days`` holds the whole days from the event to ``as_of``. Every countdown
+    differs from it by a constant, so date arithmetic is done once however many holidays there are.
     """
     countdowns = {}
     for name, holiday in holidays.items():
-        days_left = (age_days + (holiday - as_of).days).cast("int")
-        countdowns[name] = F.when(days_left.between(1, horizon - 1), days_left).otherwise(0)
+        left = f"int({quoted(age_days)} + {(holiday - as_of).days})"
+        countdowns[name] = F.expr(f"if({left} > 0 AND {left} < {horizon}, {left}, 0)")
     return countdowns
 
 
-def month_diff(age_days: Column, month_lag: Column) -> Column:
+def month_diff(age_days: str, month_lag: str) -> Column:
     """A purchase's age in whole 30-day periods plus its lag: the age of its card's cut-off."""
-    return F.floor(age_days / DAYS_PER_MONTH) + month_lag
+    return F.expr(f"floor({quoted(age_days)} / {DAYS_PER_MONTH}) + {quoted(month_lag)}")
+
+
+def _cast_if_written_as(column: str, pattern: str, data_type: str) -> Column:
+    text = quoted(column)
+    return F.expr(rf"if({text} RLIKE r'\A{pattern}\z', try_cast({text} AS {data_type}), NULL)")
+
+
+def _local_time(moment: str | date) -> str:
+    value = quoted(moment) if isinstance(moment, str) else literal_sql(moment)
+    return f"CAST({value} AS timestamp_ntz)"

@@ -1,7 +1,26 @@
-"""Constants that are too long to pass to the JVM one element at a time."""
+"""Python values as SQL constants."""
 
 import json
+import re
 from collections.abc import Iterable
+from datetime import date
+
+
+def literal_sql(value: str | float | date | None) -> str:
+    """SQL for a text, a number, a date or null."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        # How quotes and backslashes are escaped depends on the session, so they go as bytes.
+        is_plain = re.fullmatch(r"[\w ,.:/-]*", value, re.ASCII)
+        return f"'{value}'" if is_plain else f"string(X'{value.encode().hex()}')"
+    if isinstance(value, float):
+        return f"double('{value}')"
+    if isinstance(value, date):
+        return f"DATE '{value:%Y-%m-%d}'"
+    if isinstance(value, int):
+        return str(value)
+    raise TypeError(f"cannot write a {type(value).__name__} as a SQL constant")
 
 
 def array_sql(values: Iterable, element_type: str) -> str:

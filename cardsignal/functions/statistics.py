@@ -1,8 +1,4 @@
-"""Named statistics whose state per group has a fixed bound, so that Spark can pre-aggregate them.
-
-They are SQL templates because a profile has over a hundred of them, and one parsed expression
-costs one call into the JVM where the same expression built from operators costs dozens.
-"""
+"""Named statistics of the non-null values of a column."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +8,7 @@ from cardsignal.functions.names import quoted
 # 2^14 registers: under 1% standard error in at most 16 KB. Small groups stay sparse and exact.
 _SKETCH = "hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0})), 14)"
 
+# These keep a bounded state per group, so Spark can pre-aggregate a group of any size.
 STATISTICS = {
     "size": "count(1)",
     "count": "count({0})",
@@ -29,21 +26,23 @@ STATISTICS = {
     "approx_nunique": f"hll_sketch_estimate(hll_union({_SKETCH}, {_SKETCH}))",
 }
 
-_SMALL_NUNIQUE = (
-    "bigint(coalesce(bit_count(bit_or(shiftleft(1L, CASE WHEN {0} < 0 OR {0} > 63 "
-    "THEN raise_error('a small-domain column must lie within 0 to 63') ELSE int({0}) END))), 0))"
-)
+# These hold a group's distinct values, so they suit only small groups or columns of few values.
+SET_STATISTICS = {
+    "mode": "mode({0}, true)",
+    "nunique": "bigint(size(collect_set({0})))",
+}
 
 
 def statistic(name: str, column: str, output: str) -> Column:
-    """The statistic ``name`` of the non-null values of ``column``, called ``output``."""
-    return _fill(STATISTICS[name], column, output)
-
-
-def small_nunique(column: str, output: str) -> Column:
-    """The exact distinct count of integers from 0 to 63, kept as one bit each."""
-    return _fill(_SMALL_NUNIQUE, column, output)
+    """The statistic ``name`` of ``column``, called ``output``."""
+    template = STATISTICS.get(name) or SET_STATISTICS[name]
+    return F.expr(f"{template.format(quoted(column))} AS {quoted(output)}")
 
 
-def _fill(template: str, column: str, output: str) -> Column:
-    return F.expr(f"{template.format(quoted(column))} AS {quoted(output)}")
+def code_count(column: str, output: str) -> Column:
+    """The exact distinct count of whole numbers from 0 to 63, kept as one bit each."""
+    value = quoted(column)
+    refusal = "raise_error('codes to be counted must be whole numbers from 0 to 63')"
+    code = f"if({value} < 0 OR {value} > 63 OR {value} % 1 != 0, {refusal}, int({value}))"
+    bits = f"bit_count(bit_or(shiftleft(1L, {code})))"
+    return F.expr(f"bigint(coalesce({bits}, 0)) AS {quoted(output)}")

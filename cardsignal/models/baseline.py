@@ -21,7 +21,7 @@ class GroupMean(Estimator):
 
     def _fit(self, dataset: DataFrame) -> "GroupMeanModel":
         groups = dataset.groupBy(F.struct(*self.columns).alias("_group"))
-        totals = Lookup.of(groups.agg(F.sum("label").alias("_sum"), F.count("label").alias("_rows")))
+        totals = Lookup.of(groups.agg(F.expr("sum(label) AS _sum"), F.expr("count(*) AS _rows")))
         overall = totals.table.selectExpr("try_divide(sum(_sum), sum(_rows))").first()[0]
         return GroupMeanModel(self.columns, totals, overall)
 

@@ -35,7 +35,8 @@ def bin_inputs(cards: DataFrame, names: Sequence[str], max_bins: int = MAX_BINS)
         *(f"nanvl(double({quoted(name)}), NULL) AS {value}" for name, value in zip(names, values)),
     )
     quantiles = _quantiles(numeric.where("label IS NOT NULL"), values, max_bins - 1)
-    bucketizer = Bucketizer(splitsArray=list(map(_edges, quantiles)), inputCols=values, outputCols=bins)
+    edges = [_edges(found) for found in quantiles]
+    bucketizer = Bucketizer(splitsArray=edges, inputCols=values, outputCols=bins)
     numbers = ", ".join(f"tinyint(coalesce({name} + 1, 0))" for name in bins)
     return bucketizer.transform(numeric).selectExpr(*others, f"array({numbers}) AS inputs")
 

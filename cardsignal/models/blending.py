@@ -62,7 +62,8 @@ class Blend(NamedTuple):
         products = " + ".join(f"_terms[{slot}] * predictions[{slot}]" for slot in range(members))
         own_terms = F.expr(f"{array_sql(by_fold, 'array<double>')}[zeroifnull(fold)]")
         prediction = F.expr(f"{products} + _terms[{members}]")
-        return cards.withColumn("_terms", own_terms).withColumn("prediction", prediction).drop("_terms")
+        with_terms = cards.withColumn("_terms", own_terms)
+        return with_terms.withColumn("prediction", prediction).drop("_terms")
 
 
 class Step(NamedTuple):
@@ -79,12 +80,13 @@ def fit_blend(cards: DataFrame, members: int, kind: str = DEFAULT_BLEND) -> Blen
         raise ValueError(f"the blend must be one of {', '.join(BLENDS)}")
     labelled = cards.where("fold IS NOT NULL")
     vectors = labelled.selectExpr("fold", "array_append(predictions, label) AS vector")
-    held_out = {fold: m for (fold,), m in moments_by(vectors, "vector", members + 1, ["fold"]).items()}
+    measured = moments_by(vectors, "vector", members + 1, ["fold"])
+    held_out = {fold: moments for (fold,), moments in measured.items()}
     if kind in SOLVERS:
         return _solve_folds(held_out, SOLVERS[kind])
 
     def fit(fold: int) -> LinearModel:
-        return huber(labelled.where(f"fold != {fold}"), "predictions")
+        return huber(labelled.where(f"fold != {fold}"), "predictions", _without(held_out, fold))
 
     models = side_by_side(cards.sparkSession, fit, held_out)
     return Blend(dict(zip(held_out, models, strict=True)), held_out)
@@ -109,12 +111,12 @@ def select_members(cards: DataFrame, candidates: int) -> list[Step]:
     return steps
 
 
+def _without(held_out: FoldMoments, fold: int) -> Moments:
+    return Moments.pooled(moments for other, moments in held_out.items() if other != fold)
+
+
 def _solve_folds(held_out: FoldMoments, solve: Callable[[Moments], LinearModel]) -> Blend:
-    models = {
-        fold: solve(Moments.pooled(moments for other, moments in held_out.items() if other != fold))
-        for fold in held_out
-    }
-    return Blend(models, held_out)
+    return Blend({fold: solve(_without(held_out, fold)) for fold in held_out}, held_out)
 
 
 def _try_step(slot: int, held_out: FoldMoments) -> Step | None:

@@ -82,7 +82,7 @@ class BoostedTrees:
         return dict(zip(training.folds, models, strict=True))
 
     def _fit_fold(self, cards: DataFrame, fold: int) -> FoldModel:
-        """MLlib can neither wait for a late gain nor extend a model, so attempts double in length."""
+        """MLlib can neither await a late gain nor extend a model, so attempts double in length."""
         sides = cards.where(f"fold != {fold}"), cards.where(f"fold = {fold}")
         # MLlib fits its trees to twice the residual.
         learner = GBTRegressor(

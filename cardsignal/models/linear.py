@@ -15,13 +15,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsignal.functions.literals import array_sql
 from cardsignal.operators.moments import Moments, TooFewRows
+from cardsignal.sources.scratch import checkpoint
 
 # The vague Gamma prior on both precisions of the Bayesian model, and when its updates stop.
 GAMMA_PRIOR = 1e-6
 EVIDENCE_UPDATES = 300
 EVIDENCE_TOLERANCE = 1e-3
 
+RANK_TOLERANCE = 1e-13
+
 DESCENT_SWEEPS = 100_000
 DESCENT_TOLERANCE = 1e-11
 
@@ -59,7 +63,7 @@ class HuberModel(LinearModel):
 def ridge(moments: Moments, penalty: float) -> LinearModel:
     """Minimise SSE + penalty * w'w. Among equal minima, take the smallest weights."""
     gram = moments.scatter[:-1, :-1] + penalty * np.eye(len(moments.mean) - 1)
-    weights = np.linalg.pinv(gram, rcond=1e-13, hermitian=True) @ moments.scatter[:-1, -1]
+    weights = np.linalg.pinv(gram, rcond=RANK_TOLERANCE, hermitian=True) @ moments.scatter[:-1, -1]
     return _through_the_means(weights, moments)
 
 
@@ -77,7 +81,8 @@ def bayesian_ridge(moments: Moments) -> BayesianModel:
         model = ridge(moments, penalty)
         determined = np.sum(spectrum / (spectrum + penalty))
         weight_precision = (determined + prior) / (model.weights @ model.weights + prior)
-        noise_precision = (moments.count - determined + prior) / (model.squared_error(moments) + prior)
+        error = model.squared_error(moments)
+        noise_precision = (moments.count - determined + prior) / (error + prior)
         if np.abs(model.weights - previous).sum() < EVIDENCE_TOLERANCE:
             break
         previous = model.weights
@@ -86,7 +91,7 @@ def bayesian_ridge(moments: Moments) -> BayesianModel:
 
 
 def elastic_net(moments: Moments, l1: float, l2: float) -> LinearModel:
-    """Minimise SSE / 2n + l1 * sum|w| + l2 / 2 * w'w by coordinate descent (Friedman et al., 2010)."""
+    """Minimise SSE / 2n + l1 * sum|w| + l2 / 2 * w'w by coordinate descent."""
     covariance = moments.scatter / moments.count
     gram, cross = covariance[:-1, :-1], covariance[:-1, -1]
     weights = np.zeros(len(cross))
@@ -94,38 +99,44 @@ def elastic_net(moments: Moments, l1: float, l2: float) -> LinearModel:
         before = weights.copy()
         for member, variance in enumerate(gram.diagonal()):
             pull = cross[member] - gram[member] @ weights + variance * weights[member]
-            weights[member] = (pull - np.copysign(l1, pull)) / (variance + l2) if abs(pull) > l1 else 0
+            excess = pull - np.clip(pull, -l1, l1)
+            weights[member] = excess / (variance + l2) if excess else 0.0
         if np.abs(weights - before).max() < DESCENT_TOLERANCE:
             break
     return _through_the_means(weights, moments)
 
 
-def huber(rows: DataFrame, vector: str) -> HuberModel:
+def huber(rows: DataFrame, vector: str, moments: Moments) -> HuberModel:
     """Fit ``label`` from the array ``vector`` so that far-off labels count only linearly.
 
     Together with a scale s, it minimises the sum of s + s * H(residual / s) plus a slight penalty
-    on w'w (Owen, 2007). ``rows`` are read many times and should be stored.
+    on w'w (Owen, 2007). ``moments`` are those of the same rows.
     """
-    size = rows.count()
-    if size == 0:
-        raise TooFewRows("there are no rows to fit a model to")
-    data = rows.select("label", array_to_vector(vector).alias("features"))
+    # Members are nearly collinear. Turned to their principal axes, which leaves w'w as it is,
+    # they need a fraction of the passes. Axes along which nothing varies get no weight.
+    spread, axes = np.linalg.eigh(moments.scatter[:-1, :-1])
+    axes = axes * (spread > RANK_TOLERANCE * spread.max())
+    centre = moments.mean[:-1]
+    centred = f"zip_with({vector}, {array_sql(centre.tolist(), 'double')}, (x, mean) -> x - mean)"
+    along_axis = f"aggregate(zip_with({centred}, axis, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
+    turned = f"transform({array_sql(axes.T.tolist(), 'array<double>')}, axis -> {along_axis})"
+    data = checkpoint(rows.select("label", array_to_vector(F.expr(turned)).alias("features")))
     model = LinearRegression(
         loss="huber",
         epsilon=HUBER_EPSILON,
-        regParam=HUBER_PENALTY / size,
+        regParam=HUBER_PENALTY / moments.count,
         standardization=False,
         maxIter=1_000,
-        tol=1e-12,
+        tol=1e-9,
     ).fit(data)
 
     distance = F.abs(F.col("label") - F.col("prediction")) / model.scale
     linear_part = 2 * HUBER_EPSILON * distance - HUBER_EPSILON**2
     loss = F.when(distance <= HUBER_EPSILON, distance**2).otherwise(linear_part)
     mean_loss = model.transform(data).agg(F.avg(loss)).first()[0]
-    weights = model.coefficients.toArray()
-    objective = model.scale * (1 + mean_loss) + HUBER_PENALTY * (weights @ weights) / size
-    return HuberModel(weights, model.intercept, model.scale, objective)
+    weights = axes @ model.coefficients.toArray()
+    objective = model.scale * (1 + mean_loss) + HUBER_PENALTY * (weights @ weights) / moments.count
+    return HuberModel(weights, model.intercept - weights @ centre, model.scale, objective)
 
 
 def _through_the_means(weights: np.ndarray, moments: Moments) -> LinearModel:

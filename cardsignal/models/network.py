@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.functions.names import quoted
 from cardsignal.models import perceptron
-from cardsignal.models.perceptron import Perceptron
+from cardsignal.models.perceptron import Perceptron, Spread
 from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet, as_predictions
 from cardsignal.operators.scaling import FLOAT_LIMIT
 
@@ -57,29 +57,33 @@ class DenseNetwork:
         labelled = training.rows.where("label IS NOT NULL").select("fold", "label", "inputs")
         cards = labelled.coalesce(training.partitions).persist()
         try:
-            networks, curves = self._train(cards, self._untrained(cards, training), training.partitions)
+            untrained = self._untrained(cards, training.folds)
+            networks, curves = self._train(cards, untrained, training.partitions)
         finally:
             cards.unpersist()
         rows = training.rows.select("card_id", "fold", "label", "inputs")
         schema = rows.drop("inputs").schema.add("prediction", "double")
-        predicted = rows.mapInArrow(partial(perceptron.predict_partition, networks=networks), schema)
+        predict = partial(perceptron.predict_partition, networks=networks)
+        predicted = rows.mapInArrow(predict, schema)
         return CrossValidation(as_predictions(predicted), curves, ensembles={})
 
-    def _untrained(self, cards: DataFrame, training: TrainingSet) -> dict[int, Perceptron]:
-        """One pass measures every input in every fold; each network combines the other folds."""
+    def _untrained(self, cards: DataFrame, folds: Sequence[int]) -> dict[int, Perceptron]:
+        """One pass measures every column in every fold; each network combines the other folds."""
         per_fold = (
-            cards.select("fold", F.posexplode("inputs").alias("position", "value"))
+            cards.selectExpr("fold", "posexplode(array_append(inputs, label)) AS (position, value)")
             .groupBy("fold", "position")
             .agg(*(F.expr(f"{name}(value) AS {name}") for name in ("min", "max", "sum", "count")))
             .toArrow()
             .to_pandas()
         )
         networks = {}
-        for fold in training.folds:
+        for fold in folds:
             others = per_fold[per_fold["fold"] != fold].groupby("position")
-            low, high = others["min"].min().to_numpy(), others["max"].max().to_numpy()
-            mean = (others["sum"].sum() / others["count"].sum()).to_numpy()
-            networks[fold] = Perceptron.untrained(self.hidden_units, low, high, mean, self.seed + fold)
+            mean = others["sum"].sum() / others["count"].sum()
+            measured = np.array([others["min"].min(), others["max"].max(), mean])
+            inputs, label = Spread(*measured[:, :-1]), Spread(*measured[:, -1])
+            seed = self.seed + fold
+            networks[fold] = Perceptron.untrained(self.hidden_units, inputs, label, seed)
         return networks
 
     def _train(

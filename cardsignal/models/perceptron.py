@@ -18,42 +18,62 @@ TOTALS_SCHEMA = "fold int, totals array<double>"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass(frozen=True)
+class Spread:
+    """The least, greatest and mean value of some columns among the training cards."""
+
+    low: np.ndarray
+    high: np.ndarray
+    mean: np.ndarray
+
+    def scaled(self, values: np.ndarray) -> np.ndarray:
+        """Map the range onto 0 to 1, with the mean in place of a missing value."""
+        filled = np.where(np.isnan(values), self.mean, values)
+        span = np.where(self.high > self.low, self.high - self.low, 1.0)
+        return np.nan_to_num((filled - self.low) / span, copy=False)
+
+
 @dataclass(frozen=True)
 class Perceptron:
-    """Rectified hidden layers and one linear output, on inputs scaled to their training range.
+    """Rectified hidden layers and one linear output.
 
     ``state`` has two rows: all weights and biases, and RMSprop's mean squared gradient of each.
     """
 
     widths: Sequence[int]
-    low: np.ndarray
-    span: np.ndarray
-    fill: np.ndarray
+    inputs: Spread
+    label: Spread
     state: np.ndarray
 
     @classmethod
     def untrained(
-        cls, hidden: Sequence[int], low: np.ndarray, high: np.ndarray, fill: np.ndarray, seed: int
+        cls, hidden: Sequence[int], inputs: Spread, label: Spread, seed: int
     ) -> "Perceptron":
         """Random weights (Glorot and Bengio, 2010) and zero biases."""
-        widths, draw, parts = (len(low), *hidden, 1), np.random.default_rng(seed), []
+        widths, draw, parts = (len(inputs.mean), *hidden, 1), np.random.default_rng(seed), []
         for fan_in, fan_out in pairwise(widths):
             limit = np.sqrt(6 / (fan_in + fan_out))
             parts += [draw.uniform(-limit, limit, fan_in * fan_out), np.zeros(fan_out)]
         weights = np.concatenate(parts)
-        state = np.array([weights, np.zeros_like(weights)], dtype=np.float32)
-        return cls(widths, low, np.where(high > low, high - low, 1.0), fill, state)
+        return cls(widths, inputs, label, np.array([weights, 0 * weights], dtype=np.float32))
 
     def with_state(self, state: np.ndarray) -> "Perceptron":
         return replace(self, state=np.array(state, dtype=np.float32).reshape(2, -1))
 
-    def scale(self, raw: np.ndarray) -> np.ndarray:
-        """Fill missing inputs and scale them. An input never seen in training becomes 0."""
-        scaled = (np.where(np.isnan(raw), self.fill, raw) - self.low) / self.span
-        return np.nan_to_num(scaled, copy=False)
+    def prepare(self, raw: np.ndarray) -> np.ndarray:
+        """The scaled inputs, relative to their mean.
+
+        That only shifts the first layer's biases. Without it all inputs are positive, and every
+        step pushes all weights of a unit the same way.
+        """
+        return self.inputs.scaled(raw) - self.inputs.scaled(self.inputs.mean)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return self._activations(inputs)[-1][:, 0]
+        """The output, held within the training labels' range.
+
+        A card far busier than any seen in training would otherwise be extrapolated without limit.
+        """
+        return self._activations(inputs)[-1][:, 0].clip(self.label.low, self.label.high)
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of the mean absolute error by all weights and biases."""
@@ -106,16 +126,18 @@ def train_partition(
     for batch in batches:
         raw, labels, folds = _matrix(batch), batch["label"].to_numpy(), batch["fold"].to_numpy()
         for fold, network in networks.items():
-            inputs, held_out = network.scale(raw), folds == fold
+            inputs, held_out = network.prepare(raw), folds == fold
             errors = np.abs(network.predict(inputs) - labels)
             order = draw.permutation(np.flatnonzero(~held_out))
-            measures[fold] += len(order), errors[order].sum(), held_out.sum(), errors[held_out].sum()
+            train, valid = errors[~held_out], errors[held_out]
+            measures[fold] += len(train), train.sum(), len(valid), valid.sum()
             shuffled, targets = inputs[order].astype(np.float32), labels[order].astype(np.float32)
             for start in range(0, len(order), batch_size):
                 rows = slice(start, start + batch_size)
                 trained[fold].descend(shuffled[rows], targets[rows], learning_rate)
     for fold, measure in measures.items():
-        yield _totals_batch(fold, np.concatenate([measure, measure[0] * trained[fold].state.ravel()]))
+        weighted_state = measure[0] * trained[fold].state.ravel()
+        yield _totals_batch(fold, np.concatenate([measure, weighted_state]))
 
 
 def add_totals(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
@@ -142,7 +164,7 @@ def predict_partition(
         unlabelled, predictions = np.isnan(folds), np.zeros(len(raw))
         for fold, network in networks.items():
             rows = unlabelled | (folds == fold)
-            predictions[rows] += network.predict(network.scale(raw[rows]))
+            predictions[rows] += network.predict(network.prepare(raw[rows]))
         predictions[unlabelled] /= len(networks)
         yield batch.drop_columns("inputs").append_column("prediction", pa.array(predictions))
 

@@ -57,7 +57,8 @@ class StepwiseBoosting(BoostedTrees):
         losses = [metric(self._loss.metric, label, prediction) for label in labels]
 
         trees, curve = [], LossCurve(self.max_iterations, self.patience)
-        with closing(_Scores(cards.withColumn("score", F.lit(start)), self.learning_rate)) as scores:
+        started = cards.withColumn("score", F.lit(start))
+        with closing(_Scores(started, self.learning_rate)) as scores:
             while not curve.has_stopped:
                 training = scores.table.where(f"fold != {fold}")
                 trees.append(self._grow_tree(training, size, self._seed_of(fold), len(trees)))

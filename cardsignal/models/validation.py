@@ -48,7 +48,7 @@ class TrainingSet:
 
     @property
     def fits_at_once(self) -> int:
-        """Enough fits side by side to keep the cores busy. Each caches its own copy of the cards."""
+        """Enough fits side by side to keep the cores busy; each caches a copy of the cards."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return math.ceil(1.5 * cores / self.partitions)
 
@@ -152,5 +152,5 @@ def cross_val_predict(estimator: Estimator, cards: DataFrame) -> DataFrame:
         return predicted.select("card_id", "fold", "label", "prediction")
 
     per_model = reduce(DataFrame.union, side_by_side(cards.sparkSession, predict, folds))
-    means = per_model.groupBy("card_id", "fold", "label").agg(F.avg("prediction").alias("prediction"))
-    return as_predictions(means)
+    per_card = per_model.groupBy("card_id", "fold", "label")
+    return as_predictions(per_card.agg(F.avg("prediction").alias("prediction")))

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.functions.names import named, quoted
-from cardsignal.functions.statistics import STATISTICS, small_nunique, statistic
+from cardsignal.functions.statistics import SET_STATISTICS, STATISTICS, code_count, statistic
 from cardsignal.operators.lookup import BROADCAST_ROWS, Lookup
 
 Statistic = str | Callable[[Column], Column]
 Spec = Mapping[str, Sequence[Statistic]]
 
-_KNOWN_STATISTICS = {*STATISTICS, "nunique", "mode"}
+BUSY_KEY_ROWS = 100_000
+# With this many expected hits, a sample misses a key of twice that size once in 10^14 tries.
+BUSY_KEY_HITS = 100
 
 
 class _Output(NamedTuple):
@@ -22,44 +24,77 @@ class _Output(NamedTuple):
     statistic: Statistic
     name: str
 
+    def aggregate(self, codes: Collection[str]) -> Column:
+        if callable(self.statistic):
+            return self.statistic(named(self.column)).alias(self.name)
+        if self.statistic == "nunique" and self.column in codes:
+            return code_count(self.column, self.name)
+        return statistic(self.statistic, self.column, self.name)
+
 
 def aggregate_by_spec(
     rows: DataFrame,
     keys: Sequence[str],
     spec: Spec,
     prefix: str | None = None,
-    small_domains: Collection[str] = (),
+    codes: Collection[str] = (),
 ) -> DataFrame:
     """One row per non-null key, with a column ``<prefix>_<column>_<statistic>`` per spec entry.
 
-    A statistic is ``nunique``, ``mode``, a name in ``functions.statistics`` or any aggregate
-    function of a column, whose own name is then used. All of them skip nulls. ``small_domains``
-    names columns of integers from 0 to 63, whose distinct values can be counted more cheaply.
+    A statistic is a name from ``functions.statistics`` or any aggregate function of a column,
+    whose own name is then used. All of them skip nulls.
 
-    Every named statistic is safe for a key that holds most of the rows. Those that depend on the
-    set of values are grouped by key and value first, so no task ever holds a key's whole set.
+    Every named statistic is safe for a key that holds most of the rows: ``nunique`` and ``mode``
+    are grouped by key and value first, so no task ever holds a key's whole set of values. That
+    pass is spared for the columns named in ``codes``, which have only a few distinct values.
     """
     keys = list(keys)
     outputs = _outputs(rows, spec, prefix)
-    rows = rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-
-    modes = [out for out in outputs if out.statistic == "mode"]
-    distinct = [
-        out for out in outputs if out.statistic == "nunique" and out.column not in small_domains
-    ]
-    bounded = [out for out in outputs if out not in modes and out not in distinct]
+    by_value = [o for o in outputs if o.statistic in SET_STATISTICS and o.column not in codes]
+    bounded = [output.aggregate(codes) for output in outputs if output not in by_value]
+    distinct = [output for output in by_value if output.statistic == "nunique"]
+    modes = [output for output in by_value if output.statistic == "mode"]
 
+    rows = rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     grouped = rows.groupBy(*map(quoted, keys))
-    parts = []
-    if bounded:
-        parts.append(grouped.agg(*map(_bounded_aggregate, bounded)))
+    parts = [grouped.agg(*bounded)] if bounded else []
     if distinct:
         # Apart from the rest, or every (key, value) row would carry all the other states too.
-        parts.append(grouped.agg(*(F.count_distinct(named(o.column)).alias(o.name) for o in distinct)))
+        counts = [F.count_distinct(named(column)).alias(name) for column, _, name in distinct]
+        parts.append(grouped.agg(*counts))
     if modes:
         parts.append(_modes(rows, keys, modes))
     joined = reduce(lambda left, right: left.join(right, keys, "left"), parts)
-    return joined.selectExpr(*map(quoted, [*keys, *(out.name for out in outputs)]))
+    return joined.selectExpr(*map(quoted, [*keys, *(output.name for output in outputs)]))
+
+
+def aggregate_scattered(
+    rows: DataFrame,
+    key: str,
+    derive: Callable[[DataFrame], DataFrame],
+    spec: Spec,
+    prefix: str | None = None,
+    codes: Collection[str] = (),
+    busy_key_rows: int = BUSY_KEY_ROWS,
+) -> DataFrame:
+    """``aggregate_by_spec`` of ``derive(rows)``, for keys scattered over many partitions.
+
+    Pre-aggregation pays only if a task sees a key repeatedly. A large log in order of arrival
+    shows each task most keys just once, so every row would be shuffled as a whole wide state.
+    Here the narrow rows of ordinary keys are shuffled once, and only then widened by the row-wise
+    ``derive`` and rolled up. Busy keys are found by a sample and pre-aggregated where they lie.
+    The sample only picks a key's route; both routes count every row.
+    """
+    rows = rows.where(f"{quoted(key)} IS NOT NULL")
+    sample = rows.select(quoted(key)).sample(min(1.0, BUSY_KEY_HITS / busy_key_rows), seed=0)
+    hits = sample.groupBy(quoted(key)).agg(F.count("*").alias("_hits"))
+    marked = Lookup.of(hits.where(f"_hits >= {BUSY_KEY_HITS}")).attach_to(rows, [key])
+
+    busy = derive(marked.where("_hits IS NOT NULL"))
+    ordinary = derive(marked.where("_hits IS NULL").repartition(quoted(key)))
+    aggregates = [output.aggregate(codes) for output in _outputs(ordinary, spec, prefix)]
+    rolled_up = ordinary.groupBy(quoted(key)).agg(*aggregates)
+    return rolled_up.unionByName(aggregate_by_spec(busy, [key], spec, prefix, codes))
 
 
 def add_group_statistics(
@@ -67,18 +102,15 @@ def add_group_statistics(
     categories: Sequence[str],
     statistics: Mapping[str, tuple[str, str]],
     within: Sequence[str] = (),
-    source: DataFrame | None = None,
     max_broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Give every row the statistics of its group, for each of several groupings in one scan.
 
     ``statistics`` maps a suffix to ``(statistic, column)`` and yields ``<category>_<suffix>``.
-    Groups are formed in ``source``, by default the rows themselves, and never cross the columns
-    ``within``. A row whose category is null or absent from the source gets nulls.
+    Groups never cross the columns ``within``. A row whose category is null gets nulls.
     """
-    source = rows if source is None else source
     groupings = [[*map(quoted, within), quoted(category)] for category in categories]
-    summary = source.groupingSets(groupings, *map(quoted, [*within, *categories])).agg(
+    summary = rows.groupingSets(groupings, *map(quoted, [*within, *categories])).agg(
         *(statistic(name, column, suffix) for suffix, (name, column) in statistics.items())
     )
     return Lookup.of(summary, max_broadcast_rows).attach_groupings(rows, categories, within)
@@ -91,7 +123,7 @@ def _outputs(rows: DataFrame, spec: Spec, prefix: str | None) -> list[_Output]:
     outputs = []
     for column, wanted in spec.items():
         for entry in wanted:
-            if not callable(entry) and entry not in _KNOWN_STATISTICS:
+            if not (callable(entry) or entry in STATISTICS or entry in SET_STATISTICS):
                 raise ValueError(f"the spec names an unknown statistic of {column}: {entry}")
             label = entry.__name__ if callable(entry) else entry
             outputs.append(_Output(column, entry, "_".join(filter(None, (prefix, column, label)))))
@@ -100,14 +132,6 @@ def _outputs(rows: DataFrame, spec: Spec, prefix: str | None) -> list[_Output]:
     return outputs
 
 
-def _bounded_aggregate(output: _Output) -> Column:
-    if callable(output.statistic):
-        return output.statistic(named(output.column)).alias(output.name)
-    if output.statistic == "nunique":
-        return small_nunique(output.column, output.name)
-    return statistic(output.statistic, output.column, output.name)
-
-
 def _modes(rows: DataFrame, keys: list[str], outputs: list[_Output]) -> DataFrame:
     """Each column's most frequent value per key, the smallest on ties."""
     group = [quoted(key) for key in keys]

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsignal.functions.names import named, quoted
+from cardsignal.functions.literals import literal_sql
+from cardsignal.functions.names import quoted
 from cardsignal.operators.aggregate import add_group_statistics
 from cardsignal.operators.lookup import Lookup
 
@@ -42,7 +43,7 @@ def one_hot(
             if name in taken:
                 raise ValueError(f"the indicator name {name} is already in use")
             taken.add(name)
-            indicators[name] = named(column).eqNullSafe(value).cast("int")
+            indicators[name] = F.expr(f"int({quoted(column)} <=> {literal_sql(value)})")
     return rows.withColumns(indicators).drop(*levels), list(indicators)
 
 

@@ -54,11 +54,8 @@ def importance_log_ratio(importances: DataFrame) -> DataFrame:
 
 def importance_exceedance(importances: DataFrame) -> DataFrame:
     """Per feature, the percentage of shuffled fits strictly below its actual importance."""
-    scores = (
-        f"try_divide(100 * count_if(null_{name} < actual.{name}), count(null_{name})) AS {name}_score"
-        for name in METRICS
-    )
-    return _per_feature(importances, *scores).drop("actual")
+    score = "try_divide(100 * count_if(null_{0} < actual.{0}), count(null_{0})) AS {0}_score"
+    return _per_feature(importances, *map(score.format, METRICS)).drop("actual")
 
 
 def threshold_feature_lists(scores: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:

@@ -39,7 +39,9 @@ class Moments:
         return Moments(self.count, self.mean[positions], self.scatter[np.ix_(positions, positions)])
 
 
-def moments_by(rows: DataFrame, vector: str, width: int, by: Sequence[str] = ()) -> dict[tuple, Moments]:
+def moments_by(
+    rows: DataFrame, vector: str, width: int, by: Sequence[str] = ()
+) -> dict[tuple, Moments]:
     """The moments of the array column ``vector`` in each group, from one pre-aggregated pass.
 
     The result has ``width`` squared numbers per group, so the groups must be few. Each row of a

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.sources.scratch import checkpoint
 
-HASH_BUCKET_BITS = 12
+BUCKETS_PER_PARTITION = 8
 TOP_ROWS_LIMIT = 50_000
 
 
@@ -27,7 +27,9 @@ def shuffled_rank(rows: DataFrame, key: str, seed: int | str, by: Sequence[str]
     The order depends on ``seed`` and the unique ``key`` alone, not on the layout of the rows.
     """
     draw = seeded_draw(key, seed)
-    bucketed = rows.withColumn("_number", F.shiftright(draw, 64 - HASH_BUCKET_BITS))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leading_bits = (BUCKETS_PER_PARTITION * partitions).bit_length()
+    bucketed = rows.withColumn("_number", F.shiftright(draw, 64 - leading_bits))
     return _accumulate(bucketed, by, [draw, F.col(key)], F.lit(1), "rank", "group_size")
 
 
@@ -75,9 +77,10 @@ def _accumulate(
 
     buckets = Window.partitionBy("_bucket.group")
     totals = rows.groupBy("_bucket").agg(F.sum(value).alias("_total"))
+    up_to_bucket = F.sum("_total").over(buckets.orderBy("_bucket.number"))
     offsets = totals.select(
         "_bucket",
-        (F.sum("_total").over(buckets.orderBy("_bucket.number")) - F.col("_total")).alias("_before"),
+        (up_to_bucket - F.col("_total")).alias("_before"),
         F.sum("_total").over(buckets).alias(total_name),
     )
 

@@ -11,6 +11,7 @@ from cardsignal.functions.names import named, quoted
 
 FLOAT_LIMIT = float(np.finfo(np.float32).max)
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+NUMERIC_TYPES = (*INTEGER_BITS, "float", "double")
 
 
 class Range(NamedTuple):
@@ -32,7 +33,7 @@ def column_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     """Measure all columns in one scan."""
     if not columns:
         return {}
-    bounds = rows.selectExpr(*(f"struct(min({name}), max({name}))" for name in map(quoted, columns)))
+    bounds = rows.selectExpr(*(f"struct(min({c}), max({c}))" for c in map(quoted, columns)))
     return {column: Range(*pair) for column, pair in zip(columns, bounds.first(), strict=True)}
 
 
@@ -50,7 +51,7 @@ def plan_narrowing(rows: DataFrame, narrow_doubles: bool = True) -> list[Narrowi
 
     Narrowing a double loses precision, so it can be switched off.
     """
-    numeric = {name: kind for name, kind in rows.dtypes if kind in (*INTEGER_BITS, "float", "double")}
+    numeric = {name: kind for name, kind in rows.dtypes if kind in NUMERIC_TYPES}
     return [
         Narrowing(name, span, _narrowest(numeric[name], span, narrow_doubles))
         for name, span in column_ranges(rows, list(numeric)).items()
@@ -59,7 +60,7 @@ def plan_narrowing(rows: DataFrame, narrow_doubles: bool = True) -> list[Narrowi
 
 def narrow(rows: DataFrame, plan: Sequence[Narrowing]) -> DataFrame:
     """Cast the columns as ``plan_narrowing`` proposed."""
-    return rows.withColumns({step.column: named(step.column).cast(step.narrow_type) for step in plan})
+    return rows.withColumns({column: named(column).cast(kind) for column, _range, kind in plan})
 
 
 def _scaled(value: Column, span: Range) -> Column:

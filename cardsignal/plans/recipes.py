@@ -91,9 +91,9 @@ class Budget:
         is_network = isinstance(recipe.learner, DenseNetwork)
         return recipe.with_settings(**(self.network if is_network else self.boosting))
 
-    def comparison_recipe(self) -> Recipe:
+    def comparison_recipe(self, name: str = "trees") -> Recipe:
         """The boosted trees that sweeps and searches start from."""
-        return self.recipe("trees").with_settings(**self.comparison)
+        return self.recipe(name).with_settings(**self.comparison)
 
 
 FULL = Budget()

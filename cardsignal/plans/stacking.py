@@ -66,9 +66,12 @@ def stack_discovered(
 
 
 def stack_greedy(
-    cards: DataFrame, predictions: DataFrame, output_dir: str
+    cards: DataFrame, predictions: DataFrame, output_dir: str, kind: str = DEFAULT_BLEND
 ) -> tuple[Stack, list[Choice]]:
-    """Choose members among the finished runs by forward selection, then blend them."""
+    """Choose members among the finished runs by forward selection, then blend them.
+
+    The choice is always judged by the Bayesian blend; ``kind`` is that of the final one.
+    """
     candidates = _finished_runs(predictions)
     train = cards.where("target IS NOT NULL").select("card_id", "target")
     lined_up = line_up(assign_folds(train, "card_id"), predictions, candidates)
@@ -80,9 +83,9 @@ def stack_greedy(
     if not choices:
         raise ValueError("no run covers enough training cards to be scored")
     for choice in choices:
-        logger.info("adding %s gives an RMSE of %.6f on %d cards", choice.run, choice.score, choice.cards)
+        logger.info("adding %s leaves %d cards and gives an RMSE of %.6f", *choice)
     members = [choice.run for choice in choices]
-    return _stack(cards, predictions, members, output_dir, DEFAULT_BLEND), choices
+    return _stack(cards, predictions, members, output_dir, kind), choices
 
 
 def _finished_runs(predictions: DataFrame) -> list[str]:

@@ -11,7 +11,6 @@ from cardsignal.plans.stacking import stack_selected
 from cardsignal.plans.training import train_run
 from cardsignal.plans.tuning import search
 from cardsignal.plans.workspace import Workspace
-from cardsignal.sources.drop_lists import load_drop_lists, pick_drop_list
 from cardsignal.sources.runs import scan_runs
 from cardsignal.sources.tables import read_cards
 
@@ -24,7 +23,7 @@ def build_submission(workspace: Workspace, budget: Budget = FULL) -> DataFrame:
     """
     spark = workspace.spark
     FeatureSelection(workspace, budget).run()
-    dropped = pick_drop_list(load_drop_lists(spark, workspace.drop_lists_dir))
+    dropped = workspace.drop_list()
 
     classifier = _train_once(workspace, "outliers", budget.recipe("outlier_classifier"), dropped)
     regression = _train_once(workspace, "two_stage", budget.recipe("trees"), dropped, classifier)
@@ -52,7 +51,9 @@ def _train_once(
     """The run's folder, trained now or earlier. ``first_stage`` is the classifier's folder."""
 
     def train() -> str:
-        scores = scan_runs(workspace.spark, workspace.runs_dir, [first_stage]) if first_stage else None
+        scores = None
+        if first_stage is not None:
+            scores = scan_runs(workspace.spark, workspace.runs_dir, [first_stage])
         return train_run(workspace, name, recipe, dropped, scores).folder
 
     origin = [workspace.features_origin(), recipe, dropped, first_stage]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.features.cards import drop_outliers
 from cardsignal.features.table import model_inputs
+from cardsignal.functions.names import quoted
 from cardsignal.models.ensembles import split_totals
 from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet, with_folds
 from cardsignal.operators import metrics
@@ -78,10 +79,12 @@ def prepare_training(
         names.append(FIRST_STAGE_INPUT)
     if recipe.without_outliers:
         cards = drop_outliers(cards)
-    labelled = cards.selectExpr("card_id", "outliers", f"double({recipe.label}) AS label", *names)
+    label = f"double({recipe.label}) AS label"
+    labelled = cards.selectExpr("card_id", "outliers", label, *map(quoted, names))
     encoded = recipe.learner.encode(labelled, names)
     strata = "outliers" if recipe.stratified else None
-    return TrainingSet.store(with_folds(encoded, recipe.folds, stratify_by=strata).drop("outliers"), names)
+    folded = with_folds(encoded, recipe.folds, stratify_by=strata)
+    return TrainingSet.store(folded.drop("outliers"), names)
 
 
 def publish_run(result: CrossValidation, recipe: Recipe, root: str, name: str) -> Run:
@@ -97,7 +100,8 @@ def publish_run(result: CrossValidation, recipe: Recipe, root: str, name: str) -
     learner = type(recipe.learner).__name__
     files.write_json(spark, f"{folder}/params.json", {"kind": learner, **asdict(recipe)})
     files.write_json(spark, f"{folder}/scores.json", scores)
-    files.write_json(spark, f"{folder}/curves.json", {k: asdict(c) for k, c in result.curves.items()})
+    curves = {fold: asdict(curve) for fold, curve in result.curves.items()}
+    files.write_json(spark, f"{folder}/curves.json", curves)
 
     def write(split: str) -> None:
         write_predictions(predictions.where(predictions.split == split), f"{folder}/{split}.csv")
@@ -137,7 +141,8 @@ def fold_importances(
         return [(fold, *total, math.log1p(total.gain / unit)) for total in totals]
 
     rows = [row for fold_rows in side_by_side(spark, rows_of, ensembles) for row in fold_rows]
-    return small_table(spark, rows, "fold int, feature string, splits bigint, gain double, importance double")
+    schema = "fold int, feature string, splits bigint, gain double, importance double"
+    return small_table(spark, rows, schema)
 
 
 def curve_table(spark: SparkSession, curves: dict[int, LossCurve]) -> DataFrame:

@@ -96,5 +96,5 @@ def search(
     table = small_table(workspace.spark, history, "run string, params string, loss double")
     save_records(table, workspace.history_dir)
     best = best_of(finished)
-    logger.info("trial %d is the best, with a loss of %.5f: %s", best.number, best.loss, best.settings)
+    logger.info("the best trial is %s, with %s", best.folder, best.settings)
     return finished

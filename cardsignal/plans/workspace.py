@@ -12,7 +12,7 @@ from cardsignal.features.profiles import HISTORY, RECENT, ProfileSpec, card_prof
 from cardsignal.features.settings import DEFAULTS, FeatureSettings
 from cardsignal.features.table import feature_table
 from cardsignal.session import side_by_side
-from cardsignal.sources import tables
+from cardsignal.sources import drop_lists, tables
 from cardsignal.sources.scratch import scratch_folder
 from cardsignal.sources.stages import Stage, StageStore, fingerprint
 
@@ -58,6 +58,13 @@ class Workspace:
     def stack_dir(self) -> str:
         return f"{self.output_dir}/stack"
 
+    def drop_list(
+        self, metric: str = drop_lists.DEFAULT_METRIC, threshold: int = drop_lists.DEFAULT_THRESHOLD
+    ) -> list[str]:
+        """One of the lists that feature selection stored here."""
+        stored = drop_lists.load_drop_lists(self.spark, self.drop_lists_dir)
+        return drop_lists.pick_drop_list(stored, metric, threshold)
+
     def card_features(self) -> Stage:
         """The stored features of the card tables."""
         return self.stages.table(
@@ -71,7 +78,8 @@ class Workspace:
         log = tables.LOG_TABLES[spec.prefix]
 
         def build() -> DataFrame:
-            return card_profile(tables.read_table(self.spark, self.data_dir, log), spec, self.settings)
+            raw = tables.read_table(self.spark, self.data_dir, log)
+            return card_profile(raw, spec, self.settings)
 
         return self.stages.table(f"{spec.prefix}_profile", [self._origin(log), spec], build)
 
@@ -84,7 +92,8 @@ class Workspace:
         ]
 
         def build() -> DataFrame:
-            return feature_table(*side_by_side(self.spark, lambda part: part().rows, parts))
+            cards, history, recent = side_by_side(self.spark, lambda part: part().rows, parts)
+            return feature_table(cards, history, recent, self.settings)
 
         return self.stages.table("feature_table", self.features_origin(), build).rows
 

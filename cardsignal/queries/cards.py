@@ -48,7 +48,7 @@ ENTITY_FEATURES_SQL = rf"""
 
 
 def tenure_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's activation date in the calendar, and its tenure crossed with its outlier rates."""
+    """Each card's activation date in the calendar, and its tenure times its outlier rates."""
     return cards.card_features(read_cards(spark, data_dir)).select(
         "card_id",
         *aliased(cards.activation_calendar()),
@@ -117,7 +117,7 @@ ONE_HOT_SQL = f"""
 
 
 def with_stored_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cards, with the ``fold`` that the stored outlier classifier held a training card out in."""
+    """All cards; training cards have the ``fold`` that the stored classifier gave them."""
     scores = read_table(spark, data_dir, "outlier_scores")
     folds = scores.where(F.col("split") == OOF).select("card_id", "fold")
     joined = read_cards(spark, data_dir).join(folds, "card_id", "left")
@@ -160,7 +160,9 @@ def assign_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training cards in 5 shuffled folds that each keep the share of outliers."""
     train = cards.flag_outliers(read_table(spark, data_dir, "train_cards"))
     labels = train.select("card_id", "outliers")
-    return sampling.assign_folds(labels, "card_id", sampling.STRATIFIED_FOLDS, stratify_by="outliers")
+    return sampling.assign_folds(
+        labels, "card_id", folds=sampling.STRATIFIED_FOLDS, stratify_by="outliers"
+    )
 
 
 def permute_target(spark: SparkSession, data_dir: str) -> DataFrame:

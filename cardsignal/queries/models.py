@@ -31,7 +31,8 @@ def _predictions(
     spark: SparkSession, data_dir: str, name: str, outlier_scores: DataFrame | None = None
 ) -> DataFrame:
     recipe, dropped = QUICK.recipe(name), stored_drop_list(spark, data_dir)
-    run = training.train_run(Workspace.fresh(spark, data_dir), name, recipe, dropped, outlier_scores)
+    workspace = Workspace.fresh(spark, data_dir)
+    run = training.train_run(workspace, name, recipe, dropped, outlier_scores)
     return run.predictions.withColumnRenamed("label", recipe.label)
 
 
@@ -51,7 +52,7 @@ def regression_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def gradient_sampled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target from trees fitted to the worst-predicted cards and a weighted sample of the rest."""
+    """The target from trees that see the worst-fitted cards and a weighted sample of the rest."""
     return _predictions(spark, data_dir, "gradient_sampled_trees")
 
 
@@ -153,7 +154,7 @@ def null_importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What dropping features costs: the held-out RMSE at each threshold of the stored importances."""
+    """What dropping features costs: the held-out RMSE at each importance threshold."""
     lists = threshold_feature_lists(importance_exceedance(spark, data_dir))
     return _selection(spark, data_dir).sweep(lists)
 

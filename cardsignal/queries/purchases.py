@@ -72,7 +72,8 @@ def holiday_countdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOLIDAY_COLUMNS_SQL = ", ".join(
     f"""CASE WHEN floor(epoch(TIMESTAMP '{day}' - purchase_date) / 86400) BETWEEN 1 AND 99
-             THEN floor(epoch(TIMESTAMP '{day}' - purchase_date) / 86400)::INT ELSE 0 END AS {name}"""
+             THEN floor(epoch(TIMESTAMP '{day}' - purchase_date) / 86400)::INT
+             ELSE 0 END AS {name}"""
     for name, day in DEFAULTS.holidays.items()
 )
 
@@ -187,7 +188,8 @@ def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _RANGES_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind,
-               min({column})::DOUBLE AS min_value, max({column})::DOUBLE AS max_value FROM {table}"""
+               min({column})::DOUBLE AS min_value, max({column})::DOUBLE AS max_value
+        FROM {table}"""
     for table in SOURCE_TABLES
     for column, kind in map(str.split, SCHEMAS[table].split(", "))
     if kind != "string"
@@ -215,7 +217,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(amount > DEFAULTS.amount_cap).alias("over_cap"),
         F.percentile_approx(amount, levels, QUANTILE_ACCURACY).alias("quantiles"),
     )
-    logs = {log: read_table(spark, data_dir, name).agg(*summary) for log, name in LOG_TABLES.items()}
+    logs = {
+        log: read_table(spark, data_dir, name).agg(*summary) for log, name in LOG_TABLES.items()
+    }
     return (
         union_tagged(logs, "log_name")
         .select("*", F.posexplode(F.lit(list(PER_MILLE_LEVELS))).alias("level", "per_mille"))

@@ -36,7 +36,7 @@ def scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_outlier_label(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("label", flag_below(F.col("label"), DEFAULTS.outlier_below))
+    return scored.withColumn("label", flag_below("label", DEFAULTS.outlier_below))
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,8 @@ QUARTIC_LOSS_SQL = f"""
 
 def gradient_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that keep each run's worst-fitted cards and a random share of the others."""
-    errors = scored_runs(spark, data_dir).selectExpr("run", "card_id", "prediction - label AS gradient")
+    scored = scored_runs(spark, data_dir)
+    errors = scored.selectExpr("run", "card_id", "prediction - label AS gradient")
     return sampling.sample_by_gradient(errors, "card_id", by=["run"])
 
 

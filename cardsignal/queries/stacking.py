@@ -35,7 +35,10 @@ _MEMBER_JOINS_SQL = " ".join(
 
 PREDICTION_MATRIX_SQL = f"""
     SELECT *
-    FROM (SELECT card_id, if(target IS NULL, 'submission', 'oof') AS split, target FROM ({ALL_CARDS_SQL}))
+    FROM (
+        SELECT card_id, if(target IS NULL, 'submission', 'oof') AS split, target
+        FROM ({ALL_CARDS_SQL})
+    )
     {_MEMBER_JOINS_SQL}
 """
 
@@ -48,8 +51,8 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.fully_covered(lined_up).selectExpr("predictions", "target AS label")
 
 
-def _moments(spark: SparkSession, data_dir: str) -> Moments:
-    vectors = _training_rows(spark, data_dir).selectExpr("array_append(predictions, label) AS vector")
+def _moments(rows: DataFrame) -> Moments:
+    vectors = rows.selectExpr("array_append(predictions, label) AS vector")
     return Moments.pooled(moments_by(vectors, "vector", len(MEMBERS) + 1).values())
 
 
@@ -59,17 +62,19 @@ def _terms(model: linear.LinearModel) -> list[tuple[str, float]]:
 
 
 def _compare_blends(spark: SparkSession, data_dir: str, kinds: Sequence[str]) -> DataFrame:
-    moments = _moments(spark, data_dir)
+    moments = _moments(_training_rows(spark, data_dir))
     models = {kind: linear.SOLVERS[kind](moments) for kind in kinds}
     rows = [
-        (kind, *term, model.rmse(moments)) for kind, model in models.items() for term in _terms(model)
+        (kind, *term, model.rmse(moments))
+        for kind, model in models.items()
+        for term in _terms(model)
     ]
     return small_table(spark, rows, "kind string, term string, coefficient double, rmse double")
 
 
 def bayesian_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's weight in a ridge blend whose penalty is learned from the data."""
-    model = linear.bayesian_ridge(_moments(spark, data_dir))
+    model = linear.bayesian_ridge(_moments(_training_rows(spark, data_dir)))
     rows = [(*term, model.noise_precision, model.weight_precision) for term in _terms(model)]
     schema = "term string, coefficient double, noise_precision double, weight_precision double"
     return small_table(spark, rows, schema)
@@ -87,9 +92,11 @@ def sparse_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def huber_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's weight in a robust blend that outlier targets cannot dominate."""
-    model = linear.huber(checkpoint(_training_rows(spark, data_dir)), "predictions")
+    training = checkpoint(_training_rows(spark, data_dir))
+    model = linear.huber(training, "predictions", _moments(training))
     rows = [(*term, model.scale, model.objective) for term in _terms(model)]
-    return small_table(spark, rows, "term string, coefficient double, scale double, objective double")
+    schema = "term string, coefficient double, scale double, objective double"
+    return small_table(spark, rows, schema)
 
 
 def stack_selected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +108,7 @@ def stack_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that forward selection picks, step by step. Their blend is written as a submission."""
+    """The runs that forward selection picks, step by step. Their blend becomes a submission."""
     cards, stored = read_cards(spark, data_dir), read_table(spark, data_dir, "run_predictions")
     _stack, choices = stacking.stack_greedy(cards, stored, scratch_folder(spark, "stack"))
     rows = [(step, *choice) for step, choice in enumerate(choices, start=1)]

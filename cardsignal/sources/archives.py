@@ -119,5 +119,5 @@ def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
     try:
         with system.open_input_file(path) as stream, zipfile.ZipFile(stream) as archive:
             yield archive
-    except (zipfile.BadZipFile, zlib.error, EOFError) as error:
+    except (zipfile.BadZipFile, zlib.error, EOFError, pa.ArrowInvalid) as error:
         raise ValueError(f"{uri} is damaged: {error}") from error

@@ -29,7 +29,8 @@ def scan_csv(
     reader = spark.read.schema(schema).options(
         **_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=line_breaks_in_values
     )
-    return reader.csv([files.literal(path) for path in paths]).withColumnsRenamed(dict(rename or {}))
+    rows = reader.csv([files.literal(path) for path in paths])
+    return rows.withColumnsRenamed(dict(rename or {}))
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -42,7 +42,8 @@ def save_records(runs: DataFrame, history: str) -> list[str]:
     writer = records.write.partitionBy("run").option("partitionOverwriteMode", "dynamic")
     writer.json(history, mode="overwrite")
 
-    unreadable = sorted(row.run for row in records.where("settings IS NULL").select("run").collect())
+    without_settings = records.where("settings IS NULL").select("run")
+    unreadable = sorted(row.run for row in without_settings.collect())
     if unreadable:
         logger.warning("runs with unreadable settings: %s", ", ".join(unreadable))
     return unreadable

@@ -30,7 +30,8 @@ class KeyedTable:
         self._keys = list(keys)
         self._max_parts = max_parts
         listed = files.entries(spark, f"{root}/versions")
-        self._version = max((int(e.name[:-5]) for e in listed if e.name.endswith(".json")), default=0)
+        numbers = (entry.name.removesuffix(".json") for entry in listed)
+        self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
 
     def note(self) -> Any:
         """What the last update recorded together with its rows; None before the first."""
@@ -58,7 +59,9 @@ class KeyedTable:
     def _manifest(self) -> dict | None:
         while files.exists(self._spark, self._version_path(self._version + 1)):
             self._version += 1
-        return files.read_json(self._spark, self._version_path(self._version)) if self._version else None
+        if self._version == 0:
+            return None
+        return files.read_json(self._spark, self._version_path(self._version))
 
     def _version_path(self, version: int) -> str:
         return f"{self._root}/versions/{version:010d}.json"

@@ -77,7 +77,8 @@ class StageStore:
         Only if an item is still due is ``prepare`` called, first; it sets up what the jobs share
         and says how many of them may run side by side.
         """
-        due = [i for i in items if not files.exists(self.spark, self._record(name, [depends_on, i]))]
+        records = [self._record(name, [depends_on, item]) for item in items]
+        due = [record for record in records if not files.exists(self.spark, record)]
         logger.info("%s: %d of %d are still to do", name, len(due), len(items))
 
         def result_of(item: Any) -> Any:

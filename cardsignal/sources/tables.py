@@ -35,6 +35,13 @@ CARD_TABLES = ("train_cards", "test_cards")
 LOG_TABLES = {"hist": "hist_transactions", "new": "new_transactions"}
 SOURCE_TABLES = (*CARD_TABLES, *LOG_TABLES.values())
 
+# Stored types that Spark widens to a declared one as it reads.
+_NARROWER_TYPES = {
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("float",),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -61,7 +68,7 @@ def read_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Refuse a stored table that lacks a declared column or holds it in another type.
+    """Refuse a stored table that lacks a declared column or holds it in an unfit type.
 
     A read with a declared schema would quietly turn a missing column into nulls.
     """
@@ -70,7 +77,7 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     problems = [
         f"{column} should be {kind} but is {stored.get(column, 'missing')}"
         for column, kind in declared.items()
-        if stored.get(column) != kind
+        if stored.get(column) not in (kind, *_NARROWER_TYPES.get(kind, ()))
     ]
     if problems:
         raise ValueError(f"{name}: {'; '.join(problems)}")

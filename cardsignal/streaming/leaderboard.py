@@ -15,9 +15,11 @@ def leaderboard_table(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(spark, table_dir, ["run"])
 
 
-def maintain_leaderboard(arrivals: Arrivals, table_dir: str, train_cards: DataFrame) -> StreamingQuery:
+def maintain_leaderboard(
+    arrivals: Arrivals, table_dir: str, train_cards: DataFrame
+) -> StreamingQuery:
     """Keep current each run's row counts and out-of-fold RMSE as its predictions arrive."""
-    labels = train_cards.select("card_id", F.lit(OOF).alias("split"), F.col("target").alias("label"))
+    labels = train_cards.selectExpr("card_id", f"'{OOF}' AS split", "target AS label")
     predictions = arrivals.read(SCHEMAS["run_predictions"])
     standings = (
         predictions.join(labels, ["card_id", "split"], "left")

@@ -28,7 +28,7 @@ def append_cleaned(
     arrivals: Arrivals, table_dir: str, settings: FeatureSettings = DEFAULTS
 ) -> StreamingQuery:
     """Clean purchases and append each exactly once to a table laid out by ``purchase_month``."""
-    month = F.coalesce(F.substring(F.col("purchase_date").cast("string"), 1, 7), F.lit(UNKNOWN_MONTH))
+    month = F.expr(f"coalesce(left(string(purchase_date), 7), '{UNKNOWN_MONTH}')")
     rows = _cleaned(arrivals, settings).withColumn("purchase_month", month)
     return arrivals.writer(rows).format("parquet").partitionBy("purchase_month").start(table_dir)
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from cardsignal.sources.tables import SCHEMAS
 
-ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "float64"}
 
 ODD_TEXTS = [
     *("007", "7", "1e3", "null", "NaN", "card_id", "#note", " padded ", "Case", "case"),
@@ -38,7 +38,10 @@ SETTINGS = [
     *('{"note": "say \\"hi\\"\\n\\u00e9", "number as text": "12", "none": null}', "[1, 2]"),
     *('{"flag": true, "list": [1], "nested": {"x": 1}, "a.b": -0.5}', '{"a": 1} tail', "{'a': 1}"),
 ]
-LIST_TEXTS = ["[]", " [ ] ", "['a','a' , ' b ']", "['a, b', '[c]', '']", "['a',]", "a", '["a"]', "['a'"]
+LIST_TEXTS = [
+    *("[]", " [ ] ", "['a','a' , ' b ']", "['a, b', '[c]', '']"),
+    *("['a',]", "a", '["a"]', "['a'"),
+]
 
 
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:

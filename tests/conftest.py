@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cardsignal.plans.workspace import Workspace
 from cardsignal.session import build_session
 from tests.awkward_data import write_awkward_tables
 
@@ -40,3 +41,23 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def workspace(spark, data_dir, tmp_path_factory):
+    """One output folder for the model tests, so that they build the feature table only once."""
+    return Workspace(spark, data_dir, str(tmp_path_factory.mktemp("workspace")))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
