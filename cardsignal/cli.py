@@ -158,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("input", help="the folder to read")
         options.add_argument("output", help="the folder to write")
         options.add_argument("--config", type=read_configuration, help="a TOML file of settings")
+        options.add_argument("--spark", action="append", default=[], metavar="SETTING=VALUE")
         for add_options in shared:
             add_options(options)
         return options
@@ -199,7 +200,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardsignal").setLevel(logging.INFO)
-    args.job(build_session(), args)
+    settings = dict(setting.split("=", 1) for setting in args.spark)
+    args.job(build_session(settings=settings), args)
 
 
 def _budget_options(options: argparse.ArgumentParser) -> None:

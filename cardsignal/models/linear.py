@@ -15,9 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.functions.literals import array_sql
+from cardsignal.functions.literals import array_sql, literal_sql
 from cardsignal.operators.moments import Moments, TooFewRows
-from cardsignal.sources.scratch import checkpoint
 
 # The vague Gamma prior on both precisions of the Bayesian model, and when its updates stop.
 GAMMA_PRIOR = 1e-6
@@ -110,17 +109,19 @@ def huber(rows: DataFrame, vector: str, moments: Moments) -> HuberModel:
     """Fit ``label`` from the array ``vector`` so that far-off labels count only linearly.
 
     Together with a scale s, it minimises the sum of s + s * H(residual / s) plus a slight penalty
-    on w'w (Owen, 2007). ``moments`` are those of the same rows.
+    on w'w (Owen, 2007). ``rows`` are read several times, and ``moments`` are theirs.
     """
     # Members are nearly collinear. Turned to their principal axes, which leaves w'w as it is,
     # they need a fraction of the passes. Axes along which nothing varies get no weight.
     spread, axes = np.linalg.eigh(moments.scatter[:-1, :-1])
     axes = axes * (spread > RANK_TOLERANCE * spread.max())
     centre = moments.mean[:-1]
-    centred = f"zip_with({vector}, {array_sql(centre.tolist(), 'double')}, (x, mean) -> x - mean)"
-    along_axis = f"aggregate(zip_with({centred}, axis, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
+    along_axis = " + ".join(
+        f"axis[{slot}] * ({vector}[{slot}] - {literal_sql(mean)})"
+        for slot, mean in enumerate(centre.tolist())
+    )
     turned = f"transform({array_sql(axes.T.tolist(), 'array<double>')}, axis -> {along_axis})"
-    data = checkpoint(rows.select("label", array_to_vector(F.expr(turned)).alias("features")))
+    data = rows.select("label", array_to_vector(F.expr(turned)).alias("features"))
     model = LinearRegression(
         loss="huber",
         epsilon=HUBER_EPSILON,

@@ -74,14 +74,16 @@ def line_up(cards: DataFrame, predictions: DataFrame, runs: Sequence[str]) -> Da
     A prediction that a run lacks is null. One grouping does the work of a join per run, and it
     fails if a run has a card twice in one split.
     """
-    slot = F.array_position(F.lit(list(runs)), F.col("run"))
-    slots = range(1, len(runs) + 1)
-    values = ", ".join(f"max(if(slot = {number}, prediction, NULL))" for number in slots)
-    counts = ", ".join(f"count_if(slot = {number})" for number in slots)
+    wanted = predictions.where(F.col("run").isin(list(runs)))
+    slot = F.array_position(F.lit(list(runs)), F.col("run")).alias("slot")
+    per_run = [f"FILTER (WHERE slot = {number})" for number in range(1, len(runs) + 1)]
+    values = ", ".join(f"max(prediction) {only}" for only in per_run)
+    counts = ", ".join(f"count(*) {only}" for only in per_run)
     refusal = "raise_error(concat('a run has card ', card_id, ' twice in split ', split))"
+    # A card's predictions lie in different files, so they are shuffled while they are narrow.
     lined_up = (
-        predictions.where(F.col("run").isin(list(runs)))
-        .withColumn("slot", slot)
+        wanted.select("card_id", "split", slot, "prediction")
+        .repartition("card_id", "split")
         .groupBy("card_id", "split")
         .agg(F.expr(f"array({values}) AS predictions"), F.expr(f"greatest(0, {counts}) AS copies"))
         .where(f"if(copies > 1, {refusal}, true)")

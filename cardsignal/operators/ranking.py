@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from cardsignal.operators.lookup import Lookup
 from cardsignal.sources.scratch import checkpoint
 
 BUCKETS_PER_PARTITION = 8
@@ -29,13 +30,23 @@ def shuffled_rank(rows: DataFrame, key: str, seed: int | str, by: Sequence[str]
     draw = seeded_draw(key, seed)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     leading_bits = (BUCKETS_PER_PARTITION * partitions).bit_length()
-    bucketed = rows.withColumn("_number", F.shiftright(draw, 64 - leading_bits))
-    return _accumulate(bucketed, by, [draw, F.col(key)], F.lit(1), "rank", "group_size")
+    bucketed = _with_bucket(rows, by, F.shiftright(draw, 64 - leading_bits))
+    counted = _accumulate(bucketed, F.lit(1), [draw, F.col(key)])
+    return counted.withColumnsRenamed({"running_total": "rank", "group_total": "group_size"})
 
 
 def ordered_rank(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, from 1, and ``group_size``. ``order`` must leave no ties in a group."""
-    return running_total(rows, F.lit(1), order, by, name="rank", total_name="group_size")
+    in_order = _in_ranges(rows, order, by).sortWithinPartitions(*by, *order)
+    numbered = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    sizes = numbered.groupBy("_bucket").agg(F.expr("count(*) _total"), F.expr("min(_id) _first_id"))
+    return (
+        Lookup.of(_offsets(sizes))
+        .attach_to(numbered, ["_bucket"])
+        .withColumn("rank", F.expr("_before + _id - _first_id + 1"))
+        .withColumnRenamed("group_total", "group_size")
+        .drop("_bucket", "_before", "_id", "_first_id")
+    )
 
 
 def row_at(rows: DataFrame, order: Sequence[Column], rank: int) -> Row:
@@ -46,48 +57,41 @@ def row_at(rows: DataFrame, order: Sequence[Column], rank: int) -> Row:
 
 
 def running_total(
-    rows: DataFrame,
-    value: Column,
-    order: Sequence[Column],
-    by: Sequence[str] = (),
-    name: str = "running_total",
-    total_name: str = "group_total",
+    rows: DataFrame, value: Column, order: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row, and the sum over its whole group.
+    """Add ``running_total``, the sum of ``value`` up to and including a row, and ``group_total``.
 
     ``order`` must leave no ties in a group and ``value`` must not be null.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_number", F.spark_partition_id())
-    # Range bounds come from a sample; the checkpoint lets rows and totals see the same ones.
-    return _accumulate(checkpoint(ranged), by, order, value, name, total_name)
-
-
-def _accumulate(
-    numbered: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column],
-    value: Column,
-    name: str,
-    total_name: str,
-) -> DataFrame:
-    # Inside a struct, null group values match each other in the join below.
+    return _accumulate(checkpoint(_in_ranges(rows, order, by)), value, order)
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column], by: Sequence[str]) -> DataFrame:
+    """Buckets of even size. Their bounds come from a sample, so the caller must checkpoint them."""
+    return _with_bucket(rows.repartitionByRange(*by, *order), by, F.spark_partition_id())
+
+
+def _with_bucket(rows: DataFrame, by: Sequence[str], number: Column) -> DataFrame:
+    # Inside a struct, null group values match each other in a join.
     group = F.struct(*by) if by else F.lit(0)
-    bucket = F.struct(group.alias("group"), F.col("_number").alias("number"))
-    rows = numbered.withColumn("_bucket", bucket).drop("_number")
-
-    buckets = Window.partitionBy("_bucket.group")
-    totals = rows.groupBy("_bucket").agg(F.sum(value).alias("_total"))
-    up_to_bucket = F.sum("_total").over(buckets.orderBy("_bucket.number"))
-    offsets = totals.select(
-        "_bucket",
-        (up_to_bucket - F.col("_total")).alias("_before"),
-        F.sum("_total").over(buckets).alias(total_name),
+    return rows.withColumn("_bucket", F.struct(group.alias("group"), number.alias("number")))
+
+
+def _offsets(totals: DataFrame) -> DataFrame:
+    """Turn each bucket's ``_total`` into the total ``_before`` it and that of its group."""
+    return totals.selectExpr(
+        "* EXCEPT (_total)",
+        "sum(_total) OVER (PARTITION BY _bucket.group ORDER BY _bucket.number) - _total AS _before",
+        "sum(_total) OVER (PARTITION BY _bucket.group) AS group_total",
     )
 
+
+def _accumulate(bucketed: DataFrame, value: Column, order: Sequence[Column]) -> DataFrame:
+    totals = bucketed.groupBy("_bucket").agg(F.sum(value).alias("_total"))
     so_far = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.withColumn(name, F.sum(value).over(so_far))
-        .join(offsets, "_bucket")
-        .withColumn(name, F.col(name) + F.col("_before"))
+        bucketed.withColumn("running_total", F.sum(value).over(so_far))
+        .join(_offsets(totals), "_bucket")
+        .withColumn("running_total", F.expr("_before + running_total"))
         .drop("_bucket", "_before")
     )

@@ -82,13 +82,10 @@ def sample_by_gradient(
             "_draws": F.floor(F.col("group_size") * rates.other),
         }
     ).drop("rank", "group_size")
-    weight = (
-        F.when(F.col("is_top"), 1.0)
-        .when(F.col("rank") <= F.col("_draws"), rates.other_weight)
-        .otherwise(0.0)
-    )
-    drawn = shuffled_rank(marked, key, seed, [*by, "is_top"])
-    return drawn.withColumn("weight", weight).drop("rank", "group_size", "_draws")
+    top = marked.where("is_top").withColumn("weight", F.lit(1.0))
+    weight = F.when(F.col("rank") <= F.col("_draws"), rates.other_weight).otherwise(0.0)
+    others = shuffled_rank(marked.where("NOT is_top"), key, seed, by).withColumn("weight", weight)
+    return top.unionByName(others.drop("rank", "group_size")).drop("_draws")
 
 
 def gradient_weight(

@@ -9,6 +9,7 @@ from cardsignal.functions.cleaning import flag_below
 from cardsignal.operators import early_stopping, metrics, predictions, sampling
 from cardsignal.operators.aggregate import add_group_statistics
 from cardsignal.queries.features import stored_outlier_scores
+from cardsignal.sources.scratch import checkpoint
 from cardsignal.sources.tables import read_table
 
 PATIENCES = (20, 200)
@@ -200,7 +201,7 @@ BEST_ITERATION_SQL = """
 
 def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored search trial with its loss and settings, and which one is the best."""
-    trials = (
+    trials = checkpoint(
         scored_runs(spark, data_dir)
         .where(F.col("run").startswith(TRIAL_PREFIX))
         .groupBy("run")

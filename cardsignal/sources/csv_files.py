@@ -12,6 +12,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# An empty field is null and "" is empty text. Spark keeps them apart only if null has a name.
+_NO_TEXT = "\uffff"
 
 
 def scan_csv(
@@ -27,7 +29,11 @@ def scan_csv(
     Spark can split one large file among tasks only without ``line_breaks_in_values``.
     """
     reader = spark.read.schema(schema).options(
-        **_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=line_breaks_in_values
+        **_DIALECT,
+        nullValue=_NO_TEXT,
+        enforceSchema=False,
+        mode="FAILFAST",
+        multiLine=line_breaks_in_values,
     )
     rows = reader.csv([files.literal(path) for path in paths])
     return rows.withColumnsRenamed(dict(rename or {}))

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsignal.operators.lookup import Lookup
 from cardsignal.operators.metrics import metric
 from cardsignal.operators.predictions import SPLITS, scored_rows
 from cardsignal.session import side_by_side, small_table
@@ -76,16 +77,10 @@ def read_run_files(spark: SparkSession, root: str, runs: Iterable[str]) -> DataF
     paths = [path for path in expected if files.exists(spark, path)]
     if not paths:
         return small_table(spark, [], "run string, split string, card_id string, prediction double")
-    # Spark reports a file as an encoded URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    start = rf"(?s)^[\w.+-]+:(?://[^/]*)?{re.escape(files.absolute(spark, root))}/"
-    layout = start + rf"(.+?)/({'|'.join(SPLITS)})\.csv(?:/[^/]+)?$"
-    return scan_csv(spark, paths, PREDICTION_FILE_SCHEMA).select(
-        F.regexp_extract(path, layout, 1).alias("run"),
-        F.regexp_extract(path, layout, 2).alias("split"),
-        "card_id",
-        F.col("target").alias("prediction"),
-    )
+    rows = scan_csv(spark, paths, PREDICTION_FILE_SCHEMA, rename={"target": "prediction"})
+    origins = Lookup.of(_file_origins(spark, root, paths))
+    tagged = origins.attach_to(rows.select("*", "_metadata.file_path"), ["file_path"])
+    return tagged.select("run", "split", "card_id", "prediction")
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -129,6 +124,20 @@ def publish_runs(predictions: DataFrame, train_cards: DataFrame, root: str) -> d
     return folders
 
 
+def _file_origins(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """The ``run`` and ``split`` of every ``file_path``, worked out per file rather than per row."""
+    listing = spark.read.format("binaryFile").load([files.literal(path) for path in paths])
+    # Spark reports a file as an encoded URI, in which a plus sign stands for itself.
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    start = rf"(?s)^[\w.+-]+:(?://[^/]*)?{re.escape(files.absolute(spark, root))}/"
+    layout = start + rf"(.+?)/({'|'.join(SPLITS)})\.csv(?:/[^/]+)?$"
+    return listing.select(
+        "_metadata.file_path",
+        F.regexp_extract(path, layout, 1).alias("run"),
+        F.regexp_extract(path, layout, 2).alias("split"),
+    )
+
+
 def _has_both_splits(spark: SparkSession, folder: str) -> bool:
     paths = [f"{folder}/{name}" for name in _SPLIT_FILES]
     return all(

@@ -14,8 +14,9 @@ from cardsignal.sources.tables import SCHEMAS
 ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "float64"}
 
 ODD_TEXTS = [
-    *("007", "7", "1e3", "null", "NaN", "card_id", "#note", " padded ", "Case", "case"),
-    *("a,b", 'say "hi"', "back\\slash\\", "two\nlines", "caf\u00e9", "cafe\u0301", "\U0001f4b3"),
+    *("007", "7", "1e3", "null", "NaN", "card_id", "#note", " padded ", "Case", "case", ""),
+    *("a,b", 'say "hi"', "back\\slash\\", "two\nlines", "three\r\nmore\rlines"),
+    *("caf\u00e9", "cafe\u0301", "\U0001f4b3"),
 ]
 TRAIN_IDS = [*ODD_TEXTS[::2], *(f"T{number}" for number in range(60))]
 TEST_IDS = [*ODD_TEXTS[1::2], *(f"S{number}" for number in range(15))]

@@ -168,7 +168,10 @@ def test_networks_learn_when_averaged_over_partitions(cards, monkeypatch):
     result = learner.cross_validate(replace(training, partitions=3))
     assert_predictions_match_curves(result, "mae")
     assert result.predictions.count() == 500
-    assert all(curve.best_loss < 0.75 * curve.valid[0] for curve in result.curves.values())
+    rows = cards.toPandas().dropna(subset="label")
+    straight_line = np.polyval(np.polyfit(rows.signal, rows.label, 1), rows.signal)
+    to_beat = (rows.label - straight_line).abs().mean()
+    assert all(curve.best_loss < to_beat for curve in result.curves.values())
 
 
 def test_a_network_does_not_extrapolate_beyond_its_labels(cards):
