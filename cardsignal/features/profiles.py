@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardsignal.features import purchases
 from cardsignal.features.settings import DEFAULTS, HOLIDAYS, FeatureSettings
 from cardsignal.functions.dates import whole_days
+from cardsignal.functions.statistics import SET_STATISTICS
 from cardsignal.operators.aggregate import Spec, aggregate_by_spec, aggregate_scattered
 
 # A log in more partitions than this shows each task only one or two purchases of most cards.
@@ -103,7 +104,8 @@ def card_profile(
         cleaned = purchases.add_category_amounts(cleaned, _MEAN)
 
     outputs = spec.statistics, spec.prefix, _CODES
-    is_wide = sum(map(len, spec.statistics.values())) > len(raw.columns)
+    wanted = [name for names in spec.statistics.values() for name in names]
+    is_wide = len(wanted) > len(raw.columns) or any(name in SET_STATISTICS for name in wanted)
     if is_wide and raw.rdd.getNumPartitions() > SCATTERED_PARTITIONS:
         profile = aggregate_scattered(cleaned, "card_id", derive, *outputs)
     else:

@@ -5,23 +5,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.functions.arithmetic import row_sum
+from cardsignal.functions.literals import literal_sql
 from cardsignal.models.binning import MAX_BINS, bin_inputs
-from cardsignal.models.ensembles import cached_vectors, first_trees, input_share, with_vectors
+from cardsignal.models.ensembles import Tree, input_share, weighted_sum, with_vectors
 from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet, as_predictions
 from cardsignal.session import side_by_side
+from cardsignal.sources.scratch import cached
 
 FIRST_ATTEMPT_IN_PATIENCES = 5
+# MLlib fits every tree after the first to the residuals times this factor.
+RESIDUAL_SCALE = 2.0
 
 
 class FoldModel(NamedTuple):
     """The model that leaves one fold out. A card's raw score is ``start`` plus the trees'."""
 
-    trees: GBTRegressionModel
+    trees: list[Tree]
     curve: LossCurve
     start: float = 0.0
 
@@ -72,7 +76,7 @@ class BoostedTrees:
 
     def fit_folds(self, training: TrainingSet) -> dict[int, FoldModel]:
         """Train the model of every fold, without predicting the cards."""
-        with cached_vectors(training) as cards:
+        with cached(with_vectors(training.labelled)) as cards:
             models = side_by_side(
                 cards.sparkSession,
                 lambda fold: self._fit_fold(cards, fold),
@@ -84,10 +88,8 @@ class BoostedTrees:
     def _fit_fold(self, cards: DataFrame, fold: int) -> FoldModel:
         """MLlib can neither await a late gain nor extend a model, so attempts double in length."""
         sides = cards.where(f"fold != {fold}"), cards.where(f"fold = {fold}")
-        # MLlib fits its trees to twice the residual.
-        learner = GBTRegressor(
-            stepSize=self.learning_rate / 2, seed=self._seed_of(fold), **self._tree_settings()
-        )
+        step = self.learning_rate / RESIDUAL_SCALE
+        learner = GBTRegressor(stepSize=step, seed=self._seed_of(fold), **self._tree_settings())
         iterations = FIRST_ATTEMPT_IN_PATIENCES * self.patience
         while True:
             model = learner.setMaxIter(min(iterations, self.max_iterations)).fit(sides[0])
@@ -96,7 +98,9 @@ class BoostedTrees:
             for train, valid in zip(*squared_errors, strict=True):
                 curve.record(math.sqrt(train), math.sqrt(valid))
                 if curve.has_stopped:
-                    return FoldModel(first_trees(model, curve.best_iteration), curve)
+                    first, *later = model.trees[: curve.best_iteration]
+                    trees = [Tree(first), *(Tree(tree, step, RESIDUAL_SCALE) for tree in later)]
+                    return FoldModel(trees, curve)
             iterations *= 2
 
     def _to_prediction(self, score: Column) -> Column:
@@ -118,8 +122,9 @@ class BoostedTrees:
         """Apply all fold models in one pass over the cards."""
         cards, predictions = with_vectors(cards), {}
         for fold, model in models.items():
-            cards = model.trees.transform(cards).withColumnRenamed("prediction", f"score_{fold}")
-            predictions[fold] = self._to_prediction(F.col(f"score_{fold}") + model.start)
-        held_out = [F.when(F.col("fold") == fold, value) for fold, value in predictions.items()]
+            cards = weighted_sum(model.trees).setPredictionCol(f"sum_{fold}").transform(cards)
+            score = F.expr(f"{literal_sql(model.start)} + sum_{fold}")
+            predictions[fold] = self._to_prediction(score)
+        held_out = [F.when(F.expr(f"fold = {fold}"), value) for fold, value in predictions.items()]
         mean = row_sum(list(predictions.values())) / len(predictions)
         return as_predictions(cards.withColumn("prediction", F.coalesce(*held_out, mean)))

@@ -1,28 +1,31 @@
-"""Helpers around MLlib's tree ensembles: feeding them, cutting them short and explaining them."""
+"""Helpers around MLlib's trees: feeding them, adding them up and explaining them."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    GBTRegressionModel,
-    RandomForestRegressionModel,
-)
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsignal.models.validation import TrainingSet
+from cardsignal.functions.literals import array_sql
 from cardsignal.sources import files
 from cardsignal.sources.scratch import temporary_folder
 
 _NODE_SCHEMA = (
-    "nodeData struct<gain: double, impurityStats: array<double>, leftChild: int, "
+    "treeID int, nodeData struct<gain: double, impurityStats: array<double>, leftChild: int, "
     "split: struct<featureIndex: int>>"
 )
 
 
+class Tree(NamedTuple):
+    """A tree, its weight in its ensemble, and the factor its training labels were scaled by."""
+
+    model: DecisionTreeRegressionModel
+    weight: float = 1.0
+    label_scale: float = 1.0
+
+
 class SplitTotals(NamedTuple):
     """How often trees split on a feature, and the summed squared error those splits removed."""
 
@@ -33,63 +36,48 @@ class SplitTotals(NamedTuple):
 
 def with_vectors(rows: DataFrame) -> DataFrame:
     """Replace the array ``inputs`` with the vector ``features`` that MLlib reads."""
-    vector = array_to_vector(F.col("inputs").cast("array<double>"))
+    vector = array_to_vector(F.expr("CAST(inputs AS array<double>)"))
     return rows.withColumn("features", vector).drop("inputs")
 
 
-@contextmanager
-def cached_vectors(training: TrainingSet) -> Iterator[DataFrame]:
-    """The labelled cards as vectors, held in memory while several fits read them."""
-    labelled = training.rows.where("label IS NOT NULL").coalesce(training.partitions)
-    cached = with_vectors(labelled).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
-
-
 def input_share(share: float) -> str:
     """MLlib's setting for sampling a share of the inputs at every node."""
     return "all" if share == 1 else repr(float(share))
 
 
-def first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model as it stood after ``count`` iterations."""
-    if count == model.getNumTrees:
-        return model
-    return weighted_sum(model.trees[:count], model.treeWeights[:count])
-
-
-def weighted_sum(
-    trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
-) -> GBTRegressionModel:
+def weighted_sum(trees: Sequence[Tree]) -> GBTRegressionModel:
     """One model that adds up ``trees``. Only MLlib's JVM side exposes this constructor."""
     context = SparkSession.active().sparkContext
     regression = context._jvm.org.apache.spark.ml.regression
-    members = context._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    shares = context._gateway.new_array(context._jvm.double, len(trees))
-    for position, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
-        members[position], shares[position] = tree._java_obj, float(weight)
-    return GBTRegressionModel(regression.GBTRegressionModel(f"sum_{trees[0].uid}", members, shares))
+    models = context._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = context._gateway.new_array(context._jvm.double, len(trees))
+    for position, tree in enumerate(trees):
+        models[position], weights[position] = tree.model._java_obj, float(tree.weight)
+    return GBTRegressionModel(regression.GBTRegressionModel("weighted_sum", models, weights))
 
 
 def split_totals(
-    spark: SparkSession,
-    model: GBTRegressionModel | RandomForestRegressionModel,
-    names: Sequence[str],
-) -> list[SplitTotals]:
-    """The raw importance of every input, used or not, from the model's saved node table.
+    spark: SparkSession, ensembles: Sequence[Sequence[Tree]], names: Sequence[str]
+) -> list[list[SplitTotals]]:
+    """For each ensemble, the raw importance of every input, from the saved table of its nodes.
 
     ``featureImportances`` would not do: it has no split counts and is scaled to add up to 1.
     """
-    with temporary_folder(spark, "model") as folder:
-        model.write().save(folder)
+    trees = [tree for ensemble in ensembles for tree in ensemble]
+    owners = array_sql((number for number, some in enumerate(ensembles) for _tree in some), "int")
+    scales = array_sql((tree.label_scale**2 for tree in trees), "double")
+    # A node's gain is per unit of weight, and its first statistic is its total weight.
+    gain = f"sum(nodeData.gain * nodeData.impurityStats[0] / {scales}[treeID])"
+    with temporary_folder(spark, "trees") as folder:
+        weighted_sum(trees).save(folder)
         nodes = spark.read.schema(_NODE_SCHEMA).parquet(files.literal(f"{folder}/data"))
-        # A node's gain is per unit of weight, and its first statistic is its total weight.
-        per_input = (
+        totals = (
             nodes.where("nodeData.leftChild >= 0")
-            .groupBy("nodeData.split.featureIndex")
-            .agg(F.count("*"), F.expr("sum(nodeData.gain * nodeData.impurityStats[0])"))
+            .groupBy(F.expr(f"{owners}[treeID] AS owner"), "nodeData.split.featureIndex")
+            .agg(F.count("*"), F.expr(f"{gain} AS gain"))
         )
-        used = {position: (splits, gain) for position, splits, gain in per_input.collect()}
-    return [SplitTotals(name, *used.get(position, (0, 0.0))) for position, name in enumerate(names)]
+        used = {row[:2]: row[2:] for row in totals.collect()}
+    return [
+        [SplitTotals(name, *used.get((owner, index), (0, 0.0))) for index, name in enumerate(names)]
+        for owner in range(len(ensembles))
+    ]

@@ -1,16 +1,16 @@
 """The random forest whose splits measure how much each input says about the label."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
 
 from cardsignal.models.binning import MAX_BINS
-from cardsignal.models.ensembles import SplitTotals, input_share, split_totals
+from cardsignal.models.ensembles import SplitTotals, Tree, input_share, split_totals, with_vectors
+from cardsignal.models.validation import TrainingSet
 from cardsignal.operators.metrics import metric
 from cardsignal.operators.sampling import PERMUTATION_SEED
+from cardsignal.sources.scratch import cached
 
 
 class ForestFit(NamedTuple):
@@ -40,9 +40,9 @@ class Forest:
     input_share: float = 0.7
     seed: int = PERMUTATION_SEED
 
-    def measure(self, cards: DataFrame, names: Sequence[str], run: int = 0) -> ForestFit:
-        """Fit ``label`` from the vector ``features``, whose entries are called ``names``."""
-        model = RandomForestRegressor(
+    def measure(self, training: TrainingSet, run: int = 0) -> ForestFit:
+        """Fit one forest to all labelled cards. Each ``run`` makes different draws."""
+        learner = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             maxBins=MAX_BINS,
@@ -51,6 +51,10 @@ class Forest:
             subsamplingRate=self.subsample,
             featureSubsetStrategy=input_share(self.input_share),
             seed=self.seed + run,
-        ).fit(cards)
-        train_rmse = model.transform(cards).agg(metric("rmse")).first().rmse
-        return ForestFit(split_totals(cards.sparkSession, model, names), train_rmse)
+        )
+        with cached(with_vectors(training.labelled)) as cards:
+            model = learner.fit(cards)
+            train_rmse = model.transform(cards).agg(metric("rmse")).first().rmse
+        trees = [Tree(tree) for tree in model.trees]
+        (importances,) = split_totals(cards.sparkSession, [trees], training.names)
+        return ForestFit(importances, train_rmse)

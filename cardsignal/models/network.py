@@ -19,6 +19,7 @@ from cardsignal.models import perceptron
 from cardsignal.models.perceptron import Perceptron, Spread
 from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet, as_predictions
 from cardsignal.operators.scaling import FLOAT_LIMIT
+from cardsignal.sources.scratch import cached
 
 MERGE_FAN_IN = 32
 
@@ -54,17 +55,12 @@ class DenseNetwork:
         return cards.selectExpr(*others, f"transform(array({values}), {clip}) AS inputs")
 
     def cross_validate(self, training: TrainingSet) -> CrossValidation:
-        labelled = training.rows.where("label IS NOT NULL").select("fold", "label", "inputs")
-        cards = labelled.coalesce(training.partitions).persist()
-        try:
+        with cached(training.labelled.drop("card_id")) as cards:
             untrained = self._untrained(cards, training.folds)
             networks, curves = self._train(cards, untrained, training.partitions)
-        finally:
-            cards.unpersist()
-        rows = training.rows.select("card_id", "fold", "label", "inputs")
-        schema = rows.drop("inputs").schema.add("prediction", "double")
+        schema = training.rows.drop("inputs").schema.add("prediction", "double")
         predict = partial(perceptron.predict_partition, networks=networks)
-        predicted = rows.mapInArrow(predict, schema)
+        predicted = training.rows.mapInArrow(predict, schema)
         return CrossValidation(as_predictions(predicted), curves, ensembles={})
 
     def _untrained(self, cards: DataFrame, folds: Sequence[int]) -> dict[int, Perceptron]:

@@ -8,12 +8,12 @@ MLlib prepares the cards anew for each.
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.models.boosting import BoostedTrees, FoldModel
-from cardsignal.models.ensembles import weighted_sum
+from cardsignal.models.ensembles import Tree, weighted_sum
 from cardsignal.models.objectives import OBJECTIVES, Objective
 from cardsignal.models.validation import LossCurve
 from cardsignal.operators.metrics import metric
@@ -64,12 +64,9 @@ class StepwiseBoosting(BoostedTrees):
                 trees.append(self._grow_tree(training, size, self._seed_of(fold), len(trees)))
                 scores.add(trees[-1])
                 curve.record(*scores.table.agg(*losses).first())
-        kept = trees[: curve.best_iteration]
-        return FoldModel(weighted_sum(kept, [self.learning_rate] * len(kept)), curve, start)
+        return FoldModel(trees[: curve.best_iteration], curve, start)
 
-    def _grow_tree(
-        self, training: DataFrame, size: int, seed: int, trees_so_far: int
-    ) -> DecisionTreeRegressionModel:
+    def _grow_tree(self, training: DataFrame, size: int, seed: int, trees_so_far: int) -> Tree:
         label, score, gradient = F.col("label"), F.col("score"), F.col("gradient")
         seed = seed + trees_so_far
         rows = training.withColumn("gradient", self._loss.gradient(label, score))
@@ -86,7 +83,7 @@ class StepwiseBoosting(BoostedTrees):
         learner = RandomForestRegressor(
             numTrees=1, bootstrap=False, weightCol="weight", seed=seed, **self._tree_settings()
         )
-        return learner.fit(steps.where("weight > 0")).trees[0]
+        return Tree(learner.fit(steps.where("weight > 0")).trees[0], self.learning_rate)
 
 
 class _Scores:
@@ -99,14 +96,13 @@ class _Scores:
     def __init__(self, table: DataFrame, learning_rate: float):
         self.table = self._stored = table
         self._learning_rate = learning_rate
-        self._newest: list[DecisionTreeRegressionModel] = []
+        self._newest: list[Tree] = []
         self._resources = ExitStack()
 
-    def add(self, tree: DecisionTreeRegressionModel) -> None:
+    def add(self, tree: Tree) -> None:
         self._newest.append(tree)
-        steps = weighted_sum(self._newest, [self._learning_rate] * len(self._newest))
-        stepped = steps.transform(self._stored).withColumn("score", F.expr("score + prediction"))
-        self.table = stepped.drop("prediction")
+        stepped = weighted_sum(self._newest).transform(self._stored)
+        self.table = stepped.withColumn("score", F.expr("score + prediction")).drop("prediction")
         if len(self._newest) == TREES_BETWEEN_STORES:
             self._store()
 

@@ -12,17 +12,20 @@ from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import array_sql
+from cardsignal.models.ensembles import Tree
 from cardsignal.operators.predictions import split_of
 from cardsignal.operators.sampling import FOLD_SEED, FOLDS, assign_folds, permute_column
 from cardsignal.session import side_by_side
 from cardsignal.sources.scratch import checkpoint
 
-CARDS_PER_PARTITION = 100_000
+# In every step of training, each partition sends statistics as large as the model itself. So
+# partitions are sized by their cards: worth that cost at least, and fitting in memory at most.
+MIN_PARTITION_CARDS = 20_000
+MAX_PARTITION_CARDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -35,16 +38,23 @@ class TrainingSet:
     partitions: int
 
     @classmethod
-    def store(cls, rows: DataFrame, names: Sequence[str]) -> "TrainingSet":
-        """Checkpoint ``rows``, so that any number of fits start from the same stored cards.
+    def deal(
+        cls,
+        cards: DataFrame,
+        names: Sequence[str],
+        folds: int = FOLDS,
+        stratify_by: str | None = None,
+    ) -> "TrainingSet":
+        """Deal encoded cards into folds and store them, for any number of fits to start from."""
+        size, cores = cards.count(), cards.sparkSession.sparkContext.defaultParallelism
+        for_cores = min(cores, math.ceil(size / MIN_PARTITION_CARDS))
+        partitions = max(for_cores, math.ceil(size / MAX_PARTITION_CARDS))
+        folded = with_folds(cards, folds, stratify_by=stratify_by)
+        return cls(_store(folded, partitions), list(names), range(1, folds + 1), partitions)
 
-        Training partitions are sized by cards rather than bytes, because in every step each of
-        them sends statistics as large as the model itself.
-        """
-        stored = checkpoint(rows)
-        sizes = dict(stored.where("label IS NOT NULL").groupBy("fold").count().collect())
-        partitions = max(1, math.ceil(sum(sizes.values()) / CARDS_PER_PARTITION))
-        return cls(stored, list(names), sorted(sizes), partitions)
+    @property
+    def labelled(self) -> DataFrame:
+        return self.rows.where("label IS NOT NULL")
 
     @property
     def fits_at_once(self) -> int:
@@ -59,10 +69,10 @@ class TrainingSet:
 
     def with_shuffled_labels(self, seed: int | str) -> "TrainingSet":
         """The labelled cards with their labels dealt out again at random, as a control."""
-        labelled = self.rows.where("label IS NOT NULL")
-        dealt = permute_column(labelled, "card_id", "label", seed)
+        dealt = permute_column(self.labelled, "card_id", "label", seed)
         labels = dealt.selectExpr("card_id", "shuffled_label AS label")
-        return replace(self, rows=checkpoint(labelled.drop("label").join(labels, "card_id")))
+        shuffled = self.labelled.drop("label").join(labels, "card_id")
+        return replace(self, rows=_store(shuffled, self.partitions))
 
     def only(self, names: Sequence[str]) -> "TrainingSet":
         """The same cards and folds with fewer inputs."""
@@ -104,7 +114,7 @@ class CrossValidation(NamedTuple):
 
     predictions: DataFrame
     curves: dict[int, LossCurve]
-    ensembles: dict[int, GBTRegressionModel]
+    ensembles: dict[int, list[Tree]]
 
 
 class Learner(Protocol):
@@ -125,11 +135,6 @@ def with_folds(
     return labelled.unionByName(cards.where("label IS NULL"), allowMissingColumns=True)
 
 
-def partitions_for(cards: int) -> int:
-    """How many partitions to train on. Each sends statistics as large as the model itself."""
-    return max(1, math.ceil(cards / CARDS_PER_PARTITION))
-
-
 def as_predictions(cards: DataFrame) -> DataFrame:
     """The columns every learner returns."""
     return cards.select("card_id", split_of("label").alias("split"), "fold", "label", "prediction")
@@ -154,3 +159,9 @@ def cross_val_predict(estimator: Estimator, cards: DataFrame) -> DataFrame:
     per_model = reduce(DataFrame.union, side_by_side(cards.sparkSession, predict, folds))
     per_card = per_model.groupBy("card_id", "fold", "label")
     return as_predictions(per_card.agg(F.avg("prediction").alias("prediction")))
+
+
+def _store(cards: DataFrame, partitions: int) -> DataFrame:
+    """MLlib samples cards by position, so a fixed layout makes its draws repeatable."""
+    rows = cards.select("card_id", "fold", "label", "inputs").repartition(partitions, "card_id")
+    return checkpoint(rows.sortWithinPartitions("card_id"))

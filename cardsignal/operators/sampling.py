@@ -110,9 +110,3 @@ def gradient_weight(
     last = row_at(narrow.where(~is_top), [draw, tie], draws)
     is_drawn = (draw < last.draw) | ((draw == last.draw) & (tie <= last[key]))
     return F.when(is_top, 1.0).when(is_drawn, rates.other_weight).otherwise(0.0)
-
-
-def first_rows(rows: DataFrame, count: int, leading: str) -> DataFrame:
-    """The first ``count`` rows by ``leading`` and then by every other column, nulls last."""
-    order = [leading, *(column for column in rows.columns if column != leading)]
-    return rows.orderBy(*map(F.asc_nulls_last, order)).limit(count)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsignal.features.quality import quality_report
 from cardsignal.features.settings import DEFAULTS, FeatureSettings
 from cardsignal.operators.predictions import union_tagged
-from cardsignal.operators.sampling import first_rows
 from cardsignal.operators.scaling import narrow, plan_narrowing
+from cardsignal.operators.summaries import first_rows
 from cardsignal.session import side_by_side, small_table
 from cardsignal.sources import files, tables
 from cardsignal.sources.archives import scan_zipped_csv

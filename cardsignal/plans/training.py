@@ -7,7 +7,7 @@ for trees, the ranked features in ``importance.csv``.
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from typing import NamedTuple
 
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsignal.features.cards import drop_outliers
 from cardsignal.features.table import model_inputs
 from cardsignal.functions.names import quoted
-from cardsignal.models.ensembles import split_totals
-from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet, with_folds
+from cardsignal.models.ensembles import Tree, split_totals
+from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet
 from cardsignal.operators import metrics
 from cardsignal.operators.predictions import SPLITS, attach_prediction
 from cardsignal.plans.recipes import Recipe
@@ -83,8 +83,7 @@ def prepare_training(
     labelled = cards.selectExpr("card_id", "outliers", label, *map(quoted, names))
     encoded = recipe.learner.encode(labelled, names)
     strata = "outliers" if recipe.stratified else None
-    folded = with_folds(encoded, recipe.folds, stratify_by=strata)
-    return TrainingSet.store(folded.drop("outliers"), names)
+    return TrainingSet.deal(encoded, names, recipe.folds, strata)
 
 
 def publish_run(result: CrossValidation, recipe: Recipe, root: str, name: str) -> Run:
@@ -110,7 +109,7 @@ def publish_run(result: CrossValidation, recipe: Recipe, root: str, name: str) -
     return run
 
 
-def score_folds(predictions: DataFrame, names: Iterable[str]) -> list[dict]:
+def score_folds(predictions: DataFrame, names: Sequence[str]) -> list[dict]:
     """A record of the named metrics per fold, the pooled fold 0 first."""
     held_out = predictions.where("label IS NOT NULL")
     scores = metrics.fold_scores(held_out, [name for name in names if name != "auc"])
@@ -128,19 +127,20 @@ def log_scores(name: str, scores: Iterable[dict]) -> None:
 
 
 def fold_importances(
-    spark: SparkSession, ensembles: dict, names: list[str], relative: bool = False
+    spark: SparkSession,
+    ensembles: Mapping[int, Sequence[Tree]],
+    names: Sequence[str],
+    relative: bool = False,
 ) -> DataFrame:
     """Per fold and input: ``splits``, ``gain`` and ``importance``, which is ln(1 + gain).
 
     If ``relative``, the importance is taken of the input's share of its model's total gain.
     """
-
-    def rows_of(fold: int) -> list[tuple]:
-        totals = split_totals(spark, ensembles[fold], names)
+    rows = []
+    per_fold = split_totals(spark, list(ensembles.values()), names)
+    for fold, totals in zip(ensembles, per_fold, strict=True):
         unit = (sum(total.gain for total in totals) or 1.0) if relative else 1.0
-        return [(fold, *total, math.log1p(total.gain / unit)) for total in totals]
-
-    rows = [row for fold_rows in side_by_side(spark, rows_of, ensembles) for row in fold_rows]
+        rows += [(fold, *total, math.log1p(total.gain / unit)) for total in totals]
     schema = "fold int, feature string, splits bigint, gain double, importance double"
     return small_table(spark, rows, schema)
 

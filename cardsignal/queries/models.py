@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.models import validation
 from cardsignal.models.baseline import GroupMean
+from cardsignal.models.boosting import FoldModel
 from cardsignal.operators.importance import ACTUAL_RUN, threshold_feature_lists
 from cardsignal.operators.predictions import attach_prediction
 from cardsignal.plans import training, tuning
@@ -82,7 +83,7 @@ def two_stage_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fold_models(spark: SparkSession, data_dir: str) -> tuple[dict, list[str]]:
+def _fold_models(spark: SparkSession, data_dir: str) -> tuple[dict[int, FoldModel], list[str]]:
     recipe, dropped = QUICK.recipe("trees"), stored_drop_list(spark, data_dir)
     cards = training.prepare_training(Workspace.fresh(spark, data_dir), recipe, dropped)
     return recipe.learner.fit_folds(cards), cards.names

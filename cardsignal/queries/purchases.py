@@ -7,12 +7,12 @@ from cardsignal.features import purchases
 from cardsignal.features.settings import DEFAULTS
 from cardsignal.functions.arithmetic import divide_to_infinity
 from cardsignal.operators.predictions import union_tagged
+from cardsignal.operators.summaries import approx_quantiles
 from cardsignal.plans import ingest
 from cardsignal.sources.scratch import scratch_folder
 from cardsignal.sources.tables import LOG_TABLES, SCHEMAS, SOURCE_TABLES, read_logs, read_table
 
 PER_MILLE_LEVELS = (10, 250, 500, 750, 950, 990, 999)
-QUANTILE_ACCURACY = 5_000
 
 RAW_LOGS_SQL = """
     SELECT 'hist' AS log_name, * FROM hist_transactions
@@ -210,18 +210,12 @@ NARROW_TYPES_SQL = f"""
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each log's raw amounts, within 0.02% in rank, to show where the cap cuts."""
-    amount = F.col("purchase_amount")
-    levels = [per_mille / 1000 for per_mille in PER_MILLE_LEVELS]
-    summary = (
-        F.count(amount).alias("amounts"),
-        F.count_if(amount > DEFAULTS.amount_cap).alias("over_cap"),
-        F.percentile_approx(amount, levels, QUANTILE_ACCURACY).alias("quantiles"),
-    )
-    logs = {
-        log: read_table(spark, data_dir, name).agg(*summary) for log, name in LOG_TABLES.items()
-    }
-    return (
-        union_tagged(logs, "log_name")
-        .select("*", F.posexplode(F.lit(list(PER_MILLE_LEVELS))).alias("level", "per_mille"))
-        .selectExpr("log_name", "per_mille", "amounts", "over_cap", "quantiles[level] AS amount")
+    counts = (
+        F.count("purchase_amount").alias("amounts"),
+        F.count_if(F.col("purchase_amount") > DEFAULTS.amount_cap).alias("over_cap"),
     )
+    logs = {}
+    for log, name in LOG_TABLES.items():
+        raw = read_table(spark, data_dir, name)
+        logs[log] = approx_quantiles(raw, "purchase_amount", PER_MILLE_LEVELS, *counts)
+    return union_tagged(logs, "log_name").withColumnRenamed("quantile", "amount")

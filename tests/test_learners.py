@@ -10,10 +10,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from cardsignal.models import boosting, network, stepwise
+from cardsignal.models import boosting, network, stepwise, validation
 from cardsignal.models.baseline import GroupMean
 from cardsignal.models.binning import bin_inputs
-from cardsignal.models.ensembles import cached_vectors, split_totals, with_vectors
+from cardsignal.models.ensembles import split_totals, weighted_sum, with_vectors
 from cardsignal.models.forest import Forest
 from cardsignal.models.perceptron import Perceptron, Spread
 from cardsignal.models.validation import LossCurve, TrainingSet, cross_val_predict, with_folds
@@ -42,7 +42,7 @@ def cards(spark):
 
 @pytest.fixture(scope="module")
 def binned(cards):
-    return TrainingSet.store(bin_inputs(cards, NAMES), NAMES)
+    return TrainingSet.deal(bin_inputs(cards, NAMES), NAMES, folds=3)
 
 
 def assert_predictions_match_curves(result, name: str) -> None:
@@ -85,11 +85,12 @@ def test_boosted_trees_are_cut_back_to_their_best_iteration(binned, monkeypatch)
     assert_predictions_match_curves(result, "rmse")
     for fold, curve in result.curves.items():
         assert 2 < len(curve.valid) == curve.best_iteration + 1
-        assert result.ensembles[fold].getNumTrees == curve.best_iteration
+        assert len(result.ensembles[fold]) == curve.best_iteration
         assert curve.best_loss < 2
 
     to_score = with_vectors(binned.rows.where("card_id = 'c499'"))
-    each = [trees.transform(to_score).first().prediction for trees in result.ensembles.values()]
+    models = map(weighted_sum, result.ensembles.values())
+    each = [model.transform(to_score).first().prediction for model in models]
     assert result.predictions.where("card_id = 'c499'").first()[1:] == (
         *("submission", None, None),
         pytest.approx(np.mean(each)),
@@ -106,14 +107,17 @@ def test_a_cards_own_fold_never_trains_its_model(binned):
     assert before == after
 
 
-def test_gains_add_up_to_the_squared_error_a_tree_removes(spark, binned):
-    model = boosting.BoostedTrees(**SMALL_TREES, max_iterations=1).fit_folds(binned)[1]
-    size, variance = binned.rows.where("fold != 1").selectExpr("count(*)", "var_pop(label)").first()
-    totals = split_totals(spark, model.trees, NAMES)
-    removed = size * (variance - model.curve.train[0] ** 2)
-    assert sum(total.gain for total in totals) == pytest.approx(removed)
-    assert sum(total.splits for total in totals) == 3
-    assert totals[2:] == [("noise", 0, 0.0), ("empty", 0, 0.0)]
+def test_gains_add_up_to_the_squared_error_that_full_steps_remove(spark, binned):
+    learner = boosting.BoostedTrees(**{**SMALL_TREES, "learning_rate": 1.0}, max_iterations=2)
+    models = learner.fit_folds(binned)
+    per_fold = split_totals(spark, [model.trees for model in models.values()], NAMES)
+    for (fold, model), totals in zip(models.items(), per_fold, strict=True):
+        training = binned.rows.where(f"fold != {fold}")
+        size, variance = training.selectExpr("count(*)", "var_pop(label)").first()
+        removed = size * (variance - model.curve.train[1] ** 2)
+        assert sum(total.gain for total in totals) == pytest.approx(removed)
+        assert sum(total.splits for total in totals) == 6
+        assert totals[3] == ("empty", 0, 0.0)
 
 
 @pytest.mark.parametrize(
@@ -139,8 +143,7 @@ def test_stepwise_boosting_lowers_its_own_loss(binned, monkeypatch, settings, na
 
 def test_a_forest_finds_the_signal_only_in_the_true_labels(binned):
     def gains(training):
-        with cached_vectors(training) as rows:
-            return {t.feature: t.gain for t in Forest(trees=10).measure(rows, NAMES).importances}
+        return {t.feature: t.gain for t in Forest(trees=10).measure(training).importances}
 
     actual, chance = gains(binned), gains(binned.with_shuffled_labels(seed=1))
     assert actual["signal"] > actual["gap"] > 3 * max(actual["noise"], *chance.values())
@@ -163,9 +166,11 @@ def test_the_networks_gradient_matches_finite_differences():
 
 def test_networks_learn_when_averaged_over_partitions(cards, monkeypatch):
     monkeypatch.setattr(network, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(validation, "MAX_PARTITION_CARDS", 200)
     learner = network.DenseNetwork(learning_rate=0.005, batch_size=4, max_iterations=12, patience=3)
-    training = TrainingSet.store(learner.encode(cards, NAMES).repartition(3), NAMES)
-    result = learner.cross_validate(replace(training, partitions=3))
+    training = TrainingSet.deal(learner.encode(cards, NAMES), NAMES, folds=3)
+    assert training.partitions == 3
+    result = learner.cross_validate(training)
     assert_predictions_match_curves(result, "mae")
     assert result.predictions.count() == 500
     rows = cards.toPandas().dropna(subset="label")
@@ -177,7 +182,7 @@ def test_networks_learn_when_averaged_over_partitions(cards, monkeypatch):
 def test_a_network_does_not_extrapolate_beyond_its_labels(cards):
     learner = network.DenseNetwork(max_iterations=1)
     far_out = cards.withColumn("signal", F.expr("if(label IS NULL, signal * 1e300, signal)"))
-    result = learner.cross_validate(TrainingSet.store(learner.encode(far_out, NAMES), NAMES))
+    result = learner.cross_validate(TrainingSet.deal(learner.encode(far_out, NAMES), NAMES))
     rows = result.predictions.toPandas()
     assert rows.prediction.between(rows.label.min(), rows.label.max()).all()
 
@@ -195,6 +200,8 @@ def test_any_mllib_pipeline_can_be_cross_validated(cards):
     assert found.prediction[rows.index].tolist() == pytest.approx(expected)
 
 
-def test_a_single_fold_predicts_nothing(cards):
-    predicted = cross_val_predict(GroupMean(["empty"]), cards.where("coalesce(fold, 1) = 1"))
-    assert [row.prediction for row in predicted.collect()] == [None] * 200
+@pytest.mark.parametrize("folds, size", [(0, 50), (1, 200)])
+def test_fewer_than_two_folds_predict_nothing(cards, folds, size):
+    some = cards.withColumn("fold", F.expr(f"if(fold <= {folds}, fold, NULL)"))
+    predicted = cross_val_predict(GroupMean(["empty"]), some)
+    assert [row.prediction for row in predicted.collect()] == [None] * size

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardsignal.operators import ranking, sampling
+from cardsignal.operators import ranking, sampling, summaries
 from cardsignal.queries import cards, scores
 from cardsignal.session import small_table
 from cardsignal.sources.tables import read_table
@@ -110,4 +110,4 @@ def test_weights_from_cutoffs_equal_those_from_ranks(
 def test_a_slice_may_end_between_repeated_rows(spark):
     values = [(1, None), (2, "b"), (2, "b"), (None, "a"), (3, "a")]
     rows = small_table(spark, values, "n int, t string")
-    assert as_tuples(sampling.first_rows(rows, 3, "t")) == [(None, "a"), (2, "b"), (3, "a")]
+    assert as_tuples(summaries.first_rows(rows, 3, "t")) == [(None, "a"), (2, "b"), (3, "a")]

@@ -12,6 +12,7 @@ from cardsignal.session import small_table
 from cardsignal.sources import drop_lists, history, importance_reports, runs, tables
 from cardsignal.sources.archives import scan_zipped_csv
 from cardsignal.sources.csv_files import scan_csv
+from tests.awkward_data import write_table
 from tests.comparing import as_tuples
 
 SCHEMA = "id string, amount double"
@@ -168,6 +169,13 @@ def test_strict_validation_fails_after_writing_its_report(spark, awkward_dir, tm
     assert spark.read.parquet(str(tmp_path / "quality_report.parquet")).count() == 22
 
 
+def test_an_empty_log_is_reported_with_zeros(spark, tmp_path):
+    for name in tables.SOURCE_TABLES:
+        write_table(tmp_path, name, [])
+    report = ingest.validate_logs(spark, str(tmp_path), str(tmp_path))
+    assert [(row.matches, row.total) for row in report.collect()] == [(0, 0)] * 22
+
+
 def test_narrowed_tables_can_be_read_as_input(spark, awkward_dir, tmp_path):
     report = ingest.narrow_tables(spark, awkward_dir, str(tmp_path), narrow_doubles=False).collect()
     for name in tables.SOURCE_TABLES:
