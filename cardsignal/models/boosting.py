@@ -1,24 +1,28 @@
-"""Cross-validated boosted trees on squared error, with early stopping."""
+"""Cross-validated gradient-boosted trees, with early stopping. MLlib grows every tree."""
 
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.functions.arithmetic import row_sum
 from cardsignal.functions.literals import literal_sql
 from cardsignal.models.binning import MAX_BINS, bin_inputs
-from cardsignal.models.ensembles import Tree, input_share, weighted_sum, with_vectors
+from cardsignal.models.ensembles import RunningScores, Tree, input_share, weighted_sum, with_vectors
+from cardsignal.models.objectives import OBJECTIVES, Objective
 from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet, as_predictions
+from cardsignal.operators.metrics import metric
+from cardsignal.operators.sampling import GradientRates, gradient_weight
 from cardsignal.session import side_by_side
 from cardsignal.sources.scratch import cached
 
 FIRST_ATTEMPT_IN_PATIENCES = 5
-# MLlib fits every tree after the first to the residuals times this factor.
+# MLlib's own loop fits every tree after the first to the residuals times this factor.
 RESIDUAL_SCALE = 2.0
 
 
@@ -32,10 +36,13 @@ class FoldModel(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """MLlib's gradient-boosted trees. The defaults are those tuned for the loyalty score.
+    """A boosted-tree learner. The defaults are those tuned for the loyalty score.
 
     Attributes:
-        learning_rate: The share of each tree's step that is taken. MLlib takes all of the first.
+        objective: ``squared``, ``logistic`` or ``quartic``. Early stopping watches this loss.
+        learning_rate: The share of each tree's step that is taken.
+        full_first_step: Whether the first tree's step is taken whole. That gets a short run
+            further, but a long one ends up less accurate.
         max_iterations: The most trees a model gets.
         patience: A model stops after this many trees without a held-out gain, and keeps only
             the trees up to its best iteration.
@@ -43,21 +50,27 @@ class BoostedTrees:
         min_data_in_leaf: The fewest training cards in a leaf.
         subsample: The share of the training cards drawn afresh for each tree.
         colsample_bytree: The share of the inputs that a split may choose from.
+        gradient_rates: If set, each tree after the first is fitted to a sample by gradient size.
         seed: Seeds the draws. By default the model of fold k uses 2^(k - 1).
         max_bins: The most distinct values of an input that a tree can tell apart.
     """
 
+    objective: str = "squared"
     learning_rate: float = 0.01
+    full_first_step: bool = False
     max_iterations: int = 10_000
     patience: int = 200
     max_depth: int = 7
     min_data_in_leaf: int = 42
     subsample: float = 1.0
     colsample_bytree: float = 0.5665
+    gradient_rates: GradientRates | None = None
     seed: int | None = None
     max_bins: int = MAX_BINS
 
     def __post_init__(self):
+        if self.objective not in OBJECTIVES:
+            raise ValueError(f"the objective must be one of {', '.join(OBJECTIVES)}")
         if min(self.max_iterations, self.patience) < 1:
             raise ValueError("max_iterations and patience must be at least 1")
         if not all(0 < s <= 1 for s in (self.learning_rate, self.subsample, self.colsample_bytree)):
@@ -76,17 +89,18 @@ class BoostedTrees:
 
     def fit_folds(self, training: TrainingSet) -> dict[int, FoldModel]:
         """Train the model of every fold, without predicting the cards."""
+        is_plain = self.objective == "squared" and self.gradient_rates is None
+        fit = self._fit_in_one_call if is_plain and self.full_first_step else self._fit_tree_by_tree
         with cached(with_vectors(training.labelled)) as cards:
-            models = side_by_side(
-                cards.sparkSession,
-                lambda fold: self._fit_fold(cards, fold),
-                training.folds,
-                at_once=training.fits_at_once,
-            )
-        return dict(zip(training.folds, models, strict=True))
-
-    def _fit_fold(self, cards: DataFrame, fold: int) -> FoldModel:
-        """MLlib can neither await a late gain nor extend a model, so attempts double in length."""
+            spark, folds, at_once = cards.sparkSession, training.folds, training.fits_at_once
+            models = side_by_side(spark, lambda fold: fit(cards, fold), folds, at_once)
+        return dict(zip(folds, models, strict=True))
+
+    def _fit_in_one_call(self, cards: DataFrame, fold: int) -> FoldModel:
+        """Leave the loop to MLlib, which prepares the cards once instead of for every tree.
+
+        It can neither await a late gain nor extend a model, so attempts double in length.
+        """
         sides = cards.where(f"fold != {fold}"), cards.where(f"fold = {fold}")
         step = self.learning_rate / RESIDUAL_SCALE
         learner = GBTRegressor(stepSize=step, seed=self._seed_of(fold), **self._tree_settings())
@@ -103,8 +117,52 @@ class BoostedTrees:
                     return FoldModel(trees, curve)
             iterations *= 2
 
-    def _to_prediction(self, score: Column) -> Column:
-        return score
+    def _fit_tree_by_tree(self, cards: DataFrame, fold: int) -> FoldModel:
+        """Newton boosting from the mean label, for the settings that MLlib's loop lacks."""
+        size, mean = cards.where(f"fold != {fold}").selectExpr("count(*)", "avg(label)").first()
+        start = self._loss.start(mean)
+        prediction = self._loss.to_prediction(F.col("score"))
+        labels = (F.expr(f"if(fold {side} {fold}, label, NULL)") for side in ("!=", "="))
+        losses = [metric(self._loss.metric, label, prediction) for label in labels]
+        derivatives = self._loss.derivatives(F.col("label"), F.col("score"))
+
+        trees, curve = [], LossCurve(self.max_iterations, self.patience)
+        with closing(RunningScores(cards.withColumn("score", F.lit(start)))) as scores:
+            while not curve.has_stopped:
+                training = scores.table.where(f"fold != {fold}").withColumns(derivatives)
+                trees.append(self._grow_tree(training, size, fold, len(trees)))
+                scores.add(trees[-1])
+                curve.record(*scores.table.agg(*losses).first())
+        return FoldModel(trees[: curve.best_iteration], curve, start)
+
+    def _grow_tree(self, training: DataFrame, size: int, fold: int, trees_so_far: int) -> Tree:
+        """Fit -gradient / Hessian with the Hessian as weight, so that a leaf is a Newton step."""
+        seed, is_first = self._seed_of(fold) + trees_so_far, trees_so_far == 0
+        weight = F.col("hessian")
+        if self.gradient_rates is not None and not is_first:
+            weight *= gradient_weight(training, "card_id", size, self.gradient_rates, seed)
+        steps = training.withColumns({"label": F.expr("-gradient / hessian"), "weight": weight})
+        # A forest of one, since only forests can sample cards and inputs.
+        learner = RandomForestRegressor(
+            numTrees=1, bootstrap=False, weightCol="weight", seed=seed, **self._tree_settings()
+        )
+        (tree,) = learner.fit(steps.where("weight > 0")).trees
+        return Tree(tree, 1.0 if is_first and self.full_first_step else self.learning_rate)
+
+    def _predict(self, cards: DataFrame, models: dict[int, FoldModel]) -> DataFrame:
+        """Apply all fold models in one pass over the cards."""
+        cards, predictions = with_vectors(cards), {}
+        for fold, model in models.items():
+            cards = weighted_sum(model.trees).setPredictionCol(f"sum_{fold}").transform(cards)
+            score = F.expr(f"{literal_sql(model.start)} + sum_{fold}")
+            predictions[fold] = self._loss.to_prediction(score)
+        held_out = [F.when(F.expr(f"fold = {fold}"), value) for fold, value in predictions.items()]
+        mean = row_sum(list(predictions.values())) / len(predictions)
+        return as_predictions(cards.withColumn("prediction", F.coalesce(*held_out, mean)))
+
+    @property
+    def _loss(self) -> Objective:
+        return OBJECTIVES[self.objective]
 
     def _seed_of(self, fold: int) -> int:
         return pow(2, fold - 1, 2**61 - 1) if self.seed is None else self.seed
@@ -117,14 +175,3 @@ class BoostedTrees:
             "subsamplingRate": self.subsample,
             "featureSubsetStrategy": input_share(self.colsample_bytree),
         }
-
-    def _predict(self, cards: DataFrame, models: dict[int, FoldModel]) -> DataFrame:
-        """Apply all fold models in one pass over the cards."""
-        cards, predictions = with_vectors(cards), {}
-        for fold, model in models.items():
-            cards = weighted_sum(model.trees).setPredictionCol(f"sum_{fold}").transform(cards)
-            score = F.expr(f"{literal_sql(model.start)} + sum_{fold}")
-            predictions[fold] = self._to_prediction(score)
-        held_out = [F.when(F.expr(f"fold = {fold}"), value) for fold, value in predictions.items()]
-        mean = row_sum(list(predictions.values())) / len(predictions)
-        return as_predictions(cards.withColumn("prediction", F.coalesce(*held_out, mean)))

@@ -1,6 +1,7 @@
 """Helpers around MLlib's trees: feeding them, adding them up and explaining them."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import array_sql
 from cardsignal.sources import files
-from cardsignal.sources.scratch import temporary_folder
+from cardsignal.sources.scratch import temporary_folder, temporary_table
+
+TREES_BETWEEN_STORES = 10
 
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<gain: double, impurityStats: array<double>, leftChild: int, "
@@ -81,3 +84,35 @@ def split_totals(
         [SplitTotals(name, *used.get((owner, index), (0, 0.0))) for index, name in enumerate(names)]
         for owner in range(len(ensembles))
     ]
+
+
+class RunningScores:
+    """Cards with the ``score`` of all trees so far.
+
+    The newest trees are applied on the fly. Every few trees the scores are stored in the shared
+    folder, so an iteration never gets dearer and a lost executor costs only a reread.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table = self._stored = table
+        self._newest: list[Tree] = []
+        self._resources = ExitStack()
+
+    def add(self, tree: Tree) -> None:
+        self._newest.append(tree)
+        stepped = weighted_sum(self._newest).transform(self._stored)
+        self.table = stepped.withColumn("score", F.expr("score + prediction")).drop("prediction")
+        if len(self._newest) == TREES_BETWEEN_STORES:
+            self._store()
+
+    def close(self) -> None:
+        self._resources.close()
+
+    def _store(self) -> None:
+        partitions = self._stored.rdd.getNumPartitions()
+        # The previous table is released only once the new one has been written from it.
+        with self._resources.pop_all():
+            stored = self._resources.enter_context(temporary_table(self.table))
+        self.table = self._stored = stored.coalesce(partitions).persist()
+        self._resources.callback(self._stored.unpersist)
+        self._newest = []

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cardsignal.functions import losses
 
+# Keeps the Newton step defined for a card that is already predicted perfectly.
+MIN_HESSIAN = 1e-12
+
 
 def _unchanged(value):
     return value
@@ -34,6 +37,15 @@ class Objective:
     to_prediction: Callable[[Column], Column] = _unchanged
     start: Callable[[float], float] = _unchanged
 
+    def derivatives(self, label: Column, score: Column) -> dict[str, Column]:
+        """The columns ``gradient`` and ``hessian``.
+
+        Raising the Hessian limits a card's step without moving the point where steps cancel.
+        """
+        gradient = self.gradient(label, score)
+        floors = F.abs(gradient) / self.max_step, F.lit(MIN_HESSIAN)
+        return {"gradient": gradient, "hessian": F.greatest(self.hessian(label, score), *floors)}
+
 
 def _log_odds(share: float) -> float:
     share = min(max(share, losses.PROBABILITY_CLIP), 1 - losses.PROBABILITY_CLIP)

@@ -8,7 +8,6 @@ from cardsignal.features.table import CARD_CATEGORY_PREFIX
 from cardsignal.models.boosting import BoostedTrees
 from cardsignal.models.forest import Forest
 from cardsignal.models.network import DenseNetwork
-from cardsignal.models.stepwise import StepwiseBoosting
 from cardsignal.models.validation import Learner
 from cardsignal.operators.sampling import FOLDS, STRATIFIED_FOLDS, GradientRates
 
@@ -44,17 +43,16 @@ class Recipe:
 
 RECIPES = {
     "trees": Recipe(BoostedTrees()),
-    "stepwise_trees": Recipe(StepwiseBoosting()),
     "subsampled_trees": Recipe(
         BoostedTrees(min_data_in_leaf=40, subsample=0.9855, seed=131), relative_importance=True
     ),
     "trees_without_outliers": Recipe(BoostedTrees(), without_outliers=True),
-    "gradient_sampled_trees": Recipe(StepwiseBoosting(gradient_rates=GradientRates())),
+    "gradient_sampled_trees": Recipe(BoostedTrees(gradient_rates=GradientRates())),
     "quartic_trees": Recipe(
-        StepwiseBoosting(objective="quartic", min_data_in_leaf=21), metrics=("rmse", "quartic_loss")
+        BoostedTrees(objective="quartic", min_data_in_leaf=21), metrics=("rmse", "quartic_loss")
     ),
     "outlier_classifier": Recipe(
-        StepwiseBoosting(objective="logistic", min_data_in_leaf=21),
+        BoostedTrees(objective="logistic", min_data_in_leaf=21),
         label="outliers",
         folds=STRATIFIED_FOLDS,
         stratified=True,
@@ -100,7 +98,7 @@ FULL = Budget()
 
 # A few long steps instead of thousands of short ones: results in seconds, for a first look.
 QUICK = Budget(
-    boosting={"learning_rate": 0.5, "max_iterations": 5, "patience": 2},
+    boosting={"learning_rate": 0.5, "full_first_step": True, "max_iterations": 5, "patience": 2},
     comparison={"max_iterations": 2},
     network={"learning_rate": 0.002, "batch_size": 64, "max_iterations": 12, "patience": 4},
     forest=Forest(trees=10),

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from cardsignal.features.table import split_labeled
 from cardsignal.models.blending import DEFAULT_BLEND, fit_blend, select_members
 from cardsignal.models.validation import as_predictions, with_folds
 from cardsignal.operators.predictions import (
@@ -73,7 +74,7 @@ def stack_greedy(
     The choice is always judged by the Bayesian blend; ``kind`` is that of the final one.
     """
     candidates = _finished_runs(predictions)
-    train = cards.where("target IS NOT NULL").select("card_id", "target")
+    train, _test = split_labeled(cards.select("card_id", "target"))
     lined_up = line_up(assign_folds(train, "card_id"), predictions, candidates)
     stored = checkpoint(lined_up.selectExpr("fold", "target AS label", "predictions"))
     choices = [

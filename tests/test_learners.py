@@ -10,11 +10,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from cardsignal.models import boosting, network, stepwise, validation
+from cardsignal.models import boosting, ensembles, network, validation
 from cardsignal.models.baseline import GroupMean
 from cardsignal.models.binning import bin_inputs
 from cardsignal.models.ensembles import split_totals, weighted_sum, with_vectors
 from cardsignal.models.forest import Forest
+from cardsignal.models.objectives import OBJECTIVES
 from cardsignal.models.perceptron import Perceptron, Spread
 from cardsignal.models.validation import LossCurve, TrainingSet, cross_val_predict, with_folds
 from cardsignal.operators.metrics import fold_scores, metric
@@ -25,6 +26,7 @@ from tests.comparing import as_tuples
 
 NAMES = ["signal", "gap", "noise", "empty"]
 SMALL_TREES = {"learning_rate": 0.5, "max_depth": 2, "min_data_in_leaf": 5, "colsample_bytree": 1.0}
+FULL_STEPS = {**SMALL_TREES, "learning_rate": 1.0, "full_first_step": True}
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +82,7 @@ def test_bins_keep_the_order_and_set_gaps_and_rare_flags_apart(spark):
 
 def test_boosted_trees_are_cut_back_to_their_best_iteration(binned, monkeypatch):
     monkeypatch.setattr(boosting, "FIRST_ATTEMPT_IN_PATIENCES", 2)
-    learner = boosting.BoostedTrees(**{**SMALL_TREES, "learning_rate": 1.0}, patience=1)
+    learner = boosting.BoostedTrees(**FULL_STEPS, patience=1)
     result = learner.cross_validate(binned)
     assert_predictions_match_curves(result, "rmse")
     for fold, curve in result.curves.items():
@@ -97,6 +99,15 @@ def test_boosted_trees_are_cut_back_to_their_best_iteration(binned, monkeypatch)
     )
 
 
+def test_boosting_tree_by_tree_agrees_with_mllibs_own_loop(binned, monkeypatch):
+    monkeypatch.setitem(OBJECTIVES, "squared again", OBJECTIVES["squared"])
+    in_one_call = boosting.BoostedTrees(**SMALL_TREES, full_first_step=True, max_iterations=3)
+    expected = in_one_call.fit_folds(binned)
+    for fold, model in replace(in_one_call, objective="squared again").fit_folds(binned).items():
+        assert model.curve.train == pytest.approx(expected[fold].curve.train)
+        assert model.curve.valid == pytest.approx(expected[fold].curve.valid)
+
+
 def test_a_cards_own_fold_never_trains_its_model(binned):
     learner = boosting.BoostedTrees(**SMALL_TREES, max_iterations=1)
     changed = binned.rows.withColumn("label", F.expr("if(fold = 1, 99, label)"))
@@ -108,7 +119,7 @@ def test_a_cards_own_fold_never_trains_its_model(binned):
 
 
 def test_gains_add_up_to_the_squared_error_that_full_steps_remove(spark, binned):
-    learner = boosting.BoostedTrees(**{**SMALL_TREES, "learning_rate": 1.0}, max_iterations=2)
+    learner = boosting.BoostedTrees(**FULL_STEPS, max_iterations=2)
     models = learner.fit_folds(binned)
     per_fold = split_totals(spark, [model.trees for model in models.values()], NAMES)
     for (fold, model), totals in zip(models.items(), per_fold, strict=True):
@@ -128,11 +139,11 @@ def test_gains_add_up_to_the_squared_error_that_full_steps_remove(spark, binned)
         ({"objective": "logistic"}, "log_loss"),
     ],
 )
-def test_stepwise_boosting_lowers_its_own_loss(binned, monkeypatch, settings, name):
-    monkeypatch.setattr(stepwise, "TREES_BETWEEN_STORES", 2)
+def test_boosting_lowers_its_own_loss(binned, monkeypatch, settings, name):
+    monkeypatch.setattr(ensembles, "TREES_BETWEEN_STORES", 2)
     if name == "log_loss":
         binned = replace(binned, rows=binned.rows.withColumn("label", F.expr("double(label > 4)")))
-    learner = stepwise.StepwiseBoosting(**SMALL_TREES, max_iterations=5, **settings)
+    learner = boosting.BoostedTrees(**SMALL_TREES, max_iterations=5, **settings)
     result = learner.cross_validate(binned)
     assert_predictions_match_curves(result, name)
 
