@@ -8,12 +8,11 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import array_sql
-from cardsignal.functions.names import quoted
+from cardsignal.models.validation import gather_inputs
 
 MAX_BINS = 32
 QUANTILE_ACCURACY = 1_000
@@ -27,35 +26,34 @@ def bin_inputs(cards: DataFrame, names: Sequence[str], max_bins: int = MAX_BINS)
     """
     if not 4 <= max_bins <= 128:
         raise ValueError("max_bins must lie within 4 to 128")
-    others = [quoted(column) for column in cards.columns if column not in names]
-    values = [f"_value_{position}" for position in range(len(names))]
-    bins = [f"_bin_{position}" for position in range(len(names))]
-    numeric = cards.selectExpr(
-        *others,
-        *(f"nanvl(double({quoted(name)}), NULL) AS {value}" for name, value in zip(names, values)),
-    )
-    quantiles = _quantiles(numeric.where("label IS NOT NULL"), values, max_bins - 1)
-    edges = [_edges(found) for found in quantiles]
-    bucketizer = Bucketizer(splitsArray=edges, inputCols=values, outputCols=bins)
-    numbers = ", ".join(f"tinyint(coalesce({name} + 1, 0))" for name in bins)
-    return bucketizer.transform(numeric).selectExpr(*others, f"array({numbers}) AS inputs")
-
-
-def _quantiles(rows: DataFrame, columns: Sequence[str], count: int) -> list[list[float]]:
-    """Per column, ``count`` evenly spaced quantiles from its minimum to its maximum."""
+    gathered = gather_inputs(cards, names)
+    quantiles = _quantiles(gathered.where("label IS NOT NULL"), max_bins - 1)
+    edges = [_edges(quantiles.get(position) or []) for position in range(len(names))]
+
+    # A binary search for the number of edges that a value reaches. Unlike a Bucketizer, it is one
+    # expression for any number of inputs.
+    steps = array_sql((2**power for power in reversed(range((max_bins - 1).bit_length()))), "int")
+    next_edge = f"get({array_sql(edges, 'array<double>')}[position], reached + step - 1)"
+    advance = f"(reached, step) -> if(value >= {next_edge}, reached + step, reached)"
+    number = f"tinyint(if(value IS NULL, 0, 1 + aggregate({steps}, 0, {advance})))"
+    binned = F.expr(f"transform(inputs, (value, position) -> {number})")
+    return gathered.withColumn("inputs", binned)
+
+
+def _quantiles(cards: DataFrame, count: int) -> dict[int, list[float] | None]:
+    """Per input, ``count`` evenly spaced quantiles from its minimum to its maximum."""
     levels = array_sql((step / (count - 1) for step in range(count)), "double")
-    found = dict(
-        rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
+    return dict(
+        cards.select(F.posexplode("inputs").alias("position", "value"))
         .groupBy("position")
-        .agg(F.expr(f"percentile_approx(value, {levels}, {QUANTILE_ACCURACY})"))
+        .agg(F.expr(f"percentile_approx(value, {levels}, {QUANTILE_ACCURACY}) AS quantiles"))
         .collect()
     )
-    return [found.get(position) or [] for position in range(len(columns))]
 
 
 def _edges(quantiles: list[float]) -> list[float]:
-    """Bin edges. A value frequent enough to be several quantiles gets a bin to itself."""
+    """Where a new bin starts. A value frequent enough to be several quantiles gets its own bin."""
     frequent = [value for value, repeats in Counter(quantiles).items() if repeats > 1]
     starts = set(quantiles) - set(quantiles[:1])
-    inner = starts | {math.nextafter(value, math.inf) for value in frequent}
-    return [-math.inf, *(sorted(filter(math.isfinite, inner)) or [0.0]), math.inf]
+    edges = starts | {math.nextafter(value, math.inf) for value in frequent}
+    return sorted(filter(math.isfinite, edges))

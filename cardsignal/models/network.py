@@ -14,10 +14,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.functions.names import quoted
 from cardsignal.models import perceptron
 from cardsignal.models.perceptron import Perceptron, Spread
-from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet, as_predictions
+from cardsignal.models.validation import (
+    CrossValidation,
+    LossCurve,
+    TrainingSet,
+    as_predictions,
+    gather_inputs,
+)
 from cardsignal.operators.scaling import FLOAT_LIMIT
 from cardsignal.sources.scratch import cached
 
@@ -49,10 +54,9 @@ class DenseNetwork:
     seed: int = 0
 
     def encode(self, cards: DataFrame, names: Sequence[str]) -> DataFrame:
-        others = [quoted(column) for column in cards.columns if column not in names]
-        values = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in names)
         clip = f"x -> if(abs(x) > {FLOAT_LIMIT}D, signum(x) * {FLOAT_LIMIT}D, x)"
-        return cards.selectExpr(*others, f"transform(array({values}), {clip}) AS inputs")
+        clipped = F.expr(f"transform(inputs, {clip})")
+        return gather_inputs(cards, names).withColumn("inputs", clipped)
 
     def cross_validate(self, training: TrainingSet) -> CrossValidation:
         with cached(training.labelled.drop("card_id")) as cards:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import array_sql
+from cardsignal.functions.names import quoted
 from cardsignal.models.ensembles import Tree
 from cardsignal.operators.predictions import split_of
 from cardsignal.operators.sampling import FOLD_SEED, FOLDS, assign_folds, permute_column
@@ -127,12 +128,17 @@ class Learner(Protocol):
         """Train the fold models and predict every card."""
 
 
+def gather_inputs(cards: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the columns ``names`` with the array ``inputs``, in which NaN counts as missing."""
+    values = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in names)
+    return cards.withColumn("inputs", F.expr(f"array({values})")).drop(*names)
+
+
 def with_folds(
     cards: DataFrame, folds: int = FOLDS, seed: int = FOLD_SEED, stratify_by: str | None = None
 ) -> DataFrame:
     """Deal the labelled cards into folds; the others get a null ``fold``."""
-    labelled = assign_folds(cards.where("label IS NOT NULL"), "card_id", folds, seed, stratify_by)
-    return labelled.unionByName(cards.where("label IS NULL"), allowMissingColumns=True)
+    return assign_folds(cards, "card_id", folds, seed, stratify_by, only_where="label IS NOT NULL")
 
 
 def as_predictions(cards: DataFrame) -> DataFrame:

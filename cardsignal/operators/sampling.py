@@ -38,18 +38,21 @@ def assign_folds(
     folds: int = FOLDS,
     seed: int = FOLD_SEED,
     stratify_by: str | None = None,
+    only_where: str = "true",
 ) -> DataFrame:
     """Add a shuffled ``fold`` from 1 to ``folds``; fold sizes differ by at most one row.
 
-    With ``stratify_by``, that holds within every value of that column.
+    With ``stratify_by``, that holds within every value of that column. Rows that fail the SQL
+    condition ``only_where`` take no part and get a null fold.
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
-    if len(rows.select(key).take(folds)) < folds:
+    if len(rows.where(only_where).select(key).take(folds)) < folds:
         raise ValueError(f"cannot make {folds} folds from fewer than {folds} rows")
-    ranked = shuffled_rank(rows, key, seed, [stratify_by] if stratify_by else [])
-    fold = ((F.col("rank") - 1) % folds + 1).cast("int")
-    return ranked.withColumn("fold", fold).drop("rank", "group_size")
+    groups = ["_takes_part", stratify_by] if stratify_by else ["_takes_part"]
+    ranked = shuffled_rank(rows.withColumn("_takes_part", F.expr(only_where)), key, seed, groups)
+    fold = F.expr(f"if(_takes_part, int((rank - 1) % {folds} + 1), NULL)")
+    return ranked.withColumn("fold", fold).drop("rank", "group_size", "_takes_part")
 
 
 def permute_column(
