@@ -36,6 +36,14 @@ PURCHASE_STREAMS = {
     "categories": purchases.maintain_category_amounts,
 }
 
+# An option that may be given many times, each time as NAME=VALUE.
+_PAIRS = {
+    "type": lambda text: text.split("=", 1),
+    "action": "append",
+    "default": [],
+    "metavar": "NAME=VALUE",
+}
+
 
 class Configuration(NamedTuple):
     """What a settings file can change."""
@@ -58,7 +66,7 @@ def read_configuration(path: str) -> Configuration:
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the zipped CSV exports into Parquet tables."""
-    ingest.land_archives(spark, args.input, args.output)
+    ingest.land_archives(spark, args.input, args.output, dict(args.archive))
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +105,7 @@ def select(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate one model and write its run folder."""
     workspace = _workspace(spark, args)
-    recipe = _budget(args).recipe(args.recipe).with_settings(**dict(args.set))
+    recipe = _budget(args).recipe(args.recipe).with_settings(**_learner_settings(args))
     recipe = replace(recipe, **_given(args, "label", "folds", "stratified", "without_outliers"))
     scores = scan_runs(spark, workspace.runs_dir, [args.first_stage]) if args.first_stage else None
     run = train_run(workspace, args.run or args.recipe, recipe, _dropped(workspace, args), scores)
@@ -107,7 +115,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 def tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search the settings of boosted trees, keeping every trial's predictions."""
     workspace, budget = _workspace(spark, args), _budget(args)
-    recipe = budget.comparison_recipe(args.recipe).with_settings(**dict(args.set))
+    recipe = budget.comparison_recipe(args.recipe).with_settings(**_learner_settings(args))
     search(workspace, recipe, budget.trials, _dropped(workspace, args), args.run, args.seed)
 
 
@@ -158,12 +166,12 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("input", help="the folder to read")
         options.add_argument("output", help="the folder to write")
         options.add_argument("--config", type=read_configuration, help="a TOML file of settings")
-        options.add_argument("--spark", action="append", default=[], metavar="SETTING=VALUE")
+        options.add_argument("--spark", **_PAIRS, help="a setting of the Spark session")
         for add_options in shared:
             add_options(options)
         return options
 
-    add(land)
+    add(land).add_argument("--archive", **_PAIRS, help="a table's export, if named otherwise")
     add(validate).add_argument("--strict", action="store_true", help="fail on an invalid flag")
     add(narrow).add_argument("--keep-doubles", action="store_true", help="narrow only integers")
     add(sample).add_argument("--rows", type=int, default=ingest.DEBUG_ROWS, help="rows per table")
@@ -200,8 +208,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardsignal").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.spark)
-    args.job(build_session(settings=settings), args)
+    args.job(build_session(settings=dict(args.spark)), args)
 
 
 def _budget_options(options: argparse.ArgumentParser) -> None:
@@ -213,7 +220,7 @@ def _budget_options(options: argparse.ArgumentParser) -> None:
 def _model_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--recipe", choices=RECIPES, default="trees")
     options.add_argument("--run", help="the name of the run folder, before its score")
-    options.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=JSON")
+    options.add_argument("--set", **_PAIRS, help="a setting of the learner, with its value as JSON")
     options.add_argument("--drop-metric", choices=METRICS, default=drop_lists.DEFAULT_METRIC)
     options.add_argument("--drop-threshold", type=int, default=drop_lists.DEFAULT_THRESHOLD)
     options.add_argument("--all-features", action="store_true", help="apply no drop list")
@@ -222,12 +229,12 @@ def _model_options(options: argparse.ArgumentParser) -> None:
 def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--progress", required=True, help="a shared folder for the stream's state")
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--partitions", type=int, help="tasks that share the stream's state")
     options.add_argument("--every", help="such as '5 minutes'; by default, stop once caught up")
 
 
-def _setting(text: str) -> tuple[str, Any]:
-    name, value = text.split("=", 1)
-    return name, json.loads(value)
+def _learner_settings(args: argparse.Namespace) -> dict[str, Any]:
+    return {name: json.loads(value) for name, value in args.set}
 
 
 def _given(args: argparse.Namespace, *names: str) -> dict[str, Any]:
@@ -247,4 +254,5 @@ def _dropped(workspace: Workspace, args: argparse.Namespace) -> list[str]:
 
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace) -> Arrivals:
-    return Arrivals(spark, args.input, args.progress, args.files_per_batch, args.every)
+    pace = args.files_per_batch, args.every, args.partitions
+    return Arrivals(spark, args.input, args.progress, *pace)

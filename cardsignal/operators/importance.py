@@ -4,13 +4,10 @@ The tables here have one row per feature and fit. They do not grow with the numb
 """
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsignal.session import small_table
-
 ACTUAL_RUN = 0
 METRICS = ("gain", "split")
 THRESHOLDS = (*range(0, 100, 10), 95, 99)
@@ -63,18 +60,17 @@ def threshold_feature_lists(scores: DataFrame, thresholds: Sequence[int] = THRES
 
     Features without a score are in neither list.
     """
-    grid = small_table(
-        scores.sparkSession, product(METRICS, thresholds), "metric string, threshold int"
-    )
-    per_metric = scores.unpivot(
-        "feature", [F.col(f"{metric}_score").alias(metric) for metric in METRICS], "metric", "score"
-    )
+    entries = F.sort_array(F.collect_list(F.struct("feature", *(f"{m}_score" for m in METRICS))))
+    cases = " ".join(f"WHEN '{metric}' THEN entry.{metric}_score" for metric in METRICS)
     lists = (
-        grid.join(per_metric, "metric", "left")
-        .groupBy("metric", "threshold")
-        .agg(
-            F.expr("sort_array(collect_list(feature) FILTER (WHERE score < threshold)) AS dropped"),
-            F.expr("sort_array(collect_list(feature) FILTER (WHERE score >= threshold)) AS kept"),
+        scores.agg(entries.alias("entries"))
+        .withColumn("metric", F.explode(F.lit(list(METRICS))))
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .selectExpr(
+            "metric",
+            "threshold",
+            f"filter(entries, entry -> CASE metric {cases} END < threshold).feature AS dropped",
+            f"filter(entries, entry -> CASE metric {cases} END >= threshold).feature AS kept",
         )
     )
     return lists.withColumns({"n_dropped": F.size("dropped"), "n_kept": F.size("kept")})

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cardsignal.operators.lookup import Lookup
+from cardsignal.session import SHUFFLE_PARTITIONS
 from cardsignal.sources.scratch import checkpoint
 
 BUCKETS_PER_PARTITION = 8
@@ -28,7 +29,7 @@ def shuffled_rank(rows: DataFrame, key: str, seed: int | str, by: Sequence[str]
     The order depends on ``seed`` and the unique ``key`` alone, not on the layout of the rows.
     """
     draw = seeded_draw(key, seed)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     leading_bits = (BUCKETS_PER_PARTITION * partitions).bit_length()
     bucketed = _with_bucket(rows, by, F.shiftright(draw, 64 - leading_bits))
     counted = _accumulate(bucketed, F.lit(1), [draw, F.col(key)])

@@ -3,6 +3,8 @@
 They refuse to write over an existing table, so a mistyped folder cannot destroy an input.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.features.quality import quality_report
@@ -21,14 +23,20 @@ _NARROWING_SCHEMA = (
 )
 
 
-def land_archives(spark: SparkSession, archive_dir: str, data_dir: str) -> None:
-    """Turn ``<archive_dir>/<table>.csv.zip``, an archive or a folder of them, into Parquet."""
+def land_archives(
+    spark: SparkSession, archive_dir: str, data_dir: str, archives: Mapping[str, str] | None = None
+) -> None:
+    """Turn each table's export, an archive or a folder of them, into Parquet.
+
+    An export is called ``<table>.csv.zip`` unless ``archives`` gives its table another name.
+    """
+    exports = {name: f"{name}.csv.zip" for name in tables.SOURCE_TABLES} | dict(archives or {})
 
     def land(name: str) -> None:
-        rows = scan_zipped_csv(spark, f"{archive_dir}/{name}.csv.zip", tables.SCHEMAS[name])
+        rows = scan_zipped_csv(spark, f"{archive_dir}/{exports[name]}", tables.SCHEMAS[name])
         rows.write.parquet(tables.table_path(data_dir, name))
 
-    side_by_side(spark, land, tables.SOURCE_TABLES)
+    side_by_side(spark, land, exports)
 
 
 def validate_logs(

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these. They tidy up checkpoints, keep the state of streams off the heap and
 # make plans quicker to build.
 SESSION_DEFAULTS = {

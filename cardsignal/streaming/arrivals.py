@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardsignal.session import SHUFFLE_PARTITIONS
 from cardsignal.sources.keyed_table import KeyedTable
 
 
@@ -19,6 +20,8 @@ class Arrivals:
         files_per_batch: The most files read in one batch; by default all that are waiting.
         interval: How often to look for files, such as ``5 minutes``. Without it, the stream
             works through the files that are waiting and then stops.
+        partitions: How many tasks share the stream's shuffles and state; by default as many as
+            the session shuffles to. The first start fixes it for good.
     """
 
     spark: SparkSession
@@ -26,6 +29,7 @@ class Arrivals:
     checkpoint_dir: str
     files_per_batch: int | None = None
     interval: str | None = None
+    partitions: int | None = None
 
     def read(self, schema: str) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
@@ -43,4 +47,11 @@ class Arrivals:
         A batch carries whole totals rather than increments, so repeating one does no harm.
         """
         writer = self.writer(totals).outputMode("update")
-        return writer.foreachBatch(lambda changed, _batch_id: table.upsert(changed)).start()
+        writer = writer.foreachBatch(lambda changed, _batch_id: table.upsert(changed))
+        # A stream has no such option; it copies the session's settings as it starts.
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)

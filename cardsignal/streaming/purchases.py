@@ -4,6 +4,8 @@ None of them sets a watermark: a purchase counts however late it comes, and the
 per card or category rather than one per time window.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from cardsignal.sources.tables import PURCHASE_SCHEMA
 from cardsignal.streaming.arrivals import Arrivals
 
 UNKNOWN_MONTH = "unknown"
+CATEGORY_PARTITIONS = 4
 
 _CLEANED_SCHEMA = (
     "card_id string, purchase_date timestamp_ntz, purchase_amount double, installments int, "
@@ -74,7 +77,9 @@ def maintain_category_amounts(
         .groupBy("category", "code")
         .agg(F.count("*").alias("purchases"), *_amount_statistics("sum", "mean", "min", "max"))
     )
-    return arrivals.keep_current(per_code, category_table(arrivals.spark, table_dir))
+    # The codes are few and pre-aggregated, so more partitions would only hold empty state.
+    compact = replace(arrivals, partitions=arrivals.partitions or CATEGORY_PARTITIONS)
+    return compact.keep_current(per_code, category_table(arrivals.spark, table_dir))
 
 
 def _cleaned(arrivals: Arrivals, settings: FeatureSettings) -> DataFrame:

@@ -60,6 +60,36 @@ def write_awkward_tables(folder: Path) -> None:
         write_table(folder, name, rows)
 
 
+def write_learnable_tables(folder: Path) -> None:
+    """The awkward tables, among 300 more cards whose target follows from their purchases.
+
+    The more often such a card bought, the higher its target; outliers have stopped buying.
+    """
+    write_awkward_tables(folder)
+    draw = random.Random(7)
+    tables = _source_tables(draw)
+
+    def purchase(card_id: str, month: str) -> tuple:
+        time, amount = f"{month}-{draw.randint(10, 28)} 12:00:00", draw.uniform(-0.7, 0.5)
+        return card_id, time, amount, 1, 0, "Y", "N", 1.0, "A", f"M_{draw.randrange(9)}", 5, 3
+
+    for number in range(300):
+        card_id, visits, is_outlier = f"L{number}", draw.randint(1, 12), number % 5 == 0
+        target = -33.2 if is_outlier else 2 * visits - 13 + draw.gauss(0, 0.5)
+        tables["train_cards"].append((card_id, "2017-01", 1, 2, draw.randrange(2), target))
+        tables["hist_transactions"] += [purchase(card_id, "2017-11") for _ in range(visits)]
+        tables["new_transactions"] += [] if is_outlier else [purchase(card_id, "2018-03")]
+    # One feature always beats chance, one sometimes and one never.
+    actual = {"new_card_id_count": 9, "hist_card_id_count": 2, "quarter": 0}
+    tables["null_importances"] = [
+        (feature, run, 0.0, run or splits, 1.0)
+        for feature, splits in actual.items()
+        for run in range(3)
+    ]
+    for name, rows in tables.items():
+        write_table(folder, name, rows)
+
+
 def _source_tables(draw: random.Random) -> dict[str, list[tuple]]:
     def card(card_id: str, *first_codes: int) -> tuple:
         codes = ([None, 1, 2, *first_codes], [None, 1, 2, 3], [None, 0, 1])

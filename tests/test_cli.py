@@ -45,10 +45,11 @@ def test_a_settings_file_changes_only_what_it_names(configuration):
 
 def test_exports_are_landed_checked_sliced_and_narrowed(spark, tiny_dir, tmp_path, capsys):
     for name in tables.SOURCE_TABLES:
-        with zipfile.ZipFile(tmp_path / f"{name}.csv.zip", "w") as archive:
+        export = "labelled.zip" if name == "train_cards" else f"{name}.csv.zip"
+        with zipfile.ZipFile(tmp_path / export, "w") as archive:
             with archive.open(f"{name}.csv", "w") as member:
                 pyarrow.csv.write_csv(pq.read_table(tables.table_path(tiny_dir, name)), member)
-    run("land", tmp_path, tmp_path / "landed")
+    run("land", tmp_path, tmp_path / "landed", "--archive", "train_cards=labelled.zip")
     run("validate", tmp_path / "landed", tmp_path / "report", "--strict")
     run("sample", tmp_path / "landed", tmp_path / "slice", "--rows", 20)
     run("narrow", tmp_path / "slice", tmp_path / "narrow")
