@@ -1,8 +1,9 @@
 """The dates, limits and codes that shape the features."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import Any
 
 # Shopping holidays that purchases are counted down to.
 HOLIDAYS = {
@@ -21,7 +22,7 @@ CARD_LEVELS = {"feature_1": (1, 2, 3, 4, 5), "feature_2": (1, 2, 3), "feature_3"
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """What may differ between data sets. Stored stages are rebuilt when any of it changes.
+    """What may differ between data sets. A stored stage is rebuilt when its settings change.
 
     Attributes:
         as_of: The day that ages are measured to. It is never read from the clock.
@@ -49,5 +50,10 @@ class FeatureSettings:
     card_levels: Mapping[str, Sequence[int]] = field(default_factory=CARD_LEVELS.copy)
     extras: Sequence[str] = ()
 
+    def for_purchases(self) -> dict[str, Any]:
+        """The settings that a profile depends on, so that changing others does not rebuild it."""
+        of_cards = ("outlier_below", "card_levels", "extras")
+        return {name: value for name, value in asdict(self).items() if name not in of_cards}
+
 
 DEFAULTS = FeatureSettings()

@@ -5,7 +5,7 @@ The tables here have one row per feature and fit. They do not grow with the numb
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACTUAL_RUN = 0
@@ -14,16 +14,22 @@ THRESHOLDS = (*range(0, 100, 10), 95, 99)
 TOP_FEATURES = 40
 
 
-def rank_importance(importances: DataFrame, by: Sequence[str] = ("run",)) -> DataFrame:
-    """Each feature's mean ``importance`` over its ``folds``, and its ``position`` from the top.
-
-    Means that agree to nine decimals are ordered by name, so that summation order has no say.
-    """
-    means = importances.groupBy(*by, "feature").agg(
+def mean_importance(importances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each feature's mean ``importance`` over the ``folds`` it is present in."""
+    return importances.groupBy(*by, "feature").agg(
         F.avg("importance").alias("importance"), F.count("*").alias("folds")
     )
-    order = Window.partitionBy(*by).orderBy(F.round("importance", 9).desc(), "feature")
-    return means.withColumn("position", F.row_number().over(order))
+
+
+def highest_first() -> list[Column]:
+    """The order of a report. Means equal to nine decimals go by name, however they were summed."""
+    return [F.round("importance", 9).desc(), F.col("feature")]
+
+
+def rank_importance(importances: DataFrame, by: Sequence[str] = ("run",)) -> DataFrame:
+    """``mean_importance`` with each feature's ``position`` from the top."""
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*highest_first()))
+    return mean_importance(importances, by).withColumn("position", position)
 
 
 def top_feature_rows(

@@ -69,7 +69,7 @@ class Workspace:
         """The stored features of the card tables."""
         return self.stages.table(
             "card_features",
-            self._origin(*tables.CARD_TABLES),
+            [self._origin(*tables.CARD_TABLES), self.settings],
             lambda: card_features(tables.read_cards(self.spark, self.data_dir), self.settings),
         )
 
@@ -81,7 +81,8 @@ class Workspace:
             raw = tables.read_table(self.spark, self.data_dir, log)
             return card_profile(raw, spec, self.settings)
 
-        return self.stages.table(f"{spec.prefix}_profile", [self._origin(log), spec], build)
+        origin = [self._origin(log), self.settings.for_purchases(), spec]
+        return self.stages.table(f"{spec.prefix}_profile", origin, build)
 
     def features(self) -> DataFrame:
         """The stored feature table; only its missing or outdated stages are computed."""
@@ -99,12 +100,14 @@ class Workspace:
 
     def features_origin(self) -> Any:
         """Everything the feature table depends on, for stages that are computed from it."""
-        return [self._origin(*tables.SOURCE_TABLES), self.history_spec, self.recent_spec]
+        specs = self.history_spec, self.recent_spec
+        return [self._origin(*tables.SOURCE_TABLES), self.settings, specs]
 
     def _origin(self, *names: str) -> Any:
+        """The library's version and the files of some tables, as this workspace first saw them."""
         unseen = [name for name in names if name not in self._fingerprints]
         side_by_side(self.spark, self._inspect, unseen)
-        return [__version__, self.settings, [self._fingerprints[name] for name in names]]
+        return [__version__, [self._fingerprints[name] for name in names]]
 
     def _inspect(self, name: str) -> None:
         tables.check_table(self.spark, self.data_dir, name)

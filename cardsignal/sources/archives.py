@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from cardsignal.session import small_table
 
 BYTES_PER_TASK = 256 * 1024 * 1024
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
 
 _MEMBER_SCHEMA = "archive string, member string, size bigint"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsignal.operators.importance import rank_importance
+from cardsignal.operators.importance import highest_first, mean_importance, rank_importance
 from cardsignal.sources.csv_files import csv_writer, scan_csv
 
 REPORT_SCHEMA = "feature string, importance double, folds bigint, position int"
@@ -10,9 +10,8 @@ REPORT_SCHEMA = "feature string, importance double, folds bigint, position int"
 
 def write_importance_report(fold_importances: DataFrame, folder: str) -> None:
     """Write one run's mean importances, highest first, to ``<folder>/importance.csv``."""
-    ranked = rank_importance(fold_importances, by=())
-    writer = csv_writer(ranked.coalesce(1).sortWithinPartitions("position"))
-    writer.save(f"{folder}/importance.csv", mode="overwrite")
+    report = mean_importance(fold_importances).coalesce(1).sortWithinPartitions(*highest_first())
+    csv_writer(report).save(f"{folder}/importance.csv", mode="overwrite")
 
 
 def write_importance_reports(fold_importances: DataFrame, root: str) -> None:

@@ -117,7 +117,11 @@ def write_runs(predictions: DataFrame, root: str, folders: Mapping[str, str]) ->
 
 
 def publish_runs(predictions: DataFrame, train_cards: DataFrame, root: str) -> dict[str, str]:
-    """Write every run that can be scored to ``<root>/<run>_<RMSE>``; return each one's folder."""
+    """Write every run that can be scored to ``<root>/<run>_<RMSE>``; return each one's folder.
+
+    Writing a run again replaces the files in its folder. If its score has changed, it gets a new
+    folder and the earlier one is kept.
+    """
     scores = scored_rows(predictions, train_cards).groupBy("run").agg(metric("rmse")).collect()
     folders = {run: scored_name(run, score) for run, score in sorted(scores)}
     write_runs(predictions, root, folders)

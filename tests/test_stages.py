@@ -61,6 +61,7 @@ def test_a_changed_log_or_setting_outdates_only_what_depends_on_it(spark, awkwar
     assert reused() == [False, False]
     write_table(tables, "new_transactions", [])
     assert reused() == [True, False]
+    assert reused(extras=["tenure_interactions"]) == [True, True]
     assert reused(amount_cap=0.5) == [False, False]
 
 
