@@ -7,10 +7,28 @@ compare between two runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsignal.llm.corpus import read_corpus_table
+from cardsignal.llm.corpus import identified, read_corpus_table
+from cardsignal.llm.cross_entropy import cross_entropy_difference
+from cardsignal.llm.decontamination import find_contamination
+from cardsignal.llm.jaccard_join import near_duplicate_groups
+from cardsignal.llm.packing import cut_pieces, pack_pieces
 from cardsignal.llm.secret_scan import ACCESS, ASSIGN, HEX, RANDOM, scan_secrets
 from cardsignal.llm.substring_dedup import remove_repeated_substrings
+from cardsignal.llm.token_store import read_token_store, write_token_store
+from cardsignal.llm.tokenizing import tokenizer_file
+from cardsignal.llm.toxicity import ToxicityModel, toxicity_score
+from cardsignal.llm.toxicity_training import fit_toxicity
 from cardsignal.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, seed_hosts
+from cardsignal.llm.vector_search import quantized, top_inner_products
+from cardsignal.sources.scratch import scratch_folder
+
+# A third of the documents never teach the toxicity model, so that it can be measured on them.
+HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+TOXIC_FROM = 0.7
+
+SEQUENCE_LENGTH = 4096
+PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
+STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 2
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -33,6 +51,19 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for each hundredth one, in 1024ths."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 1024).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, 10)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document reads like those labelled good than like the whole corpus."""
+    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read_corpus_table(spark, data_dir, "documents"), good)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by ``URL_RULES``, or else by the standing of its host."""
     pages = read_corpus_table(spark, data_dir, "pages")
@@ -54,3 +85,62 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s.kind != RANDOM)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats ten words of a benchmark item, and its longest match."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("passages.item_id")))
+    return find_contamination(docs, items, 10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(item_ids).cast("long").alias("n_items"),
+        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        *(F.col(f"longest.{part}").alias(f"longest_{part}") for part in ("n_words", "start", "item_id")),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labels teach, those of held-out documents aside."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that rejects it."""
+    score = toxicity_score(F.col("text"), toxicity_model(spark, data_dir))
+    return (
+        identified(read_corpus_table(spark, data_dir, "documents"))
+        .select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    )
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` as token ids in pieces that each fit a training sequence."""
+    return cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_LENGTH)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among the training sequences."""
+    pieces = training_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(_with_checksum(pieces), SEQUENCE_LENGTH)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, written to a new token store and read back from its files."""
+    folder = scratch_folder(spark, "tokens")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    write_token_store(docs, folder, tokenizer_file(STORE_TOKENIZER), STORE_END_ID)
+    return _with_checksum(read_token_store(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, when five-word shingles with a similarity of 0.75 make a link."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), 5, 0.75)
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
