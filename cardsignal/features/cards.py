@@ -1,5 +1,6 @@
 """Features from the card tables alone: tenure and encodings of the card categories."""
 
+from dataclasses import replace
 from functools import reduce
 from itertools import combinations
 from operator import mul
@@ -11,7 +12,8 @@ from cardsignal.features.settings import DEFAULTS, FeatureSettings
 from cardsignal.functions import dates
 from cardsignal.functions.arithmetic import row_std, row_sum
 from cardsignal.functions.cleaning import flag_below
-from cardsignal.operators.encoding import one_hot, target_encode
+from cardsignal.operators.encoding import find_levels, one_hot, target_means
+from cardsignal.operators.lookup import Lookup
 
 ENCODED_LABELS = {"outlier_prob": "outliers", "target_mean": "target"}
 
@@ -37,10 +39,26 @@ def add_tenure(cards: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFr
     )
 
 
-def card_features(cards: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Raw cards with their outlier label, tenure, target encodings and category indicators."""
+def with_levels_of(cards: DataFrame, settings: FeatureSettings = DEFAULTS) -> FeatureSettings:
+    """The settings with an indicator for every code that ``cards`` use, and for no other."""
+    return replace(settings, card_levels=find_levels(cards, list(settings.card_levels)))
+
+
+def card_encodings(cards: DataFrame, settings: FeatureSettings = DEFAULTS) -> Lookup:
+    """The outlier rate and mean target of the labelled cards at each level of each category."""
+    return target_means(flag_outliers(cards, settings), list(settings.card_levels), ENCODED_LABELS)
+
+
+def card_features(
+    cards: DataFrame, settings: FeatureSettings = DEFAULTS, encodings: Lookup | None = None
+) -> DataFrame:
+    """Raw cards with their outlier label, tenure, target encodings and category indicators.
+
+    ``encodings`` are the ``card_encodings`` to use instead of those of these cards.
+    """
     labelled = add_tenure(flag_outliers(cards, settings), settings)
-    encoded = target_encode(labelled, list(settings.card_levels), ENCODED_LABELS)
+    encodings = encodings or card_encodings(cards, settings)
+    encoded = encodings.attach_groupings(labelled, list(settings.card_levels))
     features, _names = one_hot(encoded, settings.card_levels, null_level=False)
     return features
 

@@ -1,6 +1,6 @@
 """One row per card that summarises its purchases in a log."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -11,7 +11,14 @@ from cardsignal.features import purchases
 from cardsignal.features.settings import DEFAULTS, HOLIDAYS, FeatureSettings
 from cardsignal.functions.dates import whole_days
 from cardsignal.functions.statistics import SET_STATISTICS
-from cardsignal.operators.aggregate import Spec, aggregate_by_spec, aggregate_scattered
+from cardsignal.operators.aggregate import (
+    Spec,
+    aggregate_by_spec,
+    aggregate_scattered,
+    group_statistics,
+    take_overview,
+)
+from cardsignal.operators.lookup import Lookup
 
 # A log in more partitions than this shows each task only one or two purchases of most cards.
 SCATTERED_PARTITIONS = 32
@@ -19,6 +26,7 @@ SCATTERED_PARTITIONS = 32
 _CALENDAR_PARTS = ("month", "day", "hour", "weekofyear")
 _CODES = (*_CALENDAR_PARTS, "weekday", "weekend", "authorized_flag", "category_1", "category_3")
 _CATEGORY_MEANS = tuple(f"{category}_purchase_mean" for category in purchases.AMOUNT_CATEGORIES)
+_MEAN_AMOUNT = {"purchase_mean": ("mean", "purchase_amount")}
 _SPAN_INPUTS = ("purchase_date_min", "purchase_date_max", "card_id_size")
 
 
@@ -43,6 +51,13 @@ class ProfileSpec:
         merged = {**self.statistics, **changes}
         return replace(self, statistics={name: kept for name, kept in merged.items() if kept})
 
+    def for_holidays(self, holidays: Collection[str]) -> "ProfileSpec":
+        """The spec for another calendar: less the usual holidays it lacks, plus those it adds."""
+        lacking = {name: () for name in HOLIDAYS if name not in holidays}
+        added = {day: self.statistics.get(day, _MEAN) for day in holidays if day not in HOLIDAYS}
+        counts_down = any(name in HOLIDAYS for name in self.statistics)
+        return self.updated(lacking | added) if counts_down else self
+
 
 _MEAN = ("mean",)
 _SHAPE = ("mean", "min", "max", "var", "skew")
@@ -86,28 +101,45 @@ HISTORY = ProfileSpec(
 )
 
 
+def category_means(raw: DataFrame, settings: FeatureSettings = DEFAULTS) -> Lookup:
+    """The mean amount of each region and payment plan in a raw log."""
+    cleaned = purchases.clean_purchases(raw, settings)
+    return group_statistics(cleaned, purchases.AMOUNT_CATEGORIES, _MEAN_AMOUNT)
+
+
 def card_profile(
-    raw: DataFrame, spec: ProfileSpec, settings: FeatureSettings = DEFAULTS
+    raw: DataFrame,
+    spec: ProfileSpec,
+    settings: FeatureSettings = DEFAULTS,
+    means: Lookup | None = None,
 ) -> DataFrame:
     """Clean a raw log, derive the purchase features and roll them up by card.
 
     If the spec has the first and last purchase time and the row count, the columns of
-    ``activity_span`` are added as well.
+    ``activity_span`` are added as well. ``means`` are the ``category_means`` to use instead of the
+    log's own. A large log is read at most three times: narrowly for the means and the busy cards,
+    and then once for the busy and once for the other cards.
     """
 
     def derive(rows: DataFrame) -> DataFrame:
         dated = purchases.add_holiday_countdowns(purchases.add_calendar_parts(rows), settings)
         return purchases.add_amount_terms(dated, settings)
 
-    cleaned = purchases.clean_purchases(raw, settings)
-    if any(column in spec.statistics for column in _CATEGORY_MEANS):
-        cleaned = purchases.add_category_amounts(cleaned, _MEAN)
-
-    outputs = spec.statistics, spec.prefix, _CODES
+    spec, cleaned = spec.for_holidays(settings.holidays), purchases.clean_purchases(raw, settings)
+    uses_means = any(column in spec.statistics for column in _CATEGORY_MEANS)
     wanted = [name for names in spec.statistics.values() for name in names]
     is_wide = len(wanted) > len(raw.columns) or any(name in SET_STATISTICS for name in wanted)
+    overview = None
     if is_wide and raw.rdd.getNumPartitions() > SCATTERED_PARTITIONS:
-        profile = aggregate_scattered(cleaned, "card_id", derive, *outputs)
+        alongside = (purchases.AMOUNT_CATEGORIES, _MEAN_AMOUNT) if uses_means and not means else ()
+        overview = take_overview(cleaned, "card_id", *alongside)
+    if uses_means:
+        means = means or (overview.group_statistics if overview else category_means(raw, settings))
+        cleaned = means.attach_groupings(cleaned, purchases.AMOUNT_CATEGORIES)
+
+    outputs = spec.statistics, spec.prefix, _CODES
+    if overview:
+        profile = aggregate_scattered(cleaned, "card_id", overview.busy_keys, derive, *outputs)
     else:
         profile = aggregate_by_spec(derive(cleaned), ["card_id"], *outputs)
 

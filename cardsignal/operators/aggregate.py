@@ -1,15 +1,18 @@
 """Rolling rows up by key from a declared list of statistics."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsignal.functions.literals import literal_sql
 from cardsignal.functions.names import named, quoted
 from cardsignal.functions.statistics import SET_STATISTICS, STATISTICS, code_count, statistic
 from cardsignal.operators.lookup import BROADCAST_ROWS, Lookup
+from cardsignal.sources.scratch import checkpoint
 
 Statistic = str | Callable[[Column], Column]
 Spec = Mapping[str, Sequence[Statistic]]
@@ -17,6 +20,17 @@ Spec = Mapping[str, Sequence[Statistic]]
 BUSY_KEY_ROWS = 100_000
 # With this many expected hits, a sample misses a key of twice that size once in 10^14 tries.
 BUSY_KEY_HITS = 100
+# Up to this many busy keys are written into the scan's filter; more are looked up by a join.
+LISTED_KEYS = 1_000
+
+Statistics = Mapping[str, tuple[str, str]]
+
+
+class Overview(NamedTuple):
+    """What one narrow pass tells about a large table before it is rolled up."""
+
+    group_statistics: Lookup
+    busy_keys: Lookup
 
 
 class _Output(NamedTuple):
@@ -68,52 +82,94 @@ def aggregate_by_spec(
     return joined.selectExpr(*map(quoted, [*keys, *(output.name for output in outputs)]))
 
 
+def take_overview(
+    rows: DataFrame,
+    key: str,
+    categories: Sequence[str] = (),
+    statistics: Statistics | None = None,
+    busy_key_rows: int | None = None,
+) -> Overview:
+    """The ``group_statistics`` of ``categories``, and the keys from about ``busy_key_rows`` on.
+
+    The keys are found by a sample, which only ever picks their route through a roll-up.
+    """
+    is_sampled = F.rand(seed=0) < BUSY_KEY_HITS / (busy_key_rows or BUSY_KEY_ROWS)
+    sampled = rows.withColumn(key, F.when(is_sampled, named(key)))
+    counted = _summary(sampled, [*categories, key], {**(statistics or {}), "_hits": ("count", key)})
+    both = Lookup.of(counted.where(named(key).isNull() | (F.col("_hits") >= BUSY_KEY_HITS)))
+    return Overview(
+        replace(both, table=both.table.where(named(key).isNull()).drop(key, "_hits")),
+        replace(both, table=both.table.where(named(key).isNotNull()).select(quoted(key), "_hits")),
+    )
+
+
 def aggregate_scattered(
     rows: DataFrame,
     key: str,
+    busy_keys: Lookup,
     derive: Callable[[DataFrame], DataFrame],
     spec: Spec,
     prefix: str | None = None,
     codes: Collection[str] = (),
-    busy_key_rows: int = BUSY_KEY_ROWS,
 ) -> DataFrame:
     """``aggregate_by_spec`` of ``derive(rows)``, for keys scattered over many partitions.
 
     Pre-aggregation pays only if a task sees a key repeatedly. A large log in order of arrival
     shows each task most keys just once, so every row would be shuffled as a whole wide state.
     Here the narrow rows of ordinary keys are shuffled once, and only then widened by the row-wise
-    ``derive`` and rolled up. Busy keys are found by a sample and pre-aggregated where they lie.
-    The sample only picks a key's route; both routes count every row.
+    ``derive`` and rolled up. The rows of the ``busy_keys`` of an overview are read once, set
+    aside, and pre-aggregated where they lie. Both routes count every row.
     """
     rows = rows.where(f"{quoted(key)} IS NOT NULL")
-    sample = rows.select(quoted(key)).sample(min(1.0, BUSY_KEY_HITS / busy_key_rows), seed=0)
-    hits = sample.groupBy(quoted(key)).agg(F.count("*").alias("_hits"))
-    marked = Lookup.of(hits.where(f"_hits >= {BUSY_KEY_HITS}")).attach_to(rows, [key])
+    listed = [row[key] for row in busy_keys.table.take(LISTED_KEYS + 1)]
+    if len(listed) > LISTED_KEYS:
+        rows, is_busy = busy_keys.attach_to(rows, [key]), "_hits IS NOT NULL"
+    else:
+        is_busy = f"{quoted(key)} IN ({', '.join(map(literal_sql, listed))})" if listed else "false"
 
-    busy = derive(marked.where("_hits IS NOT NULL"))
-    ordinary = derive(marked.where("_hits IS NULL").repartition(quoted(key)))
+    ordinary = derive(rows.where(f"NOT ({is_busy})").repartition(quoted(key)))
     aggregates = [output.aggregate(codes) for output in _outputs(ordinary, spec, prefix)]
     rolled_up = ordinary.groupBy(quoted(key)).agg(*aggregates)
+    if not listed:
+        return rolled_up
+    busy = derive(checkpoint(rows.where(is_busy)))
     return rolled_up.unionByName(aggregate_by_spec(busy, [key], spec, prefix, codes))
 
 
+def group_statistics(
+    rows: DataFrame,
+    categories: Sequence[str],
+    statistics: Statistics,
+    within: Sequence[str] = (),
+    max_broadcast_rows: int = BROADCAST_ROWS,
+) -> Lookup:
+    """The statistics of every group, for each of several groupings in one scan.
+
+    ``statistics`` maps a suffix to ``(statistic, column)``. Groups never cross the columns
+    ``within``.
+    """
+    return Lookup.of(_summary(rows, categories, statistics, within), max_broadcast_rows)
+
+
 def add_group_statistics(
     rows: DataFrame,
     categories: Sequence[str],
-    statistics: Mapping[str, tuple[str, str]],
+    statistics: Statistics,
     within: Sequence[str] = (),
     max_broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Give every row the statistics of its group, for each of several groupings in one scan.
+    """Give every row its ``group_statistics`` as ``<category>_<suffix>``, or nulls without one."""
+    lookup = group_statistics(rows, categories, statistics, within, max_broadcast_rows)
+    return lookup.attach_groupings(rows, categories, within)
 
-    ``statistics`` maps a suffix to ``(statistic, column)`` and yields ``<category>_<suffix>``.
-    Groups never cross the columns ``within``. A row whose category is null gets nulls.
-    """
+
+def _summary(
+    rows: DataFrame, categories: Sequence[str], statistics: Statistics, within: Sequence[str] = ()
+) -> DataFrame:
     groupings = [[*map(quoted, within), quoted(category)] for category in categories]
-    summary = rows.groupingSets(groupings, *map(quoted, [*within, *categories])).agg(
+    return rows.groupingSets(groupings, *map(quoted, [*within, *categories])).agg(
         *(statistic(name, column, suffix) for suffix, (name, column) in statistics.items())
     )
-    return Lookup.of(summary, max_broadcast_rows).attach_groupings(rows, categories, within)
 
 
 def _outputs(rows: DataFrame, spec: Spec, prefix: str | None) -> list[_Output]:

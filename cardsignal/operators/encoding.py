@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import literal_sql
 from cardsignal.functions.names import quoted
-from cardsignal.operators.aggregate import add_group_statistics
+from cardsignal.operators.aggregate import group_statistics
 from cardsignal.operators.lookup import Lookup
 
 MAX_INDICATORS = 10_000
@@ -47,6 +47,12 @@ def one_hot(
     return rows.withColumns(indicators).drop(*levels), list(indicators)
 
 
+def target_means(rows: DataFrame, categories: Sequence[str], labels: Mapping[str, str]) -> Lookup:
+    """The mean of each label at each level. ``labels`` maps a suffix to a label column."""
+    means = {suffix: ("mean", label) for suffix, label in labels.items()}
+    return group_statistics(rows, categories, means)
+
+
 def target_encode(
     rows: DataFrame, categories: Sequence[str], labels: Mapping[str, str]
 ) -> DataFrame:
@@ -54,8 +60,7 @@ def target_encode(
 
     ``labels`` maps a suffix to a label column. A row's own label is part of its mean.
     """
-    means = {suffix: ("mean", label) for suffix, label in labels.items()}
-    return add_group_statistics(rows, categories, means)
+    return target_means(rows, categories, labels).attach_groupings(rows, categories)
 
 
 def target_encode_out_of_fold(

@@ -1,17 +1,20 @@
 """Joining per-group values back to rows when a few groups may hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from cardsignal.functions.names import quoted
+from cardsignal.functions.names import named, quoted
 from cardsignal.sources.scratch import checkpoint
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 10_000
+# A sieve has this many words of 64 bits, whatever the number of its keys.
+SIEVE_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -23,11 +26,12 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, max_rows: int = BROADCAST_ROWS) -> "Lookup":
-        """Compute ``table``, keeping it in memory if it is small and in a checkpoint if not."""
-        head = table.limit(max_rows + 1).toArrow()
-        if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES:
-            return cls(table.sparkSession.createDataFrame(head, table.schema), is_small=True)
-        return cls(checkpoint(table), is_small=False)
+        """Store ``table`` in a checkpoint, counting its rows and bytes on the way."""
+        size = Observation()
+        measures = F.count("*").alias("rows"), F.sum(_row_bytes(table)).alias("bytes")
+        stored = checkpoint(table.observe(size, *measures))
+        rows, size_in_bytes = size.get["rows"], size.get["bytes"] or 0
+        return cls(stored, is_small=rows <= max_rows and size_in_bytes <= BROADCAST_BYTES)
 
     def attach_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Left-join the lookup to ``rows`` without sending all rows of a key to one task."""
@@ -53,6 +57,26 @@ class Lookup:
         return rows
 
 
+def sieve(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that passes every row whose ``key`` is among ``keys``, and few others.
+
+    It shuffles nothing: the keys are hashed into a bitmap of fixed size, which is broadcast.
+    """
+    hashed = f"xxhash64({quoted(key)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 6), {SIEVE_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return lambda rows: rows.join(bitmap, is_marked, "left_semi")
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """Eight bytes for every value, and the length as text of each that is not a number."""
+    others = [named(f.name) for f in table.schema if not isinstance(f.dataType, NumericType)]
+    lengths = (F.zeroifnull(F.octet_length(value.cast("string"))) for value in others)
+    return sum(lengths, F.lit(8 * len(table.columns)).cast("long"))
+
+
 def join_around_hot_keys(
     rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: int = HOT_KEYS
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Holding a DataFrame against the answer DuckDB gives."""
 
 import math
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -9,16 +10,18 @@ from pyspark.sql import DataFrame
 from cardsignal.sources.tables import SCHEMAS, table_path
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> None:
     """Same column names, types and rows in any order, with doubles equal to nine digits."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = result.toArrow(), run_sql(sql, data_dir, tables)
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):

@@ -9,6 +9,12 @@ from cardsignal.session import build_session
 from tests.awkward_data import write_awkward_tables
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds the sample data set {name}", 2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -26,13 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tiny_dir():
     """About a hundred labelled cards: enough to run any job."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """Over a thousand labelled cards: enough for the models to learn something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

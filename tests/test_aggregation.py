@@ -5,10 +5,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cardsignal.features import profiles
+from cardsignal.operators import aggregate, lookup
 from cardsignal.operators.aggregate import (
     add_group_statistics,
     aggregate_by_spec,
     aggregate_scattered,
+    take_overview,
 )
 from cardsignal.operators.lookup import Lookup, join_around_hot_keys
 from cardsignal.queries.profiles import HISTORY_PROFILE_SQL
@@ -79,13 +81,17 @@ def test_codes_outside_their_range_are_not_miscounted(spark):
         aggregate_by_spec(rows, ["key"], {"x": ["nunique"]}, codes=["x"]).collect()
 
 
-@pytest.mark.parametrize("busy_key_rows", [100, 1_000_000])
-def test_busy_and_ordinary_keys_get_the_same_statistics(skewed, busy_key_rows):
+@pytest.mark.parametrize("busy_key_rows, listed", [(100, 9), (100, 0), (1_000_000, 9)])
+def test_busy_and_ordinary_keys_get_the_same_statistics(skewed, monkeypatch, busy_key_rows, listed):
+    monkeypatch.setattr(aggregate, "LISTED_KEYS", listed)
+
     def derive(rows):
         return rows.withColumn("twice", F.col("x") * 2)
 
     spec = {"x": ["size", "nunique", "mode"], "twice": ["sum", "max"]}
-    found = aggregate_scattered(skewed, "key", derive, spec, busy_key_rows=busy_key_rows)
+    busy = take_overview(skewed, "key", busy_key_rows=busy_key_rows).busy_keys
+    assert [row.key for row in busy.table.collect()] == [0] * (busy_key_rows == 100)
+    found = aggregate_scattered(skewed, "key", busy, derive, spec)
     expected = aggregate_by_spec(derive(skewed), ["key"], spec)
     assert found.dtypes == expected.dtypes
     assert as_tuples(found) == as_tuples(expected)
@@ -98,7 +104,26 @@ def test_a_log_in_many_partitions_gives_the_same_profile(spark, awkward_dir):
     assert_matches_sql(profile, HISTORY_PROFILE_SQL, awkward_dir)
 
 
-def test_a_lookup_is_broadcast_only_if_it_is_small(spark):
+def test_a_large_log_with_a_busy_card_is_read_three_times(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(profiles, "SCATTERED_PARTITIONS", 0)
+    monkeypatch.setattr(aggregate, "BUSY_KEY_ROWS", aggregate.BUSY_KEY_HITS)
+    raw = read_table(spark, awkward_dir, "hist_transactions")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    profile = profiles.card_profile(raw.mapInArrow(counted, raw.schema), profiles.HISTORY)
+    assert_matches_sql(profile, HISTORY_PROFILE_SQL, awkward_dir)
+    assert rows_read.value == 3 * raw.count()
+
+
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1_000)
+    assert not Lookup.of(spark.range(2).selectExpr("array(repeat('x', 600))")).is_small
+    assert Lookup.of(spark.range(0).groupBy("id").count()).is_small
     assert Lookup.of(spark.range(10), max_rows=10).is_small
     assert not Lookup.of(spark.range(11), max_rows=10).is_small
 

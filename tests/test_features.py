@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,6 +11,7 @@ from cardsignal.features.profiles import HISTORY, RECENT
 from cardsignal.features.purchases import clean_purchases
 from cardsignal.features.settings import DEFAULTS
 from cardsignal.operators import encoding, scaling
+from cardsignal.plans.workspace import Workspace
 from cardsignal.queries.features import FEATURE_TABLE_SQL
 from cardsignal.session import small_table
 from cardsignal.sources.tables import read_table
@@ -33,6 +35,14 @@ def test_extra_features_become_model_inputs(workspace):
     assert len(added) == 5 + 6 + 12 + 2
 
 
+def test_a_feature_table_follows_other_holidays(spark, tiny_dir, tmp_path):
+    holidays = {"xmas_2018": date(2018, 12, 25), "fathers_day_2017": date(2017, 8, 1)}
+    settings = replace(DEFAULTS, holidays=holidays)
+    columns = Workspace(spark, tiny_dir, str(tmp_path), settings).features().columns
+    countdowns = {"hist_xmas_2018_mean", "new_xmas_2018_mean", "hist_fathers_day_2017_mean"}
+    assert {name for name in columns if "_201" in name} == countdowns
+
+
 def test_cards_seen_only_in_a_log_are_to_be_scored(spark, workspace):
     train, to_score = table.split_labeled(workspace.features())
     assert train.count() == read_table(spark, workspace.data_dir, "train_cards").count()
