@@ -101,8 +101,8 @@ def elastic_net(moments: Moments, l1: float, l2: float) -> LinearModel:
             excess = pull - np.clip(pull, -l1, l1)
             weights[member] = excess / (variance + l2) if excess else 0.0
         if np.abs(weights - before).max() < DESCENT_TOLERANCE:
-            break
-    return _through_the_means(weights, moments)
+            return _through_the_means(weights, moments)
+    raise ArithmeticError(f"coordinate descent did not converge in {DESCENT_SWEEPS} sweeps")
 
 
 def huber(rows: DataFrame, vector: str, moments: Moments) -> HuberModel:

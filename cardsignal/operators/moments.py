@@ -1,12 +1,23 @@
 """Means and cross-products of a vector column: all that least-squares models need from the rows."""
 
-from collections.abc import Iterable, Sequence
+import math
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MERGE_FAN_IN = 32
+
+_MOMENT_SCHEMA = "_count bigint, _mean array<double>, _scatter array<double>"
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class TooFewRows(ValueError):
@@ -21,6 +32,14 @@ class Moments:
     mean: np.ndarray
     scatter: np.ndarray
 
+    @classmethod
+    def measured(cls, vectors: np.ndarray) -> "Moments":
+        """The moments of the rows of a matrix."""
+        # Taken from the first row, the mean of a constant entry is exact and its scatter is zero.
+        mean = vectors[0] + (vectors - vectors[0]).mean(axis=0)
+        centred = vectors - mean
+        return cls(len(vectors), mean, centred.T @ centred)
+
     @classmethod
     def pooled(cls, parts: Iterable["Moments"]) -> "Moments":
         """The moments of several sets together (Chan et al., 1979)."""
@@ -29,8 +48,9 @@ class Moments:
             raise TooFewRows("there are no rows to fit a model to")
         counts = np.array([part.count for part in parts])
         means = np.array([part.mean for part in parts])
-        mean = np.average(means, axis=0, weights=counts)
-        between = np.einsum("p,pi,pj->ij", counts, means - mean, means - mean)
+        mean = means[0] + np.average(means - means[0], axis=0, weights=counts)
+        shifts = np.sqrt(counts)[:, None] * (means - mean)
+        between = shifts.T @ shifts
         return cls(int(counts.sum()), mean, sum(part.scatter for part in parts) + between)
 
     def of(self, positions: Sequence[int]) -> "Moments":
@@ -39,27 +59,56 @@ class Moments:
         return Moments(self.count, self.mean[positions], self.scatter[np.ix_(positions, positions)])
 
 
+Part = tuple[tuple, Moments]
+
+
 def moments_by(
     rows: DataFrame, vector: str, width: int, by: Sequence[str] = ()
 ) -> dict[tuple, Moments]:
     """The moments of the array column ``vector`` in each group, from one pre-aggregated pass.
 
-    The result has ``width`` squared numbers per group, so the groups must be few. Each row of a
-    matrix is a group of its own, which keeps the plan linear in ``width``.
+    The result has ``width`` squared numbers per group, so the groups must be few. A batch of rows
+    costs one matrix product per group, and the tasks' results are pooled in tiers.
     """
-    covariances = ", ".join(f"covar_pop(_entry, {vector}[{other}])" for other in range(width))
-    matrix_rows = (
-        rows.select(*by, vector, F.posexplode(vector).alias("_position", "_entry"))
-        .groupBy(*by, "_position")
-        .agg(
-            F.count("*").alias("rows"),
-            F.avg("_entry").alias("mean"),
-            F.expr(f"array({covariances}) AS covariances"),
-        )
-    )
-    moments = {}
-    for group, members in groupby(sorted(matrix_rows.collect()), key=lambda row: row[: len(by)]):
-        counts, means, covariance = zip(*(row[-3:] for row in members), strict=True)
-        scatter = counts[0] * np.array(covariance)
-        moments[group] = Moments(counts[0], np.array(means), (scatter + scatter.T) / 2)
-    return moments
+    groups, narrow = rows.select(*by).schema, rows.select(*by, vector)
+    schema = StructType([*groups, *StructType.fromDDL(_MOMENT_SCHEMA)])
+    layout = to_arrow_schema(schema)
+
+    def pool(parts: Iterable[Part]) -> Iterator[pa.RecordBatch]:
+        for group, moments in _pooled_by_group(parts).items():
+            values = (*group, moments.count, moments.mean, moments.scatter.ravel())
+            yield pa.record_batch([[value] for value in values], schema=layout)
+
+    pooled = narrow.mapInArrow(lambda batches: pool(_measured(batches, width)), schema)
+    tasks = narrow.rdd.getNumPartitions()
+    while tasks > MERGE_FAN_IN:
+        tasks = math.ceil(tasks / MERGE_FAN_IN)
+        pooled = pooled.repartition(tasks).mapInArrow(lambda batches: pool(_read(batches)), schema)
+    return dict(sorted(_pooled_by_group(_read(pooled.toArrow().to_batches())).items()))
+
+
+def _measured(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Part]:
+    """The moments of each group in each batch, whose last column holds the vectors."""
+    for batch in batches:
+        *by, vector = batch.schema.names
+        vectors = batch[vector].flatten().to_numpy().reshape(-1, width)
+        if not by:
+            yield (), Moments.measured(vectors)
+            continue
+        for group, members in batch.select(by).to_pandas().groupby(by):
+            yield group, Moments.measured(vectors[members.index])
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
+    for batch in batches:
+        for *group, count, mean, scatter in zip(*batch.columns, strict=True):
+            square = scatter.values.to_numpy().reshape(len(mean), -1)
+            moments = Moments(count.as_py(), mean.values.to_numpy(), square)
+            yield tuple(value.as_py() for value in group), moments
+
+
+def _pooled_by_group(parts: Iterable[Part]) -> dict[tuple, Moments]:
+    pooled: dict[tuple, Moments] = {}
+    for group, moments in parts:
+        pooled[group] = Moments.pooled([pooled[group], moments]) if group in pooled else moments
+    return pooled

@@ -76,18 +76,17 @@ def line_up(cards: DataFrame, predictions: DataFrame, runs: Sequence[str]) -> Da
     """
     wanted = predictions.where(F.col("run").isin(list(runs)))
     slot = F.array_position(F.lit(list(runs)), F.col("run")).alias("slot")
-    per_run = [f"FILTER (WHERE slot = {number})" for number in range(1, len(runs) + 1)]
-    values = ", ".join(f"max(prediction) {only}" for only in per_run)
-    counts = ", ".join(f"count(*) {only}" for only in per_run)
+    absent = f"array_except(sequence(1L, {len(runs)}), found.slot)"
+    gaps = f"transform({absent}, slot -> named_struct('slot', slot, 'prediction', double(NULL)))"
     refusal = "raise_error(concat('a run has card ', card_id, ' twice in split ', split))"
     # A card's predictions lie in different files, so they are shuffled while they are narrow.
     lined_up = (
         wanted.select("card_id", "split", slot, "prediction")
         .repartition("card_id", "split")
         .groupBy("card_id", "split")
-        .agg(F.expr(f"array({values}) AS predictions"), F.expr(f"greatest(0, {counts}) AS copies"))
-        .where(f"if(copies > 1, {refusal}, true)")
-        .drop("copies")
+        .agg(F.collect_list(F.struct("slot", "prediction")).alias("found"))
+        .where(f"if(size(array_distinct(found.slot)) < size(found), {refusal}, true)")
+        .selectExpr("card_id", "split", f"sort_array(found || {gaps}).prediction AS predictions")
     )
     return cards.withColumn("split", split_of("target")).join(lined_up, ["card_id", "split"])
 

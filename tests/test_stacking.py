@@ -52,10 +52,34 @@ def residuals(terms, training):
     return np.array(weights), target - members @ weights - intercept
 
 
-def test_moments_stay_precise_far_from_zero(spark):
+def test_over_a_hundred_runs_are_stacked(spark, tmp_path):
+    target = "if(id < 1400, sin(id), NULL) AS target"
+    cards = spark.range(1_500).selectExpr("string(id) AS card_id", target)
+    predictions = cards.selectExpr(
+        "card_id",
+        "if(target IS NULL, 'submission', 'oof') AS split",
+        "explode(transform(sequence(1, 120), number -> string(number))) AS run",
+    ).selectExpr("*", "sin(double(card_id)) + xxhash64(card_id, run) / 1e19 AS prediction")
+    members = [str(number) for number in range(1, 121)]
+    stack = stacking.stack_selected(cards, predictions, members, str(tmp_path))
+    rows = stack.predictions.toPandas().set_index("card_id")
+    matrix = predictions.toPandas().pivot(index="card_id", columns="run", values="prediction")
+    expected = stacked_predictions(matrix.loc[rows.index], rows.label, rows.fold)
+    assert rows.prediction.to_numpy() == pytest.approx(expected, abs=1e-7) and stack.score < 0.06
+
+
+def test_an_unconverged_lasso_is_refused(monkeypatch):
+    monkeypatch.setattr(linear, "DESCENT_SWEEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        linear.elastic_net(moments_of([1.0, 2, 3], [1.0, 2, 4], [2.0, 4, 7]), l1=0.01, l2=0.0)
+
+
+@pytest.mark.parametrize("fan_in", [2, 32])
+def test_moments_stay_precise_far_from_zero(spark, monkeypatch, fan_in):
+    monkeypatch.setattr("cardsignal.operators.moments.MERGE_FAN_IN", fan_in)
     values = np.random.default_rng(0).normal(1e7, 1, size=(300, 3))
     rows = [(number % 4, row) for number, row in enumerate(values.tolist())]
-    table = small_table(spark, rows, "part int, vector array<double>")
+    table = small_table(spark, rows, "part int, vector array<double>").repartition(5)
     pooled = Moments.pooled(moments_by(table, "vector", 3, ["part"]).values())
     assert pooled.count == 300
     assert pooled.scatter == pytest.approx(moments_of(values).scatter, abs=1e-5)
