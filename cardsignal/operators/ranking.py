@@ -16,6 +16,7 @@ from cardsignal.sources.scratch import checkpoint
 
 BUCKETS_PER_PARTITION = 8
 TOP_ROWS_LIMIT = 50_000
+BRACKET_ACCURACY = 10_000
 
 
 def seeded_draw(key: str, seed: int | str) -> Column:
@@ -50,11 +51,22 @@ def ordered_rank(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = (
     )
 
 
-def row_at(rows: DataFrame, order: Sequence[Column], rank: int) -> Row:
-    """The row that ``ordered_rank`` would give ``rank``. Near the top, no full sort is needed."""
+def row_at(rows: DataFrame, value: Column, tie: Column, rank: int, size: int) -> Row:
+    """The row with ``rank``, from 1, among ``size`` rows in order of a number and then of ``tie``.
+
+    Far from the top, a sketch first brackets the rank, and only the rows in the bracket are sorted.
+    """
+    if rank > TOP_ROWS_LIMIT:
+        # A sketch holds doubles. Rounding to them keeps the order, so the bracket uses them too.
+        rounded, margin = value.cast("double"), 3 / BRACKET_ACCURACY + 1 / size
+        levels = [max(rank / size - margin, 0.0), min(rank / size + margin, 1.0)]
+        low, high = rows.agg(F.percentile_approx(rounded, levels, BRACKET_ACCURACY)).first()[0]
+        rank -= rows.where(rounded < low).count()
+        rows = rows.where(rounded.between(low, high))
     if rank <= TOP_ROWS_LIMIT:
-        return rows.orderBy(*order).limit(rank).offset(rank - 1).collect()[0]
-    return ordered_rank(rows, order).where(F.col("rank") == rank).drop("rank", "group_size").first()
+        return rows.orderBy(value, tie).limit(rank).offset(rank - 1).collect()[0]
+    ranked = ordered_rank(rows, [value, tie])
+    return ranked.where(F.col("rank") == rank).drop("rank", "group_size").first()
 
 
 def running_total(

@@ -23,7 +23,7 @@ class GradientRates:
     other: float = 0.0721768246018207
 
     def __post_init__(self):
-        if self.top < 0 or self.other <= 0 or self.top + self.other > 1:
+        if self.top < 0 or self.other <= 0 or round(self.top + self.other, 12) > 1:
             raise ValueError("the rates must be positive and add up to at most 1")
 
     @property
@@ -55,6 +55,11 @@ def assign_folds(
     return ranked.withColumn("fold", fold).drop("rank", "group_size", "_takes_part")
 
 
+def is_drawn(key: str, share: float, seed: int | str) -> Column:
+    """Whether a row is in a random sample of about ``share`` of the rows, by its ``key`` alone."""
+    return (seeded_draw(key, seed) / 2.0**64 + 0.5) <= share
+
+
 def permute_column(
     rows: DataFrame, key: str, column: str, seed: int | str = PERMUTATION_SEED
 ) -> DataFrame:
@@ -104,12 +109,12 @@ def gradient_weight(
     magnitude, draw, tie = F.abs("gradient"), seeded_draw(key, seed), F.col(key)
     narrow = rows.select("gradient", draw.alias("draw"), key)
 
-    edge = row_at(narrow, [magnitude, tie.desc()], rest)
+    edge = row_at(narrow, magnitude, tie.desc(), rest, size)
     limit = abs(edge.gradient)
     is_top = (magnitude > limit) | ((magnitude == limit) & (tie < edge[key]))
     if draws == 0:
         return is_top.cast("double")
 
-    last = row_at(narrow.where(~is_top), [draw, tie], draws)
-    is_drawn = (draw < last.draw) | ((draw == last.draw) & (tie <= last[key]))
-    return F.when(is_top, 1.0).when(is_drawn, rates.other_weight).otherwise(0.0)
+    last = row_at(narrow.where(~is_top), draw, tie, draws, rest)
+    is_other = (draw < last.draw) | ((draw == last.draw) & (tie <= last[key]))
+    return F.when(is_top, 1.0).when(is_other, rates.other_weight).otherwise(0.0)

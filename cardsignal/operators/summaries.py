@@ -1,30 +1,66 @@
-"""Summaries of a whole table in which every task contributes a sizeable partial result."""
+"""Summaries of a whole table in which every task contributes a sizeable partial result.
 
-from collections.abc import Sequence
+The table is scanned by all its tasks. Where those are many, their results are merged in two tiers,
+so that no task receives more of them than the square root of their number.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One task merges all partial results, so a huge table is read in no more tasks than this.
-MAX_PARTIAL_RESULTS = 2_000
-QUANTILE_ACCURACY = 5_000
+# So many partial results need no second tier.
+MERGE_FAN_IN = 200
+
+# The size of a KLL sketch (Karnin, Lang and Liberty, 2016) that errs by under 0.01% in rank.
+SKETCH_SIZE = 40_000
 
 
 def first_rows(rows: DataFrame, count: int, leading: str) -> DataFrame:
     """The first ``count`` rows by ``leading`` and then by every other column, nulls last."""
-    order = [leading, *(column for column in rows.columns if column != leading)]
-    return rows.coalesce(MAX_PARTIAL_RESULTS).orderBy(*map(F.asc_nulls_last, order)).limit(count)
+    columns = [leading, *(column for column in rows.columns if column != leading)]
+    order = [F.asc_nulls_last(column) for column in columns]
+    if (mergers := _mergers(rows)) > 1:
+        # The low 33 bits of this id count the rows within a task.
+        place = F.monotonically_increasing_id() % (1 << 33)
+        leaders = rows.sortWithinPartitions(order).withColumn("_place", place)
+        rows = leaders.where(F.col("_place") < count).drop("_place").repartition(mergers)
+    return rows.orderBy(order).limit(count)
 
 
 def approx_quantiles(
-    rows: DataFrame, column: str, per_mille: Sequence[int], *alongside: Column
+    rows: DataFrame, column: str, per_mille: Sequence[int], counts: Mapping[str, Column]
 ) -> DataFrame:
     """One row per ``per_mille``: the ``quantile`` of ``column``, within 0.02% in rank.
 
-    The aggregates ``alongside`` are taken in the same pass and repeated on every row.
+    The rows that meet each condition in ``counts`` are counted in the same pass.
     """
-    levels = [level / 1000 for level in per_mille]
-    sketched = F.percentile_approx(column, levels, QUANTILE_ACCURACY).alias("_quantiles")
-    summary = rows.coalesce(MAX_PARTIAL_RESULTS).agg(*alongside, sketched)
-    per_level = summary.select(F.posexplode(F.lit(list(per_mille))).alias("_at", "per_mille"), "*")
-    return per_level.withColumn("quantile", F.expr("_quantiles[_at]")).drop("_at", "_quantiles")
+    merger = (F.spark_partition_id() % _mergers(rows)).alias("_merger")
+    partial = (
+        rows.select("*", merger)
+        .groupBy("_merger")
+        .agg(
+            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+            F.kll_sketch_agg_double(column, SKETCH_SIZE).alias("_sketch"),
+        )
+    )
+    summary = partial.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+        F.kll_merge_agg_double("_sketch", SKETCH_SIZE).alias("_sketch"),
+    )
+    levels = F.lit([level / 1000 for level in per_mille])
+    quantiles = F.when(
+        F.kll_sketch_get_n_double("_sketch") > 0,
+        F.kll_sketch_get_quantile_double("_sketch", levels),
+    )
+    return (
+        summary.select(*counts, quantiles.alias("_quantiles"))
+        .select(F.posexplode(F.lit(list(per_mille))).alias("_at", "per_mille"), "*")
+        .select("per_mille", *counts, F.expr("_quantiles[_at] AS quantile"))
+    )
+
+
+def _mergers(rows: DataFrame) -> int:
+    tasks = rows.rdd.getNumPartitions()
+    return math.isqrt(tasks) if tasks > MERGE_FAN_IN else 1

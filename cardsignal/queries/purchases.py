@@ -210,12 +210,10 @@ NARROW_TYPES_SQL = f"""
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each log's raw amounts, within 0.02% in rank, to show where the cap cuts."""
-    counts = (
-        F.count("purchase_amount").alias("amounts"),
-        F.count_if(F.col("purchase_amount") > DEFAULTS.amount_cap).alias("over_cap"),
-    )
+    amount = F.col("purchase_amount")
+    counts = {"amounts": amount.isNotNull(), "over_cap": amount > DEFAULTS.amount_cap}
     logs = {}
     for log, name in LOG_TABLES.items():
         raw = read_table(spark, data_dir, name)
-        logs[log] = approx_quantiles(raw, "purchase_amount", PER_MILLE_LEVELS, *counts)
+        logs[log] = approx_quantiles(raw, "purchase_amount", PER_MILLE_LEVELS, counts)
     return union_tagged(logs, "log_name").withColumnRenamed("quantile", "amount")

@@ -94,7 +94,7 @@ def test_each_run_is_sampled_by_its_own_gradients(spark, awkward_dir, many_bucke
         assert weights == {rates.other_weight: drawn, 0.0: len(ranked) - top - drawn}
 
 
-@pytest.mark.parametrize("top_rows_limit", [0, 1_000])
+@pytest.mark.parametrize("top_rows_limit", [0, 10, 1_000])
 @pytest.mark.parametrize("top, other", [(0.8, 0.1), (0.0, 0.5), (0.5, 0.001)])
 def test_weights_from_cutoffs_equal_those_from_ranks(
     gradients, monkeypatch, top_rows_limit, top, other
@@ -107,7 +107,20 @@ def test_weights_from_cutoffs_equal_those_from_ranks(
     assert as_tuples(gradients.select("card_id", weight)) == expected
 
 
-def test_a_slice_may_end_between_repeated_rows(spark):
+@pytest.mark.parametrize("fan_in", [1, 200])
+def test_quantiles_are_merged_in_tiers(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(summaries, "MERGE_FAN_IN", fan_in)
+    rows = spark.range(0, 1_000_000, 1, 9).selectExpr("double(id * 7 % 1000000) AS x")
+    found = summaries.approx_quantiles(rows, "x", [10, 500, 999], {"large": rows.x >= 900_000})
+    for per_mille, large, quantile in found.collect():
+        assert large == 100_000 and abs(quantile - 1_000 * per_mille) <= 200
+
+
+@pytest.mark.parametrize("fan_in", [1, 200])
+def test_a_slice_may_end_between_repeated_rows(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(summaries, "MERGE_FAN_IN", fan_in)
+    many = spark.range(0, 900, 1, 9).selectExpr("id * 7 % 450 AS n")
+    assert as_tuples(summaries.first_rows(many, 5, "n")) == [(0,), (0,), (1,), (1,), (2,)]
     values = [(1, None), (2, "b"), (2, "b"), (None, "a"), (3, "a")]
     rows = small_table(spark, values, "n int, t string")
     assert as_tuples(summaries.first_rows(rows, 3, "t")) == [(None, "a"), (2, "b"), (3, "a")]
