@@ -1,11 +1,22 @@
 """Headed CSV in one dialect (RFC 4180), so that what is written reads back unchanged."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cardsignal.functions.names import named, quoted
+from cardsignal.session import side_by_side
 from cardsignal.sources import files
 
+# Left in a folder whose values hold line breaks, since its files must be read in one piece each.
+LINE_BREAKS_MARKER = "_LINE_BREAKS"
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -16,29 +27,70 @@ _DIALECT = {
 _NO_TEXT = "\uffff"
 
 
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    has_line_breaks: bool
+
+
 def scan_csv(
     spark: SparkSession,
     paths: Sequence[str],
     schema: str,
     rename: Mapping[str, str] | None = None,
-    line_breaks_in_values: bool = True,
+    line_breaks_in_values: bool = False,
+    alongside: Sequence[str] = (),
 ) -> DataFrame:
-    """Read files or folders with a declared schema, then rename columns.
+    """Read the declared columns of files or folders by their header's names, then rename them.
 
-    A file whose header differs from the schema, or that holds a malformed value, fails the job.
-    Spark can split one large file among tasks only without ``line_breaks_in_values``.
+    Paths may differ in the order of their columns and in extra ones, but the files of one folder
+    must agree. A file that lacks a declared column or holds a malformed value is refused. A large
+    file is split among tasks, unless it may have ``line_breaks_in_values``. ``alongside`` names
+    columns that come from a file's place rather than its content, such as ``_metadata.file_path``.
     """
-    reader = spark.read.schema(schema).options(
-        **_DIALECT,
-        nullValue=_NO_TEXT,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=line_breaks_in_values,
-    )
-    rows = reader.csv([files.literal(path) for path in paths])
-    return rows.withColumnsRenamed(dict(rename or {}))
+    declared = StructType.fromDDL(schema)
+    layouts = side_by_side(spark, lambda path: _layout_of(spark, path), paths)
+    alike = defaultdict(list)
+    for path, layout in zip(paths, layouts, strict=True):
+        header = layout.header or tuple(declared.names)
+        if lacking := [name for name in declared.names if name not in header]:
+            raise ValueError(f"{path} lacks {', '.join(lacking)}")
+        alike[_Layout(header, layout.has_line_breaks or line_breaks_in_values)].append(path)
+
+    def scan(layout: _Layout) -> DataFrame:
+        fields = [
+            declared[name] if name in declared.names else StructField(name, StringType())
+            for name in layout.header
+        ]
+        reader = csv_reader(spark, StructType(fields)).option("multiLine", layout.has_line_breaks)
+        rows = reader.csv([files.literal(path) for path in alike[layout]])
+        return rows.select(*map(quoted, declared.names), *alongside)
+
+    return reduce(DataFrame.union, map(scan, alike)).withColumnsRenamed(dict(rename or {}))
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write or replace a folder that ``scan_csv`` reads back, whatever its values hold."""
+    texts = [named(name) for name, kind in rows.dtypes if kind == "string"]
+    seen = Observation()
+    broken = F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("rows")
+    csv_writer(rows.observe(seen, broken)).save(path, mode="overwrite")
+    if seen.get["rows"]:
+        files.write_json(rows.sparkSession, f"{path}/{LINE_BREAKS_MARKER}", seen.get)
+
+
+def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    """A reader of files whose headers are exactly those of ``schema``."""
+    strict = {"nullValue": _NO_TEXT, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**_DIALECT, **strict)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of CSV that ``scan_csv`` reads back."""
+    """A writer of CSV in the dialect that ``scan_csv`` reads."""
     return rows.write.format("csv").options(**_DIALECT)
+
+
+def _layout_of(spark: SparkSession, path: str) -> _Layout:
+    """The layout of a file, or of the first file of a folder. Empty files have no header."""
+    lines = (files.first_line(spark, file) for file in files.data_files(spark, path))
+    header = next(csv.reader([next(filter(None, lines), "")]), [])
+    return _Layout(tuple(header), files.exists(spark, f"{path}/{LINE_BREAKS_MARKER}"))

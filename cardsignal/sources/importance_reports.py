@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.operators.importance import highest_first, mean_importance, rank_importance
-from cardsignal.sources.csv_files import csv_writer, scan_csv
+from cardsignal.sources import files
+from cardsignal.sources.csv_files import csv_reader, csv_writer
 
 REPORT_SCHEMA = "feature string, importance double, folds bigint, position int"
 
@@ -22,5 +23,6 @@ def write_importance_reports(fold_importances: DataFrame, root: str) -> None:
 
 
 def read_importance_reports(spark: SparkSession, root: str) -> DataFrame:
-    reports = scan_csv(spark, [root], f"{REPORT_SCHEMA}, run string")
+    reader = csv_reader(spark, f"{REPORT_SCHEMA}, run string")
+    reports = reader.csv(files.literal(root), multiLine=True)
     return reports.select("run", "feature", "importance", "folds", "position")

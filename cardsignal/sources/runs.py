@@ -2,13 +2,21 @@
 
 A run folder holds ``oof.csv`` and ``submission.csv``. Each is a headed CSV file, or a folder of
 such files, with ``card_id`` and the prediction under the name ``target``.
+
+A folder's name ends in its run's score, so a rerun may go to a new folder. Each publication is
+therefore recorded under ``<root>/_published`` once it is complete, which retires the folder that
+was recorded before it. A retired folder is never found or read again, and may be removed.
 """
 
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 from itertools import product
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +26,24 @@ from cardsignal.operators.metrics import metric
 from cardsignal.operators.predictions import SPLITS, scored_rows
 from cardsignal.session import side_by_side, small_table
 from cardsignal.sources import files
-from cardsignal.sources.csv_files import csv_writer, scan_csv
+from cardsignal.sources.csv_files import scan_csv, write_csv
 from cardsignal.sources.scratch import temporary_table
 
 PREDICTION_FILE_SCHEMA = "card_id string, target double"
+LISTINGS_AT_ONCE = 16
 
 _SPLIT_FILES = {f"{split}.csv" for split in SPLITS}
 _UNCOMMITTED = "_temporary"
+_OWNER_FILE = "_run.json"
+_RECORDS = "_published"
+
+_FINISHED, _UNFINISHED, _RETIRED = "finished", "unfinished", "retired"
 
 logger = logging.getLogger(__name__)
 
 
 class RunListing(NamedTuple):
-    """The runs under a root: those with both files, and those that lack one."""
+    """The runs under a root: those that are complete, and those that are not yet."""
 
     finished: list[str]
     skipped: list[str]
@@ -43,15 +56,21 @@ def scored_name(name: str, score: float) -> str:
 
 def find_runs(spark: SparkSession, root: str) -> RunListing:
     """Find run folders at any depth. A run's name is its folder's path below ``root``."""
-    finished, skipped = [], []
-    pending = [entry.name for entry in files.entries(spark, root) if entry.is_folder]
-    while pending:
-        run = pending.pop()
+
+    def inspect(run: str) -> tuple[str | None, list[str]]:
         inside = files.entries(spark, f"{root}/{run}")
-        pending += [f"{run}/{e.name}" for e in inside if e.is_folder and e.name not in _SPLIT_FILES]
-        if _SPLIT_FILES.intersection(entry.name for entry in inside):
-            (finished if _has_both_splits(spark, f"{root}/{run}") else skipped).append(run)
-    return RunListing(sorted(finished), sorted(skipped))
+        deeper = [f"{run}/{e.name}" for e in inside if e.is_folder and e.name not in _SPLIT_FILES]
+        is_run = any(entry.name in _SPLIT_FILES for entry in inside)
+        return _state_of(spark, root, run) if is_run else None, deeper
+
+    found = defaultdict(list)
+    level = [e.name for e in files.entries(spark, root) if e.is_folder and e.name != _RECORDS]
+    while level:
+        inspected = side_by_side(spark, inspect, level, LISTINGS_AT_ONCE)
+        for run, (state, _deeper) in zip(level, inspected, strict=True):
+            found[state].append(run)
+        level = [run for _state, deeper in inspected for run in deeper]
+    return RunListing(sorted(found[_FINISHED]), sorted(found[_UNFINISHED]))
 
 
 def scan_runs(spark: SparkSession, root: str, runs: Sequence[str] | None = None) -> DataFrame:
@@ -65,7 +84,8 @@ def scan_runs(spark: SparkSession, root: str, runs: Sequence[str] | None = None)
         if skipped:
             logger.warning("skipping unfinished runs: %s", ", ".join(skipped))
     else:
-        missing = [run for run in runs if not _has_both_splits(spark, files.below(root, run))]
+        states = side_by_side(spark, partial(_state_of, spark, root), runs, LISTINGS_AT_ONCE)
+        missing = [run for run, state in zip(runs, states, strict=True) if state != _FINISHED]
         if missing:
             raise ValueError(f"no such finished runs under {root}: {', '.join(missing)}")
     return read_run_files(spark, root, runs)
@@ -77,16 +97,16 @@ def read_run_files(spark: SparkSession, root: str, runs: Iterable[str]) -> DataF
     paths = [path for path in expected if files.exists(spark, path)]
     if not paths:
         return small_table(spark, [], "run string, split string, card_id string, prediction double")
-    rows = scan_csv(spark, paths, PREDICTION_FILE_SCHEMA, rename={"target": "prediction"})
+    rename = {"target": "prediction"}
+    rows = scan_csv(spark, paths, PREDICTION_FILE_SCHEMA, rename, alongside=["_metadata.file_path"])
     origins = Lookup.of(_file_origins(spark, root, paths))
-    tagged = origins.attach_to(rows.select("*", "_metadata.file_path"), ["file_path"])
+    tagged = origins.attach_to(rows, ["file_path"])
     return tagged.select("run", "split", "card_id", "prediction")
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Write ``card_id`` and ``prediction`` as one prediction file, replacing an earlier one."""
-    rows = predictions.select("card_id", F.col("prediction").alias("target"))
-    csv_writer(rows).save(path, mode="overwrite")
+    write_csv(predictions.select("card_id", F.col("prediction").alias("target")), path)
 
 
 def write_runs(predictions: DataFrame, root: str, folders: Mapping[str, str]) -> None:
@@ -119,15 +139,44 @@ def write_runs(predictions: DataFrame, root: str, folders: Mapping[str, str]) ->
 def publish_runs(predictions: DataFrame, train_cards: DataFrame, root: str) -> dict[str, str]:
     """Write every run that can be scored to ``<root>/<run>_<RMSE>``; return each one's folder.
 
-    Writing a run again replaces the files in its folder. If its score has changed, it gets a new
-    folder and the earlier one is kept.
+    Writing a run again replaces it, whether or not its score has changed.
     """
     scores = scored_rows(predictions, train_cards).groupBy("run").agg(metric("rmse")).collect()
     folders = {run: scored_name(run, score) for run, score in sorted(scores)}
-    write_runs(predictions, root, folders)
+    with publishing(predictions.sparkSession, root, folders):
+        write_runs(predictions, root, folders)
     return folders
 
 
+@contextmanager
+def publishing(spark: SparkSession, root: str, folders: Mapping[str, str]) -> Iterator[None]:
+    """Make each run's folder its current one, once the block has filled it without an error."""
+    for run, folder in folders.items():
+        owner = f"{files.below(root, folder)}/{_OWNER_FILE}"
+        if not files.exists(spark, owner):
+            files.commit_json(spark, owner, run)
+    yield
+    for run, folder in folders.items():
+        records = _records_of(root, run)
+        files.commit_json(spark, f"{records}/{files.last_number(spark, records) + 1}.json", folder)
+
+
+def _records_of(root: str, run: str) -> str:
+    return f"{root}/{_RECORDS}/run={quote(run, safe='')}"
+
+
+def _state_of(spark: SparkSession, root: str, folder: str) -> str:
+    """Whether a run folder counts. One that this library did not publish is judged by its files."""
+    path = files.below(root, folder)
+    if files.exists(spark, f"{path}/{_OWNER_FILE}"):
+        records = _records_of(root, files.read_json(spark, f"{path}/{_OWNER_FILE}"))
+        numbers = range(files.last_number(spark, records), 0, -1)
+        newest_first = (files.read_json(spark, f"{records}/{number}.json") for number in numbers)
+        if folder != next(newest_first, None):
+            return _RETIRED if folder in newest_first else _UNFINISHED
+    return _FINISHED if _has_both_splits(spark, path) else _UNFINISHED
+
+
 def _file_origins(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """The ``run`` and ``split`` of every ``file_path``, worked out per file rather than per row."""
     listing = spark.read.format("binaryFile").load([files.literal(path) for path in paths])

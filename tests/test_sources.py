@@ -1,6 +1,7 @@
 """Readers and writers. All ids, damaged files and odd names here are made up for the tests."""
 
 import csv
+import gzip
 import json
 import zipfile
 from pathlib import Path
@@ -11,7 +12,7 @@ from cardsignal.plans import ingest
 from cardsignal.session import small_table
 from cardsignal.sources import drop_lists, history, importance_reports, runs, tables
 from cardsignal.sources.archives import scan_zipped_csv
-from cardsignal.sources.csv_files import scan_csv
+from cardsignal.sources.csv_files import scan_csv, write_csv
 from tests.awkward_data import write_table
 from tests.comparing import as_tuples
 
@@ -68,9 +69,41 @@ def test_a_damaged_archive_is_refused(spark, tmp_path, damage):
         scan_zipped_csv(spark, str(tmp_path), SCHEMA).collect()
 
 
-@pytest.mark.parametrize("text", ["id\nx\n", "id,price\nx,1\n", "id,amount\nx,much\n"])
-def test_a_csv_file_that_breaks_its_schema_is_refused(spark, tmp_path, text):
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    texts = ["id,amount\na,1\n", "\ufeffamount,id\r\n2,b\r\n", 'id,"x,y",amount\nc,z,3\n', ""]
+    paths = [write_file(tmp_path / f"{number}.csv", text) for number, text in enumerate(texts)]
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"amount,id\n4,d\n"))
+    rows = scan_csv(spark, [*paths, str(tmp_path / "packed.csv.gz")], SCHEMA)
+    assert as_tuples(rows) == [("a", 1.0), ("b", 2.0), ("c", 3.0), ("d", 4.0)]
+
+
+def test_a_folder_whose_files_disagree_is_refused(spark, tmp_path):
+    write_file(tmp_path / "a.csv", "id,amount\n1,2\n")
+    write_file(tmp_path / "b.csv", "amount,id\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_csv(spark, [str(tmp_path)], SCHEMA).collect()
+
+
+def test_a_large_csv_file_is_split_unless_its_values_hold_line_breaks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    for name, gap in (("plain", " "), ("broken", "\n")):
+        rows = small_table(spark, [(f"card{gap}{n}", n / 2) for n in range(2_000)], SCHEMA)
+        write_csv(rows.coalesce(1), str(tmp_path / name))
+        found = scan_csv(spark, [str(tmp_path / name)], SCHEMA)
+        assert as_tuples(found) == as_tuples(rows)
+        assert (found.rdd.getNumPartitions() > 1) == (name == "plain")
+
+
+@pytest.mark.parametrize(
+    "text, complaint",
+    [
+        ("id\nx\n", "lacks amount"),
+        ("id,price\nx,1\n", "lacks amount"),
+        ("id,amount\nx,much\n", "FAILED_READ_FILE"),
+    ],
+)
+def test_a_csv_file_that_breaks_its_schema_is_refused(spark, tmp_path, text, complaint):
+    with pytest.raises(Exception, match=complaint):
         scan_csv(spark, [write_file(tmp_path / "a.csv", text)], SCHEMA).collect()
 
 
@@ -105,6 +138,33 @@ def test_publishing_again_replaces_only_that_run(spark, tmp_path):
     assert stored == [("a_2.00000", "oof", "c", -1.0), ("b_0.50000", "oof", "c", 1.5)]
 
 
+def test_a_rerun_with_another_score_retires_only_its_earlier_folder(spark, tmp_path, monkeypatch):
+    def publish(run, prediction):
+        rows = [(run, "oof", "c", prediction), (run, "submission", "s", prediction)]
+        runs.publish_runs(small_table(spark, rows, PREDICTIONS), train, str(tmp_path))
+
+    train = small_table(spark, [("c", 0.0)], "card_id string, target double")
+    for run, prediction in (("v1.0", 1.0), ("v1.0_rerun", 1.0), ("v1.0", 2.0)):
+        publish(run, prediction)
+    assert runs.find_runs(spark, str(tmp_path)) == (["v1.0_2.00000", "v1.0_rerun_1.00000"], [])
+    assert runs.scan_runs(spark, str(tmp_path)).count() == 4
+    with pytest.raises(ValueError, match="no such finished runs"):
+        runs.scan_runs(spark, str(tmp_path), ["v1.0_1.00000"])
+
+    def write_and_stop(*arguments):
+        monkeypatch.undo()
+        runs.write_runs(*arguments)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(runs, "write_runs", write_and_stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        publish("v1.0", 3.0)
+    finished, unfinished = runs.find_runs(spark, str(tmp_path))
+    assert (finished[0], unfinished) == ("v1.0_2.00000", ["v1.0_3.00000"])
+    publish("v1.0", 1.0)
+    assert runs.find_runs(spark, str(tmp_path)).finished == ["v1.0_1.00000", "v1.0_rerun_1.00000"]
+
+
 @pytest.mark.parametrize("folder", ["../outside", "/absolute", "a//b"])
 def test_a_run_cannot_be_written_outside_its_root(spark, tmp_path, folder):
     with pytest.raises(ValueError, match="not a relative folder path"):
