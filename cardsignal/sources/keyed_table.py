@@ -1,7 +1,7 @@
 """Insert-or-update on plain Parquet, for clusters without a table format that offers it."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cardsignal.sources import files
 
-MAX_PARTS = 16
+PARTS_PER_TIER = 4
+KEPT_VERSIONS = 4
 
 
 class KeyedTable:
@@ -18,43 +19,75 @@ class KeyedTable:
 
     An update writes only the changed rows, then publishes them by creating a small version file;
     a writer that stops before that leaves the previous version intact. Readers take the newest
-    row of each key. Every ``max_parts`` updates are folded into one, so reading stays cheap.
-    Old versions are never removed.
+    row of each key. Every ``parts_per_tier`` parts of one tier are folded into one of the next, so
+    the parts to read, and the times that a row is rewritten, are logarithmic in the updates.
+
+    A writer removes the parts that it wrote itself once no kept version lists them. Those of
+    earlier writers are left to their owner, who finds them with ``unlisted_parts``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], max_parts: int = MAX_PARTS
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        parts_per_tier: int = PARTS_PER_TIER,
     ):
+        if parts_per_tier < 2:
+            raise ValueError("a tier must hold at least two parts")
         self._spark = spark
         self._root = root
         self._keys = list(keys)
-        self._max_parts = max_parts
-        listed = files.entries(spark, f"{root}/versions")
-        numbers = (entry.name.removesuffix(".json") for entry in listed)
-        self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
+        self._parts_per_tier = parts_per_tier
+        self._version = files.last_number(spark, f"{root}/versions")
+        self._written: set[str] = set()
 
     def note(self) -> Any:
         """What the last update recorded together with its rows; None before the first."""
         manifest = self._manifest()
         return manifest["note"] if manifest else None
 
-    def read(self) -> DataFrame:
-        """The current rows. Later updates do not affect the returned DataFrame."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, which stay readable until ``KEPT_VERSIONS`` more updates were made.
+
+        ``narrow`` picks rows by their keys. It runs before any shuffle.
+        """
         manifest = self._manifest()
         if manifest is None:
             raise FileNotFoundError(f"nothing has been written to {self._root} yet")
-        return self._newest_rows(self._read_parts(manifest))
+        return self._newest_rows(self._read_parts(manifest["parts"], manifest["schema"]), narrow)
 
     def upsert(self, changes: DataFrame, note: Any = None) -> None:
         """Insert or replace the rows of ``changes``, which has each key at most once."""
-        manifest = self._manifest()
-        earlier = manifest["parts"] if manifest else []
-        if len(earlier) >= self._max_parts:
-            changes, earlier = self._newest_rows([*self._read_parts(manifest), changes]), []
+        manifest, schema = self._manifest(), changes.schema.toDDL()
+        parts = manifest["parts"] if manifest else []
+        # The tiers are the digits of the version's number; a carry folds the newest parts.
+        carried, kept = self._version + 1, len(parts)
+        while carried % self._parts_per_tier == 0:
+            carried, kept = carried // self._parts_per_tier, max(kept - self._parts_per_tier + 1, 0)
         part = uuid.uuid4().hex
-        changes.write.parquet(f"{self._root}/parts/{part}")
-        updated = {"schema": changes.schema.toDDL(), "parts": [*earlier, part], "note": note}
+        folded = self._newest_rows([*self._read_parts(parts[kept:], schema), changes])
+        folded.write.parquet(self._part_path(part))
+        self._written.add(self._part_path(part))
+        updated = {"schema": schema, "parts": [*parts[:kept], part], "note": note}
         files.commit_json(self._spark, self._version_path(self._version + 1), updated)
+        if len(self._written) > KEPT_VERSIONS:
+            self._expire()
+
+    def unlisted_parts(self) -> list[str]:
+        """The folders that none of the last ``KEPT_VERSIONS`` needs. Ask while nobody writes."""
+        self._manifest()
+        kept = range(max(self._version - KEPT_VERSIONS, 0) + 1, self._version + 1)
+        manifests = (files.read_json(self._spark, self._version_path(version)) for version in kept)
+        listed = {part for manifest in manifests for part in manifest["parts"]}
+        stored = files.entries(self._spark, f"{self._root}/parts")
+        return [self._part_path(entry.name) for entry in stored if entry.name not in listed]
+
+    def _expire(self) -> None:
+        for path in self._written.intersection(self.unlisted_parts()):
+            system, location = files.locate(self._spark, path)
+            system.delete(location, True)
+            self._written.remove(path)
 
     def _manifest(self) -> dict | None:
         while files.exists(self._spark, self._version_path(self._version + 1)):
@@ -66,14 +99,19 @@ class KeyedTable:
     def _version_path(self, version: int) -> str:
         return f"{self._root}/versions/{version:010d}.json"
 
-    def _read_parts(self, manifest: dict) -> list[DataFrame]:
-        paths = [files.literal(f"{self._root}/parts/{part}") for part in manifest["parts"]]
-        return [self._spark.read.schema(manifest["schema"]).parquet(path) for path in paths]
+    def _part_path(self, part: str) -> str:
+        return f"{self._root}/parts/{part}"
+
+    def _read_parts(self, parts: Sequence[str], schema: str) -> list[DataFrame]:
+        paths = [files.literal(self._part_path(part)) for part in parts]
+        return [self._spark.read.schema(schema).parquet(path) for path in paths]
 
-    def _newest_rows(self, parts: list[DataFrame]) -> DataFrame:
+    def _newest_rows(
+        self, parts: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         if len(parts) == 1:
-            return parts[0]
+            return narrow(parts[0])
         numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_part")))
-        rows = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
+        rows = narrow(reduce(DataFrame.unionByName, numbered)).withColumn("_age", age)
         return rows.where("_age = 1").drop("_part", "_age")

@@ -1,22 +1,25 @@
 """Card profiles that take in one named delivery of purchases at a time.
 
 Earlier purchases are never read again. Each card keeps the central moments of its amounts, which
-can be merged exactly (Pebay, 2008). The merchants it has used are kept as rows of a second table,
-not as a set in its profile, so the busiest card is no harder to update than any other.
+can be merged exactly (Pebay, 2008). The merchants it has used are kept as rows of their own, not
+as a set in its profile, so the busiest card is no harder to update than any other. The stored rows
+of cards that a delivery does not touch are sifted out before anything is shuffled.
 """
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsignal.features.purchases import clean_purchases
 from cardsignal.features.settings import DEFAULTS, FeatureSettings
-from cardsignal.sources import files
+from cardsignal.operators.lookup import sieve
 from cardsignal.sources.keyed_table import KeyedTable
+from cardsignal.sources.scratch import temporary_table
 
-_VISIT_SCHEMA = "card_id string, merchant_id string"
+# A row with a merchant records a visit. The row without one holds the card's state.
+_KEYS = ["card_id", "merchant_id"]
+_IS_STATE = "merchant_id IS NULL"
 
 # What a delivery contributes to a card's state. n, m2 and m3 are the count of its amounts and the
 # sums of their squared and cubed deviations.
@@ -63,43 +66,40 @@ class ProfileStore:
     """The profiles under ``root``. A delivery takes effect completely or not at all."""
 
     def __init__(self, spark: SparkSession, root: str, settings: FeatureSettings = DEFAULTS):
-        self._spark = spark
-        self._root = root
         self._settings = settings
-        self._states = KeyedTable(spark, f"{root}/states", ["card_id"])
+        self.table = KeyedTable(spark, root, _KEYS)
 
     def applied_deliveries(self) -> list[str]:
         """The names of the deliveries merged so far, oldest first."""
-        return list(self._visit_parts())
+        return self.table.note() or []
 
     def apply(self, delivery: str, raw: DataFrame) -> bool:
         """Merge raw purchases into the profiles. False if ``delivery`` was applied before."""
-        visit_parts = self._visit_parts()
-        if delivery in visit_parts:
+        applied = self.applied_deliveries()
+        if delivery in applied:
             logger.info("delivery %s has already been applied", delivery)
             return False
         purchases = clean_purchases(raw, self._settings).where("card_id IS NOT NULL")
-
-        visits = purchases.select("card_id", "merchant_id").distinct()
-        if visit_parts:
-            visits = visits.join(self._visits(*visit_parts.values()), visits.columns, "left_anti")
-        part = uuid.uuid4().hex
-        visits.write.parquet(f"{self._root}/visits/{part}")
-
-        first_visits = self._visits(part).groupBy("card_id").agg(F.count("*").alias("merchants"))
-        states = purchases.groupBy("card_id").agg(*map(F.expr, _named(_DELIVERY_STATE)))
-        states = states.join(first_visits, "card_id", "left").fillna({"merchants": 0})
-        if visit_parts:
-            both = states.alias("b").join(self._states.read().alias("a"), "card_id", "left")
-            terms = {name: F.expr(term) for name, term in _MERGE_TERMS.items()}
-            states = both.withColumns(terms).selectExpr("card_id", *_named(_MERGED_STATE))
-        # The note is published together with the rows, and only visits that it lists are read.
-        self._states.upsert(states, note={**visit_parts, delivery: part})
+        stored = self.table.read(sieve(purchases, "card_id")) if applied else None
+
+        visits = purchases.select(_KEYS).distinct()
+        if applied:
+            visits = visits.join(stored.select(_KEYS), _KEYS, "left_anti")
+        with temporary_table(visits) as first_visits:
+            merchants = first_visits.groupBy("card_id").agg(F.count("*").alias("merchants"))
+            states = purchases.groupBy("card_id").agg(*map(F.expr, _named(_DELIVERY_STATE)))
+            states = states.join(merchants, "card_id", "left").fillna({"merchants": 0})
+            if applied:
+                both = states.alias("b").join(stored.where(_IS_STATE).alias("a"), "card_id", "left")
+                terms = {name: F.expr(term) for name, term in _MERGE_TERMS.items()}
+                states = both.withColumns(terms).selectExpr("card_id", *_named(_MERGED_STATE))
+            changes = states.unionByName(first_visits, allowMissingColumns=True)
+            self.table.upsert(changes, note=[*applied, delivery])
         return True
 
     def profiles(self) -> DataFrame:
         """One row per card, as if all applied deliveries had been summarised at once."""
-        return self._states.read().selectExpr(
+        return self.table.read().where(_IS_STATE).selectExpr(
             "card_id",
             "deliveries",
             "purchases",
@@ -113,13 +113,6 @@ class ProfileStore:
             "last_purchase",
         )
 
-    def _visit_parts(self) -> dict[str, str]:
-        return self._states.note() or {}
-
-    def _visits(self, *parts: str) -> DataFrame:
-        paths = [files.literal(f"{self._root}/visits/{part}") for part in parts]
-        return self._spark.read.schema(_VISIT_SCHEMA).parquet(*paths)
-
 
 def _named(expressions: dict[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]

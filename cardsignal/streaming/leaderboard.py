@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsignal.operators.metrics import metric
 from cardsignal.operators.predictions import OOF, SPLITS
+from cardsignal.session import SHUFFLE_PARTITIONS
 from cardsignal.sources.keyed_table import KeyedTable
 from cardsignal.sources.tables import SCHEMAS
 from cardsignal.streaming.arrivals import Arrivals
@@ -20,6 +21,9 @@ def maintain_leaderboard(
 ) -> StreamingQuery:
     """Keep current each run's row counts and out-of-fold RMSE as its predictions arrive."""
     labels = train_cards.selectExpr("card_id", f"'{OOF}' AS split", "target AS label")
+    # Held in the partitions of the join, the labels are not read or shuffled again by each batch.
+    partitions = arrivals.partitions or int(arrivals.spark.conf.get(SHUFFLE_PARTITIONS))
+    labels = labels.repartition(partitions, "card_id", "split").persist()
     predictions = arrivals.read(SCHEMAS["run_predictions"])
     standings = (
         predictions.join(labels, ["card_id", "split"], "left")

@@ -33,6 +33,8 @@ def append_cleaned(
     """Clean purchases and append each exactly once to a table laid out by ``purchase_month``."""
     month = F.expr(f"coalesce(left(string(purchase_date), 7), '{UNKNOWN_MONTH}')")
     rows = _cleaned(arrivals, settings).withColumn("purchase_month", month)
+    # A batch then writes files of an even size for each month, not one from every task.
+    rows = rows.hint("rebalance", "purchase_month")
     return arrivals.writer(rows).format("parquet").partitionBy("purchase_month").start(table_dir)
 
 

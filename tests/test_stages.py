@@ -7,6 +7,7 @@ import pytest
 
 from cardsignal.features.profiles import HISTORY, RECENT
 from cardsignal.features.settings import FeatureSettings
+from cardsignal.operators.lookup import sieve
 from cardsignal.plans.workspace import Workspace
 from cardsignal.session import small_table
 from cardsignal.sources import scratch
@@ -84,7 +85,28 @@ def test_a_keyed_table_keeps_the_newest_row_across_folding(spark, tmp_path):
     for update in range(5):
         changes = {update: update, 0: update, None: update}
         expected |= changes
-        table = KeyedTable(spark, str(tmp_path), ["key"], max_parts=3)
+        table = KeyedTable(spark, str(tmp_path), ["key"], parts_per_tier=2)
         table.upsert(small_table(spark, changes.items(), "key int, value int"), note=update)
         assert Counter(table.read().collect()) == Counter(expected.items())
         assert table.note() == update
+    assert len(table.unlisted_parts()) == 1
+
+
+def test_a_keyed_tables_storage_stays_bounded(spark, tmp_path):
+    table, most_parts = KeyedTable(spark, str(tmp_path), ["id"]), 0
+    for update in range(40):
+        table.upsert(spark.range(update % 5, 9, 2, 1).selectExpr("id", f"{update} AS value"))
+        most_parts = max(most_parts, len(list((tmp_path / "parts").iterdir())))
+    assert most_parts <= 10
+    assert sorted(table.read().collect()) == list(enumerate([35, 36, 37, 38, 39, 38, 39, 38, 39]))
+
+
+def test_rows_of_untouched_keys_are_sifted_out_before_the_shuffle(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for update in range(2):
+        table.upsert(spark.range(10_000).selectExpr("id", f"{update} AS value"))
+    touched = table.read(sieve(spark.range(5, 8), "id"))
+    touched.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
+    assert sorted(touched.collect()) == [(5, 1), (6, 1), (7, 1)]
