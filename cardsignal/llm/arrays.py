@@ -29,6 +29,13 @@ def regrouped(
                 held, room = [], batch_bytes
     if held:
         yield pa.concat_batches(held)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and NumPy cannot use what Arrow holds on to."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,15 +16,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.llm.arrays import Grouping, binary_column, bytes_of, run_bounds
+from cardsignal.llm.arrays import Grouping, binary_column, bytes_of, release_memory, run_bounds
 from cardsignal.llm.intermediates import Intermediates
 from cardsignal.session import SHUFFLE_PARTITIONS
 
 BLOCK_SCHEMA = "content binary, n_keys bigint"
-KEYS_PER_BUCKET = 1 << 20
+KEYS_PER_BUCKET = 1 << 18
 
-# A key's leading bits choose its bucket, and only its last six bytes are sent. One key in some
-# 270 million therefore shares its totals with another, at any size of the corpus.
+# A key's leading bits choose its bucket, and only its last six bytes are sent. One key in a
+# billion therefore shares its totals with another, at any size of the corpus.
 KEY_BYTES = 6
 
 Block = dict[str, Any]
@@ -91,6 +91,7 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]
         for at in range(batch.num_rows):
             row = batch.slice(at, 1).to_pylist()[0]
             yield row, pickle.loads(zstandard.decompress(row["content"]))
+    release_memory()
 
 
 def _replies(blocks: DataFrame, ask: Ask, combiners: Sequence[np.ufunc], buckets: int) -> DataFrame:

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsignal.sources import files
 from cardsignal.sources.scratch import checkpoint, temporary_folder
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go as soon as their query ends, and Python gets its rows in small batches.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
 
 # Rows may hold megabytes each, so the writer measures them often and keeps row groups small.
 WRITE_OPTIONS = {
@@ -28,22 +32,24 @@ class Intermediates(ExitStack):
         """Compute ``rows`` now and read them from storage until the block ends."""
         spark = rows.sparkSession
         folder = self.enter_context(temporary_folder(spark, "step"))
-        with shuffles_released(spark):
+        with frugal_settings(spark):
             rows.write.options(**WRITE_OPTIONS).parquet(folder)
         return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a checkpoint, which lasts as long as it is referred to."""
-        with shuffles_released(rows.sparkSession):
+        with frugal_settings(rows.sparkSession):
             return checkpoint(rows)
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each query in the block as soon as the query ends."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Run the queries of a block with little disk and memory. No result depends on this."""
+    before = {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
+    for name, value in FRUGAL_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

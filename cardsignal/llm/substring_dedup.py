@@ -1,7 +1,7 @@
 """Removing the passages that an earlier document already holds, byte for byte.
 
 A *window* is a string of the minimum length. Equal windows are found in Burrows-Wheeler indexes
-of about a megabyte each, so the work is to bring equal windows to the same index:
+that fit the processor's cache, so the work is to bring equal windows to the same index:
 
 1. A window's *anchor* is the least hash among its substrings of half its length, so equal windows
    have equal anchors. Text whose anchors occur only once in the corpus needs no index at all.
@@ -51,11 +51,15 @@ from cardsignal.llm.intermediates import Intermediates
 from cardsignal.llm.suffixes import common_prefixes, sort_suffixes
 from cardsignal.session import SHUFFLE_PARTITIONS
 
-# Longer texts are cut into overlapping pieces, and an anchor in more places is too common.
-# Together they bound what one document can draw to its shard.
-PIECE_BYTES = 1 << 15
-COMMON_PLACES = 64
-SHARD_BYTES = 1 << 19
+# Longer texts are cut into overlapping pieces, which are hashed a few at a time.
+PIECE_BYTES = 1 << 16
+SHARD_BYTES = 1 << 17
+BLOCK_BYTES = 1 << 21
+
+# An anchor in more places is too common, and each stretch of a document draws its anchors to a
+# shard of its own. The product of the two bounds what one passage can send to a shard.
+COMMON_PLACES = 1024
+STRETCH_BYTES = 1024
 
 # A segment's route is its shard's hash, which is never negative, or one of these.
 UNIQUE, COMMON, REPEATED = -1, -2, -3
@@ -102,12 +106,14 @@ def _route(
     store: Intermediates, texts: DataFrame, window: int, anchor: int, common_places: float
 ) -> DataFrame:
     """Cut ``texts`` into the segments that may hold a repeated window, each with its route."""
+    bytes_per_anchor = (window - anchor) // 2 + 1
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (_in_pieces(batch, window) for batch in regrouped(batches))
-        for batch in regrouped(pieces):
+        for batch in regrouped(pieces, batch_bytes=BLOCK_BYTES):
             block = _as_block(batch)
-            yield block_row(block, 2 * len(block["text"]) // (window - anchor + 2))
+            n_windows = len(block["text"]) - batch.num_rows * (window - 1)
+            yield block_row(block, n_windows // bytes_per_anchor)
 
     ask = partial(_anchor_runs, window=window, anchor=anchor)
     finish = partial(_routed_segments, window=window, common_places=common_places)
@@ -181,7 +187,7 @@ def _anchors(text: np.ndarray, window: int, anchor: int) -> np.ndarray:
 
 
 def _anchor_runs(block: Block, window: int, anchor: int) -> Question:
-    """For each run of windows with one anchor: the anchor, one place, and its piece's hash."""
+    """For each run of windows with one anchor: the anchor, one place, and the shard it proposes."""
     bounds, found = block["bounds"], []
     # A few pieces at a time, so that their hashes stay in the processor's cache.
     chunks = run_bounds(bounds[:-1] // PIECE_BYTES)
@@ -193,8 +199,11 @@ def _anchor_runs(block: Block, window: int, anchor: int) -> Question:
         starts, ends = _in_steps(runs[:-1][counted], runs[1:][counted], window)
         found.append((anchors[starts], starts + bounds[first], ends + bounds[first]))
     anchors, starts, ends = (np.concatenate(column) for column in zip(*found, strict=True))
-    pieces = mixed(mixed(block["doc_id"].astype(np.uint64)) + ~block["start"].astype(np.uint64))
-    homes = (pieces >> np.uint64(1)).astype(np.int64)[owner_at(bounds, starts)]
+    # The least proposal wins. Its leading bits are the document's, so neighbours mostly agree.
+    piece = owner_at(bounds, starts)
+    stretch = (starts + (block["start"] - bounds[:-1])[piece]) // STRETCH_BYTES
+    documents = (mixed(~block["doc_id"].astype(np.uint64)) >> np.uint64(2)).astype(np.int64)
+    homes = documents[piece] + stretch
     return Question(mixed(anchors), [np.ones(len(starts), np.int8), homes], (starts, ends))
 
 

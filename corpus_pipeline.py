@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.llm.corpus import read_corpus_table
 from cardsignal.llm.decontamination import remove_contaminated
-from cardsignal.llm.intermediates import shuffles_released
+from cardsignal.llm.intermediates import frugal_settings
 from cardsignal.llm.jaccard_join import remove_near_duplicates
 from cardsignal.llm.packing import pack_pieces
 from cardsignal.llm.queries import SEQUENCE_LENGTH, TOXIC_FROM, toxicity_model, training_pieces
@@ -79,7 +79,7 @@ def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> Stage:
     depends_on = [fingerprint(spark, table_path(sf_dir, table)) for table in INPUT_TABLES]
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, function in STAGES:
-        with shuffles_released(spark):
+        with frugal_settings(spark):
             stage = store.table(name, depends_on, partial(function, spark, docs, sf_dir))
         docs, depends_on = stage.rows, [depends_on, name]
     return stage
