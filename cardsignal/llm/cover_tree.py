@@ -61,7 +61,8 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> CoverTree:
             others, nearest = _net(points[members], distances, radius / BASE)
             order[first : first + size] = members[np.argsort(nearest, kind="stable")]
             sizes = np.bincount(nearest)
-            children = zip([centre, *members[others]], first + bounds_of(sizes), sizes, strict=False)
+            firsts = first + bounds_of(sizes)[:-1]
+            children = zip([centre, *members[others]], firsts, sizes, strict=True)
             waiting += [(*child, depth + 1) for child in children]
         reach, n_children = lengths[members].max(), len(waiting) - first_child
         nodes.append((points[centre], radius, reach, first, size, first_child, n_children))

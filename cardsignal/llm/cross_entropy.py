@@ -113,7 +113,8 @@ def _close_vocabulary(block: Block, answers: Iterator[Answer], min_count: int) -
     # Each block counts a word by its share of the word's uses, so that all blocks count it once.
     known_words = (question.values[1][stays & is_word] / totals[1][stays & is_word]).sum()
     shares = dict(zip(SIZES, map(float, (target_tokens, corpus_tokens, known_words)), strict=True))
-    return block_row({**block, "words": block["words"][stays], "codes": codes}, len(codes), **shares)
+    closed = {**block, "words": block["words"][stays], "codes": codes}
+    return block_row(closed, len(codes), **shares)
 
 
 def _ngrams(block: Block, length: int) -> Question:
@@ -143,7 +144,8 @@ def _scores(
 
     outcomes = known_words + len((UNKNOWN, END))
     chance, prior = 1 / outcomes, outcomes
-    histories = (np.array([[target_tokens], [corpus_tokens]]) - is_member * n_tokens[document]) * scale
+    sizes = np.array([[target_tokens], [corpus_tokens]])
+    histories = (sizes - is_member * n_tokens[document]) * scale
     for question, totals in answers:
         own = Grouping(question.keys + mixed(document.astype(np.uint64)))
         counts = (np.array(totals) - is_member * own.spread(own.sizes)) * scale

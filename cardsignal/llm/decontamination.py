@@ -74,7 +74,7 @@ def find_contamination(
             reduce(DataFrame.unionByName, found)
             .groupBy("doc_id", "version", "n_words")
             .agg(
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set("passages")))).alias("passages"),
+                F.expr("sort_array(array_distinct(flatten(collect_set(passages)))) AS passages"),
                 F.min_by("longest", by_length).alias("longest"),
             )
             .withColumn("n_hit", _covered(F.col("passages")))

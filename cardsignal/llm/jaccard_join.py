@@ -94,8 +94,9 @@ def remove_near_duplicates(docs: DataFrame, width: int = 5, similarity: float =
     """
     firsts = near_duplicate_groups(docs, width, similarity).where("doc_id = component_id")
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    same_id = Window.partitionBy("doc_id").orderBy("row.text")
     return (
-        rows.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
+        rows.withColumn("place", F.row_number().over(same_id))
         .where("place = 1")
         .join(firsts, "doc_id", "left_semi")
         .select("row.*")
@@ -190,7 +191,8 @@ class _Join:
             .where("n > main.n AND n_early > 0")
         )
         counted = marked.join(counts, "shingle")
-        return self.store.table(counted.withColumn("in_main", F.expr("entry.component = main.component")))
+        in_main = F.expr("entry.component = main.component")
+        return self.store.table(counted.withColumn("in_main", in_main))
 
     def open_pairs(self, contested: DataFrame) -> DataFrame:
         """All filtered pairs of contested postings. Those within a main component never meet.
@@ -231,7 +233,7 @@ class _Join:
         return self.store.table(loaded.mapInArrow(lambda b: _links(b, threshold), LINK_SCHEMA))
 
     def members(self, labels: DataFrame, name: str) -> DataFrame:
-        """Every document with its digest's label ``name``, or with its own id if it has no digest."""
+        """Every document with its digest's label ``name`` or, without a digest, its own id."""
         sized = self.sets.select("doc_id", F.col("size").alias("n_shingles"), "digest")
         alone = sized.where("digest IS NULL").withColumn(name, F.col("doc_id"))
         return sized.join(labels, "digest").unionByName(alone).drop("digest")
@@ -249,12 +251,14 @@ def _relabelled(postings: DataFrame, components: DataFrame) -> DataFrame:
 
 def _open_work(contested: DataFrame) -> tuple[int, float]:
     """How many contested postings there are, and how many meetings trying all pairs would take."""
-    meetings = F.expr("sum(double(CASE WHEN in_main THEN 0 WHEN early THEN n ELSE main.n_early END))")
+    meetings = F.expr("sum(CASE WHEN in_main THEN 0D WHEN early THEN n ELSE main.n_early END)")
     n_postings, n_meetings = contested.agg(F.count("*"), meetings).first()
     return n_postings, n_meetings or 0.0
 
 
-def _tiled(postings: DataFrame, name: str, own: tuple[str, str], across: tuple[str, str]) -> DataFrame:
+def _tiled(
+    postings: DataFrame, name: str, own: tuple[str, str], across: tuple[str, str]
+) -> DataFrame:
     """Deal postings along their ``own`` axis of a grid and copy them ``across`` the other one.
 
     An axis is a name and the number of postings that are dealt along it.
@@ -275,7 +279,8 @@ def _links(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[p
     for batch in batches:
         links = []
         for pair in batch.to_pylist():
-            left, right = (memoryview(pair[f"{side}_shared"]).cast("q") for side in ("left", "right"))
+            left = memoryview(pair["left_shared"]).cast("q")
+            right = memoryview(pair["right_shared"]).cast("q")
             total_size = pair["left_size"] + pair["right_size"]
             needed = -(-above * total_size // (above + below))
             met = bisect_left(left, pair["shingle"]), bisect_left(right, pair["shingle"])

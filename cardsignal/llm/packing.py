@@ -70,8 +70,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = small_table(pieces.sparkSession, placements, schema)
     if len(placements) <= BROADCAST_PLACEMENTS:
         plan = F.broadcast(plan)
+    lanes = max(MIN_LANES, max(counts.values(), default=0) // PIECES_PER_LANE)
     return (
-        _ranked_by_length(pieces, max(MIN_LANES, max(counts.values(), default=0) // PIECES_PER_LANE))
+        _ranked_by_length(pieces, lanes)
         .join(plan, "length")
         .where("rank >= first_rank AND rank < first_rank + count")
         .selectExpr(
@@ -83,7 +84,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``doc_ids`` and ``offsets``, and all its ``ids``."""
+    """One row per sequence: ``sequence_id``, its ``doc_ids`` and ``offsets``, and its ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")
@@ -92,7 +93,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.expr("aggregate(parts.ids, X'', (ids, more) -> ids || more) AS ids"),
         )
     )
 

@@ -4,6 +4,8 @@ Texts, spans and token ids are reported as counts and digests, which are cheap t
 compare between two runs.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one holds."""
@@ -58,6 +62,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, 10)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    )
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+           vec_id, score
+    FROM (
+        SELECT q.vec_id AS query_id, d.vec_id, list_dot_product(q.vector, d.vector)::BIGINT AS score
+        FROM vectors AS q JOIN vectors AS d ON q.vec_id <> d.vec_id WHERE q.vec_id % 100 = 0
+    )
+    QUALIFY rank <= 10
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled good than like the whole corpus."""
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
@@ -71,10 +91,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``; counts and a digest of those with a pattern."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -98,10 +119,53 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(item_ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        *(F.col(f"longest.{part}").alias(f"longest_{part}") for part in ("n_words", "start", "item_id")),
+        F.col("longest.n_words").alias("longest_n_words"),
+        F.col("longest.start").alias("longest_start"),
+        F.col("longest.item_id").alias("longest_item_id"),
     )
 
 
+_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_OVERLAP_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+    items AS (SELECT DISTINCT item_id::TEXT AS item_id, {_WORDS_SQL} AS words FROM benchmark),
+    windows AS (
+        SELECT item_id, least(len(words), 10) AS width, place, words[place + 1:place + width] gram
+        FROM items, range(len(words) - least(len(words), 10) + 1) AS places (place)
+        WHERE len(words) > 0
+    ),
+    found AS (
+        SELECT doc_id, item_id, width, start, start - place AS diagonal
+        FROM (
+            SELECT doc_id, width, start, words[start + 1:start + width] AS gram
+            FROM docs, (SELECT DISTINCT width FROM windows), range(len(words)) AS starts (start)
+        )
+        JOIN windows USING (width, gram)
+    ),
+    hits AS (
+        SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
+        FROM found, range(start, start + width) AS covered (word) GROUP BY doc_id
+    ),
+    longest AS (
+        SELECT doc_id, count(*) + width - 1 AS longest_n_words, min(start) AS longest_start,
+               item_id AS longest_item_id
+        FROM (
+            SELECT *, start - rank() OVER along AS run FROM found
+            WINDOW along AS (PARTITION BY doc_id, item_id, diagonal ORDER BY start)
+        )
+        GROUP BY doc_id, item_id, width, diagonal, run
+        QUALIFY 1 = row_number()
+            OVER (PARTITION BY doc_id ORDER BY longest_n_words DESC, longest_start, item_id)
+    )
+    SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+           coalesce(len(item_ids), 0) AS n_items,
+           sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256,
+           n_hit IS NOT NULL AS contaminated, longest_n_words, longest_start, longest_item_id
+    FROM docs LEFT JOIN hits USING (doc_id) LEFT JOIN longest USING (doc_id)
+"""
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that the folder's labels teach, those of held-out documents aside."""
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
@@ -142,5 +206,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), 5, 0.75)
 
 
+NEAR_DUPLICATES_SQL = rf"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id, array_to_string(words[start + 1:start + 5], ' ') AS shingle
+        FROM (
+            SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words
+            FROM documents
+        ), range(greatest(len(words) - 4, least(len(words), 1))) AS starts (start)
+    ),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+    ),
+    reached AS (
+        SELECT doc_id, doc_id AS origin FROM documents
+        UNION SELECT other, origin FROM reached JOIN links USING (doc_id)
+    )
+    SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(origin) AS component_id
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

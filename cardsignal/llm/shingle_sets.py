@@ -11,7 +11,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from cardsignal.llm.arrays import binary_column, bounds_of, list_column, ranges, regrouped, run_bounds
+from cardsignal.llm.arrays import (
+    binary_column,
+    bounds_of,
+    list_column,
+    ranges,
+    regrouped,
+    run_bounds,
+)
 from cardsignal.llm.blocks import (
     BLOCK_SCHEMA,
     Answer,
@@ -51,7 +58,9 @@ def shingle_sets(
         return store.table(map_with_totals(briefly, blocks, [ask], [np.add], finish, SET_SCHEMA))
 
 
-def overlap_bound(left: Sequence[int], right: Sequence[int], depth: int = SUFFIX_FILTER_DEPTH) -> int:
+def overlap_bound(
+    left: Sequence[int], right: Sequence[int], depth: int = SUFFIX_FILTER_DEPTH
+) -> int:
     """At most how many elements two sorted sets share, judged by a few binary searches.
 
     Both are split at the middle element of one. Halves can share no more than the smaller holds.

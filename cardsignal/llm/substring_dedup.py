@@ -271,7 +271,8 @@ def _cut_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One unused position after each text keeps the ranges of neighbours from merging.
         origins = bounds + np.arange(len(bounds))
         shift = np.repeat(origins[:-1], batch["spans"].value_lengths().fill_null(0).to_numpy())
-        starts, ends = merged(*(side.to_numpy() + shift for side in batch["spans"].flatten().flatten()))
+        spans = batch["spans"].flatten()
+        starts, ends = merged(*(spans.field(side).to_numpy() + shift for side in ("start", "end")))
         row = owner_at(origins, starts)
         edges = np.r_[0, np.c_[starts - row, ends - row].ravel(), len(text)]
         kept = text[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]

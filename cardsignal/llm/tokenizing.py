@@ -17,7 +17,7 @@ REMEMBERED_BYTES = 48 << 20
 CHUNKS_PER_CALL = 256
 
 # A tokenizer that gives this text other ids in chunks than whole is only ever given whole texts.
-PROBE = "It's one, of the  two.\nA.B.,c d \n\n e... 12.5,x ?!\nÉté ß\n'll -\n\tz, 'd . the the end.\n"
+PROBE = "It's one, of the  two.\nA.B.,c d \n\n e... 12.5,x ?!\nÉté ß\n'll -\n\tz, 'd . the end.\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

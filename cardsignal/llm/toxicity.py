@@ -153,7 +153,8 @@ def _context_weights(plain: pa.Array, words: Words, places: np.ndarray) -> np.nd
     word_after = np.r_[-np.inf, np.searchsorted(words.starts, marks), np.inf]
     is_quoted = (passed - np.searchsorted(marks, line_start)) % 2 == 1
     is_quoted &= passed < np.searchsorted(marks, line_end)
-    is_quoted &= np.maximum(places - word_after[passed], word_after[passed + 1] - places) <= QUOTE_WINDOW
+    farther_mark = np.maximum(places - word_after[passed], word_after[passed + 1] - places)
+    is_quoted &= farther_mark <= QUOTE_WINDOW
     is_quoted |= data[line_start] == ord(">")
 
     is_reported = holds(REPORTING_WORDS, window(CUE_WINDOW, 0))

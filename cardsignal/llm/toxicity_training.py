@@ -80,7 +80,8 @@ def _with_likeness(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         words = split_words(batch["text"], AT_PUNCTUATION)
         hashes, counts = shingles(fingerprints(words.vocabulary)[words.codes], words.bounds, 3)
         least = np.zeros(batch.num_rows, np.int64)
-        least[counts > 0] = np.minimum.reduceat(hashes.view(np.int64), bounds_of(counts[counts > 0])[:-1])
+        firsts = bounds_of(counts[counts > 0])[:-1]
+        least[counts > 0] = np.minimum.reduceat(hashes.view(np.int64), firsts)
         yield batch.append_column("likeness", pa.array(least))
 
 
@@ -176,7 +177,8 @@ def _near_misses(examples: DataFrame, model: ToxicityModel) -> list[str]:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regrouped(batches):
             uses = find_uses(*plain_words(batch["text"]), model)
-            found = pa.record_batch({"word": uses.spelling, "toxic": batch["toxic"].take(uses.text)})
+            is_toxic = batch["toxic"].take(uses.text)
+            found = pa.record_batch({"word": uses.spelling, "toxic": is_toxic})
             yield found.filter(uses.edits > 0)
 
     words = (
@@ -198,7 +200,8 @@ def _calibrate(examples: DataFrame, model: ToxicityModel, max_examples: int) ->
             features = features_of(batch["text"], model).tolist()
             yield batch.select(["likeness", "toxic"]).append_column("features", pa.array(features))
 
-    described = examples.mapInArrow(describe, "likeness bigint, toxic boolean, features array<double>")
+    schema = "likeness bigint, toxic boolean, features array<double>"
+    described = examples.mapInArrow(describe, schema)
     rows = described.orderBy("likeness", "toxic").limit(max_examples).toArrow()
     prior = np.array(model.weights)
     features = pc.list_flatten(rows["features"]).to_numpy().reshape(-1, len(prior))

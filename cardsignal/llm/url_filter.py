@@ -68,7 +68,7 @@ def filter_urls(
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``page_id``, ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, or nulls."""
+    """``page_id``, ``host``, ``path``, and the fitting ``rule`` with its ``verdict``, or nulls."""
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     url = F.coalesce("url", F.lit(""))
