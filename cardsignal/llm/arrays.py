@@ -108,12 +108,29 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, and the keys in it.
+
+    Sorting values is several times faster than sorting places. Hashes are mostly told apart by
+    their leading bits, so their places can ride in the other bits.
+    """
+    if keys.dtype == np.uint64:
+        low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+        riding = (keys & ~low_bits) | np.arange(len(keys), dtype=np.uint64)
+        riding.sort()
+        order = (riding & low_bits).view(np.int64)
+        in_order = keys[order]
+        if (in_order[1:] >= in_order[:-1]).all():
+            return order, in_order
+    order = np.argsort(keys)
+    return order, keys[order]
+
+
 class Grouping:
     """The equal keys of an array, found once and used for any number of columns."""
 
     def __init__(self, keys: np.ndarray):
-        self.order = np.argsort(keys)
-        in_order = keys[self.order]
+        self.order, in_order = _sorted(keys)
         self.bounds = run_bounds(in_order)
         self.keys = in_order[self.bounds[:-1]]
         self.sizes = np.diff(self.bounds)

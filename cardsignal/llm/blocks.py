@@ -26,6 +26,7 @@ KEYS_PER_BUCKET = 1 << 18
 # A key's leading bits choose its bucket, and only its last six bytes are sent. One key in a
 # billion therefore shares its totals with another, at any size of the corpus.
 KEY_BYTES = 6
+LARGE = 255
 
 Block = dict[str, Any]
 
@@ -100,7 +101,8 @@ def _replies(blocks: DataFrame, ask: Ask, combiners: Sequence[np.ufunc], buckets
     Most keys occur in one block only, so a reply is mostly zeros and compresses to little.
     """
     names = [f"value_{number}" for number in range(len(combiners))]
-    parcel = "block bigint, bucket bigint, " + ", ".join(f"{name} binary" for name in names)
+    columns = [f"{size}_{name}" for name in names for size in ("small", "large")]
+    parcel = ", ".join(["block bigint, bucket bigint", *(f"{name} binary" for name in columns)])
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _unpacked(batches):
@@ -108,30 +110,30 @@ def _replies(blocks: DataFrame, ask: Ask, combiners: Sequence[np.ufunc], buckets
             own = Grouping(question.keys)
             owners = ((own.keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             bounds = run_bounds(owners)
-            columns = {
+            parcels = {
                 "block": np.full(len(bounds) - 1, row["block"]),
                 "bucket": owners[bounds[:-1]].astype(np.int64),
             }
             for name, combine, values in zip(names, combiners, question.values, strict=True):
-                columns[name] = binary_column(own.reduce(combine, values), bounds)
+                parcels |= _packed(name, own.reduce(combine, values), bounds)
             short_keys = own.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-            yield pa.record_batch({**columns, "keys": binary_column(short_keys, bounds)})
+            yield pa.record_batch({**parcels, "keys": binary_column(short_keys, bounds)})
 
     def settle(parcels: pa.Table) -> pa.Table:
         short_keys, bounds = bytes_of(parcels["keys"])
         keys = np.zeros((len(short_keys) // KEY_BYTES, 8), np.uint8)
-        keys[:, :KEY_BYTES] = short_keys.reshape(-1, KEY_BYTES)
+        keys[:, -KEY_BYTES:] = short_keys.reshape(-1, KEY_BYTES)
         same = Grouping(keys.view("<u8").ravel())
-        replies = parcels.select(["block", "bucket"])
+        replies = {"block": parcels["block"], "bucket": parcels["bucket"]}
         for name, combine in zip(names, combiners, strict=True):
-            values = bytes_of(parcels[name])[0].view(np.int64)
+            values = _values(name, parcels)
             added = same.spread(same.reduce(combine, values)) - values
-            replies = replies.append_column(name, binary_column(added, bounds // KEY_BYTES))
-        return replies
+            replies |= _packed(name, added, bounds // KEY_BYTES)
+        return pa.table(replies)
 
     def gather(replies: pa.Table) -> pa.Table:
         in_order = replies.sort_by("bucket")
-        added = np.concatenate([bytes_of(in_order[name])[0] for name in names])
+        added = np.concatenate([_values(name, in_order) for name in names])
         return pa.table({"block": replies["block"][:1], "reply": [zstandard.compress(added, 1)]})
 
     return (
@@ -144,6 +146,24 @@ def _replies(blocks: DataFrame, ask: Ask, combiners: Sequence[np.ufunc], buckets
     )
 
 
+def _packed(name: str, values: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Two columns: a byte for each value, and eight more for each that a byte cannot hold."""
+    small = np.minimum(values.view(np.uint64), LARGE).astype(np.uint8)
+    large = np.flatnonzero(small == LARGE)
+    return {
+        f"small_{name}": binary_column(small, bounds),
+        f"large_{name}": binary_column(values[large], np.searchsorted(large, bounds)),
+    }
+
+
+def _values(name: str, parcels: pa.Table) -> np.ndarray:
+    """The values that were ``_packed`` under ``name``, those of all parcels in a row."""
+    small = bytes_of(parcels[f"small_{name}"])[0]
+    values = small.astype(np.int64)
+    values[small == LARGE] = bytes_of(parcels[f"large_{name}"])[0].view(np.int64)
+    return values
+
+
 def _answer(question: Question, combiners: Sequence[np.ufunc], reply: bytes | None) -> Answer:
     own = Grouping(question.keys)
     added = np.frombuffer(zstandard.decompress(reply) if reply else b"", np.int64)

@@ -8,6 +8,8 @@ looks up just the counts of its own n-grams.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +28,28 @@ from cardsignal.llm.blocks import (
 )
 from cardsignal.llm.corpus import texts_of
 from cardsignal.llm.intermediates import Intermediates
-from cardsignal.llm.words import AT_PUNCTUATION, fingerprints, split_words
+from cardsignal.llm.words import AT_PUNCTUATION, chained, fingerprints, split_words
 
 # No word can be spelled like these, since punctuation ends a word.
 MARKERS = (b"<unknown>", b"<begin>", b"<end>")
 UNKNOWN, BEGIN, END = range(len(MARKERS))
 
-SIZES = ("target_tokens", "corpus_tokens", "known_words")
 SCORE_SCHEMA = (
     "doc_id bigint, in_target boolean, n_tokens bigint, n_unknown bigint, "
     "target_bits double, background_bits double, score double"
 )
 
 
+class _Sizes(NamedTuple):
+    """The totals of the corpus that no single n-gram's counts tell."""
+
+    target_tokens: float
+    corpus_tokens: float
+    target_unknown: float
+    corpus_unknown: float
+    known_words: float
+
+
 def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
@@ -65,7 +76,7 @@ def cross_entropy_difference(
         raise ValueError("order and smoothing must be positive")
     members = target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct()
     texts = texts_of(docs, "binary").join(members, "doc_id", "left").fillna({"in_target": False})
-    sized_schema = ", ".join([BLOCK_SCHEMA, *(f"{name} double" for name in SIZES)])
+    sized_schema = ", ".join([BLOCK_SCHEMA, *(f"{name} double" for name in _Sizes._fields)])
     both_counts = [np.add, np.add]
     with Intermediates() as store:
         with Intermediates() as briefly:
@@ -73,9 +84,10 @@ def cross_entropy_difference(
             close = partial(_close_vocabulary, min_count=min_count)
             closed = map_with_totals(briefly, raw, [_words], both_counts, close, sized_schema)
             blocks = store_blocks(store, closed)
-        sizes = [round(size or 0) for size in blocks.agg(*map(F.sum, SIZES)).first()]
-        asks = [partial(_ngrams, length=length) for length in range(1, order + 1)]
-        score = partial(_scores, smoothing=smoothing, **dict(zip(SIZES, sizes, strict=True)))
+        totals = blocks.agg(*map(F.sum, _Sizes._fields)).first()
+        sizes = _Sizes(*(round(total or 0) for total in totals))
+        asks = [partial(_ngrams, length=length) for length in range(2, order + 1)]
+        score = partial(_scores, sizes=sizes, smoothing=smoothing)
         return store.result(map_with_totals(store, blocks, asks, both_counts, score, SCORE_SCHEMA))
 
 
@@ -104,17 +116,18 @@ def _words(block: Block) -> Question:
 
 
 def _close_vocabulary(block: Block, answers: Iterator[Answer], min_count: int) -> pa.RecordBatch:
-    """The block with rare words made unknown, and its share of each of the ``SIZES``."""
+    """The block with rare words made unknown and all words' counts; its share of the sizes."""
     question, totals = next(answers)
     is_word = np.arange(len(block["words"])) >= len(MARKERS)
     stays = ~is_word | (totals[0] >= min_count)
     codes = np.where(stays, np.cumsum(stays) - 1, UNKNOWN).astype(np.int32)[block["codes"]]
-    target_tokens, corpus_tokens = (own.sum() - own[BEGIN] for own in question.values)
+    tokens = [own.sum() - own[BEGIN] for own in question.values]
+    unknown = [own[~stays].sum() for own in question.values]
     # Each block counts a word by its share of the word's uses, so that all blocks count it once.
     known_words = (question.values[1][stays & is_word] / totals[1][stays & is_word]).sum()
-    shares = dict(zip(SIZES, map(float, (target_tokens, corpus_tokens, known_words)), strict=True))
-    closed = {**block, "words": block["words"][stays], "codes": codes}
-    return block_row(closed, len(codes), **shares)
+    shares = _Sizes(*map(float, (*tokens, *unknown, known_words)))
+    closed = {"words": block["words"][stays], "counts": np.array(totals)[:, stays], "codes": codes}
+    return block_row(block | closed, len(codes), **shares._asdict())
 
 
 def _ngrams(block: Block, length: int) -> Question:
@@ -124,31 +137,30 @@ def _ngrams(block: Block, length: int) -> Question:
     for _ in range(length - 1):
         history = np.roll(keys, 1)
         history[firsts] = keys[firsts]
-        keys = mixed(mixed(history) + tokens)
+        keys = chained(history, tokens)
     return Question(keys, [_in_target(block), np.ones(len(keys), np.int8)])
 
 
 def _scores(
-    block: Block,
-    answers: Iterator[Answer],
-    smoothing: float,
-    target_tokens: int,
-    corpus_tokens: int,
-    known_words: int,
+    block: Block, answers: Iterator[Answer], sizes: _Sizes, smoothing: float
 ) -> pa.RecordBatch:
     """Score a block. Arrays have one row for the target model and one for the background."""
     firsts, n_tokens = block["bounds"][:-1], np.diff(block["bounds"]) - 1
     document = owners_of(block["bounds"])
     is_member = np.array([_in_target(block), np.ones(len(document), bool)])
-    scale = np.array([[1.0], [target_tokens / corpus_tokens]])
+    scale = np.array([[1.0], [sizes.target_tokens / sizes.corpus_tokens]])
+    word_counts = block["counts"].copy()
+    word_counts[:, UNKNOWN] = sizes.target_unknown, sizes.corpus_unknown
+    words = block["words"][block["codes"]], word_counts[:, block["codes"]]
+    salts = mixed(np.arange(len(firsts), dtype=np.uint64))[document]
 
-    outcomes = known_words + len((UNKNOWN, END))
+    outcomes = sizes.known_words + len((UNKNOWN, END))
     chance, prior = 1 / outcomes, outcomes
-    sizes = np.array([[target_tokens], [corpus_tokens]])
-    histories = (sizes - is_member * n_tokens[document]) * scale
-    for question, totals in answers:
-        own = Grouping(question.keys + mixed(document.astype(np.uint64)))
-        counts = (np.array(totals) - is_member * own.spread(own.sizes)) * scale
+    all_tokens = np.array([[sizes.target_tokens], [sizes.corpus_tokens]])
+    histories = (all_tokens - is_member * n_tokens[document]) * scale
+    for keys, totals in chain([words], ((asked.keys, totals) for asked, totals in answers)):
+        own = Grouping(keys + salts)
+        counts = (totals - is_member * own.spread(own.sizes)) * scale
         chance = (counts + prior * chance) / (histories + prior)
         histories, prior = np.roll(counts, 1, axis=1), smoothing
     losses = -np.log2(chance)

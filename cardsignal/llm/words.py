@@ -54,6 +54,15 @@ def fingerprints(vocabulary: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def chained(history: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of sequences, from those of all but their last words and those of the last."""
+    hashes = history >> np.uint64(29)
+    hashes ^= history
+    hashes *= np.uint64(0x9E3779B97F4A7C15)
+    hashes += words
+    return hashes
+
+
 def shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every run of ``width`` words, given as fingerprints, and their number per text.
 
@@ -66,8 +75,6 @@ def shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndar
     padded[ranges(firsts, sizes)] = words
     hashes = np.zeros(len(padded) - width, np.uint64)
     for step in range(width):
-        hashes ^= hashes >> np.uint64(29)
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes += padded[step : step + len(hashes)]
+        hashes = chained(hashes, padded[step : step + len(hashes)])
     counts = np.maximum(sizes - width + 1, np.minimum(sizes, 1))
     return mixed(hashes[ranges(firsts, counts)]), counts
