@@ -2,8 +2,11 @@
 
 The corpus is stored in blocks of a few megabytes. Each block combines its own keys and sends them,
 packed into one parcel per bucket, to the buckets that own them. A bucket combines its parcels and
-answers every block with what the others added. However frequent a key is, it travels once per
-block, and the number of buckets grows with the corpus, so that no task's share does.
+answers every block with what the others added. The number of buckets grows with the corpus.
+
+With very many blocks, parcels would shrink to single keys, and a key that all of them hold would
+flood its bucket. They then pass through tiers of relays, each of which combines the parcels of a
+bounded number of senders and asks on their behalf as if it were a block.
 """
 
 import pickle
@@ -22,8 +25,9 @@ from cardsignal.session import SHUFFLE_PARTITIONS
 
 BLOCK_SCHEMA = "content binary, n_keys bigint"
 KEYS_PER_BUCKET = 1 << 18
+SENDERS_PER_RECEIVER = 2048
 
-# A key's leading bits choose its bucket, and only its last six bytes are sent. One key in a
+# A key's leading bits choose its bucket, which gets only its last six bytes. One key in a
 # billion therefore shares its totals with another, at any size of the corpus.
 KEY_BYTES = 6
 LARGE = 255
@@ -67,17 +71,17 @@ def map_with_totals(
     ``combiners`` has one operation, such as ``np.add``, for each array of values. ``finish`` gets
     the block and, for each of ``asks`` in turn, the question and the totals beside its keys.
     """
-    n_keys = blocks.agg(F.sum("n_keys")).first()[0] or 0
+    n_blocks, n_keys = blocks.selectExpr("count(*)", "zeroifnull(sum(n_keys))").first()
     partitions = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    buckets = max(2 * partitions, n_keys // KEYS_PER_BUCKET)
+    exchange = _Exchange(combiners, max(2 * partitions, n_keys // KEYS_PER_BUCKET))
     answered = blocks.select("block", "content")
     for number, ask in enumerate(asks):
-        replies = store.table(_replies(blocks, ask, combiners, buckets))
+        replies = store.table(exchange.replies(blocks, n_blocks, ask))
         named = replies.withColumnRenamed("reply", f"reply_{number}").hint("merge")
         answered = answered.join(named, "block", "left")
 
     def finish_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block in _unpacked(batches):
+        for row, block in _opened(batches):
             answers = (
                 _answer(ask(block), combiners, row[f"reply_{number}"])
                 for number, ask in enumerate(asks)
@@ -87,7 +91,7 @@ def map_with_totals(
     return answered.mapInArrow(finish_blocks, schema)
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
     for batch in batches:
         for at in range(batch.num_rows):
             row = batch.slice(at, 1).to_pylist()[0]
@@ -95,55 +99,89 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]
     release_memory()
 
 
-def _replies(blocks: DataFrame, ask: Ask, combiners: Sequence[np.ufunc], buckets: int) -> DataFrame:
-    """``block`` and its ``reply``: how far each total lies from the block's own value.
+class _Exchange:
+    """Parcels on their way to the buckets and back.
 
-    Most keys occur in one block only, so a reply is mostly zeros and compresses to little.
+    A reply says how far each total lies from the sender's own value. Most keys occur in one block
+    only, so a reply is mostly zeros and compresses to little.
     """
-    names = [f"value_{number}" for number in range(len(combiners))]
-    columns = [f"{size}_{name}" for name in names for size in ("small", "large")]
-    parcel = ", ".join(["block bigint, bucket bigint", *(f"{name} binary" for name in columns)])
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block in _unpacked(batches):
-            question = ask(block)
-            own = Grouping(question.keys)
-            owners = ((own.keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            bounds = run_bounds(owners)
-            parcels = {
-                "block": np.full(len(bounds) - 1, row["block"]),
-                "bucket": owners[bounds[:-1]].astype(np.int64),
-            }
-            for name, combine, values in zip(names, combiners, question.values, strict=True):
-                parcels |= _packed(name, own.reduce(combine, values), bounds)
-            short_keys = own.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-            yield pa.record_batch({**parcels, "keys": binary_column(short_keys, bounds)})
-
-    def settle(parcels: pa.Table) -> pa.Table:
-        short_keys, bounds = bytes_of(parcels["keys"])
-        keys = np.zeros((len(short_keys) // KEY_BYTES, 8), np.uint8)
-        keys[:, -KEY_BYTES:] = short_keys.reshape(-1, KEY_BYTES)
+
+    def __init__(self, combiners: Sequence[np.ufunc], buckets: int):
+        self.combiners = {f"value_{number}": combine for number, combine in enumerate(combiners)}
+        self.buckets = buckets
+        values = (f"{size}_{name} binary" for name in self.combiners for size in ("small", "large"))
+        self.reply_schema = ", ".join(["block bigint, bucket bigint", *values])
+        self.parcel_schema = f"{self.reply_schema}, keys binary"
+
+    def replies(self, blocks: DataFrame, n_blocks: int, ask: Ask) -> DataFrame:
+        """Each ``block`` that asks for any key, and its whole ``reply``."""
+
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, block in _opened(batches):
+                question = ask(block)
+                yield self._parcels(row["block"], n_blocks, question.keys, question.values)
+
+        def gather(replies: pa.Table) -> pa.Table:
+            reply = zstandard.compress(np.concatenate(self._values(replies.sort_by("bucket"))), 1)
+            return pa.table({"block": replies["block"][:1], "reply": [reply]})
+
+        parcels = blocks.select("block", "content").mapInArrow(send, self.parcel_schema)
+        replies = self._settled(parcels, n_blocks).groupBy("block")
+        return replies.applyInArrow(gather, "block bigint, reply binary")
+
+    def _settled(self, parcels: DataFrame, senders: int) -> DataFrame:
+        """A reply to each parcel, where every bucket has parcels from up to ``senders``."""
+        relays = _relays_for(senders)
+        if relays == 1:
+            buckets = parcels.groupBy("bucket")
+            return buckets.applyInArrow(lambda own: self._reply(own, KEY_BYTES), self.reply_schema)
+
+        def forward(own: pa.Table) -> pa.Table:
+            keys = bytes_of(own["keys"])[0].view("<u8")
+            return pa.table(self._parcels(own["relay"][0].as_py(), relays, keys, self._values(own)))
+
+        relayed = parcels.selectExpr("*", f"bucket * {relays} + pmod(hash(block), {relays}) relay")
+        onward = relayed.groupBy("relay").applyInArrow(forward, self.parcel_schema)
+        both = relayed.groupBy("relay").cogroup(self._settled(onward, relays).groupBy("block"))
+        return both.applyInArrow(lambda own, beyond: self._reply(own, 8, beyond), self.reply_schema)
+
+    def _parcels(
+        self, sender: int, senders: int, keys: np.ndarray, values: Sequence[np.ndarray]
+    ) -> pa.RecordBatch:
+        """One sender's distinct keys. Buckets that relays will share are that much wider."""
+        own, relays = Grouping(keys), _relays_for(senders)
+        half, n_buckets = np.uint64(32), np.uint64(-(-self.buckets // relays))
+        owners = ((own.keys >> half) * n_buckets) >> half
+        bounds = run_bounds(owners)
+        buckets = owners[bounds[:-1]].astype(np.int64)
+        parcels = {"block": np.full_like(buckets, sender), "bucket": buckets}
+        for (name, combine), column in zip(self.combiners.items(), values, strict=True):
+            parcels |= _packed(name, own.reduce(combine, column), bounds)
+        key_bytes = own.keys.astype("<u8").view(np.uint8).reshape(-1, 8)
+        sent = key_bytes[:, :KEY_BYTES] if relays == 1 else key_bytes
+        return pa.record_batch({**parcels, "keys": binary_column(sent, bounds)})
+
+    def _reply(self, parcels: pa.Table, key_bytes: int, beyond: pa.Table | None = None) -> pa.Table:
+        """Answer the parcels of a bucket, or those of a relay that got the replies ``beyond``."""
+        sent, bounds = bytes_of(parcels["keys"])
+        keys = np.zeros((len(sent) // key_bytes, 8), np.uint8)
+        keys[:, -key_bytes:] = sent.reshape(-1, key_bytes)
         same = Grouping(keys.view("<u8").ravel())
         replies = {"block": parcels["block"], "bucket": parcels["bucket"]}
-        for name, combine in zip(names, combiners, strict=True):
-            values = _values(name, parcels)
-            added = same.spread(same.reduce(combine, values)) - values
-            replies |= _packed(name, added, bounds // KEY_BYTES)
+        for name, combine in self.combiners.items():
+            values = _unpacked_values(name, parcels)
+            totals = same.reduce(combine, values)
+            if beyond is not None:
+                totals += _unpacked_values(name, beyond.sort_by("bucket"))
+            replies |= _packed(name, same.spread(totals) - values, bounds // key_bytes)
         return pa.table(replies)
 
-    def gather(replies: pa.Table) -> pa.Table:
-        in_order = replies.sort_by("bucket")
-        added = np.concatenate([_values(name, in_order) for name in names])
-        return pa.table({"block": replies["block"][:1], "reply": [zstandard.compress(added, 1)]})
+    def _values(self, parcels: pa.Table) -> list[np.ndarray]:
+        return [_unpacked_values(name, parcels) for name in self.combiners]
+
 
-    return (
-        blocks.select("block", "content")
-        .mapInArrow(send, f"{parcel}, keys binary")
-        .groupBy("bucket")
-        .applyInArrow(settle, parcel)
-        .groupBy("block")
-        .applyInArrow(gather, "block bigint, reply binary")
-    )
+def _relays_for(senders: int) -> int:
+    return max(-(-senders // SENDERS_PER_RECEIVER), 1)
 
 
 def _packed(name: str, values: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
@@ -156,7 +194,7 @@ def _packed(name: str, values: np.ndarray, bounds: np.ndarray) -> dict[str, pa.A
     }
 
 
-def _values(name: str, parcels: pa.Table) -> np.ndarray:
+def _unpacked_values(name: str, parcels: pa.Table) -> np.ndarray:
     """The values that were ``_packed`` under ``name``, those of all parcels in a row."""
     small = bytes_of(parcels[f"small_{name}"])[0]
     values = small.astype(np.int64)

@@ -92,7 +92,7 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 50) -> DataFra
         coarse = _route(store, whole, min_length, min_length // 2, COMMON_PLACES)
         common = coarse.where(F.col("route") == COMMON)
         fine = _route(store, common, min_length, min_length, np.inf)
-        segments = coarse.unionByName(fine)
+        segments = coarse.unionByName(_with_copies_marked(store, fine))
         repeats = store.result(
             _index_shards(segments.where("route >= 0"), min_length)
             .unionByName(segments.where(F.col("route") == REPEATED))
@@ -233,6 +233,15 @@ def _copies(segments: pa.RecordBatch) -> np.ndarray:
     return equal.spread(equal.reduce(np.minimum, doc_ids)) < doc_ids
 
 
+def _with_copies_marked(store: Intermediates, segments: DataFrame) -> DataFrame:
+    """``_copies`` across all blocks. Every one of them may have sent the same common segment."""
+    routed = segments.where("route >= 0")
+    earliest = store.table(routed.groupBy("text").agg(F.min("doc_id").alias("earliest")))
+    route = F.expr(f"if(doc_id > earliest, {REPEATED}, route)")
+    marked = store.table(routed.join(earliest, "text").withColumn("route", route).drop("earliest"))
+    return marked.unionByName(segments.where("route < 0"))
+
+
 def _index_shards(segments: DataFrame, window: int) -> DataFrame:
     """The repeated ranges within the routed segments."""
     size = segments.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
