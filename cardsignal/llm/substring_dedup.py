@@ -138,7 +138,7 @@ def _segments(
     routes = np.full(len(starts), routes, np.int64)
     row = owner_at(block["bounds"], starts)
     shift = block["start"][row] - block["bounds"][row]
-    text = memoryview(block["text"])
+    text = block["text"].tobytes()
     stops = np.where(routes == REPEATED, starts, ends)
     parts = [text[start:stop] for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
     columns = {name: block[name][row] for name in DOCUMENT}
