@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 
-# A term that ends with this mark is a stem: it matches every word that starts with it exactly.
+# A term that ends with this mark is a stem: it matches every longer word that starts with it.
 STEM_MARK = "*"
 
 MAX_EDITS = 2
@@ -72,7 +72,7 @@ def edits_to_lexicon(words: pa.Array, lexicon: Trie) -> np.ndarray:
 
     def walk(node: Trie, alive: np.ndarray, states: list, swaps: list) -> None:
         if node.is_stem:
-            edits[alive[states[0] != 0]] = 0
+            edits[alive[(states[0] & ~final[alive]) != 0]] = 0
         if node.term_edits is not None:
             for used, state in enumerate(states[: node.term_edits + 1]):
                 accepted = alive[(state & final[alive]) != 0]

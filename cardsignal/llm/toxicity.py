@@ -112,7 +112,11 @@ def features_of(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """A row for each text: 1, and the logarithms of its abuse in all and per hundred words."""
     plain, words = plain_words(texts)
     uses = find_uses(plain, words, model)
-    abuse = np.bincount(uses.text, uses.weight, len(texts))
+    # One word used again and again, as in a repeated line, says less than as many different ones.
+    spelling = uses.spelling.dictionary_encode().indices.to_numpy()
+    pairs, pair = np.unique(uses.text << 32 | spelling, return_inverse=True)
+    per_spelling = np.bincount(pair, uses.weight) / np.sqrt(np.bincount(pair))
+    abuse = np.bincount(pairs >> 32, per_spelling, len(texts))
     # The added words keep a text of one or two from counting as extremely dense.
     density = 100 * abuse / (np.diff(words.bounds) + 20)
     return np.c_[np.ones(len(texts)), np.log1p(abuse), np.log1p(density)]

@@ -23,13 +23,13 @@ from cardsignal.llm.toxicity import (
 )
 from cardsignal.llm.words import AT_PUNCTUATION, fingerprints, shingles, split_words
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 
 # What a word or stem must show among the examples to be considered for the lexicon.
 MIN_TOXIC_TEXTS = 2
 MIN_TOXIC_USES = 5
-MIN_PRECISION = 0.9
-MIN_GAIN = 2.0
+MIN_PRECISION = 0.75
+MIN_GAIN = 3.0
 
 # These bound the model, which travels with every task, and what each example adds to its fit.
 MAX_CANDIDATES = 5000
@@ -92,7 +92,7 @@ def _term_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
     forms = [pc.if_else(lengths <= MAX_TERM_LENGTH, words.vocabulary, None)]
     for length in STEM_LENGTHS:
         stems = pc.utf8_replace_slice(words.vocabulary, length, 1 << 31, STEM_MARK)
-        forms.append(pc.if_else(lengths >= length, stems, None))
+        forms.append(pc.if_else(lengths > length, stems, None))
     coded = pa.concat_arrays(forms).dictionary_encode()
     terms = coded.indices.fill_null(-1).to_numpy().reshape(len(forms), len(lengths))[:, words.codes]
     pairs = (owners_of(words.bounds) << 32 | terms)[terms >= 0]
@@ -104,22 +104,33 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in regrouped(batches):
         terms, text, term, uses = _term_uses(batch["text"])
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-        weights = {"toxic": is_toxic, "clean": ~is_toxic, "uses": uses * is_toxic}
+        weights = {
+            "texts": is_toxic,
+            "uses": uses * is_toxic,
+            "toxic": _presence(uses) * is_toxic,
+            "clean": _presence(uses) * ~is_toxic,
+        }
         counts = {name: np.bincount(term, of, len(terms)) for name, of in weights.items()}
         yield pa.record_batch({"term": terms} | {n: c.astype(np.int64) for n, c in counts.items()})
 
 
+def _presence(uses: np.ndarray) -> np.ndarray:
+    """How strongly a term is present in a text: 1 for one use, and 1 more for each doubling."""
+    return np.floor(np.log2(2 * uses))
+
+
 def _learn_terms(examples: DataFrame) -> list[str]:
     """Choose terms one by one for the toxic examples they explain, less the clean ones they hit.
 
     An example weighs less with each term that explains it already, which keeps out the words that
     merely stand beside insults. On ties a word beats a stem, and a long stem a short one.
     """
+    schema = "term string, texts bigint, uses bigint, toxic bigint, clean bigint"
     rows = (
-        examples.mapInArrow(_term_counts, "term string, toxic bigint, clean bigint, uses bigint")
+        examples.mapInArrow(_term_counts, schema)
         .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
-        .where(f"toxic >= {MIN_TOXIC_TEXTS} AND uses >= {MIN_TOXIC_USES}")
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "uses", "toxic", "clean")))
+        .where(f"texts >= {MIN_TOXIC_TEXTS} AND uses >= {MIN_TOXIC_USES}")
         .where(f"toxic >= {MIN_PRECISION} * (toxic + clean)")
         .orderBy(F.desc("toxic"), "term")
         .limit(MAX_CANDIDATES)
@@ -133,7 +144,7 @@ def _learn_terms(examples: DataFrame) -> list[str]:
 
     chosen, explained = [], np.zeros(text.max() + 1)
     while True:
-        gains = np.bincount(term, np.log1p(uses) / (1 + explained[text]), len(candidates)) - penalty
+        gains = np.bincount(term, _presence(uses) / (1 + explained[text]), len(rows)) - penalty
         best = int(np.argmax(gains.round(6)))
         if gains[best] < MIN_GAIN:
             break

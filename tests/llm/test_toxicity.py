@@ -35,7 +35,7 @@ def distance(a, b):
 
 
 def fewest_edits(word, terms):
-    found = [0 for term in terms if term.endswith("*") and word.startswith(term[:-1])]
+    found = [0 for term in terms if term.endswith("*") and word[:-1].startswith(term[:-1])]
     found += [edits for term in terms if (edits := distance(word, term)) <= allowed_edits(term)]
     return min(found, default=NO_MATCH)
 
