@@ -11,13 +11,16 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from cardsignal.features.cards import with_levels_of
 from cardsignal.features.profiles import HISTORY, RECENT, ProfileSpec
 from cardsignal.features.settings import DEFAULTS, FeatureSettings
 from cardsignal.features.table import LABELS
 from cardsignal.models.blending import BLENDS, DEFAULT_BLEND
 from cardsignal.operators.importance import METRICS
-from cardsignal.plans import ingest, stacking
-from cardsignal.plans.recipes import BUDGETS, RECIPES, Budget
+from cardsignal.plans import ingest, saved_models, stacking
+from cardsignal.plans.experiments import EXPERIMENTS, run_experiments
+from cardsignal.plans.recipes import BUDGETS, RECIPES, Budget, Recipe
+from cardsignal.plans.run_checks import validate_runs
 from cardsignal.plans.selection import FeatureSelection
 from cardsignal.plans.submission import build_submission
 from cardsignal.plans.training import train_run
@@ -104,9 +107,7 @@ def select(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate one model and write its run folder."""
-    workspace = _workspace(spark, args)
-    recipe = _budget(args).recipe(args.recipe).with_settings(**_learner_settings(args))
-    recipe = replace(recipe, **_given(args, "label", "folds", "stratified", "without_outliers"))
+    workspace, recipe = _workspace(spark, args), _recipe(args)
     scores = scan_runs(spark, workspace.runs_dir, [args.first_stage]) if args.first_stage else None
     run = train_run(workspace, args.run or args.recipe, recipe, _dropped(workspace, args), scores)
     print(run.folder)
@@ -114,9 +115,35 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search the settings of boosted trees, keeping every trial's predictions."""
+    workspace, trials = _workspace(spark, args), _budget(args).trials
+    search(workspace, _recipe(args), trials, _dropped(workspace, args), args.run, args.seed)
+
+
+def experiment(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Measure what optional groups of features do to the score, keeping every run."""
+    workspace = _workspace(spark, args)
+    for result in run_experiments(workspace, _recipe(args), _dropped(workspace, args), args.groups):
+        print(result.folder)
+
+
+def save_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the two-stage model and save it with the statistics of its features."""
     workspace, budget = _workspace(spark, args), _budget(args)
-    recipe = budget.comparison_recipe(args.recipe).with_settings(**_learner_settings(args))
-    search(workspace, recipe, budget.trials, _dropped(workspace, args), args.run, args.seed)
+    classifier = budget.recipe("outlier_classifier")
+    classifier = classifier.with_settings(min_child_weight=args.min_hessian)
+    recipes = classifier, budget.recipe("trees")
+    saved_models.train_and_save(workspace, args.model, *recipes, _dropped(workspace, args))
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the input's cards with a saved model, without training."""
+    saved_models.score_cards(spark, args.input, args.model, args.output)
+
+
+def check_runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the cards that each run folder covers, lacks or would keep out of a blend."""
+    report = validate_runs(tables.read_cards(spark, args.input), args.runs, args.output)
+    report.orderBy("run", "split").show(1000, truncate=False)
 
 
 def stack(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -166,6 +193,9 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("input", help="the folder to read")
         options.add_argument("output", help="the folder to write")
         options.add_argument("--config", type=read_configuration, help="a TOML file of settings")
+        options.add_argument(
+            "--find-levels", action="store_true", help="take the indicator levels from the cards"
+        )
         options.add_argument("--spark", **_PAIRS, help="a setting of the Spark session")
         for add_options in shared:
             add_options(options)
@@ -182,14 +212,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = add(train, _budget_options, _model_options)
     options.add_argument("--first-stage", help="the run folder whose predictions become an input")
-    options.add_argument("--label", choices=LABELS)
-    options.add_argument("--folds", type=int)
-    options.add_argument("--stratified", action=argparse.BooleanOptionalAction)
-    options.add_argument("--without-outliers", action=argparse.BooleanOptionalAction)
+    options.add_argument("--run", help="the name of the run folder, before its score")
 
     options = add(tune, _budget_options, _model_options)
     options.add_argument("--seed", type=int, default=0, help="seeds the trials' settings")
-    options.set_defaults(run="search")
+    options.add_argument("--run", default="search", help="the folder that holds the trials")
+
+    options = add(experiment, _budget_options, _model_options)
+    options.add_argument("--groups", nargs="+", choices=EXPERIMENTS, default=EXPERIMENTS)
+
+    options = add(save_model, _budget_options, _drop_list_options)
+    options.add_argument("--model", required=True, help="a new folder for the model")
+    options.add_argument(
+        "--min-hessian", type=float, default=0.0, help="per leaf of the classifier, such as 41.96"
+    )
+    add(score).add_argument("--model", required=True, help="the folder of a saved model")
+    add(check_runs).add_argument("--runs", required=True, help="the root of the run folders")
 
     options = add(stack)
     options.add_argument("--members", nargs="+", help="run folders below <output>/runs")
@@ -215,12 +253,20 @@ def _budget_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--budget", choices=BUDGETS, default="full")
     options.add_argument("--null-runs", type=int, help="forests fitted to shuffled targets")
     options.add_argument("--trials", type=int, help="trials in a search")
+    options.add_argument("--shards", type=int, help="tasks that share the cards in training")
 
 
 def _model_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--recipe", choices=RECIPES, default="trees")
-    options.add_argument("--run", help="the name of the run folder, before its score")
     options.add_argument("--set", **_PAIRS, help="a setting of the learner, with its value as JSON")
+    options.add_argument("--label", choices=LABELS)
+    options.add_argument("--folds", type=int)
+    options.add_argument("--stratified", action=argparse.BooleanOptionalAction)
+    options.add_argument("--without-outliers", action=argparse.BooleanOptionalAction)
+    _drop_list_options(options)
+
+
+def _drop_list_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--drop-metric", choices=METRICS, default=drop_lists.DEFAULT_METRIC)
     options.add_argument("--drop-threshold", type=int, default=drop_lists.DEFAULT_THRESHOLD)
     options.add_argument("--all-features", action="store_true", help="apply no drop list")
@@ -233,8 +279,10 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--every", help="such as '5 minutes'; by default, stop once caught up")
 
 
-def _learner_settings(args: argparse.Namespace) -> dict[str, Any]:
-    return {name: json.loads(value) for name, value in args.set}
+def _recipe(args: argparse.Namespace) -> Recipe:
+    settings = {name: json.loads(value) for name, value in args.set}
+    recipe = _budget(args).recipe(args.recipe).with_settings(**settings)
+    return replace(recipe, **_given(args, "label", "folds", "stratified", "without_outliers"))
 
 
 def _given(args: argparse.Namespace, *names: str) -> dict[str, Any]:
@@ -242,11 +290,14 @@ def _given(args: argparse.Namespace, *names: str) -> dict[str, Any]:
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
-    return Workspace(spark, args.input, args.output, *args.config)
+    settings, *specs = args.config
+    if args.find_levels:
+        settings = with_levels_of(tables.read_cards(spark, args.input), settings)
+    return Workspace(spark, args.input, args.output, settings, *specs)
 
 
 def _budget(args: argparse.Namespace) -> Budget:
-    return replace(BUDGETS[args.budget], **_given(args, "null_runs", "trials"))
+    return replace(BUDGETS[args.budget], **_given(args, "null_runs", "trials", "shards"))
 
 
 def _dropped(workspace: Workspace, args: argparse.Namespace) -> list[str]:

@@ -2,6 +2,9 @@
 
 Trees only compare values, so a bin number serves as well as the value. Binning once shrinks the
 training set to a byte per input and spares every tree the search for quantiles.
+
+Values are first rounded to 13 significant bits. Their exact counts then fit in a bounded table,
+so the bins do not depend on how the cards are partitioned, nor on the last bits of a sum.
 """
 
 import math
@@ -15,38 +18,73 @@ from cardsignal.functions.literals import array_sql
 from cardsignal.models.validation import gather_inputs
 
 MAX_BINS = 32
-QUANTILE_ACCURACY = 1_000
+SIGNIFICANT_BITS = 13
+# Smaller values are what is left when sums cancel, and count as zero.
+NOISE_FLOOR = 1e-9
+
+Edges = list[list[float]]
 
 
 def bin_inputs(cards: DataFrame, names: Sequence[str], max_bins: int = MAX_BINS) -> DataFrame:
-    """Replace the columns ``names`` with ``inputs``, an array of their bin numbers.
+    """Replace the columns ``names`` with ``inputs``, their numbers among the cards' own bins."""
+    return apply_bins(cards, names, find_edges(cards, names, max_bins))
 
-    The bins come from the cards that have a ``label``. Bin 0 holds the missing values, so a tree
-    can set them apart.
-    """
+
+def find_edges(cards: DataFrame, names: Sequence[str], max_bins: int = MAX_BINS) -> Edges:
+    """For each input, the values at which a new bin starts among the cards with a ``label``."""
     if not 4 <= max_bins <= 128:
         raise ValueError("max_bins must lie within 4 to 128")
-    gathered = gather_inputs(cards, names)
-    quantiles = _quantiles(gathered.where("label IS NOT NULL"), max_bins - 1)
-    edges = [_edges(quantiles.get(position) or []) for position in range(len(names))]
+    quantiles = _quantiles(gather_inputs(cards.where("label IS NOT NULL"), names), max_bins - 1)
+    return [_edges(sorted(quantiles.get(position, []))) for position in range(len(names))]
+
+
+def apply_bins(cards: DataFrame, names: Sequence[str], edges: Edges) -> DataFrame:
+    """Replace the columns ``names`` with ``inputs``, an array of their bin numbers.
 
+    Bin 0 holds the missing values, so a tree can set them apart.
+    """
+    most_edges = max(map(len, edges))
     # A binary search for the number of edges that a value reaches. Unlike a Bucketizer, it is one
     # expression for any number of inputs.
-    steps = array_sql((2**power for power in reversed(range((max_bins - 1).bit_length()))), "int")
+    steps = array_sql((2**power for power in reversed(range(most_edges.bit_length()))), "int")
     next_edge = f"get({array_sql(edges, 'array<double>')}[position], reached + step - 1)"
     advance = f"(reached, step) -> if(value >= {next_edge}, reached + step, reached)"
     number = f"tinyint(if(value IS NULL, 0, 1 + aggregate({steps}, 0, {advance})))"
-    binned = F.expr(f"transform(inputs, (value, position) -> {number})")
-    return gathered.withColumn("inputs", binned)
+    rounded = f"transform(inputs, value -> {_rounded('value')})"
+    binned = F.expr(f"transform({rounded}, (value, position) -> {number})")
+    return gather_inputs(cards, names).withColumn("inputs", binned)
 
 
-def _quantiles(cards: DataFrame, count: int) -> dict[int, list[float] | None]:
+def _rounded(value: str) -> str:
+    """SQL that rounds a double by Veltkamp's splitting. Values near overflow stay as they are."""
+    spread = f"{value} * {2 ** (53 - SIGNIFICANT_BITS) + 1}D"
+    return (
+        f"CASE WHEN abs({value}) < {NOISE_FLOOR} THEN 0D WHEN abs({value}) > 1E290 THEN {value}"
+        f" ELSE {spread} - ({spread} - {value}) END"
+    )
+
+
+def _quantiles(cards: DataFrame, count: int) -> dict[int, list[float]]:
     """Per input, ``count`` evenly spaced quantiles from its minimum to its maximum."""
-    levels = array_sql((step / (count - 1) for step in range(count)), "double")
+
+    def reached(cards_so_far: str) -> str:
+        """How many of the quantiles lie among so many of the smallest values."""
+        return f"if({cards_so_far} = 0, 0, 1 + ({cards_so_far}) * {count - 1} div total)"
+
     return dict(
         cards.select(F.posexplode("inputs").alias("position", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("position", F.expr(f"{_rounded('value')} AS value"))
+        .count()
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY position ORDER BY value) AS upto",
+            "sum(count) OVER (PARTITION BY position) AS total",
+        )
+        .withColumn("levels", F.expr(f"int({reached('upto')} - {reached('upto - count')})"))
+        .where("levels > 0")
         .groupBy("position")
-        .agg(F.expr(f"percentile_approx(value, {levels}, {QUANTILE_ACCURACY}) AS quantiles"))
+        .agg(F.expr("flatten(collect_list(array_repeat(value, levels)))"))
         .collect()
     )
 

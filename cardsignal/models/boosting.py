@@ -1,37 +1,43 @@
-"""Cross-validated gradient-boosted trees, with early stopping. MLlib grows every tree."""
+"""Cross-validated gradient-boosted trees, with early stopping. MLlib grows every tree.
+
+MLlib's own boosting loop is not used: it takes its first tree whole, whatever the learning rate,
+and can neither continue a model nor weigh cards by their Hessian.
+"""
 
 import math
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardsignal.functions.arithmetic import row_sum
 from cardsignal.functions.literals import literal_sql
 from cardsignal.models.binning import MAX_BINS, bin_inputs
-from cardsignal.models.ensembles import RunningScores, Tree, input_share, weighted_sum, with_vectors
+from cardsignal.models.ensembles import Tree, TreeGrower, input_share, weighted_sum, with_vectors
 from cardsignal.models.objectives import OBJECTIVES, Objective
-from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet, as_predictions
+from cardsignal.models.validation import (
+    CrossValidation,
+    LossCurve,
+    TrainingSet,
+    as_predictions,
+    in_shards,
+)
 from cardsignal.operators.metrics import metric
-from cardsignal.operators.sampling import GradientRates, gradient_weight
+from cardsignal.operators.sampling import GradientRates, gradient_weight, is_drawn
 from cardsignal.session import side_by_side
-from cardsignal.sources.scratch import cached
+from cardsignal.sources.scratch import cached, temporary_table
 
-FIRST_ATTEMPT_IN_PATIENCES = 5
-# MLlib's own loop fits every tree after the first to the residuals times this factor.
-RESIDUAL_SCALE = 2.0
+TREES_BETWEEN_STORES = 10
 
 
 class FoldModel(NamedTuple):
     """The model that leaves one fold out. A card's raw score is ``start`` plus the trees'."""
 
     trees: list[Tree]
-    curve: LossCurve
-    start: float = 0.0
+    start: float
+    curve: LossCurve | None = None
 
 
 @dataclass(frozen=True)
@@ -41,14 +47,13 @@ class BoostedTrees:
     Attributes:
         objective: ``squared``, ``logistic`` or ``quartic``. Early stopping watches this loss.
         learning_rate: The share of each tree's step that is taken.
-        full_first_step: Whether the first tree's step is taken whole. That gets a short run
-            further, but a long one ends up less accurate.
         max_iterations: The most trees a model gets.
         patience: A model stops after this many trees without a held-out gain, and keeps only
             the trees up to its best iteration.
         max_depth: The most levels of splits in a tree.
         min_data_in_leaf: The fewest training cards in a leaf.
-        subsample: The share of the training cards drawn afresh for each tree.
+        min_child_weight: The least sum of Hessians in a leaf. Under squared error, a card's is 1.
+        subsample: The share of the training cards drawn afresh for each tree, by their ids.
         colsample_bytree: The share of the inputs that a split may choose from.
         gradient_rates: If set, each tree after the first is fitted to a sample by gradient size.
         seed: Seeds the draws. By default the model of fold k uses 2^(k - 1).
@@ -57,11 +62,11 @@ class BoostedTrees:
 
     objective: str = "squared"
     learning_rate: float = 0.01
-    full_first_step: bool = False
     max_iterations: int = 10_000
     patience: int = 200
     max_depth: int = 7
     min_data_in_leaf: int = 42
+    min_child_weight: float = 0.0
     subsample: float = 1.0
     colsample_bytree: float = 0.5665
     gradient_rates: GradientRates | None = None
@@ -80,85 +85,100 @@ class BoostedTrees:
         return bin_inputs(cards, names, self.max_bins)
 
     def cross_validate(self, training: TrainingSet) -> CrossValidation:
-        models = self.fit_folds(training)
+        return self.validation_of(training, self.fit_folds(training))
+
+    def fit_folds(self, training: TrainingSet) -> dict[int, FoldModel]:
+        """Train the model of every fold, without predicting the cards."""
+        with cached(with_vectors(training.labelled, len(training.names))) as cards:
+            per_fold = sorted(cards.groupBy("fold").agg(F.count("*"), F.sum("label")).collect())
+
+            def fit(fold: int) -> FoldModel:
+                sizes, sums = zip(*(row[1:] for row in per_fold if row.fold != fold), strict=True)
+                start = self._loss.start(sum(sums) / sum(sizes))
+                with closing(_RunningScores(cards, start, training.shards)) as scores:
+                    trees, curve = self._boost(scores, fold, sum(sizes))
+                return FoldModel(trees, start, curve)
+
+            models = side_by_side(cards.sparkSession, fit, training.folds, training.fits_at_once)
+        return dict(zip(training.folds, models, strict=True))
+
+    def validation_of(self, training: TrainingSet, models: dict[int, FoldModel]) -> CrossValidation:
+        """What the fitted ``models`` make of the cards of ``training``."""
         return CrossValidation(
-            self._predict(training.rows, models),
+            as_predictions(self.predict(training.rows, list(models.values()))),
             {fold: model.curve for fold, model in models.items()},
             {fold: model.trees for fold, model in models.items()},
         )
 
-    def fit_folds(self, training: TrainingSet) -> dict[int, FoldModel]:
-        """Train the model of every fold, without predicting the cards."""
-        is_plain = self.objective == "squared" and self.gradient_rates is None
-        fit = self._fit_in_one_call if is_plain and self.full_first_step else self._fit_tree_by_tree
-        with cached(with_vectors(training.labelled)) as cards:
-            spark, folds, at_once = cards.sparkSession, training.folds, training.fits_at_once
-            models = side_by_side(spark, lambda fold: fit(cards, fold), folds, at_once)
-        return dict(zip(folds, models, strict=True))
-
-    def _fit_in_one_call(self, cards: DataFrame, fold: int) -> FoldModel:
-        """Leave the loop to MLlib, which prepares the cards once instead of for every tree.
+    def predict(self, cards: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
+        """Apply the models of folds 1, 2 and so on in one pass over the encoded cards.
 
-        It can neither await a late gain nor extend a model, so attempts double in length.
+        Adds all ``model_predictions``, and as ``prediction`` that of a card's own ``fold`` or,
+        without one, their mean.
         """
-        sides = cards.where(f"fold != {fold}"), cards.where(f"fold = {fold}")
-        step = self.learning_rate / RESIDUAL_SCALE
-        learner = GBTRegressor(stepSize=step, seed=self._seed_of(fold), **self._tree_settings())
-        iterations = FIRST_ATTEMPT_IN_PATIENCES * self.patience
-        while True:
-            model = learner.setMaxIter(min(iterations, self.max_iterations)).fit(sides[0])
-            curve = LossCurve(self.max_iterations, self.patience)
-            squared_errors = (model.evaluateEachIteration(side, "squared") for side in sides)
-            for train, valid in zip(*squared_errors, strict=True):
-                curve.record(math.sqrt(train), math.sqrt(valid))
-                if curve.has_stopped:
-                    first, *later = model.trees[: curve.best_iteration]
-                    trees = [Tree(first), *(Tree(tree, step, RESIDUAL_SCALE) for tree in later)]
-                    return FoldModel(trees, curve)
-            iterations *= 2
-
-    def _fit_tree_by_tree(self, cards: DataFrame, fold: int) -> FoldModel:
-        """Newton boosting from the mean label, for the settings that MLlib's loop lacks."""
-        size, mean = cards.where(f"fold != {fold}").selectExpr("count(*)", "avg(label)").first()
-        start = self._loss.start(mean)
-        prediction = self._loss.to_prediction(F.col("score"))
-        labels = (F.expr(f"if(fold {side} {fold}, label, NULL)") for side in ("!=", "="))
-        losses = [metric(self._loss.metric, label, prediction) for label in labels]
+        predicted, outputs = with_vectors(cards), []
+        for number, model in enumerate(models):
+            adding = weighted_sum(model.trees).setPredictionCol(f"sum_{number}")
+            predicted = adding.transform(predicted)
+            score = F.expr(f"{literal_sql(model.start)} + sum_{number}")
+            outputs.append(self._loss.to_prediction(score))
+        mean = f"aggregate(model_predictions, 0D, (total, one) -> total + one) / {len(models)}"
+        return predicted.select(
+            *cards.drop("inputs").columns, F.array(*outputs).alias("model_predictions")
+        ).withColumn("prediction", F.expr(f"coalesce(get(model_predictions, fold - 1), {mean})"))
+
+    def _boost(
+        self, scores: "_RunningScores", fold: int, size: int
+    ) -> tuple[list[Tree], LossCurve]:
+        """Newton boosting. Trees that are due whatever their losses are measured together."""
+        labels = [F.expr(f"if(fold {side} {fold}, label, NULL)") for side in ("!=", "=")]
         derivatives = self._loss.derivatives(F.col("label"), F.col("score"))
 
+        def losses(score: Column) -> list[Column]:
+            return [metric(self._loss.metric, y, self._loss.to_prediction(score)) for y in labels]
+
+        grower = self._tree_grower()
         trees, curve = [], LossCurve(self.max_iterations, self.patience)
-        with closing(RunningScores(cards.withColumn("score", F.lit(start)))) as scores:
-            while not curve.has_stopped:
+        while not curve.has_stopped:
+            for _ in range(min(curve.iterations_due, scores.room)):
                 training = scores.table.where(f"fold != {fold}").withColumns(derivatives)
-                trees.append(self._grow_tree(training, size, fold, len(trees)))
+                trees.append(self._grow_tree(grower, training, size, fold, len(trees)))
                 scores.add(trees[-1])
-                curve.record(*scores.table.agg(*losses).first())
-        return FoldModel(trees[: curve.best_iteration], curve, start)
+            for train_loss, valid_loss in scores.measure(losses):
+                curve.record(train_loss, valid_loss)
+        return trees[: curve.best_iteration], curve
+
+    def _tree_grower(self) -> TreeGrower:
+        by_weight = math.ceil(self.min_child_weight) if self._weighs_all_alike else 0
+        return TreeGrower(
+            weightCol="weight",
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            minInstancesPerNode=max(self.min_data_in_leaf, by_weight),
+            featureSubsetStrategy=input_share(self.colsample_bytree),
+        )
 
-    def _grow_tree(self, training: DataFrame, size: int, fold: int, trees_so_far: int) -> Tree:
+    def _grow_tree(
+        self, grower: TreeGrower, training: DataFrame, size: int, fold: int, number: int
+    ) -> Tree:
         """Fit -gradient / Hessian with the Hessian as weight, so that a leaf is a Newton step."""
-        seed, is_first = self._seed_of(fold) + trees_so_far, trees_so_far == 0
-        weight = F.col("hessian")
-        if self.gradient_rates is not None and not is_first:
+        seed, weight = self._seed_of(fold) + number, F.col("hessian")
+        if self.gradient_rates is not None and number > 0:
             weight *= gradient_weight(training, "card_id", size, self.gradient_rates, seed)
-        steps = training.withColumns({"label": F.expr("-gradient / hessian"), "weight": weight})
-        # A forest of one, since only forests can sample cards and inputs.
-        learner = RandomForestRegressor(
-            numTrees=1, bootstrap=False, weightCol="weight", seed=seed, **self._tree_settings()
-        )
-        (tree,) = learner.fit(steps.where("weight > 0")).trees
-        return Tree(tree, 1.0 if is_first and self.full_first_step else self.learning_rate)
-
-    def _predict(self, cards: DataFrame, models: dict[int, FoldModel]) -> DataFrame:
-        """Apply all fold models in one pass over the cards."""
-        cards, predictions = with_vectors(cards), {}
-        for fold, model in models.items():
-            cards = weighted_sum(model.trees).setPredictionCol(f"sum_{fold}").transform(cards)
-            score = F.expr(f"{literal_sql(model.start)} + sum_{fold}")
-            predictions[fold] = self._loss.to_prediction(score)
-        held_out = [F.when(F.expr(f"fold = {fold}"), value) for fold, value in predictions.items()]
-        mean = row_sum(list(predictions.values())) / len(predictions)
-        return as_predictions(cards.withColumn("prediction", F.coalesce(*held_out, mean)))
+        if self.subsample < 1:
+            weight *= is_drawn("card_id", self.subsample, f"{seed}:tree").cast("double")
+        step = F.expr("-gradient / hessian AS label")
+        steps = training.select("features", step, weight.alias("weight"))
+        if self.gradient_rates is not None or self.subsample < 1:
+            steps = steps.where("weight > 0")
+        min_weight_share = 0.0
+        if self.min_child_weight and not self._weighs_all_alike:
+            min_weight_share = self.min_child_weight / steps.agg(F.sum("weight")).first()[0]
+        return Tree(grower.grow(steps, seed, min_weight_share), self.learning_rate)
+
+    @property
+    def _weighs_all_alike(self) -> bool:
+        return self.objective == "squared" and self.gradient_rates is None
 
     @property
     def _loss(self) -> Objective:
@@ -167,11 +187,50 @@ class BoostedTrees:
     def _seed_of(self, fold: int) -> int:
         return pow(2, fold - 1, 2**61 - 1) if self.seed is None else self.seed
 
-    def _tree_settings(self) -> dict:
-        return {
-            "maxDepth": self.max_depth,
-            "maxBins": self.max_bins,
-            "minInstancesPerNode": self.min_data_in_leaf,
-            "subsamplingRate": self.subsample,
-            "featureSubsetStrategy": input_share(self.colsample_bytree),
-        }
+
+class _RunningScores:
+    """Cards with the ``score`` of all trees so far.
+
+    The newest trees are applied on the fly. Every few trees the scores are stored in the shared
+    folder, so an iteration never gets dearer and a lost executor costs only a reread.
+    """
+
+    def __init__(self, cards: DataFrame, start: float, shards: int):
+        self._table = cards.withColumn("score", F.lit(start))
+        self._columns, self._shards = self._table.columns, shards
+        self._added = self._measured = 0
+        self._resources = ExitStack()
+
+    @property
+    def room(self) -> int:
+        """How many trees may be added before the next ``measure``."""
+        return TREES_BETWEEN_STORES - self._added % TREES_BETWEEN_STORES
+
+    @property
+    def table(self) -> DataFrame:
+        if self._measured == TREES_BETWEEN_STORES:
+            self._store()
+        return self._table
+
+    def add(self, tree: Tree) -> None:
+        stepped = tree.transform(self.table).selectExpr(
+            "* EXCEPT (score, prediction)", f"score + {literal_sql(tree.weight)} * prediction score"
+        )
+        self._table = stepped.withColumn(f"score_{self._added}", F.col("score"))
+        self._added += 1
+
+    def measure(self, losses: Callable[[Column], list[Column]]) -> Row:
+        """The ``losses`` after each tree added since the last call, from one pass."""
+        due, self._measured = range(self._measured, self._added), self._added
+        return self._table.agg(*(F.array(*losses(F.col(f"score_{n}"))) for n in due)).first()
+
+    def close(self) -> None:
+        self._resources.close()
+
+    def _store(self) -> None:
+        # The previous table is released only once the new one has been written from it.
+        with self._resources.pop_all():
+            latest = self._table.select(self._columns)
+            stored = self._resources.enter_context(temporary_table(latest))
+        self._table = self._resources.enter_context(cached(in_shards(stored, self._shards)))
+        self._added = self._measured = 0

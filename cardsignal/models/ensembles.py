@@ -1,19 +1,25 @@
-"""Helpers around MLlib's trees: feeding them, adding them up and explaining them."""
+"""Helpers around MLlib's trees: feeding them, adding them up and explaining them.
+
+Single trees are held as their JVM objects. A Python wrapper copies every parameter back and forth
+in each call, which takes longer than growing a small tree.
+"""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import array_sql
 from cardsignal.sources import files
-from cardsignal.sources.scratch import temporary_folder, temporary_table
-
-TREES_BETWEEN_STORES = 10
+from cardsignal.sources.scratch import temporary_folder
 
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<gain: double, impurityStats: array<double>, leftChild: int, "
@@ -22,11 +28,31 @@ _NODE_SCHEMA = (
 
 
 class Tree(NamedTuple):
-    """A tree, its weight in its ensemble, and the factor its training labels were scaled by."""
+    """A tree and its weight in its ensemble."""
 
-    model: DecisionTreeRegressionModel
+    model: JavaObject
     weight: float = 1.0
-    label_scale: float = 1.0
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the tree's ``prediction``, before its weight."""
+        return DataFrame(self.model.transform(rows._jdf), rows.sparkSession)
+
+
+class TreeGrower:
+    """Grows one tree at a time with the given settings of a forest, which can sample inputs."""
+
+    def __init__(self, **settings):
+        forest = RandomForestRegressor(numTrees=1, bootstrap=False, **settings)
+        forest._transfer_params_to_java()
+        self._forest = forest
+
+    def grow(self, rows: DataFrame, seed: int, min_weight_share: float = 0.0) -> JavaObject:
+        """A tree with ``min_weight_share`` of all weight in each leaf; from a half on, one leaf."""
+        can_split = min_weight_share < 0.5
+        learner = self._forest._java_obj.setSeed(seed)
+        learner.setMaxDepth(self._forest.getMaxDepth() if can_split else 0)
+        learner.setMinWeightFractionPerNode(min_weight_share if can_split else 0.0)
+        return learner.fit(rows._jdf).trees()[0]
 
 
 class SplitTotals(NamedTuple):
@@ -37,10 +63,15 @@ class SplitTotals(NamedTuple):
     gain: float
 
 
-def with_vectors(rows: DataFrame) -> DataFrame:
-    """Replace the array ``inputs`` with the vector ``features`` that MLlib reads."""
+def with_vectors(rows: DataFrame, width: int | None = None) -> DataFrame:
+    """Replace the array ``inputs`` with the vector ``features`` that MLlib reads.
+
+    Told its ``width``, MLlib spares the job with which it would find it out in every fit.
+    """
     vector = array_to_vector(F.expr("CAST(inputs AS array<double>)"))
-    return rows.withColumn("features", vector).drop("inputs")
+    attributes = {"ml_attr": {"num_attrs": width}} if width else {}
+    described = vector.alias("features", metadata=attributes)
+    return rows.select("*", described).drop("inputs")
 
 
 def input_share(share: float) -> str:
@@ -48,6 +79,10 @@ def input_share(share: float) -> str:
     return "all" if share == 1 else repr(float(share))
 
 
+def trees_of(ensemble: GBTRegressionModel | RandomForestRegressionModel) -> list[Tree]:
+    return list(map(Tree, ensemble._java_obj.trees(), ensemble.treeWeights))
+
+
 def weighted_sum(trees: Sequence[Tree]) -> GBTRegressionModel:
     """One model that adds up ``trees``. Only MLlib's JVM side exposes this constructor."""
     context = SparkSession.active().sparkContext
@@ -55,7 +90,7 @@ def weighted_sum(trees: Sequence[Tree]) -> GBTRegressionModel:
     models = context._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
     weights = context._gateway.new_array(context._jvm.double, len(trees))
     for position, tree in enumerate(trees):
-        models[position], weights[position] = tree.model._java_obj, float(tree.weight)
+        models[position], weights[position] = tree.model, float(tree.weight)
     return GBTRegressionModel(regression.GBTRegressionModel("weighted_sum", models, weights))
 
 
@@ -68,9 +103,8 @@ def split_totals(
     """
     trees = [tree for ensemble in ensembles for tree in ensemble]
     owners = array_sql((number for number, some in enumerate(ensembles) for _tree in some), "int")
-    scales = array_sql((tree.label_scale**2 for tree in trees), "double")
     # A node's gain is per unit of weight, and its first statistic is its total weight.
-    gain = f"sum(nodeData.gain * nodeData.impurityStats[0] / {scales}[treeID])"
+    gain = "sum(nodeData.gain * nodeData.impurityStats[0])"
     with temporary_folder(spark, "trees") as folder:
         weighted_sum(trees).save(folder)
         nodes = spark.read.schema(_NODE_SCHEMA).parquet(files.literal(f"{folder}/data"))
@@ -84,35 +118,3 @@ def split_totals(
         [SplitTotals(name, *used.get((owner, index), (0, 0.0))) for index, name in enumerate(names)]
         for owner in range(len(ensembles))
     ]
-
-
-class RunningScores:
-    """Cards with the ``score`` of all trees so far.
-
-    The newest trees are applied on the fly. Every few trees the scores are stored in the shared
-    folder, so an iteration never gets dearer and a lost executor costs only a reread.
-    """
-
-    def __init__(self, table: DataFrame):
-        self.table = self._stored = table
-        self._newest: list[Tree] = []
-        self._resources = ExitStack()
-
-    def add(self, tree: Tree) -> None:
-        self._newest.append(tree)
-        stepped = weighted_sum(self._newest).transform(self._stored)
-        self.table = stepped.withColumn("score", F.expr("score + prediction")).drop("prediction")
-        if len(self._newest) == TREES_BETWEEN_STORES:
-            self._store()
-
-    def close(self) -> None:
-        self._resources.close()
-
-    def _store(self) -> None:
-        partitions = self._stored.rdd.getNumPartitions()
-        # The previous table is released only once the new one has been written from it.
-        with self._resources.pop_all():
-            stored = self._resources.enter_context(temporary_table(self.table))
-        self.table = self._stored = stored.coalesce(partitions).persist()
-        self._resources.callback(self._stored.unpersist)
-        self._newest = []

@@ -6,7 +6,13 @@ from typing import NamedTuple
 from pyspark.ml.regression import RandomForestRegressor
 
 from cardsignal.models.binning import MAX_BINS
-from cardsignal.models.ensembles import SplitTotals, Tree, input_share, split_totals, with_vectors
+from cardsignal.models.ensembles import (
+    SplitTotals,
+    input_share,
+    split_totals,
+    trees_of,
+    with_vectors,
+)
 from cardsignal.models.validation import TrainingSet
 from cardsignal.operators.metrics import metric
 from cardsignal.operators.sampling import PERMUTATION_SEED
@@ -31,6 +37,7 @@ class Forest:
         subsample: The share of the cards that each tree sees, drawn without replacement.
         input_share: The share of the inputs that a split may choose from.
         seed: Seeds the draws, and the shuffles of the label in control fits.
+        max_bins: The most distinct values of an input that a tree can tell apart.
     """
 
     trees: int = 600
@@ -39,22 +46,22 @@ class Forest:
     subsample: float = 0.623
     input_share: float = 0.7
     seed: int = PERMUTATION_SEED
+    max_bins: int = MAX_BINS
 
     def measure(self, training: TrainingSet, run: int = 0) -> ForestFit:
-        """Fit one forest to all labelled cards. Each ``run`` makes different draws."""
+        """Fit one forest to all labelled cards, binned to ``max_bins``. Each ``run`` draws anew."""
         learner = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            maxBins=MAX_BINS,
+            maxBins=self.max_bins,
             minInstancesPerNode=self.min_data_in_leaf,
             bootstrap=False,
             subsamplingRate=self.subsample,
             featureSubsetStrategy=input_share(self.input_share),
             seed=self.seed + run,
         )
-        with cached(with_vectors(training.labelled)) as cards:
+        with cached(with_vectors(training.labelled, len(training.names))) as cards:
             model = learner.fit(cards)
             train_rmse = model.transform(cards).agg(metric("rmse")).first().rmse
-        trees = [Tree(tree) for tree in model.trees]
-        (importances,) = split_totals(cards.sparkSession, [trees], training.names)
+        (importances,) = split_totals(cards.sparkSession, [trees_of(model)], training.names)
         return ForestFit(importances, train_rmse)

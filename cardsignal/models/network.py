@@ -1,6 +1,6 @@
 """A cross-validated dense network, trained by parameter averaging (McDonald et al., 2010).
 
-MLlib has no network for regression. Here an epoch is one Spark job: every partition trains a copy
+MLlib has no network for regression. Here an epoch is one Spark job: every shard trains a copy
 of each fold's network on its own cards, and the copies are averaged. Only weights ever move.
 """
 
@@ -61,7 +61,7 @@ class DenseNetwork:
     def cross_validate(self, training: TrainingSet) -> CrossValidation:
         with cached(training.labelled.drop("card_id")) as cards:
             untrained = self._untrained(cards, training.folds)
-            networks, curves = self._train(cards, untrained, training.partitions)
+            networks, curves = self._train(cards, untrained, training.shards)
         schema = training.rows.drop("inputs").schema.add("prediction", "double")
         predict = partial(perceptron.predict_partition, networks=networks)
         predicted = training.rows.mapInArrow(predict, schema)
@@ -70,7 +70,7 @@ class DenseNetwork:
     def _untrained(self, cards: DataFrame, folds: Sequence[int]) -> dict[int, Perceptron]:
         """One pass measures every column in every fold; each network combines the other folds."""
         per_fold = (
-            cards.selectExpr("fold", "posexplode(array_append(inputs, label)) AS (position, value)")
+            cards.selectExpr("fold", "posexplode(inputs) AS (position, value)")
             .groupBy("fold", "position")
             .agg(*(F.expr(f"{name}(value) AS {name}") for name in ("min", "max", "sum", "count")))
             .toArrow()
@@ -80,10 +80,8 @@ class DenseNetwork:
         for fold in folds:
             others = per_fold[per_fold["fold"] != fold].groupby("position")
             mean = others["sum"].sum() / others["count"].sum()
-            measured = np.array([others["min"].min(), others["max"].max(), mean])
-            inputs, label = Spread(*measured[:, :-1]), Spread(*measured[:, -1])
-            seed = self.seed + fold
-            networks[fold] = Perceptron.untrained(self.hidden_units, inputs, label, seed)
+            inputs = Spread(*np.array([others["min"].min(), others["max"].max(), mean]))
+            networks[fold] = Perceptron.untrained(self.hidden_units, inputs, self.seed + fold)
         return networks
 
     def _train(

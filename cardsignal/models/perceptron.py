@@ -42,20 +42,17 @@ class Perceptron:
 
     widths: Sequence[int]
     inputs: Spread
-    label: Spread
     state: np.ndarray
 
     @classmethod
-    def untrained(
-        cls, hidden: Sequence[int], inputs: Spread, label: Spread, seed: int
-    ) -> "Perceptron":
+    def untrained(cls, hidden: Sequence[int], inputs: Spread, seed: int) -> "Perceptron":
         """Random weights (Glorot and Bengio, 2010) and zero biases."""
         widths, draw, parts = (len(inputs.mean), *hidden, 1), np.random.default_rng(seed), []
         for fan_in, fan_out in pairwise(widths):
             limit = np.sqrt(6 / (fan_in + fan_out))
             parts += [draw.uniform(-limit, limit, fan_in * fan_out), np.zeros(fan_out)]
         weights = np.concatenate(parts)
-        return cls(widths, inputs, label, np.array([weights, 0 * weights], dtype=np.float32))
+        return cls(widths, inputs, np.array([weights, 0 * weights], dtype=np.float32))
 
     def with_state(self, state: np.ndarray) -> "Perceptron":
         return replace(self, state=np.array(state, dtype=np.float32).reshape(2, -1))
@@ -69,11 +66,7 @@ class Perceptron:
         return self.inputs.scaled(raw) - self.inputs.scaled(self.inputs.mean)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """The output, held within the training labels' range.
-
-        A card far busier than any seen in training would otherwise be extrapolated without limit.
-        """
-        return self._activations(inputs)[-1][:, 0].clip(self.label.low, self.label.high)
+        return self._activations(inputs)[-1][:, 0]
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of the mean absolute error by all weights and biases."""

@@ -5,6 +5,7 @@ label nor fold. It trains one model per fold on all the other folds. A labelled
 by the model that left it out, any other card by the mean of all models. There is no final refit.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
@@ -12,7 +13,7 @@ from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import array_sql
@@ -23,10 +24,11 @@ from cardsignal.operators.sampling import FOLD_SEED, FOLDS, assign_folds, permut
 from cardsignal.session import side_by_side
 from cardsignal.sources.scratch import checkpoint
 
-# In every step of training, each partition sends statistics as large as the model itself. So
-# partitions are sized by their cards: worth that cost at least, and fitting in memory at most.
-MIN_PARTITION_CARDS = 20_000
-MAX_PARTITION_CARDS = 500_000
+SHARDS = 8
+# About as many cards as a task can hold in memory while it trains.
+SHARD_CARDS = 500_000
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class TrainingSet:
     rows: DataFrame
     names: Sequence[str]
     folds: Sequence[int]
-    partitions: int
+    shards: int
 
     @classmethod
     def deal(
@@ -45,13 +47,16 @@ class TrainingSet:
         names: Sequence[str],
         folds: int = FOLDS,
         stratify_by: str | None = None,
+        shards: int = SHARDS,
     ) -> "TrainingSet":
-        """Deal encoded cards into folds and store them, for any number of fits to start from."""
-        size, cores = cards.count(), cards.sparkSession.sparkContext.defaultParallelism
-        for_cores = min(cores, math.ceil(size / MIN_PARTITION_CARDS))
-        partitions = max(for_cores, math.ceil(size / MAX_PARTITION_CARDS))
-        folded = with_folds(cards, folds, stratify_by=stratify_by)
-        return cls(_store(folded, partitions), list(names), range(1, folds + 1), partitions)
+        """Deal encoded cards into folds and store them, for any number of fits to start from.
+
+        Folds are dealt on the keys alone, so the wide rows are shuffled just once, into ``shards``.
+        """
+        keys = cards.drop("inputs").where("label IS NOT NULL")
+        dealt = assign_folds(keys, "card_id", folds, stratify_by=stratify_by)
+        rows = _store(cards.drop("fold"), dealt.select("card_id", "fold"), shards)
+        return cls(rows, list(names), range(1, folds + 1), shards)
 
     @property
     def labelled(self) -> DataFrame:
@@ -61,7 +66,7 @@ class TrainingSet:
     def fits_at_once(self) -> int:
         """Enough fits side by side to keep the cores busy; each caches a copy of the cards."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(1.5 * cores / self.partitions)
+        return math.ceil(4 * cores / self.shards)
 
     @property
     def validations_at_once(self) -> int:
@@ -72,8 +77,7 @@ class TrainingSet:
         """The labelled cards with their labels dealt out again at random, as a control."""
         dealt = permute_column(self.labelled, "card_id", "label", seed)
         labels = dealt.selectExpr("card_id", "shuffled_label AS label")
-        shuffled = self.labelled.drop("label").join(labels, "card_id")
-        return replace(self, rows=_store(shuffled, self.partitions))
+        return replace(self, rows=_store(self.labelled.drop("label"), labels, self.shards))
 
     def only(self, names: Sequence[str]) -> "TrainingSet":
         """The same cards and folds with fewer inputs."""
@@ -105,9 +109,15 @@ class LossCurve:
     def best_loss(self) -> float:
         return self.valid[self.best_iteration - 1]
 
+    @property
+    def iterations_due(self) -> int:
+        """How many more iterations there will be even if none of them gains."""
+        last = min(self.max_iterations, max(self.best_iteration, 1) + self.patience)
+        return last - len(self.valid)
+
     @property
     def has_stopped(self) -> bool:
-        return len(self.valid) >= min(self.max_iterations, self.best_iteration + self.patience)
+        return self.iterations_due <= 0
 
 
 class CrossValidation(NamedTuple):
@@ -167,7 +177,23 @@ def cross_val_predict(estimator: Estimator, cards: DataFrame) -> DataFrame:
     return as_predictions(per_card.agg(F.avg("prediction").alias("prediction")))
 
 
-def _store(cards: DataFrame, partitions: int) -> DataFrame:
-    """MLlib samples cards by position, so a fixed layout makes its draws repeatable."""
-    rows = cards.select("card_id", "fold", "label", "inputs").repartition(partitions, "card_id")
-    return checkpoint(rows.sortWithinPartitions("card_id"))
+def in_shards(cards: DataFrame, shards: int) -> DataFrame:
+    """A layout that depends on the cards and ``shards`` alone.
+
+    Forests draw cards by their position and networks train shard by shard, so this makes them give
+    the same model on any cluster.
+    """
+    return cards.repartition(shards, "card_id").sortWithinPartitions("card_id")
+
+
+def _store(cards: DataFrame, more: DataFrame, shards: int) -> DataFrame:
+    """The cards with the columns of ``more``, stored in the layout of ``in_shards``."""
+    # A join would deal both sides out again to the session's partitions; a grouping does not.
+    both = cards.unionByName(more, allowMissingColumns=True).repartition(shards, "card_id")
+    merged = [F.first(name, ignorenulls=True).alias(name) for name in ("fold", "label", "inputs")]
+    rows = both.groupBy("card_id").agg(*merged).sortWithinPartitions("card_id")
+    size = Observation()
+    stored = checkpoint(rows.observe(size, F.count("*").alias("cards")))
+    if size.get["cards"] > shards * SHARD_CARDS:
+        logger.warning("%d shards may be too few for %d cards", shards, size.get["cards"])
+    return stored

@@ -8,7 +8,7 @@ from cardsignal.features.table import CARD_CATEGORY_PREFIX
 from cardsignal.models.boosting import BoostedTrees
 from cardsignal.models.forest import Forest
 from cardsignal.models.network import DenseNetwork
-from cardsignal.models.validation import Learner
+from cardsignal.models.validation import SHARDS, Learner
 from cardsignal.operators.sampling import FOLDS, STRATIFIED_FOLDS, GradientRates
 
 
@@ -25,6 +25,8 @@ class Recipe:
         without_outliers: Whether outliers are removed before the folds are drawn.
         dropped_prefixes: Features whose names start like this are not inputs.
         relative_importance: Whether a feature's gain is reported as a share of its model's.
+        shards: The number of tasks that share the cards in training; choose one for every 500,000
+            cards at least. With the same shards and seeds, any cluster trains the same models.
     """
 
     learner: Learner
@@ -35,6 +37,7 @@ class Recipe:
     without_outliers: bool = False
     dropped_prefixes: tuple[str, ...] = ()
     relative_importance: bool = False
+    shards: int = SHARDS
 
     def with_settings(self, **settings: Any) -> "Recipe":
         """The recipe with some settings of its learner changed."""
@@ -69,41 +72,37 @@ class Budget:
 
     Attributes:
         boosting: Changes to the settings of boosted trees.
-        comparison: Further changes where many of them are compared, in a sweep or a search.
         network: Changes to the settings of the dense network.
         forest: The forest that measures feature importance.
         null_runs: The number of forests fitted to shuffled targets.
         trials: The number of trials in a search.
+        shards: The ``Recipe.shards`` of all models.
     """
 
     boosting: Mapping[str, Any] = field(default_factory=dict)
-    comparison: Mapping[str, Any] = field(default_factory=dict)
     network: Mapping[str, Any] = field(default_factory=dict)
     forest: Forest = Forest()
     null_runs: int = 100
     trials: int = 200
+    shards: int = SHARDS
 
     def recipe(self, name: str) -> Recipe:
         """The named recipe within this budget."""
-        recipe = RECIPES[name]
+        recipe = replace(RECIPES[name], shards=self.shards)
         is_network = isinstance(recipe.learner, DenseNetwork)
         return recipe.with_settings(**(self.network if is_network else self.boosting))
 
-    def comparison_recipe(self, name: str = "trees") -> Recipe:
-        """The boosted trees that sweeps and searches start from."""
-        return self.recipe(name).with_settings(**self.comparison)
-
 
 FULL = Budget()
 
 # A few long steps instead of thousands of short ones: results in seconds, for a first look.
 QUICK = Budget(
-    boosting={"learning_rate": 0.5, "full_first_step": True, "max_iterations": 5, "patience": 2},
-    comparison={"max_iterations": 2},
+    boosting={"learning_rate": 0.5, "max_iterations": 5, "patience": 2},
     network={"learning_rate": 0.002, "batch_size": 64, "max_iterations": 12, "patience": 4},
     forest=Forest(trees=10),
     null_runs=3,
     trials=3,
+    shards=2,
 )
 
 BUDGETS = {"full": FULL, "quick": QUICK}

@@ -27,7 +27,7 @@ def build_submission(workspace: Workspace, budget: Budget = FULL) -> DataFrame:
 
     classifier = _train_once(workspace, "outliers", budget.recipe("outlier_classifier"), dropped)
     regression = _train_once(workspace, "two_stage", budget.recipe("trees"), dropped, classifier)
-    trials = search(workspace, budget.comparison_recipe(), budget.trials, dropped)
+    trials = search(workspace, budget.recipe("trees"), budget.trials, dropped)
     members = [regression, *(trial.folder for trial in trials)]
 
     def blend() -> DataFrame:

@@ -9,6 +9,7 @@ import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from cardsignal.plans.workspace import Workspace
 from cardsignal.session import side_by_side, small_table
 from cardsignal.sources import files
 from cardsignal.sources.importance_reports import write_importance_report
-from cardsignal.sources.runs import scored_name, write_predictions
+from cardsignal.sources.runs import publishing, scored_name, write_predictions
 from cardsignal.sources.scratch import checkpoint
 
 FIRST_STAGE_INPUT = "outlier_prob"
@@ -54,13 +55,7 @@ def train_run(
     """
     training = prepare_training(workspace, recipe, dropped, outlier_scores)
     result = recipe.learner.cross_validate(training)
-    run = publish_run(result, recipe, workspace.runs_dir, name)
-    if result.ensembles:
-        importances = fold_importances(
-            workspace.spark, result.ensembles, training.names, recipe.relative_importance
-        )
-        write_importance_report(importances, f"{workspace.runs_dir}/{run.folder}")
-    return run
+    return publish_run(result, recipe, workspace.runs_dir, name, training.names)
 
 
 def prepare_training(
@@ -70,7 +65,17 @@ def prepare_training(
     outlier_scores: DataFrame | None = None,
 ) -> TrainingSet:
     """Choose the recipe's cards and inputs, encode them for its learner and draw the folds."""
-    cards = workspace.features()
+    cards, names = choose_inputs(workspace.features(), recipe, dropped, outlier_scores)
+    return deal_for(recipe, recipe.learner.encode(cards, names), names)
+
+
+def choose_inputs(
+    cards: DataFrame,
+    recipe: Recipe,
+    dropped: Iterable[str] = (),
+    outlier_scores: DataFrame | None = None,
+) -> tuple[DataFrame, list[str]]:
+    """The recipe's part of a feature table, with its ``label``, and the names of its inputs."""
     names = model_inputs(cards.columns, dropped, recipe.dropped_prefixes)
     if not names:
         raise ValueError("no feature is left to train on")
@@ -80,14 +85,22 @@ def prepare_training(
     if recipe.without_outliers:
         cards = drop_outliers(cards)
     label = f"double({recipe.label}) AS label"
-    labelled = cards.selectExpr("card_id", "outliers", label, *map(quoted, names))
-    encoded = recipe.learner.encode(labelled, names)
+    return cards.selectExpr("card_id", "outliers", label, *map(quoted, names)), names
+
+
+def deal_for(recipe: Recipe, encoded: DataFrame, names: Sequence[str]) -> TrainingSet:
+    """Deal encoded cards into the recipe's folds and shards."""
     strata = "outliers" if recipe.stratified else None
-    return TrainingSet.deal(encoded, names, recipe.folds, strata)
+    return TrainingSet.deal(encoded, names, recipe.folds, strata, recipe.shards)
 
 
-def publish_run(result: CrossValidation, recipe: Recipe, root: str, name: str) -> Run:
-    """Score the out-of-fold predictions and write the run's folder under ``root``."""
+def publish_run(
+    result: CrossValidation, recipe: Recipe, root: str, name: str, inputs: Sequence[str] = ()
+) -> Run:
+    """Score the out-of-fold predictions and write the run's folder, in place of an earlier one.
+
+    Given the names of the ``inputs``, tree learners also get their importance report.
+    """
     predictions = checkpoint(result.predictions)
     spark = predictions.sparkSession
     scores = score_folds(predictions, recipe.metrics)
@@ -96,16 +109,26 @@ def publish_run(result: CrossValidation, recipe: Recipe, root: str, name: str) -
     run = Run(scored_name(name, score), score, predictions)
 
     folder = files.below(root, run.folder)
-    learner = type(recipe.learner).__name__
-    files.write_json(spark, f"{folder}/params.json", {"kind": learner, **asdict(recipe)})
-    files.write_json(spark, f"{folder}/scores.json", scores)
-    curves = {fold: asdict(curve) for fold, curve in result.curves.items()}
-    files.write_json(spark, f"{folder}/curves.json", curves)
+    documents = {
+        "params": {"kind": type(recipe.learner).__name__, **asdict(recipe)},
+        "scores": scores,
+        "curves": {fold: asdict(curve) for fold, curve in result.curves.items()},
+    }
 
-    def write(split: str) -> None:
+    def write_split(split: str) -> None:
         write_predictions(predictions.where(predictions.split == split), f"{folder}/{split}.csv")
 
-    side_by_side(spark, write, SPLITS)
+    def write_importances() -> None:
+        importances = fold_importances(spark, result.ensembles, inputs, recipe.relative_importance)
+        write_importance_report(importances, folder)
+
+    writers = [partial(write_split, split) for split in SPLITS]
+    if inputs and result.ensembles:
+        writers.append(write_importances)
+    with publishing(spark, root, {name: run.folder}):
+        for stem, document in documents.items():
+            files.write_json(spark, f"{folder}/{stem}.json", document)
+        side_by_side(spark, lambda write: write(), writers)
     return run
 
 

@@ -11,10 +11,15 @@ from collections.abc import Iterable, Mapping
 from functools import cache
 from typing import NamedTuple
 
+from pyspark.sql import functions as F
+
+from cardsignal.operators.metrics import metric
+from cardsignal.operators.sampling import GradientRates
 from cardsignal.plans.recipes import Recipe
 from cardsignal.plans.training import prepare_training, publish_run
 from cardsignal.plans.workspace import Workspace
 from cardsignal.session import small_table
+from cardsignal.sources import files
 from cardsignal.sources.history import save_records
 
 logger = logging.getLogger(__name__)
@@ -39,22 +44,49 @@ SEARCH_SPACE = {
     "colsample_bytree": Grid(0.01, 1.0, 0.01),
     "max_depth": Grid(4, 12, 1),
     "min_data_in_leaf": Grid(1, 100, 1),
+    "min_child_weight": Grid(1.0, 100.0, 0.1),
+}
+
+# Sampling by gradient takes the place of sampling at random. The other rate is 1 - top_rate.
+GRADIENT_SAMPLING_SPACE = {
+    "top_rate": Grid(0.01, 0.99, 0.01),
+    **{name: grid for name, grid in SEARCH_SPACE.items() if name != "subsample"},
 }
 
 
 class Trial(NamedTuple):
-    """A finished trial: its settings, its pooled out-of-fold score and its run folder."""
+    """A finished trial: its settings, its pooled score, its run folder and its folds."""
 
     number: int
     settings: dict[str, float]
     loss: float
     folder: str
+    fold_cards: list[int]
+    fold_outliers: list[int]
+    fold_rmses: list[float]
 
 
 def draw_settings(space: Mapping[str, Grid], seed: int, trial: int) -> dict[str, float]:
     """The settings of a trial. They depend on nothing but the space, the seed and its number."""
     source = random.Random(f"{seed}:{trial}")
-    return {setting: grid.draw(source) for setting, grid in space.items()}
+    settings = {setting: grid.draw(source) for setting, grid in space.items()}
+    if "top_rate" in settings:
+        settings["other_rate"] = round(1 - settings["top_rate"], 10)
+    return settings
+
+
+def space_for(recipe: Recipe) -> Mapping[str, Grid]:
+    """The settings that are searched for a recipe of boosted trees."""
+    return GRADIENT_SAMPLING_SPACE if recipe.learner.gradient_rates else SEARCH_SPACE
+
+
+def varied(recipe: Recipe, settings: Mapping[str, float]) -> Recipe:
+    """The recipe with a trial's settings."""
+    changes = dict(settings)
+    if "top_rate" in changes:
+        rates = changes.pop("top_rate"), changes.pop("other_rate")
+        changes["gradient_rates"] = GradientRates(*rates)
+    return recipe.with_settings(**changes)
 
 
 def best_of(trials: Iterable[Trial]) -> Trial:
@@ -69,21 +101,26 @@ def search(
     dropped: Iterable[str] = (),
     name: str = "search",
     seed: int = 0,
-    space: Mapping[str, Grid] = SEARCH_SPACE,
+    space: Mapping[str, Grid] | None = None,
 ) -> list[Trial]:
     """Try ``trials`` variations of ``recipe`` on the same folds, keeping those finished before.
 
-    Trial 7 writes ``<output>/runs/<name>/0007_<score>``, and all are recorded in the history.
+    Trial 7 writes ``<output>/runs/<name>/0007_<score>``, and all are recorded in the search's own
+    history, ``<output>/history/<name>``.
     """
-    dropped = sorted(dropped)
+    dropped, space = sorted(dropped), space or space_for(recipe)
     training = cache(lambda: prepare_training(workspace, recipe, dropped))
 
     def run_trial(plan: tuple[int, dict]) -> Trial:
         number, settings = plan
-        variation = recipe.with_settings(**settings)
+        variation = varied(recipe, settings)
         result = variation.learner.cross_validate(training())
         run = publish_run(result, variation, workspace.runs_dir, f"{name}/{number:04d}")
-        return Trial(number, settings, run.score, run.folder)
+        is_outlier = F.col("label") < workspace.settings.outlier_below
+        folds = run.predictions.where("fold IS NOT NULL").groupBy("fold")
+        per_fold = sorted(folds.agg(F.count("*"), F.count_if(is_outlier), metric("rmse")).collect())
+        _folds, *columns = map(list, zip(*per_fold, strict=True))
+        return Trial(number, settings, run.score, run.folder, *columns)
 
     plans = [(number, draw_settings(space, seed, number)) for number in range(1, trials + 1)]
     origin = [workspace.features_origin(), recipe, dropped, name]
@@ -92,9 +129,9 @@ def search(
     )
     finished = [Trial(*record) for record in records]
 
-    history = [(trial.folder, json.dumps(trial.settings), trial.loss) for trial in finished]
+    history = [(f"{name}/{t.number:04d}", json.dumps(t.settings), t.loss) for t in finished]
     table = small_table(workspace.spark, history, "run string, params string, loss double")
-    save_records(table, workspace.history_dir)
+    save_records(table, files.below(workspace.history_dir, name))
     best = best_of(finished)
     logger.info("the best trial is %s, with %s", best.folder, best.settings)
     return finished

@@ -1,5 +1,7 @@
 """Queries that train models. They use all cards, within the quick budget."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from cardsignal.models.baseline import GroupMean
 from cardsignal.models.boosting import FoldModel
 from cardsignal.operators.importance import ACTUAL_RUN, threshold_feature_lists
 from cardsignal.operators.predictions import attach_prediction
-from cardsignal.plans import training, tuning
-from cardsignal.plans.recipes import QUICK
+from cardsignal.plans import experiments, saved_models, training, tuning
+from cardsignal.plans.recipes import QUICK, Recipe
 from cardsignal.plans.selection import FeatureSelection
 from cardsignal.plans.submission import build_submission
 from cardsignal.plans.workspace import Workspace
@@ -17,15 +19,15 @@ from cardsignal.queries.cards import with_stored_folds
 from cardsignal.queries.features import stored_drop_list, stored_outlier_scores
 from cardsignal.queries.importance import importance_exceedance
 from cardsignal.session import small_table
+from cardsignal.sources.scratch import scratch_folder
 
 # Settings of other boosting libraries that MLlib's trees lack. Trial reports leave them null.
-UNSUPPORTED_SETTINGS = {
-    "num_leaves": "int",
-    "min_child_weight": "double",
-    "reg_alpha": "double",
-    "reg_lambda": "double",
-    "min_split_gain": "double",
-}
+UNSUPPORTED_SETTINGS = ("num_leaves", "reg_alpha", "reg_lambda", "min_split_gain")
+
+_TREE_SETTINGS = (
+    "colsample_bytree double, max_depth int, min_data_in_leaf int, num_leaves int, "
+    "min_child_weight double, reg_alpha double, reg_lambda double, min_split_gain double"
+)
 
 
 def _predictions(
@@ -160,19 +162,56 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _selection(spark, data_dir).sweep(lists)
 
 
+def _trials(
+    spark: SparkSession, data_dir: str, recipe: Recipe, name: str, columns: str
+) -> DataFrame:
+    """One row per trial of a search, with the settings and fold reports that ``columns`` name."""
+    workspace, dropped = Workspace.fresh(spark, data_dir), stored_drop_list(spark, data_dir)
+    trials = tuning.search(workspace, recipe, QUICK.trials, dropped, name)
+    names, best = [column.split()[0] for column in columns.split(",")], tuning.best_of(trials)
+    rows = [
+        (one.number, *map((one._asdict() | one.settings).get, names), one.loss, one is best)
+        for one in trials
+    ]
+    return small_table(spark, rows, f"trial int, {columns}, loss double, is_best boolean")
+
+
 def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings and out-of-fold RMSE of each trial of a search, and which trial won."""
+    columns = f"learning_rate double, subsample double, {_TREE_SETTINGS}"
+    return _trials(spark, data_dir, QUICK.recipe("trees"), "search", columns)
+
+
+def tune_gradient_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the sampling rates of gradient-sampled trees, on stratified folds."""
+    recipe = replace(QUICK.recipe("gradient_sampled_trees"), stratified=True)
+    columns = (
+        f"top_rate double, other_rate double, learning_rate double, {_TREE_SETTINGS}, "
+        "fold_cards array<bigint>, fold_outliers array<bigint>, fold_rmses array<double>"
+    )
+    return _trials(spark, data_dir, recipe, "gradient_search", columns)
+
+
+def feature_group_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What adding or removing each optional group of features does to the held-out RMSE."""
     workspace, dropped = Workspace.fresh(spark, data_dir), stored_drop_list(spark, data_dir)
-    trials = tuning.search(workspace, QUICK.comparison_recipe(), QUICK.trials, dropped)
-    best = tuning.best_of(trials)
-    searched = {
-        name: "int" if isinstance(grid.step, int) else "double"
-        for name, grid in tuning.SEARCH_SPACE.items()
-    }
-    settings = searched | UNSUPPORTED_SETTINGS
-    columns = ", ".join(f"{name} {kind}" for name, kind in settings.items())
-    rows = [(t.number, *map(t.settings.get, settings), t.loss, t is best) for t in trials]
-    return small_table(spark, rows, f"trial int, {columns}, loss double, is_best boolean")
+    results = experiments.run_experiments(workspace, QUICK.recipe("trees"), dropped)
+    base, best = results[0], min(results, key=lambda result: (result.score, result.name))
+    rows = [(*result[:-1], result.score - base.score, result is best) for result in results]
+    schema = (
+        "experiment string, n_features int, cards bigint, fold_rmses array<double>, score double, "
+        "score_change double, is_best boolean"
+    )
+    return small_table(spark, rows, schema)
+
+
+def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card's predictions from a two-stage model that was saved and loaded again."""
+    model_dir, output_dir = (scratch_folder(spark, purpose) for purpose in ("model", "scores"))
+    recipes = QUICK.recipe("outlier_classifier"), QUICK.recipe("trees")
+    workspace, dropped = Workspace.fresh(spark, data_dir), stored_drop_list(spark, data_dir)
+    saved_models.train_and_save(workspace, model_dir, *recipes, dropped)
+    return saved_models.score_cards(spark, data_dir, model_dir, output_dir)
 
 
 def end_to_end_submission(spark: SparkSession, data_dir: str) -> DataFrame:

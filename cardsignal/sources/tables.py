@@ -1,5 +1,6 @@
 """The declared layout of every input table."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,17 +68,21 @@ def read_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.unionByName(test, allowMissingColumns=True)
 
 
-def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
+def check_table(
+    spark: SparkSession, data_dir: str, name: str, optional: Collection[str] = ()
+) -> None:
     """Refuse a stored table that lacks a declared column or holds it in an unfit type.
 
-    A read with a declared schema would quietly turn a missing column into nulls.
+    A read with a declared schema would quietly turn a missing column into nulls. The ``optional``
+    columns are not checked.
     """
     stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
     problems = [
         f"{column} should be {kind} but is {stored.get(column, 'missing')}"
         for column, kind in declared.items()
-        if stored.get(column) not in (kind, *_NARROWER_TYPES.get(kind, ()))
+        if column not in optional
+        and stored.get(column) not in (kind, *_NARROWER_TYPES.get(kind, ()))
     ]
     if problems:
         raise ValueError(f"{name}: {'; '.join(problems)}")

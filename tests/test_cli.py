@@ -75,6 +75,22 @@ def test_runs_are_trained_and_stacked(spark, tiny_dir, tmp_path, configuration,
     assert json.loads(summary.read_text())["members"] == [first, second]
 
 
+def test_a_search_and_experiments_leave_runs_that_can_be_checked(spark, tiny_dir, tmp_path):
+    options = "--folds 2 --stratified --shards 1 --set max_iterations=2 --all-features".split()
+    sampled = "--recipe", "gradient_sampled_trees", "--trials", 1
+    run("tune", tiny_dir, tmp_path, *options, *sampled, "--find-levels")
+    run("experiment", tiny_dir, tmp_path, *options, "--groups", "lifetime", "--find-levels")
+    run("check-runs", tiny_dir, tmp_path / "report", "--runs", tmp_path / "runs")
+
+    (settings,) = tmp_path.glob("runs/search/0001_*/params.json")
+    recipe = json.loads(settings.read_text())
+    assert (recipe["folds"], recipe["stratified"], recipe["shards"]) == (2, True, 1)
+    assert sum(recipe["learner"]["gradient_rates"].values()) == pytest.approx(1)
+    report = spark.read.parquet(str(tmp_path / "report"))
+    findings = report.select("is_finished", "missing_cards", "lost_alone")
+    assert as_tuples(findings) == [(True, 0, 0)] * 4
+
+
 def test_arriving_files_are_streamed_or_merged(spark, tiny_dir, tmp_path):
     for name in ("new_transactions", "run_predictions"):
         (tmp_path / name).mkdir()

@@ -7,15 +7,14 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
-from cardsignal.models import boosting, ensembles, network, validation
+from cardsignal.models import boosting, network
 from cardsignal.models.baseline import GroupMean
 from cardsignal.models.binning import bin_inputs
 from cardsignal.models.ensembles import split_totals, weighted_sum, with_vectors
 from cardsignal.models.forest import Forest
-from cardsignal.models.objectives import OBJECTIVES
 from cardsignal.models.perceptron import Perceptron, Spread
 from cardsignal.models.validation import LossCurve, TrainingSet, cross_val_predict, with_folds
 from cardsignal.operators.metrics import fold_scores, metric
@@ -26,7 +25,7 @@ from tests.comparing import as_tuples
 
 NAMES = ["signal", "gap", "noise", "empty"]
 SMALL_TREES = {"learning_rate": 0.5, "max_depth": 2, "min_data_in_leaf": 5, "colsample_bytree": 1.0}
-FULL_STEPS = {**SMALL_TREES, "learning_rate": 1.0, "full_first_step": True}
+FULL_STEPS = {**SMALL_TREES, "learning_rate": 1.0}
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +43,7 @@ def cards(spark):
 
 @pytest.fixture(scope="module")
 def binned(cards):
-    return TrainingSet.deal(bin_inputs(cards, NAMES), NAMES, folds=3)
+    return TrainingSet.deal(bin_inputs(cards, NAMES), NAMES, folds=3, shards=2)
 
 
 def assert_predictions_match_curves(result, name: str) -> None:
@@ -80,10 +79,10 @@ def test_bins_keep_the_order_and_set_gaps_and_rare_flags_apart(spark):
     assert len(set(constant)) == 1
 
 
-def test_boosted_trees_are_cut_back_to_their_best_iteration(binned, monkeypatch):
-    monkeypatch.setattr(boosting, "FIRST_ATTEMPT_IN_PATIENCES", 2)
+def test_boosted_trees_are_cut_back_to_their_best_iteration(binned):
     learner = boosting.BoostedTrees(**FULL_STEPS, patience=1)
-    result = learner.cross_validate(binned)
+    models = learner.fit_folds(binned)
+    result = learner.validation_of(binned, models)
     assert_predictions_match_curves(result, "rmse")
     for fold, curve in result.curves.items():
         assert 2 < len(curve.valid) == curve.best_iteration + 1
@@ -91,21 +90,63 @@ def test_boosted_trees_are_cut_back_to_their_best_iteration(binned, monkeypatch)
         assert curve.best_loss < 2
 
     to_score = with_vectors(binned.rows.where("card_id = 'c499'"))
-    models = map(weighted_sum, result.ensembles.values())
-    each = [model.transform(to_score).first().prediction for model in models]
+    each = [
+        model.start + weighted_sum(model.trees).transform(to_score).first().prediction
+        for model in models.values()
+    ]
     assert result.predictions.where("card_id = 'c499'").first()[1:] == (
         *("submission", None, None),
         pytest.approx(np.mean(each)),
     )
 
 
-def test_boosting_tree_by_tree_agrees_with_mllibs_own_loop(binned, monkeypatch):
-    monkeypatch.setitem(OBJECTIVES, "squared again", OBJECTIVES["squared"])
-    in_one_call = boosting.BoostedTrees(**SMALL_TREES, full_first_step=True, max_iterations=3)
-    expected = in_one_call.fit_folds(binned)
-    for fold, model in replace(in_one_call, objective="squared again").fit_folds(binned).items():
-        assert model.curve.train == pytest.approx(expected[fold].curve.train)
-        assert model.curve.valid == pytest.approx(expected[fold].curve.valid)
+def test_boosting_with_full_steps_agrees_with_mllibs_own_loop(binned):
+    # That loop fits its later trees to twice the residuals, so half a step there is a whole one.
+    theirs = GBTRegressor(maxIter=3, stepSize=0.5, maxDepth=2, minInstancesPerNode=5)
+    models = boosting.BoostedTrees(**FULL_STEPS, max_iterations=3).fit_folds(binned)
+    for fold, model in models.items():
+        rows = with_vectors(binned.rows)
+        train, valid = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
+        expected = theirs.fit(train)
+        for cards, losses in ((train, model.curve.train), (valid, model.curve.valid)):
+            squared_errors = expected.evaluateEachIteration(cards, "squared")
+            assert np.square(losses) == pytest.approx(squared_errors)
+
+
+def test_the_learning_rate_scales_every_tree(binned):
+    learner = boosting.BoostedTrees(**SMALL_TREES | {"learning_rate": 0.02}, max_iterations=2)
+    for model in learner.fit_folds(binned).values():
+        assert [tree.weight for tree in model.trees] == [0.02, 0.02]
+
+
+def test_models_do_not_depend_on_how_the_work_is_spread(cards, configure):
+    trees = boosting.BoostedTrees(**SMALL_TREES, subsample=0.6, max_iterations=2)
+    dense = network.DenseNetwork(max_iterations=2, batch_size=16)
+
+    def outcomes(partitions):
+        configure("spark.sql.shuffle.partitions", str(partitions))
+        spread = cards.repartition(partitions)
+        for learner in (dense, trees):
+            training = TrainingSet.deal(learner.encode(spread, NAMES), NAMES, folds=3, shards=3)
+            assert training.rows.rdd.getNumPartitions() == 3
+            yield [row[-1] for row in as_tuples(learner.cross_validate(training).predictions)]
+        yield [total.gain for total in Forest(trees=4).measure(training).importances]
+
+    for few, many in zip(list(outcomes(1)), list(outcomes(7)), strict=True):
+        assert few == pytest.approx(many, rel=1e-9)
+
+
+@pytest.mark.parametrize(
+    "objective, limits", [("squared", (0, 100, 200)), ("logistic", (0, 20, 99))]
+)
+def test_a_least_child_weight_prevents_splits(binned, objective, limits):
+    flags = replace(binned, rows=binned.rows.withColumn("label", F.expr("double(label > 4)")))
+    learners = [
+        boosting.BoostedTrees(objective, **SMALL_TREES, max_iterations=1, min_child_weight=limit)
+        for limit in limits
+    ]
+    free, limited, barred = (one.fit_folds(flags)[1].trees[0].model.numNodes() for one in learners)
+    assert free > limited > barred == 1
 
 
 def test_a_cards_own_fold_never_trains_its_model(binned):
@@ -140,7 +181,7 @@ def test_gains_add_up_to_the_squared_error_that_full_steps_remove(spark, binned)
     ],
 )
 def test_boosting_lowers_its_own_loss(binned, monkeypatch, settings, name):
-    monkeypatch.setattr(ensembles, "TREES_BETWEEN_STORES", 2)
+    monkeypatch.setattr(boosting, "TREES_BETWEEN_STORES", 2)
     if name == "log_loss":
         binned = replace(binned, rows=binned.rows.withColumn("label", F.expr("double(label > 4)")))
     learner = boosting.BoostedTrees(**SMALL_TREES, max_iterations=5, **settings)
@@ -164,8 +205,7 @@ def test_a_forest_finds_the_signal_only_in_the_true_labels(binned):
 def test_the_networks_gradient_matches_finite_differences():
     draw = np.random.default_rng(1)
     inputs, labels = draw.random((20, 3)), draw.normal(size=20)
-    spreads = Spread(np.zeros(3), np.ones(3), np.zeros(3)), Spread(-np.inf, np.inf, 0.0)
-    start = Perceptron.untrained((4, 4), *spreads, seed=0)
+    start = Perceptron.untrained((4, 4), Spread(np.zeros(3), np.ones(3), np.zeros(3)), seed=0)
     state = draw.normal(size=start.state.shape)
 
     def loss(nudge):
@@ -177,10 +217,8 @@ def test_the_networks_gradient_matches_finite_differences():
 
 def test_networks_learn_when_averaged_over_partitions(cards, monkeypatch):
     monkeypatch.setattr(network, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(validation, "MAX_PARTITION_CARDS", 200)
     learner = network.DenseNetwork(learning_rate=0.005, batch_size=4, max_iterations=12, patience=3)
-    training = TrainingSet.deal(learner.encode(cards, NAMES), NAMES, folds=3)
-    assert training.partitions == 3
+    training = TrainingSet.deal(learner.encode(cards, NAMES), NAMES, folds=3, shards=3)
     result = learner.cross_validate(training)
     assert_predictions_match_curves(result, "mae")
     assert result.predictions.count() == 500
@@ -190,12 +228,12 @@ def test_networks_learn_when_averaged_over_partitions(cards, monkeypatch):
     assert all(curve.best_loss < to_beat for curve in result.curves.values())
 
 
-def test_a_network_does_not_extrapolate_beyond_its_labels(cards):
+def test_a_networks_output_is_linear_and_stays_finite(cards):
     learner = network.DenseNetwork(max_iterations=1)
     far_out = cards.withColumn("signal", F.expr("if(label IS NULL, signal * 1e300, signal)"))
     result = learner.cross_validate(TrainingSet.deal(learner.encode(far_out, NAMES), NAMES))
     rows = result.predictions.toPandas()
-    assert rows.prediction.between(rows.label.min(), rows.label.max()).all()
+    assert np.isfinite(rows.prediction).all() and rows.prediction.abs().max() > 1e30
 
 
 def test_any_mllib_pipeline_can_be_cross_validated(cards):

@@ -12,6 +12,7 @@ from cardsignal.models.boosting import BoostedTrees
 from cardsignal.plans.workspace import Workspace
 from cardsignal.queries import models
 from cardsignal.queries.features import ATTACH_PREDICTION_SQL
+from cardsignal.sources.history import load_records
 from tests.awkward_data import write_learnable_tables
 from tests.comparing import run_sql
 
@@ -121,6 +122,32 @@ def test_the_search_marks_its_best_trial(answer, cards):
     assert trials[list(models.UNSUPPORTED_SETTINGS)].isna().all(axis=None)
 
 
+def test_sampling_rates_are_searched_on_stratified_folds(answer, cards, planted):
+    trials = answer(models.tune_gradient_sampling)
+    assert trials.top_rate.is_unique and np.allclose(trials.top_rate + trials.other_rate, 1)
+    for trial in trials.itertuples():
+        assert sum(trial.fold_cards) == cards.target.count()
+        assert sum(trial.fold_outliers) == (cards.target < -30).sum()
+        assert np.ptp(trial.fold_outliers) <= 1
+        pooled = np.average(np.square(trial.fold_rmses), weights=trial.fold_cards)
+        assert trial.loss == pytest.approx(math.sqrt(pooled))
+    assert trials.loss[trials.is_best].item() < cards.target.std()
+    assert load_records(planted.spark, f"{planted.history_dir}/gradient_search").count() == 3
+
+
+def test_each_experiment_changes_the_base_inputs_by_its_group(answer, cards):
+    rows = answer(models.feature_group_experiments).set_index("experiment")
+    added = {"sum_product": 12, "tenure": 11, "modes": 16, "lifetime": 2, "no_card_codes": -16}
+    assert (rows.n_features - 196).to_dict() == {"base": 0, **added}
+    assert set(rows.cards) == {cards.target.count()}
+    assert rows.score[rows.is_best].item() == rows.score.min()
+    assert rows.score.max() < cards.target.std()
+    alone = answer(models.gbt_regression).eval("error = (target - prediction) ** 2")
+    per_fold = np.sqrt(alone.groupby("fold").error.mean())
+    assert rows.fold_rmses["base"] == pytest.approx(per_fold.tolist())
+    assert np.allclose(rows.score - rows.score_change, math.sqrt(alone.error.mean()))
+
+
 def test_the_whole_chain_runs_once_and_then_only_reads(answer, cards, planted, monkeypatch):
     rows = answer(models.end_to_end_submission)
     assert_beats_a_constant(rows, cards[cards.is_listed])

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cardsignal.features.table import model_inputs
 from cardsignal.models.boosting import BoostedTrees
 from cardsignal.models.forest import Forest
 from cardsignal.plans import training, tuning
@@ -18,7 +19,7 @@ from cardsignal.plans.workspace import Workspace
 from cardsignal.queries.features import stored_drop_list, stored_outlier_scores
 from cardsignal.session import small_table
 from cardsignal.sources.history import load_records
-from cardsignal.sources.runs import scan_runs
+from cardsignal.sources.runs import find_runs, scan_runs
 from tests.comparing import as_tuples
 
 
@@ -75,6 +76,22 @@ def test_a_two_stage_run_learns_and_fills_its_folder(spark, workspace, dropped):
     assert not set(report.feature) & set(dropped)
 
 
+@pytest.mark.parametrize(
+    "name, power",
+    [
+        ("subsampled_trees", 2),
+        ("trees_without_outliers", 2),
+        ("gradient_sampled_trees", 2),
+        ("quartic_trees", 4),
+    ],
+)
+def test_the_other_tree_recipes_beat_the_mean(workspace, dropped, name, power):
+    rows = held_out_rows(training.train_run(workspace, name, QUICK.recipe(name), dropped), folds=11)
+    guesses = rows.prediction, rows.label.mean()
+    loss, to_beat = (((rows.label - guess) ** power).mean() for guess in guesses)
+    assert loss < to_beat
+
+
 def test_the_classifier_beats_the_outlier_share(workspace, dropped):
     run = training.train_run(workspace, "outliers", QUICK.recipe("outlier_classifier"), dropped)
     rows = held_out_rows(run, folds=5)
@@ -133,6 +150,16 @@ def test_the_sweep_validates_each_distinct_set_once(spark, workspace):
     assert empty[2:] == (0, None, None, None)
 
 
+def test_the_sweep_validates_the_very_model_that_training_does(spark, workspace, dropped):
+    inputs = model_inputs(workspace.features().columns, dropped)
+    schema = "metric string, threshold int, kept array<string>"
+    lists = small_table(spark, [("gain", 0, inputs)], schema)
+    swept = FeatureSelection(workspace, QUICK).sweep(lists).first()
+    rows = held_out_rows(training.train_run(workspace, "trees", QUICK.recipe("trees"), dropped), 11)
+    assert swept.fold_rmses == pytest.approx([rmse(part) for _fold, part in rows.groupby("fold")])
+    assert rmse(rows) < rows.label.std()
+
+
 def test_trial_settings_are_seeded_and_lie_on_their_grids():
     draws = [tuning.draw_settings(tuning.SEARCH_SPACE, 0, trial) for trial in range(300)]
     assert draws[7] == tuning.draw_settings(tuning.SEARCH_SPACE, 0, 7)
@@ -142,7 +169,7 @@ def test_trial_settings_are_seeded_and_lie_on_their_grids():
 
 
 def test_a_longer_search_keeps_its_finished_trials(spark, workspace, dropped):
-    recipe = replace(QUICK.comparison_recipe(), folds=2)
+    recipe = replace(QUICK.recipe("trees"), folds=2)
     (first,) = tuning.search(workspace, recipe, 1, dropped)
     settings_file = Path(workspace.runs_dir, first.folder, "params.json")
     written_at = settings_file.stat().st_mtime_ns
@@ -152,5 +179,11 @@ def test_a_longer_search_keeps_its_finished_trials(spark, workspace, dropped):
     assert settings_file.stat().st_mtime_ns == written_at
     assert first.settings.items() <= json.loads(settings_file.read_text())["learner"].items()
     assert trials[1].folder == f"search/0002_{trials[1].loss:.5f}"
-    history = load_records(spark, workspace.history_dir).select("run", "loss")
-    assert as_tuples(history) == [(trial.folder, trial.loss) for trial in trials]
+    history = load_records(spark, f"{workspace.history_dir}/search").select("run", "loss")
+    assert as_tuples(history) == [(f"search/000{trial.number}", trial.loss) for trial in trials]
+
+    (redrawn,) = tuning.search(workspace, recipe, 1, dropped, seed=1)
+    found = [run for run in find_runs(spark, workspace.runs_dir).finished if "0001" in run]
+    assert found == [redrawn.folder] != [first.folder]
+    history = load_records(spark, f"{workspace.history_dir}/search").select("run", "loss")
+    assert as_tuples(history) == [("search/0001", redrawn.loss), ("search/0002", trials[1].loss)]
