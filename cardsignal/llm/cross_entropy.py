@@ -28,7 +28,11 @@ from cardsignal.llm.blocks import (
 )
 from cardsignal.llm.corpus import texts_of
 from cardsignal.llm.intermediates import Intermediates
-from cardsignal.llm.words import AT_PUNCTUATION, chained, fingerprints, split_words
+from cardsignal.llm.words import AT_WHITE_SPACE, chained, fingerprints, split_words
+from cardsignal.operators.lookup import Lookup
+
+# Up to this many target ids are broadcast, which spares the texts a shuffle.
+BROADCAST_TARGETS = 1_000_000
 
 # No word can be spelled like these, since punctuation ends a word.
 MARKERS = (b"<unknown>", b"<begin>", b"<end>")
@@ -63,10 +67,11 @@ def cross_entropy_difference(
     mean ``target_bits`` and ``background_bits`` per token, and ``score``, the mean difference of
     the two losses. The lower the score, the more a document is like the target.
 
-    The vocabulary holds the words that the target uses ``min_count`` times; all others are one
-    unknown word. Words are smoothed by adding one, and each higher order leans on the one below
-    with the weight of ``smoothing`` counts. A document's own n-grams are taken out of both models
-    while it is scored, so being part of the target earns it nothing.
+    Words have A-Z lowered, and a run of punctuation is a word too. The vocabulary holds those that
+    the target uses ``min_count`` times; all others are one unknown word. Words are smoothed by
+    adding one, and each higher order leans on the one below with the weight of ``smoothing``
+    counts. A document's own n-grams are taken out of both models while it is scored, so being part
+    of the target earns it nothing.
 
     A null or empty text is scored on its end mark. Every row counts and is scored, repeated ones
     alike. Rows without an id are left out, other columns are ignored, and no documents give no
@@ -75,7 +80,8 @@ def cross_entropy_difference(
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive")
     members = target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct()
-    texts = texts_of(docs, "binary").join(members, "doc_id", "left").fillna({"in_target": False})
+    marked = Lookup.of(members, BROADCAST_TARGETS).attach_to(texts_of(docs, "binary"), ["doc_id"])
+    texts = marked.fillna({"in_target": False})
     sized_schema = ", ".join([BLOCK_SCHEMA, *(f"{name} double" for name in _Sizes._fields)])
     both_counts = [np.add, np.add]
     with Intermediates() as store:
@@ -93,7 +99,7 @@ def cross_entropy_difference(
 
 def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in regrouped(batches):
-        words = split_words(batch["text"], AT_PUNCTUATION)
+        words = split_words(batch["text"], AT_WHITE_SPACE, signs_apart=True)
         around = np.c_[words.bounds[:-1], words.bounds[1:]].ravel()
         block = {
             "doc_id": batch["doc_id"].to_numpy(),

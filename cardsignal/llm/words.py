@@ -33,12 +33,18 @@ class Words(NamedTuple):
     starts: np.ndarray  # each word's first byte, counted through all the texts
 
 
-def split_words(texts: pa.Array, folding: bytes) -> Words:
-    """The words of ``texts``, cut ``AT_WHITE_SPACE`` or ``AT_PUNCTUATION``, with A-Z lowered."""
+def split_words(texts: pa.Array, folding: bytes, signs_apart: bool = False) -> Words:
+    """The words of ``texts``, cut ``AT_WHITE_SPACE`` or ``AT_PUNCTUATION``, with A-Z lowered.
+
+    With ``signs_apart``, each run of ASCII punctuation within a word becomes a word of its own.
+    """
     data, text_bounds = bytes_of(texts)
     folded = np.frombuffer(data.tobytes().translate(folding) + b" ", np.uint8)
     inside = folded != SPACE
     opens = inside & ~np.roll(inside, 1)
+    if signs_apart:
+        is_sign = np.frombuffer(folded.tobytes().translate(AT_PUNCTUATION), np.uint8) == SPACE
+        opens |= inside & (is_sign != np.roll(is_sign, 1))
     opens[text_bounds] = inside[text_bounds]
     starts = np.flatnonzero(opens)
     letters = folded[inside]

@@ -16,7 +16,7 @@ from tests.llm.samples import documents, named, odd_rows, prose
 
 def brute_force(rows, target, order, smoothing=100.0):
     texts = [
-        (doc_id, re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower()))
+        (doc_id, re.findall(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+", text.encode().lower()))
         for doc_id, text in named(rows)
     ]
     uses = Counter(word for doc_id, words in texts if doc_id in target for word in words)
@@ -66,7 +66,8 @@ def scores(spark, rows, target, **settings):
 
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_match_dictionary_models_on_odd_rows(spark, order):
-    rows = [(n, prose(n % 50, 40 + n).title()) for n in range(80)] + odd_rows()
+    rows = [(n, prose(n % 50, 40 + n).title().replace("a ", "a,! ")) for n in range(80)]
+    rows += odd_rows()
     target = [*range(0, 80, 3), 9001, 9005, 9005, None, 123_456]
     found = scores(spark, rows, target, order=order)
     for row, expected in zip(found, brute_force(rows, set(target), order), strict=True):
