@@ -24,6 +24,22 @@ def connected_components(store: Intermediates, links: DataFrame) -> DataFrame:
     return edges
 
 
+def with_links(store: Intermediates, known: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``known`` components after adding ``links``. Each of them counts as a single node."""
+    for end in links.columns:
+        links = _relabelled(links, end, known)
+    moves = connected_components(store, links)
+    if known.isEmpty():
+        return moves
+    return store.table(_relabelled(known, "component", moves).unionByName(moves))
+
+
+def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """``rows`` with the component of each node in ``column`` in place of that node."""
+    labelled = rows.join(components.toDF(column, "label"), column, "left")
+    return labelled.withColumn(column, F.coalesce("label", column)).select(rows.columns)
+
+
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its least neighbour."""
     moved = edges.join(least.withColumnRenamed("node", "component"), "component", "left")

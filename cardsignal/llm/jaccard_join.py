@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsignal.llm.components import connected_components
+from cardsignal.llm.components import with_links
 from cardsignal.llm.intermediates import Intermediates
 from cardsignal.llm.shingle_sets import overlap, overlap_bound, shingle_sets
 
@@ -73,14 +73,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
         while True:
             faced = join.facing_pivots(postings)
             links = join.verify(join.filtered_pairs(faced, "pivot", "entry"))
-            components = connected_components(store, components.union(links.select(PAIR)))
+            components = with_links(store, components, links.select(PAIR))
             others = faced.where("entry.doc_id <> pivot.doc_id")
             postings = join.contested(_relabelled(others, components))
             n_before, (n_postings, n_open) = n_open, _open_work(postings)
             if n_open <= FEW_PAIRS_PER_POSTING * n_postings or n_open > n_before / 2:
                 break
         if n_open and not (links := join.verify(join.open_pairs(postings))).isEmpty():
-            components = connected_components(store, components.union(links.select(PAIR)))
+            components = with_links(store, components, links.select(PAIR))
         labelled = join.classes.join(components, F.expr("doc_id = node"), "left")
         groups = labelled.selectExpr("digest", "coalesce(component, doc_id) AS component_id")
         return store.result(join.members(groups, "component_id"))
