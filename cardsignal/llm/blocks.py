@@ -11,6 +11,7 @@ bounded number of senders and asks on their behalf as if it were a block.
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import product
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -65,25 +66,27 @@ def map_with_totals(
     combiners: Sequence[np.ufunc],
     finish: Callable[[Block, Iterator[Answer]], pa.RecordBatch],
     schema: str,
+    passes: int = 1,
 ) -> DataFrame:
     """Turn each of the stored ``blocks`` into rows, given the corpus's answers to its questions.
 
     ``combiners`` has one operation, such as ``np.add``, for each array of values. ``finish`` gets
-    the block and, for each of ``asks`` in turn, the question and the totals beside its keys.
+    the block and, for each of ``asks`` in turn, the question and the totals beside its keys. With
+    several ``passes``, each exchanges one range of the keys, so less of them is on disk at a time.
     """
     n_blocks, n_keys = blocks.selectExpr("count(*)", "zeroifnull(sum(n_keys))").first()
     partitions = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    exchange = _Exchange(combiners, max(2 * partitions, n_keys // KEYS_PER_BUCKET))
+    exchange = _Exchange(combiners, max(max(passes, 2) * partitions, n_keys // KEYS_PER_BUCKET))
     answered = blocks.select("block", "content")
-    for number, ask in enumerate(asks):
-        replies = store.table(exchange.replies(blocks, n_blocks, ask))
-        named = replies.withColumnRenamed("reply", f"reply_{number}").hint("merge")
+    for (number, ask), part in product(enumerate(asks), range(passes)):
+        replies = store.table(exchange.replies(blocks, n_blocks, _in_range(ask, part, passes)))
+        named = replies.withColumnRenamed("reply", f"reply_{number}_{part}").hint("merge")
         answered = answered.join(named, "block", "left")
 
     def finish_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _opened(batches):
             answers = (
-                _answer(ask(block), combiners, row[f"reply_{number}"])
+                _answer(ask(block), combiners, [row[f"reply_{number}_{p}"] for p in range(passes)])
                 for number, ask in enumerate(asks)
             )
             yield finish(block, answers)
@@ -91,6 +94,21 @@ def map_with_totals(
     return answered.mapInArrow(finish_blocks, schema)
 
 
+def _in_range(ask: Ask, part: int, parts: int) -> Ask:
+    def narrowed(block: Block) -> Question:
+        keys, values, _ = ask(block)
+        chosen = np.flatnonzero(_range_of(keys, parts) == part)
+        return Question(keys[chosen], [column[chosen] for column in values])
+
+    return ask if parts == 1 else narrowed
+
+
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """In which of so many equally wide ranges each key lies."""
+    half = np.uint64(32)
+    return ((keys >> half) * np.uint64(ranges)) >> half
+
+
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
     for batch in batches:
         for at in range(batch.num_rows):
@@ -150,8 +168,7 @@ class _Exchange:
     ) -> pa.RecordBatch:
         """One sender's distinct keys. Buckets that relays will share are that much wider."""
         own, relays = Grouping(keys), _relays_for(senders)
-        half, n_buckets = np.uint64(32), np.uint64(-(-self.buckets // relays))
-        owners = ((own.keys >> half) * n_buckets) >> half
+        owners = _range_of(own.keys, -(-self.buckets // relays))
         bounds = run_bounds(owners)
         buckets = owners[bounds[:-1]].astype(np.int64)
         parcels = {"block": np.full_like(buckets, sender), "bucket": buckets}
@@ -202,8 +219,11 @@ def _unpacked_values(name: str, parcels: pa.Table) -> np.ndarray:
     return values
 
 
-def _answer(question: Question, combiners: Sequence[np.ufunc], reply: bytes | None) -> Answer:
+def _answer(
+    question: Question, combiners: Sequence[np.ufunc], replies: Sequence[bytes | None]
+) -> Answer:
     own = Grouping(question.keys)
-    added = np.frombuffer(zstandard.decompress(reply) if reply else b"", np.int64)
-    parts = zip(combiners, question.values, np.split(added, len(combiners)), strict=True)
+    decoded = [zstandard.decompress(reply) if reply else b"" for reply in replies]
+    added = np.hstack([np.split(np.frombuffer(part, np.int64), len(combiners)) for part in decoded])
+    parts = zip(combiners, question.values, added, strict=True)
     return question, [own.spread(own.reduce(how, values) + more) for how, values, more in parts]

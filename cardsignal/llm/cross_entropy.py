@@ -94,7 +94,8 @@ def cross_entropy_difference(
         sizes = _Sizes(*(round(total or 0) for total in totals))
         asks = [partial(_ngrams, length=length) for length in range(2, order + 1)]
         score = partial(_scores, sizes=sizes, smoothing=smoothing)
-        return store.result(map_with_totals(store, blocks, asks, both_counts, score, SCORE_SCHEMA))
+        scored = map_with_totals(store, blocks, asks, both_counts, score, SCORE_SCHEMA, passes=2)
+        return store.result(scored)
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
