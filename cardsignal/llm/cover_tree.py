@@ -17,7 +17,7 @@ MAX_DEPTH = 32
 
 NO_SCORE = np.iinfo(np.int64).min
 EXACT_IN_DOUBLES = 2.0**52
-LONGEST_VECTOR = 3e9
+EXACT_IN_LONGS = 2.0**62
 
 
 class CoverTree(NamedTuple):
@@ -49,8 +49,8 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> CoverTree:
     """
     points = vectors.astype(np.float64)
     lengths = np.linalg.norm(points, axis=1)
-    if lengths.max() > LONGEST_VECTOR:
-        raise OverflowError("a vector is too long for its inner products to fit in 64 bits")
+    if np.abs(points).max(initial=0) > EXACT_IN_DOUBLES:
+        raise OverflowError("a component is too large to be scored exactly")
     order = np.arange(len(points))
     waiting, nodes = [(0, 0, len(points), 0)], []
     for centre, first, size, depth in waiting:
@@ -137,12 +137,15 @@ class DualTreeSearch:
         own = self.queries.rows(group)
         width = min(self.queries.points.shape[1], data.points.shape[1])
         left, right = self.queries.points[own, :width], data.points[rows, :width]
-        if self.queries.reach[group] * data.reach[0] > EXACT_IN_DOUBLES:
-            left, right = left.astype(np.int64), right.astype(np.int64)
-        scores, ids = (left @ right.T).astype(np.int64), data.ids[rows]
+        if (reach := self.queries.reach[group] * data.reach[0]) > EXACT_IN_DOUBLES:
+            integers = np.int64 if reach <= EXACT_IN_LONGS else object
+            left, right = (side.astype(np.int64).astype(integers) for side in (left, right))
+        ids = data.ids[rows]
+        is_other = ids != self.queries.ids[own, None]
+        scores = ((left @ right.T) * is_other).astype(np.int64)
         self.pairs_scored += scores.size
 
-        contends = (scores >= self.scores[own, -1:]) & (ids != self.queries.ids[own, None])
+        contends = is_other & (scores >= self.scores[own, -1:])
         query, point = np.nonzero(contends)
         scores = np.concatenate([self.scores[own].ravel(), scores[query, point]])
         ids = np.concatenate([self.found[own].ravel(), ids[point]])

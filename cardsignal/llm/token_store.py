@@ -15,6 +15,7 @@ names it, so what a lost executor left half written is never read.
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
@@ -127,8 +128,9 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
 
 
 def _uri(spark: SparkSession, folder: str) -> str:
+    """The folder's full address, as PyArrow writes it."""
     system, location = files.locate(spark, folder)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub(r"^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def _header(dictionary: bytes) -> bytes:

@@ -37,8 +37,8 @@ def top_inner_products(
 
     A row whose id, vector or any component is null takes no part. A short vector continues with
     zeros. Repeated data rows are separate candidates; of queries that share an id, the least vector
-    is used. Other columns are ignored, and an empty side gives no rows. A vector so long that a
-    score could overflow is refused.
+    is used. Other columns are ignored, and an empty side gives no rows. A component beyond 2^52
+    or a score beyond 64 bits is refused rather than rounded.
     """
     if k < 1:
         raise ValueError("k must be positive")

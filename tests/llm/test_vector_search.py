@@ -74,11 +74,11 @@ def test_ties_copies_and_odd_rows(spark, numbers_per_block):
 
 
 def test_scores_beyond_doubles_stay_exact_and_few_rows_are_all_returned(spark):
-    data = [(1, [10**9, 1]), (2, [10**9, 2]), (3, [10**9, 3])]
+    data = [(1, [10**9, 1]), (2, [10**9, 2]), (3, [10**9, 3]), (4, [0, 10**12])]
     found = top_inner_products(vectors(spark, data), vectors(spark, data))
     assert in_order(found.collect()) == brute_force(data, data, 10)
     with pytest.raises(OverflowError):
-        build_tree(np.arange(1), np.array([[10**10]]))
+        build_tree(np.arange(1), np.array([[10**17]]))
 
 
 @pytest.mark.parametrize("queries, data", [([], []), ([], [(1, [1])]), ([(1, [1])], [])])
