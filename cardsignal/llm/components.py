@@ -1,36 +1,38 @@
 """Connected components of a graph that only the cluster can hold."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.llm.intermediates import Intermediates
 
+COMPONENT_SCHEMA = "node bigint, component bigint"
+
 
 def connected_components(store: Intermediates, links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for all but those smallest nodes.
 
-    ``links`` has two columns of nodes. Large-star and small-star steps alternate until the graph
-    is a set of stars (Kiveris et al., 2014), which takes a logarithmic number of rounds even on a
-    chain. Neighbours are only ever aggregated, so no task holds all those of one node.
+    ``links`` has two columns of nodes. Each batch of them is first contracted where it lies. Then
+    large-star and small-star steps alternate until the graph is a set of stars (Kiveris et al.,
+    2014), which takes few rounds even on a chain. Neighbours are only ever aggregated, so no task
+    holds all those of one node.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
-    edges = store.table(edges.where("node > component").distinct())
+    edges = store.table(links.mapInArrow(_as_stars, COMPONENT_SCHEMA))
     while not _are_stars(edges):
-        for step in (_small_star, _large_star):
-            # Stored, the least neighbours are a plain side of the join, whose skew Spark can split.
-            least = store.table(edges.groupBy("node").agg(F.min("component").alias("least")))
-            edges = store.table(step(edges, least))
+        edges = store.table(_large_star(_small_star(edges)))
     return edges
 
 
 def with_links(store: Intermediates, known: DataFrame, links: DataFrame) -> DataFrame:
     """The ``known`` components after adding ``links``. Each of them counts as a single node."""
+    if known.isEmpty():
+        return connected_components(store, links)
     for end in links.columns:
         links = _relabelled(links, end, known)
     moves = connected_components(store, links)
-    if known.isEmpty():
-        return moves
     return store.table(_relabelled(known, "component", moves).unionByName(moves))
 
 
@@ -40,15 +42,31 @@ def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFram
     return labelled.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
-def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of links with one link from every node to the least that it reaches."""
+    for batch in batches:
+        nodes, ends = np.unique([end.to_numpy() for end in batch.columns], return_inverse=True)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "component": nodes[root]}).filter(nodes[root] < nodes)
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    # Dealt out anew, they are a plain side of a join. Only then can Spark split that join's skew.
+    return edges.groupBy("node").agg(F.min("component").alias("least")).hint("rebalance")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its least neighbour."""
-    moved = edges.join(least.withColumnRenamed("node", "component"), "component", "left")
-    return moved.select("node", F.coalesce("least", "component").alias("component")).distinct()
+    return _relabelled(edges, "component", _least_neighbours(edges)).distinct()
 
 
-def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    moved = edges.join(least, "node")
+    moved = edges.join(_least_neighbours(edges), "node")
     return moved.selectExpr(
         "if(component = least, node, component) AS node", "least AS component"
     ).distinct()

@@ -24,7 +24,7 @@ from cardsignal.llm.arrays import (
     struct_column,
 )
 from cardsignal.llm.corpus import identified, texts_of, version_of
-from cardsignal.llm.intermediates import Intermediates
+from cardsignal.llm.intermediates import Intermediates, join_side
 from cardsignal.llm.suffixes import first_row_from, sort_suffixes
 from cardsignal.llm.words import AT_PUNCTUATION, split_words
 
@@ -83,7 +83,8 @@ def find_contamination(
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, unchanged, that have an id and no hit by ``find_contamination``."""
-    hit = find_contamination(docs, benchmark, window).where("n_hit > 0")
+    found = find_contamination(docs, benchmark, window)
+    hit = join_side(found.where("n_hit > 0").select("doc_id", "version"))
     same = [F.expr("docs.doc_id = hit.doc_id"), version_of("docs.text") == F.col("hit.version")]
     return identified(docs).alias("docs").join(hit.alias("hit"), same, "left_anti")
 

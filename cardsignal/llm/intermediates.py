@@ -4,7 +4,9 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardsignal.operators.lookup import Lookup
 from cardsignal.sources import files
 from cardsignal.sources.scratch import checkpoint, temporary_folder
 
@@ -21,6 +23,8 @@ WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 
+BROADCAST_FINDINGS = 1_000_000
+
 
 class Intermediates(ExitStack):
     """Stores the steps of one job, so that losing an executor never repeats a finished step.
@@ -42,6 +46,12 @@ class Intermediates(ExitStack):
             return checkpoint(rows)
 
 
+def join_side(findings: DataFrame) -> DataFrame:
+    """``findings`` stored and measured. If they are small, a join with them shuffles no text."""
+    measured = Lookup.of(findings, max_rows=BROADCAST_FINDINGS)
+    return F.broadcast(measured.table) if measured.is_small else measured.table
+
+
 @contextmanager
 def frugal_settings(spark: SparkSession) -> Iterator[None]:
     """Run the queries of a block with little disk and memory. No result depends on this."""

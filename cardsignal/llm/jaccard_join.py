@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsignal.llm.components import with_links
+from cardsignal.llm.components import COMPONENT_SCHEMA, with_links
 from cardsignal.llm.intermediates import Intermediates
 from cardsignal.llm.shingle_sets import overlap, overlap_bound, shingle_sets
 
@@ -68,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0
     with Intermediates() as store:
         join = _Join(store, docs, width, similarity)
         postings = join.postings.withColumn("in_main", F.lit(False))
-        components = _no_rows(docs, "node bigint, component bigint")
+        components = _no_rows(docs, COMPONENT_SCHEMA)
         n_open = float("inf")
         while True:
             faced = join.facing_pivots(postings)
@@ -168,8 +168,7 @@ class _Join:
         """Give each posting its shingle's ``pivot``: the entry with the fewest rarer shingles."""
         merit = F.expr("(NOT in_main, entry.rest / entry.size, -entry.doc_id)")
         pivots = postings.groupBy("shingle").agg(F.max_by("entry", merit).alias("pivot"))
-        faced = postings.select("shingle", "entry").join(self.store.table(pivots), "shingle")
-        return self.store.table(faced)
+        return postings.select("shingle", "entry").join(self.store.table(pivots), "shingle")
 
     def contested(self, postings: DataFrame) -> DataFrame:
         """The postings of the shingles that several components hold, and counts to tile them by.

@@ -11,6 +11,7 @@ from cardsignal.functions.names import quoted
 from cardsignal.llm.arrays import binary_column, ranges, regrouped
 from cardsignal.llm.best_fit import Placement, plan_best_fit
 from cardsignal.llm.corpus import texts_of
+from cardsignal.llm.intermediates import frugal_settings
 from cardsignal.llm.tokenizing import encoder_of, share_tokenizer
 from cardsignal.session import small_table
 from cardsignal.sources.scratch import checkpoint
@@ -63,7 +64,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``piece`` and ``length``; its other columns come along, unless they bear the two new names.
     """
     kept = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    pieces = checkpoint(pieces.select("length", F.struct(*map(quoted, kept)).alias("row")))
+    with frugal_settings(pieces.sparkSession):
+        pieces = checkpoint(pieces.select("length", F.struct(*map(quoted, kept)).alias("row")))
     counts = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     placements = plan_best_fit(counts, capacity)
     schema = ", ".join(f"{name} bigint" for name in Placement._fields)

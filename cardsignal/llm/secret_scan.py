@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.functions.names import quoted
 from cardsignal.llm.corpus import identified, texts_of, version_of
-from cardsignal.llm.intermediates import Intermediates
+from cardsignal.llm.intermediates import Intermediates, join_side
 from cardsignal.llm.randomness import keep_random, with_p_values
 
 ASSIGN, ACCESS, HEX, RANDOM = "assign", "access", "hex", "random"
@@ -70,7 +70,7 @@ def redact_secrets(
         F.expr("reach IS NULL OR reach < start"),
         F.struct(F.coalesce("reach", F.lit(0)).alias("start"), F.col("start").alias("end")),
     )
-    cuts = (
+    cuts = join_side(
         _find_spans(docs, false_discovery_rate)
         .withColumn("reach", reach)
         .groupBy(*DOCUMENT)

@@ -66,11 +66,12 @@ def test_the_suffix_filter_never_underestimates(left, right):
     assert bounds == sorted(bounds, reverse=True) and bounds[-1] == len(left & right)
 
 
-def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark, partitions):
     chain = random.Random(0).sample(range(100), 24)
     links = [*zip(chain, chain[1:], strict=False), *((900, n) for n in range(200, 500)), (7, 7)]
     with Intermediates() as store:
-        table = small_table(spark, links, "a bigint, b bigint")
+        table = small_table(spark, links, "a bigint, b bigint").repartition(partitions)
         found = connected_components(store, table).collect()
     assert dict(found) == {n: low for n, low in smallest_reachable(links).items() if n != low}
 
