@@ -98,7 +98,7 @@ FULL = Budget()
 # A few long steps instead of thousands of short ones: results in seconds, for a first look.
 QUICK = Budget(
     boosting={"learning_rate": 0.5, "max_iterations": 5, "patience": 2},
-    network={"learning_rate": 0.002, "batch_size": 64, "max_iterations": 12, "patience": 4},
+    network={"learning_rate": 0.002, "batch_size": 32, "max_iterations": 12, "patience": 4},
     forest=Forest(trees=10),
     null_runs=3,
     trials=3,
