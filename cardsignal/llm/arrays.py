@@ -1,5 +1,6 @@
 """Moving between Arrow columns and flat NumPy arrays, so that tasks never loop over rows."""
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,7 +17,11 @@ def regrouped(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end with the row at which ``column`` fills ``batch_bytes``."""
     held, room = [], batch_bytes
-    for batch in batches:
+    for number, batch in enumerate(batches):
+        if number == 0:
+            # Array code hardly ever wakes the collector, so an earlier job's data may linger.
+            gc.collect()
+            release_memory()
         filled = bounds_of(pc.binary_length(batch[column]).to_numpy() + ROW_BYTES)
         first = 0
         while first < batch.num_rows:

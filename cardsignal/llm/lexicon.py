@@ -70,7 +70,11 @@ def edits_to_lexicon(words: pa.Array, lexicon: Trie) -> np.ndarray:
     places: dict[str, np.ndarray] = {}
     edits = np.full(len(words), NO_MATCH)
 
-    def walk(node: Trie, alive: np.ndarray, states: list, swaps: list) -> None:
+    at_start = [np.full(len(words), (2 << used) - 1, np.uint32) for used in range(NO_MATCH)]
+    no_swaps = [np.zeros(len(words), np.uint32)] * MAX_EDITS
+    waiting = [(lexicon, np.arange(len(words)), at_start, no_swaps)]
+    while waiting:
+        node, alive, states, swaps = waiting.pop()
         if node.is_stem:
             edits[alive[(states[0] & ~final[alive]) != 0]] = 0
         if node.term_edits is not None:
@@ -83,10 +87,8 @@ def edits_to_lexicon(words: pa.Array, lexicon: Trie) -> np.ndarray:
                 places[letter] = bits.view("<u4").ravel()
             moved, begun = _step(states[: branch.budget + 1], swaps, places[letter][alive])
             if len(lives := np.flatnonzero(moved[-1])):
-                walk(branch, alive[lives], [s[lives] for s in moved], [s[lives] for s in begun])
-
-    at_start = [np.full(len(words), (2 << used) - 1, np.uint32) for used in range(NO_MATCH)]
-    walk(lexicon, np.arange(len(words)), at_start, [np.zeros(len(words), np.uint32)] * MAX_EDITS)
+                moved, begun = ([state[lives] for state in some] for some in (moved, begun))
+                waiting.append((branch, alive[lives], moved, begun))
     return edits
 
 

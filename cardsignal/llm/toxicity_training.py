@@ -24,6 +24,8 @@ from cardsignal.llm.toxicity import (
 from cardsignal.llm.words import AT_PUNCTUATION, fingerprints, shingles, split_words
 
 STEM_LENGTHS = range(3, 9)
+# Every word is counted with all its stems, so less text is taken at a time.
+COUNTED_BYTES = 1 << 20
 
 # What a word or stem must show among the examples to be considered for the lexicon.
 MIN_TOXIC_TEXTS = 2
@@ -101,7 +103,7 @@ def _term_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
 
 
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in regrouped(batches):
+    for batch in regrouped(batches, batch_bytes=COUNTED_BYTES):
         terms, text, term, uses = _term_uses(batch["text"])
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
         weights = {
@@ -165,7 +167,7 @@ def _candidate_uses(examples: DataFrame, candidates: list[str]) -> tuple[np.ndar
     """Example, candidate and count, for the first ``CANDIDATES_PER_TEXT`` that each one uses."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in regrouped(batches):
+        for batch in regrouped(batches, batch_bytes=COUNTED_BYTES):
             terms, text, term, uses = _term_uses(batch["text"])
             term = pc.index_in(terms, pa.array(candidates)).fill_null(-1).to_numpy()[term]
             found = np.flatnonzero(term >= 0)
