@@ -168,7 +168,9 @@ class _Join:
         """Give each posting its shingle's ``pivot``: the entry with the fewest rarer shingles."""
         merit = F.expr("(NOT in_main, entry.rest / entry.size, -entry.doc_id)")
         pivots = postings.groupBy("shingle").agg(F.max_by("entry", merit).alias("pivot"))
-        return postings.select("shingle", "entry").join(self.store.table(pivots), "shingle")
+        # The join ends a step. Spark would not split its skew if a grouping by shingle followed.
+        faced = postings.select("shingle", "entry").join(self.store.table(pivots), "shingle")
+        return self.store.table(faced)
 
     def contested(self, postings: DataFrame) -> DataFrame:
         """The postings of the shingles that several components hold, and counts to tile them by.
