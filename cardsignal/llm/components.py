@@ -4,10 +4,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsignal.llm.intermediates import Intermediates
+from cardsignal.llm.intermediates import Intermediates, join_side
 
 COMPONENT_SCHEMA = "node bigint, component bigint"
 
@@ -20,7 +20,7 @@ def connected_components(store: Intermediates, links: DataFrame) -> DataFrame:
     2014), which takes few rounds even on a chain. Neighbours are only ever aggregated, so no task
     holds all those of one node.
     """
-    edges = store.table(links.mapInArrow(_as_stars, COMPONENT_SCHEMA))
+    edges = store.table(links.mapInArrow(as_stars, COMPONENT_SCHEMA))
     while not _are_stars(edges):
         edges = store.table(_large_star(_small_star(edges)))
     return edges
@@ -36,13 +36,29 @@ def with_links(store: Intermediates, known: DataFrame, links: DataFrame) -> Data
     return store.table(_relabelled(known, "component", moves).unionByName(moves))
 
 
+def first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``component_id`` in ``groups``, which has a row for each of them.
+
+    It is the row with that id and, if there are several, the least text. Only such repeated ids
+    need their texts compared, so only theirs are shuffled for it.
+    """
+    firsts = join_side(groups.where("doc_id = component_id").groupBy("doc_id").count())
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    kept = rows.join(firsts.where("count = 1"), "doc_id", "left_semi")
+    if not (repeated := firsts.where("count > 1")).isEmpty():
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        rivals = rows.join(repeated, "doc_id", "left_semi").withColumn("place", place)
+        kept = kept.union(rivals.where("place = 1").drop("place"))
+    return kept.select("row.*")
+
+
 def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """``rows`` with the component of each node in ``column`` in place of that node."""
     labelled = rows.join(components.toDF(column, "label"), column, "left")
     return labelled.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
-def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of links with one link from every node to the least that it reaches."""
     for batch in batches:
         nodes, ends = np.unique([end.to_numpy() for end in batch.columns], return_inverse=True)

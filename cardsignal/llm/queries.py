@@ -15,6 +15,7 @@ from cardsignal.llm.decontamination import find_contamination
 from cardsignal.llm.jaccard_join import near_duplicate_groups
 from cardsignal.llm.packing import cut_pieces, pack_pieces
 from cardsignal.llm.secret_scan import ACCESS, ASSIGN, HEX, RANDOM, scan_secrets
+from cardsignal.llm.simhash import simhash_groups
 from cardsignal.llm.substring_dedup import remove_repeated_substrings
 from cardsignal.llm.token_store import read_token_store, write_token_store
 from cardsignal.llm.tokenizing import tokenizer_file
@@ -229,5 +230,11 @@ NEAR_DUPLICATES_SQL = rf"""
 """
 
 
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group within three bits."""
+    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"), 3, 3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
