@@ -61,9 +61,9 @@ def stack_selected(
 def stack_discovered(
     cards: DataFrame, runs_dir: str, output_dir: str, kind: str = DEFAULT_BLEND
 ) -> Stack:
-    """Blend every finished run that lies at any depth under ``runs_dir``."""
+    """Blend every finished, undamaged run that lies at any depth under ``runs_dir``."""
     predictions = scan_runs(cards.sparkSession, runs_dir)
-    return _stack(cards, predictions, _finished_runs(predictions), output_dir, kind)
+    return _stack(cards, predictions, finished_runs(predictions), output_dir, kind)
 
 
 def stack_greedy(
@@ -73,7 +73,7 @@ def stack_greedy(
 
     The choice is always judged by the Bayesian blend; ``kind`` is that of the final one.
     """
-    candidates = _finished_runs(predictions)
+    candidates = finished_runs(predictions)
     train, _test = split_labeled(cards.select("card_id", "target"))
     lined_up = line_up(assign_folds(train, "card_id"), predictions, candidates)
     stored = checkpoint(lined_up.selectExpr("fold", "target AS label", "predictions"))
@@ -89,7 +89,8 @@ def stack_greedy(
     return _stack(cards, predictions, members, output_dir, kind), choices
 
 
-def _finished_runs(predictions: DataFrame) -> list[str]:
+def finished_runs(predictions: DataFrame) -> list[str]:
+    """The runs that have rows in both splits. There must be at least one."""
     found = splits_per_run(predictions)
     finished = [run for run, splits in found.items() if splits >= set(SPLITS)]
     if skipped := sorted(set(found) - set(finished)):

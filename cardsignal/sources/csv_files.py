@@ -1,87 +1,105 @@
-"""Headed CSV in one dialect (RFC 4180), so that what is written reads back unchanged."""
+"""Headed CSV in one dialect (RFC 4180), so that what is written reads back unchanged.
+
+A first pass over the text finds each file's header, and the files in which a quote stays open at
+the end of a line. In all others a line is a record. In those, a running count of quotes tells which
+lines belong together. Either way a large file is split among tasks, and every record is checked.
+"""
 
 import csv
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from cardsignal.functions.names import named, quoted
-from cardsignal.session import side_by_side
+from cardsignal.functions.names import aliased
+from cardsignal.operators.lookup import Lookup
+from cardsignal.operators.ranking import running_total
 from cardsignal.sources import files
+from cardsignal.sources.scratch import checkpoint
 
-# Left in a folder whose values hold line breaks, since its files must be read in one piece each.
-LINE_BREAKS_MARKER = "_LINE_BREAKS"
+MAX_RECORD_BYTES = 64 << 20
 
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_VALUES = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {"header": "true", **_VALUES}
 # An empty field is null and "" is empty text. Spark keeps them apart only if null has a name.
-_NO_TEXT = "\uffff"
+_NO_TEXT = {"nullValue": "￿"}
+# Spark counts a record's fields only if it parses all of them.
+_COUNTING = {"columnNameOfCorruptRecord": "misfit", "columnPruning": "false", **_NO_TEXT}
+
+# A field is quoted if it starts with a quote. A text is closed if all such quotes end in it.
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_CLOSED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 class _Layout(NamedTuple):
     header: tuple[str, ...]
-    has_line_breaks: bool
+    has_open_quotes: bool = False
 
 
 def scan_csv(
+    spark: SparkSession, paths: Sequence[str], schema: str, rename: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read the declared columns of files or folders by their headers' names, then rename them.
+
+    Files may differ in the order of their columns and in extra ones. A file that lacks a declared
+    column is refused at once, and one with a malformed record when that record is read.
+    """
+    rows = refusing_malformed(scan_records(spark, paths, schema, require_columns=True))
+    return rows.drop("_file").withColumnsRenamed(dict(rename or {}))
+
+
+def scan_records(
     spark: SparkSession,
     paths: Sequence[str],
     schema: str,
-    rename: Mapping[str, str] | None = None,
-    line_breaks_in_values: bool = False,
-    alongside: Sequence[str] = (),
+    require_columns: bool = False,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """Read the declared columns of files or folders by their header's names, then rename them.
+    """A row for every record, sound or not: the declared columns and the ``_file`` it is from.
 
-    Paths may differ in the order of their columns and in extra ones, but the files of one folder
-    must agree. A file that lacks a declared column or holds a malformed value is refused. A large
-    file is split among tasks, unless it may have ``line_breaks_in_values``. ``alongside`` names
-    columns that come from a file's place rather than its content, such as ``_metadata.file_path``.
+    A malformed record also has its ``_problem`` and its text as ``_record``. It has more or fewer
+    fields than its header, a value that its type cannot hold, or a quote that does not close within
+    ``max_record_bytes``; of such a record only the first line is kept. Unless ``require_columns``
+    refuses it, a file that lacks a declared column has only malformed records. Blank lines are no
+    records.
     """
-    declared = StructType.fromDDL(schema)
-    layouts = side_by_side(spark, lambda path: _layout_of(spark, path), paths)
-    alike = defaultdict(list)
-    for path, layout in zip(paths, layouts, strict=True):
-        header = layout.header or tuple(declared.names)
-        if lacking := [name for name in declared.names if name not in header]:
-            raise ValueError(f"{path} lacks {', '.join(lacking)}")
-        alike[_Layout(header, layout.has_line_breaks or line_breaks_in_values)].append(path)
-
-    def scan(layout: _Layout) -> DataFrame:
-        fields = [
-            declared[name] if name in declared.names else StructField(name, StringType())
-            for name in layout.header
-        ]
-        reader = csv_reader(spark, StructType(fields)).option("multiLine", layout.has_line_breaks)
-        rows = reader.csv([files.literal(path) for path in alike[layout]])
-        return rows.select(*map(quoted, declared.names), *alongside)
-
-    return reduce(DataFrame.union, map(scan, alike)).withColumnsRenamed(dict(rename or {}))
+    declared, scans = StructType.fromDDL(schema), []
+    layouts = _survey(spark, paths) or {_Layout(tuple(declared.names)): paths}
+    for layout, own in layouts.items():
+        lacking = [name for name in declared.names if name not in layout.header]
+        if lacking and require_columns:
+            raise ValueError(f"{own[0]} lacks {', '.join(lacking)}")
+        chosen = [files.literal(path) for path in (own if len(layouts) > 1 else paths)]
+        if layout.has_open_quotes:
+            fields = _fields_of(_joined_lines(spark, chosen, max_record_bytes), len(layout.header))
+        else:
+            fields = _fields_of_lines(spark, chosen, len(layout.header))
+        scans.append(_judged(fields, layout.header, declared))
+    return reduce(DataFrame.union, scans)
+
+
+def refusing_malformed(records: DataFrame) -> DataFrame:
+    """The rows of ``scan_records``. Reading a malformed one fails, naming it and its file."""
+    complaint = F.expr("printf('%s has a record with %s: %s', _file, _problem, left(_record, 200))")
+    is_sound = F.assert_true(F.col("_problem").isNull(), complaint).isNull()
+    return records.where(is_sound).drop("_problem", "_record")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write or replace a folder that ``scan_csv`` reads back, whatever its values hold."""
-    texts = [named(name) for name, kind in rows.dtypes if kind == "string"]
-    seen = Observation()
-    broken = F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("rows")
-    csv_writer(rows.observe(seen, broken)).save(path, mode="overwrite")
-    if seen.get["rows"]:
-        files.write_json(rows.sparkSession, f"{path}/{LINE_BREAKS_MARKER}", seen.get)
+    csv_writer(rows).save(path, mode="overwrite")
 
 
 def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
     """A reader of files whose headers are exactly those of ``schema``."""
-    strict = {"nullValue": _NO_TEXT, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **strict)
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**_DIALECT, **_NO_TEXT, **strict)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -89,8 +107,109 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT)
 
 
-def _layout_of(spark: SparkSession, path: str) -> _Layout:
-    """The layout of a file, or of the first file of a folder. Empty files have no header."""
-    lines = (files.first_line(spark, file) for file in files.data_files(spark, path))
-    header = next(csv.reader([next(filter(None, lines), "")]), [])
-    return _Layout(tuple(header), files.exists(spark, f"{path}/{LINE_BREAKS_MARKER}"))
+def csv_record(*fields: Column | str) -> Column:
+    """The ``fields`` as one record of that dialect."""
+    return F.to_csv(F.struct(*fields), _VALUES)
+
+
+def _survey(spark: SparkSession, paths: Sequence[str]) -> dict[_Layout, list[str]]:
+    """The files that are not blank, by layout. One of those that start alike is opened here."""
+    lines = spark.read.text([files.literal(path) for path in paths]).where("trim(value) <> ''")
+    start = F.first(F.expr("if(_metadata.file_block_start = 0, xxhash64(value), NULL)"), True)
+    per_file = lines.groupBy("_metadata.file_path").agg(start, F.bool_or(_is_open("value")))
+    headers, layouts = {}, defaultdict(list)
+    for uri, first_line, has_open_quotes in sorted(per_file.collect()):
+        if first_line not in headers:
+            headers[first_line] = _header_of(spark, unquote(uri))
+        layouts[_Layout(headers[first_line], has_open_quotes)].append(unquote(uri))
+    return layouts
+
+
+def _header_of(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The names in a file's first record; a single empty one if that record cannot be read."""
+    with closing(files.lines(spark, file)) as lines:
+        try:
+            return tuple(next(csv.reader(line for line in lines if line.strip(" \n"))))
+        except csv.Error:
+            return ("",)
+
+
+def _is_open(text: str) -> Column:
+    return F.col(text).contains('"') & ~F.col(text).rlike(_CLOSED)
+
+
+def _field_schema(width: int) -> str:
+    """Every field as text, by its place. ``misfit`` gets a record whose fields are not so many."""
+    return ", ".join([*(f"field_{place} string" for place in range(width)), "misfit string"])
+
+
+def _fields_of_lines(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    fields = spark.read.schema(_field_schema(width)).options(**_DIALECT, **_COUNTING).csv(paths)
+    return fields.selectExpr("*", "_metadata.file_path AS _file", "string(NULL) AS unclosed")
+
+
+def _fields_of(records: DataFrame, width: int) -> DataFrame:
+    parsed = F.from_csv("text", _field_schema(width), _VALUES | _COUNTING).alias("fields")
+    unclosed = F.when(_is_open("text"), F.col("text")).alias("unclosed")
+    # Spark may check a record before it drops the header, so that must hold nothing unreadable.
+    values = (F.expr(f"if(is_first, NULL, fields.field_{at}) AS field_{at}") for at in range(width))
+    fields = records.select("*", parsed).select(*values, "fields.misfit", unclosed, "*")
+    # A first record that is not just the header has swallowed others, and must not go unnoticed.
+    return fields.where("is_first IS NULL OR coalesce(misfit, unclosed) IS NOT NULL")
+
+
+def _joined_lines(spark: SparkSession, paths: list[str], max_bytes: int) -> DataFrame:
+    """The ``text`` of every record, and whether it ``is_first`` in its ``_file``.
+
+    A line with an odd number of quotes is a turn, and a record runs from one turn to the next.
+    """
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "value AS text",
+        "_metadata.file_path AS _file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        """regexp_count(value, '"') % 2 AS turns""",
+    )
+    counted = running_total(lines, F.col("turns"), [F.col("place")], ["_file"])
+    number = "if(turns = 1 OR running_total % 2 = 1, (running_total + 1) div 2, NULL) AS number"
+    lines = checkpoint(counted.selectExpr(*lines.columns, number))
+
+    extents = lines.where("number IS NOT NULL").groupBy("_file", "number")
+    is_endless = F.expr(f"sum(turns) = 1 OR sum(octet_length(text) + 1) > {max_bytes}")
+    endless = extents.agg(F.when(is_endless, F.min("place")).alias("only")).dropna()
+    joined = (
+        Lookup.of(endless)
+        .attach_to(lines.where("number IS NOT NULL"), ["_file", "number"])
+        .where("place = coalesce(only, place)")
+        .groupBy("_file", "number")
+        .agg(F.expr("sort_array(collect_list(struct(place, text))) AS lines"))
+        .selectExpr("array_join(lines.text, char(10)) AS text", "_file", "lines[0].place AS place")
+    )
+    is_filled = F.col("text").rlike(r"[^ \r]")
+    records = lines.where("number IS NULL").where(is_filled).select(joined.columns).union(joined)
+    firsts = lines.where(is_filled).groupBy("_file").agg(F.min("place").alias("place"))
+    return (
+        Lookup.of(firsts.withColumn("is_first", F.lit(True)))
+        .attach_to(records, ["_file", "place"])
+        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    )
+
+
+def _judged(fields: DataFrame, header: Sequence[str], declared: StructType) -> DataFrame:
+    """The columns of ``scan_records`` from the fields of records that have the same ``header``."""
+    texts, values = [F.col(f"field_{place}") for place in range(len(header))], {}
+    problem = F.when(F.col("unclosed").isNotNull(), "a quote that never closes")
+    problem = problem.when(F.col("misfit").isNotNull(), f"other than {len(header)} fields")
+    for column in declared:
+        if column.name not in header:
+            values[column.name] = F.lit(None).cast(column.dataType)
+            problem = problem.when(F.lit(True), f"no {column.name}")
+        elif column.dataType == StringType():
+            values[column.name] = texts[header.index(column.name)]
+        else:
+            text = texts[header.index(column.name)]
+            values[column.name] = text.try_cast(column.dataType)
+            is_unreadable = (text != "") & values[column.name].isNull()
+            problem = problem.when(is_unreadable, f"an unreadable {column.name}")
+    record = F.when(problem.isNotNull(), F.coalesce("unclosed", "misfit", csv_record(*texts)))
+    findings = {"_file": F.col("_file"), "_problem": problem, "_record": record}
+    return fields.select(aliased(values | findings))

@@ -49,15 +49,6 @@ def entries(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in listed)
 
 
-def data_files(spark: SparkSession, path: str) -> Iterator[str]:
-    """The files that Spark would read at ``path``, found only as they are asked for."""
-    system, location = locate(spark, path)
-    for status in system.listStatus(location):
-        found = status.getPath().toString()
-        if not found.rsplit("/", 1)[-1].startswith(("_", ".")):
-            yield from data_files(spark, found) if status.isDirectory() else [found]
-
-
 def literal(path: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -90,16 +81,17 @@ def commit_json(spark: SparkSession, path: str, document: Any) -> None:
         raise FileExistsError(f"another writer has already created {path}")
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, which may be compressed; empty if the file is."""
+def lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines of a UTF-8 file, which may be compressed, read only as they are asked for."""
     system, location = locate(spark, path)
     java, hadoop = spark._jvm.java.io, spark._jvm.org.apache.hadoop
     codecs = hadoop.io.compress.CompressionCodecFactory(system.getConf())
     stream, codec = system.open(location), codecs.getCodec(location)
     try:
         stream = codec.createInputStream(stream) if codec else stream
-        line = java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine()
-        return (line or "").removeprefix("\ufeff")
+        reader = java.BufferedReader(java.InputStreamReader(stream, "UTF-8"))
+        while (line := reader.readLine()) is not None:
+            yield line.removeprefix("\ufeff") + "\n"
     finally:
         stream.close()
 

@@ -26,12 +26,17 @@ from cardsignal.operators.metrics import metric
 from cardsignal.operators.predictions import SPLITS, scored_rows
 from cardsignal.session import side_by_side, small_table
 from cardsignal.sources import files
-from cardsignal.sources.csv_files import scan_csv, write_csv
+from cardsignal.sources.csv_files import refusing_malformed, scan_records, write_csv
 from cardsignal.sources.scratch import temporary_table
 
 PREDICTION_FILE_SCHEMA = "card_id string, target double"
+PREDICTION_COLUMNS = ("run", "split", "card_id", "prediction")
 LISTINGS_AT_ONCE = 16
 
+_RECORD_SCHEMA = (
+    "card_id string, prediction double, _file string, _problem string, _record string, "
+    "run string, split string"
+)
 _SPLIT_FILES = {f"{split}.csv" for split in SPLITS}
 _UNCOMMITTED = "_temporary"
 _OWNER_FILE = "_run.json"
@@ -76,10 +81,10 @@ def find_runs(spark: SparkSession, root: str) -> RunListing:
 def scan_runs(spark: SparkSession, root: str, runs: Sequence[str] | None = None) -> DataFrame:
     """Read run folders in one scan, as ``run``, ``split``, ``card_id`` and ``prediction``.
 
-    Named ``runs`` must all be finished. Without names, every finished run is read and the
-    others are reported in the log.
+    Named ``runs`` must all be finished and free of malformed records. Without names, every such run
+    is read, and the others are reported in the log and contribute no row at all.
     """
-    if runs is None:
+    if is_search := runs is None:
         runs, skipped = find_runs(spark, root)
         if skipped:
             logger.warning("skipping unfinished runs: %s", ", ".join(skipped))
@@ -88,20 +93,39 @@ def scan_runs(spark: SparkSession, root: str, runs: Sequence[str] | None = None)
         missing = [run for run, state in zip(runs, states, strict=True) if state != _FINISHED]
         if missing:
             raise ValueError(f"no such finished runs under {root}: {', '.join(missing)}")
-    return read_run_files(spark, root, runs)
+    records = read_run_records(spark, root, runs)
+    malformed = records.where("_problem IS NOT NULL").groupBy("run", "_file").count()
+    if damage := sorted(malformed.collect()):
+        findings = ", ".join(f"{run} ({count} malformed in {file})" for run, file, count in damage)
+        if not is_search:
+            raise ValueError(f"damaged runs: {findings}")
+        logger.warning("skipping damaged runs: %s", findings)
+        records = records.where(~F.col("run").isin([row.run for row in damage]))
+    return records.select(*PREDICTION_COLUMNS)
 
 
 def read_run_files(spark: SparkSession, root: str, runs: Iterable[str]) -> DataFrame:
-    """Like ``scan_runs``, but read whichever files the named runs have."""
-    expected = sorted({f"{root}/{run}/{name}" for run in runs for name in _SPLIT_FILES})
-    paths = [path for path in expected if files.exists(spark, path)]
+    """Like ``scan_runs``, but read whichever files the named runs have, and refuse damaged ones."""
+    records = read_run_records(spark, root, runs, require_columns=True)
+    return refusing_malformed(records).select(*PREDICTION_COLUMNS)
+
+
+def read_run_records(
+    spark: SparkSession, root: str, runs: Iterable[str], require_columns: bool = False
+) -> DataFrame:
+    """What ``scan_records`` finds in the files of the named runs, with ``run`` and ``split``."""
+    paths = list(split_files(spark, root, runs).values())
     if not paths:
-        return small_table(spark, [], "run string, split string, card_id string, prediction double")
-    rename = {"target": "prediction"}
-    rows = scan_csv(spark, paths, PREDICTION_FILE_SCHEMA, rename, alongside=["_metadata.file_path"])
-    origins = Lookup.of(_file_origins(spark, root, paths))
-    tagged = origins.attach_to(rows, ["file_path"])
-    return tagged.select("run", "split", "card_id", "prediction")
+        return small_table(spark, [], _RECORD_SCHEMA)
+    records = scan_records(spark, paths, PREDICTION_FILE_SCHEMA, require_columns)
+    tagged = Lookup.of(_file_origins(spark, root, paths)).attach_to(records, ["_file"])
+    return tagged.withColumnRenamed("target", "prediction")
+
+
+def split_files(spark: SparkSession, root: str, runs: Iterable[str]) -> dict[tuple[str, str], str]:
+    """The prediction files that the named runs have, by run and split."""
+    paths = {(run, split): f"{root}/{run}/{split}.csv" for run, split in product(runs, SPLITS)}
+    return {key: path for key, path in sorted(paths.items()) if files.exists(spark, path)}
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -178,14 +202,14 @@ def _state_of(spark: SparkSession, root: str, folder: str) -> str:
 
 
 def _file_origins(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """The ``run`` and ``split`` of every ``file_path``, worked out per file rather than per row."""
+    """The ``run`` and ``split`` of every ``_file``, worked out per file rather than per row."""
     listing = spark.read.format("binaryFile").load([files.literal(path) for path in paths])
     # Spark reports a file as an encoded URI, in which a plus sign stands for itself.
     path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     start = rf"(?s)^[\w.+-]+:(?://[^/]*)?{re.escape(files.absolute(spark, root))}/"
     layout = start + rf"(.+?)/({'|'.join(SPLITS)})\.csv(?:/[^/]+)?$"
     return listing.select(
-        "_metadata.file_path",
+        F.col("_metadata.file_path").alias("_file"),
         F.regexp_extract(path, layout, 1).alias("run"),
         F.regexp_extract(path, layout, 2).alias("split"),
     )

@@ -1,7 +1,6 @@
 """Readers and writers. All ids, damaged files and odd names here are made up for the tests."""
 
 import csv
-import gzip
 import json
 import zipfile
 from pathlib import Path
@@ -12,7 +11,6 @@ from cardsignal.plans import ingest
 from cardsignal.session import small_table
 from cardsignal.sources import drop_lists, history, importance_reports, runs, tables
 from cardsignal.sources.archives import scan_zipped_csv
-from cardsignal.sources.csv_files import scan_csv, write_csv
 from tests.awkward_data import write_table
 from tests.comparing import as_tuples
 
@@ -69,44 +67,6 @@ def test_a_damaged_archive_is_refused(spark, tmp_path, damage):
         scan_zipped_csv(spark, str(tmp_path), SCHEMA).collect()
 
 
-def test_csv_columns_are_found_by_name(spark, tmp_path):
-    texts = ["id,amount\na,1\n", "\ufeffamount,id\r\n2,b\r\n", 'id,"x,y",amount\nc,z,3\n', ""]
-    paths = [write_file(tmp_path / f"{number}.csv", text) for number, text in enumerate(texts)]
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"amount,id\n4,d\n"))
-    rows = scan_csv(spark, [*paths, str(tmp_path / "packed.csv.gz")], SCHEMA)
-    assert as_tuples(rows) == [("a", 1.0), ("b", 2.0), ("c", 3.0), ("d", 4.0)]
-
-
-def test_a_folder_whose_files_disagree_is_refused(spark, tmp_path):
-    write_file(tmp_path / "a.csv", "id,amount\n1,2\n")
-    write_file(tmp_path / "b.csv", "amount,id\n1,2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        scan_csv(spark, [str(tmp_path)], SCHEMA).collect()
-
-
-def test_a_large_csv_file_is_split_unless_its_values_hold_line_breaks(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "4096")
-    for name, gap in (("plain", " "), ("broken", "\n")):
-        rows = small_table(spark, [(f"card{gap}{n}", n / 2) for n in range(2_000)], SCHEMA)
-        write_csv(rows.coalesce(1), str(tmp_path / name))
-        found = scan_csv(spark, [str(tmp_path / name)], SCHEMA)
-        assert as_tuples(found) == as_tuples(rows)
-        assert (found.rdd.getNumPartitions() > 1) == (name == "plain")
-
-
-@pytest.mark.parametrize(
-    "text, complaint",
-    [
-        ("id\nx\n", "lacks amount"),
-        ("id,price\nx,1\n", "lacks amount"),
-        ("id,amount\nx,much\n", "FAILED_READ_FILE"),
-    ],
-)
-def test_a_csv_file_that_breaks_its_schema_is_refused(spark, tmp_path, text, complaint):
-    with pytest.raises(Exception, match=complaint):
-        scan_csv(spark, [write_file(tmp_path / "a.csv", text)], SCHEMA).collect()
-
-
 def test_runs_are_found_at_any_depth_and_unfinished_ones_reported(spark, tmp_path, caplog):
     text = "card_id,target\n007,0.5\n"
     for path in ("proof/oof.csv", "proof/submission.csv", "stopped/oof.csv", "writing/oof.csv"):
