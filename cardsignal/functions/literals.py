@@ -24,8 +24,8 @@ def literal_sql(value: str | float | date | None) -> str:
 
 
 def array_sql(values: Iterable, element_type: str) -> str:
-    """SQL for a constant array of finite numbers, or of arrays of them.
+    """SQL for a constant array of numbers, or of arrays of them.
 
     Spark folds it into one literal, so its length adds nothing to planning or generated code.
     """
-    return f"from_json('{json.dumps(list(values), allow_nan=False)}', 'array<{element_type}>')"
+    return f"from_json('{json.dumps(list(values))}', 'array<{element_type}>')"

@@ -1,26 +1,24 @@
 """Quantile bins for tree inputs.
 
 Trees only compare values, so a bin number serves as well as the value. Binning once shrinks the
-training set to a byte per input and spares every tree the search for quantiles.
+training set to a byte or two per input and spares every tree the search for quantiles.
 
-Values are first rounded to 13 significant bits. Their exact counts then fit in a bounded table,
-so the bins do not depend on how the cards are partitioned, nor on the last bits of a sum.
+Edges are the values at exact ranks. Bin numbers therefore do not depend on how the cards are laid
+out, and no shift, scaling or other increasing change of an input alters them.
 """
 
 import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import array_sql
 from cardsignal.models.validation import gather_inputs
+from cardsignal.operators.distributions import MAX_PIVOTS, exact_quantiles
 
 MAX_BINS = 32
-SIGNIFICANT_BITS = 13
-# Smaller values are what is left when sums cancel, and count as zero.
-NOISE_FLOOR = 1e-9
 
 Edges = list[list[float]]
 
@@ -31,11 +29,20 @@ def bin_inputs(cards: DataFrame, names: Sequence[str], max_bins: int = MAX_BINS)
 
 
 def find_edges(cards: DataFrame, names: Sequence[str], max_bins: int = MAX_BINS) -> Edges:
-    """For each input, the values at which a new bin starts among the cards with a ``label``."""
-    if not 4 <= max_bins <= 128:
-        raise ValueError("max_bins must lie within 4 to 128")
-    quantiles = _quantiles(gather_inputs(cards.where("label IS NOT NULL"), names), max_bins - 1)
-    return [_edges(sorted(quantiles.get(position, []))) for position in range(len(names))]
+    """For each input, the values at which a bin ends among the cards with a ``label``.
+
+    One bin is kept for missing values. A value frequent enough to be several quantiles gets a bin
+    of its own, so that the few values beside it can still be told from it.
+    """
+    if not 4 <= max_bins <= MAX_PIVOTS:
+        raise ValueError(f"max_bins must lie within 4 to {MAX_PIVOTS}")
+    labelled = gather_inputs(cards.where("label IS NOT NULL"), names)
+    edges = []
+    for quantiles in values_by_position(exact_quantiles(labelled, max_bins - 1), len(names)):
+        repeats = Counter(quantiles)
+        below = [math.nextafter(value, -math.inf) for value in repeats if repeats[value] > 1]
+        edges.append(sorted([*repeats, *below]))
+    return edges
 
 
 def apply_bins(cards: DataFrame, names: Sequence[str], edges: Edges) -> DataFrame:
@@ -43,55 +50,25 @@ def apply_bins(cards: DataFrame, names: Sequence[str], edges: Edges) -> DataFram
 
     Bin 0 holds the missing values, so a tree can set them apart.
     """
+    return gather_inputs(cards, names).withColumn("inputs", bin_numbers(edges, 1, missing="0"))
+
+
+def bin_numbers(edges: Edges, first: int = 0, missing: str = "NULL") -> Column:
+    """For each of a card's ``inputs``, ``first`` plus the number of its ``edges`` below it."""
     most_edges = max(map(len, edges))
-    # A binary search for the number of edges that a value reaches. Unlike a Bucketizer, it is one
-    # expression for any number of inputs.
+    # A binary search. Unlike a Bucketizer, it is one expression for any number of inputs.
     steps = array_sql((2**power for power in reversed(range(most_edges.bit_length()))), "int")
-    next_edge = f"get({array_sql(edges, 'array<double>')}[position], reached + step - 1)"
-    advance = f"(reached, step) -> if(value >= {next_edge}, reached + step, reached)"
-    number = f"tinyint(if(value IS NULL, 0, 1 + aggregate({steps}, 0, {advance})))"
-    rounded = f"transform(inputs, value -> {_rounded('value')})"
-    binned = F.expr(f"transform({rounded}, (value, position) -> {number})")
-    return gather_inputs(cards, names).withColumn("inputs", binned)
-
-
-def _rounded(value: str) -> str:
-    """SQL that rounds a double by Veltkamp's splitting. Values near overflow stay as they are."""
-    spread = f"{value} * {2 ** (53 - SIGNIFICANT_BITS) + 1}D"
-    return (
-        f"CASE WHEN abs({value}) < {NOISE_FLOOR} THEN 0D WHEN abs({value}) > 1E290 THEN {value}"
-        f" ELSE {spread} - ({spread} - {value}) END"
-    )
-
-
-def _quantiles(cards: DataFrame, count: int) -> dict[int, list[float]]:
-    """Per input, ``count`` evenly spaced quantiles from its minimum to its maximum."""
-
-    def reached(cards_so_far: str) -> str:
-        """How many of the quantiles lie among so many of the smallest values."""
-        return f"if({cards_so_far} = 0, 0, 1 + ({cards_so_far}) * {count - 1} div total)"
-
-    return dict(
-        cards.select(F.posexplode("inputs").alias("position", "value"))
-        .where("value IS NOT NULL")
-        .groupBy("position", F.expr(f"{_rounded('value')} AS value"))
-        .count()
-        .selectExpr(
-            "*",
-            "sum(count) OVER (PARTITION BY position ORDER BY value) AS upto",
-            "sum(count) OVER (PARTITION BY position) AS total",
-        )
-        .withColumn("levels", F.expr(f"int({reached('upto')} - {reached('upto - count')})"))
-        .where("levels > 0")
-        .groupBy("position")
-        .agg(F.expr("flatten(collect_list(array_repeat(value, levels)))"))
-        .collect()
-    )
-
-
-def _edges(quantiles: list[float]) -> list[float]:
-    """Where a new bin starts. A value frequent enough to be several quantiles gets its own bin."""
-    frequent = [value for value, repeats in Counter(quantiles).items() if repeats > 1]
-    starts = set(quantiles) - set(quantiles[:1])
-    edges = starts | {math.nextafter(value, math.inf) for value in frequent}
-    return sorted(filter(math.isfinite, edges))
+    next_edge = f"get({array_sql(edges, 'array<double>')}[position], passed + step - 1)"
+    advance = f"(passed, step) -> if(value > {next_edge}, passed + step, passed)"
+    number = f"if(value IS NULL, {missing}, {first} + aggregate({steps}, 0, {advance}))"
+    kind = "tinyint" if first + most_edges < 128 else "smallint"
+    return F.expr(f"transform(inputs, (value, position) -> {kind}({number}))")
+
+
+def values_by_position(quantiles: DataFrame, width: int) -> list[list[float]]:
+    """The sorted ``value`` column of a table of quantiles, for each of ``width`` positions."""
+    values = [[] for _position in range(width)]
+    columns = quantiles.select("position", "value").toArrow().to_pydict().values()
+    for position, value in sorted(zip(*columns, strict=True)):
+        values[position].append(value)
+    return values

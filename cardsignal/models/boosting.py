@@ -2,42 +2,59 @@
 
 MLlib's own boosting loop is not used: it takes its first tree whole, whatever the learning rate,
 and can neither continue a model nor weigh cards by their Hessian.
+
+The models of all folds advance together on one table. They do not depend on how the cards are
+spread over tasks: samples are drawn by id, every bin is a threshold, and all sums are exact.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack, closing
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import literal_sql
 from cardsignal.models.binning import MAX_BINS, bin_inputs
-from cardsignal.models.ensembles import Tree, TreeGrower, input_share, weighted_sum, with_vectors
+from cardsignal.models.ensembles import Tree, TreeGrower, input_share, with_sums, with_vectors
+from cardsignal.models.fit_saves import FitPaused, FitSaves
 from cardsignal.models.objectives import OBJECTIVES, Objective
+from cardsignal.models.running_scores import RunningScores
 from cardsignal.models.validation import (
     CrossValidation,
+    FoldModel,
     LossCurve,
     TrainingSet,
     as_predictions,
-    in_shards,
 )
 from cardsignal.operators.metrics import metric
 from cardsignal.operators.sampling import GradientRates, gradient_weight, is_drawn
 from cardsignal.session import side_by_side
-from cardsignal.sources.scratch import cached, temporary_table
 
-TREES_BETWEEN_STORES = 10
+# A double has 53 bits. The others leave room for a tree's sums to exceed those of the first.
+SUM_BITS = 48
+
+
+class Units(NamedTuple):
+    """The powers of two of which a card's weight and step are whole multiples.
 
+    They are as small as they can be while a tree's sums still fit a double exactly: for 10,000
+    cards of equal weight, under a hundred-thousandth of a typical step. Otherwise the order of
+    adding would decide between equally good splits, and the layout of the cards with it.
+    """
 
-class FoldModel(NamedTuple):
-    """The model that leaves one fold out. A card's raw score is ``start`` plus the trees'."""
+    weight: float
+    step: float
 
-    trees: list[Tree]
-    start: float
-    curve: LossCurve | None = None
+    @classmethod
+    def of(cls, cards: int, weights: float | None, squares: float) -> "Units":
+        """From the sum of the weights, unless all are 1, and that of the weighted squared steps."""
+        # The bits that a card may take are shared by its weight and twice its step.
+        precision = (cards / 2**SUM_BITS) ** (1 / 3)
+        weight = 1.0 if weights is None else _power_of_two_above(precision * weights / cards)
+        return cls(weight, _power_of_two_above(math.sqrt(squares / weight / 2**SUM_BITS)))
 
 
 @dataclass(frozen=True)
@@ -87,28 +104,33 @@ class BoostedTrees:
     def cross_validate(self, training: TrainingSet) -> CrossValidation:
         return self.validation_of(training, self.fit_folds(training))
 
-    def fit_folds(self, training: TrainingSet) -> dict[int, FoldModel]:
-        """Train the model of every fold, without predicting the cards."""
-        with cached(with_vectors(training.labelled, len(training.names))) as cards:
-            per_fold = sorted(cards.groupBy("fold").agg(F.count("*"), F.sum("label")).collect())
-
-            def fit(fold: int) -> FoldModel:
-                sizes, sums = zip(*(row[1:] for row in per_fold if row.fold != fold), strict=True)
-                start = self._loss.start(sum(sums) / sum(sizes))
-                with closing(_RunningScores(cards, start, training.shards)) as scores:
-                    trees, curve = self._boost(scores, fold, sum(sizes))
-                return FoldModel(trees, start, curve)
+    def fit_folds(
+        self, training: TrainingSet, saves: FitSaves | None = None
+    ) -> dict[int, FoldModel]:
+        """Train the model of every fold, without predicting the cards.
 
-            models = side_by_side(cards.sparkSession, fit, training.folds, training.fits_at_once)
-        return dict(zip(training.folds, models, strict=True))
+        With ``saves``, a fit of the same cards and settings goes on from where it was last saved.
+        """
+        totals = F.count("*"), F.sum("label"), F.expr("bit_xor(xxhash64(card_id, label, inputs))")
+        per_fold = sorted(training.labelled.groupBy("fold").agg(*totals).collect())
+        models = {}
+        for fold in training.folds:
+            sizes, sums = zip(*(row[1:3] for row in per_fold if row.fold != fold), strict=True)
+            curve = LossCurve(self.max_iterations, self.patience)
+            models[fold] = FoldModel([], self.loss.start(sum(sums) / sum(sizes)), curve)
+        if saves is not None:
+            saves = saves.of([self, list(training.names), [row[3] for row in per_fold]])
+            models = saves.restore(models)
+        if _growing(models):
+            with closing(RunningScores(training, models)) as scores:
+                _Fit(self, training, models, scores).run(saves)
+        return {fold: model.at_its_best() for fold, model in models.items()}
 
     def validation_of(self, training: TrainingSet, models: dict[int, FoldModel]) -> CrossValidation:
         """What the fitted ``models`` make of the cards of ``training``."""
-        return CrossValidation(
-            as_predictions(self.predict(training.rows, list(models.values()))),
-            {fold: model.curve for fold, model in models.items()},
-            {fold: model.trees for fold, model in models.items()},
-        )
+        predictions = as_predictions(self.predict(training.rows, list(models.values())))
+        curves = {fold: model.curve for fold, model in models.items()}
+        return CrossValidation(predictions, curves, models)
 
     def predict(self, cards: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
         """Apply the models of folds 1, 2 and so on in one pass over the encoded cards.
@@ -116,121 +138,109 @@ class BoostedTrees:
         Adds all ``model_predictions``, and as ``prediction`` that of a card's own ``fold`` or,
         without one, their mean.
         """
-        predicted, outputs = with_vectors(cards), []
-        for number, model in enumerate(models):
-            adding = weighted_sum(model.trees).setPredictionCol(f"sum_{number}")
-            predicted = adding.transform(predicted)
-            score = F.expr(f"{literal_sql(model.start)} + sum_{number}")
-            outputs.append(self._loss.to_prediction(score))
+        summed = with_sums(with_vectors(cards), [model.trees for model in models])
+        outputs = [
+            self.loss.to_prediction(F.expr(f"{literal_sql(model.start)} + sums[{number}]"))
+            for number, model in enumerate(models)
+        ]
         mean = f"aggregate(model_predictions, 0D, (total, one) -> total + one) / {len(models)}"
-        return predicted.select(
+        return summed.select(
             *cards.drop("inputs").columns, F.array(*outputs).alias("model_predictions")
         ).withColumn("prediction", F.expr(f"coalesce(get(model_predictions, fold - 1), {mean})"))
 
-    def _boost(
-        self, scores: "_RunningScores", fold: int, size: int
-    ) -> tuple[list[Tree], LossCurve]:
-        """Newton boosting. Trees that are due whatever their losses are measured together."""
-        labels = [F.expr(f"if(fold {side} {fold}, label, NULL)") for side in ("!=", "=")]
-        derivatives = self._loss.derivatives(F.col("label"), F.col("score"))
-
-        def losses(score: Column) -> list[Column]:
-            return [metric(self._loss.metric, y, self._loss.to_prediction(score)) for y in labels]
-
-        grower = self._tree_grower()
-        trees, curve = [], LossCurve(self.max_iterations, self.patience)
-        while not curve.has_stopped:
-            for _ in range(min(curve.iterations_due, scores.room)):
-                training = scores.table.where(f"fold != {fold}").withColumns(derivatives)
-                trees.append(self._grow_tree(grower, training, size, fold, len(trees)))
-                scores.add(trees[-1])
-            for train_loss, valid_loss in scores.measure(losses):
-                curve.record(train_loss, valid_loss)
-        return trees[: curve.best_iteration], curve
-
-    def _tree_grower(self) -> TreeGrower:
-        by_weight = math.ceil(self.min_child_weight) if self._weighs_all_alike else 0
-        return TreeGrower(
-            weightCol="weight",
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=max(self.min_data_in_leaf, by_weight),
-            featureSubsetStrategy=input_share(self.colsample_bytree),
-        )
-
-    def _grow_tree(
-        self, grower: TreeGrower, training: DataFrame, size: int, fold: int, number: int
-    ) -> Tree:
-        """Fit -gradient / Hessian with the Hessian as weight, so that a leaf is a Newton step."""
-        seed, weight = self._seed_of(fold) + number, F.col("hessian")
-        if self.gradient_rates is not None and number > 0:
-            weight *= gradient_weight(training, "card_id", size, self.gradient_rates, seed)
-        if self.subsample < 1:
-            weight *= is_drawn("card_id", self.subsample, f"{seed}:tree").cast("double")
-        step = F.expr("-gradient / hessian AS label")
-        steps = training.select("features", step, weight.alias("weight"))
-        if self.gradient_rates is not None or self.subsample < 1:
-            steps = steps.where("weight > 0")
-        min_weight_share = 0.0
-        if self.min_child_weight and not self._weighs_all_alike:
-            min_weight_share = self.min_child_weight / steps.agg(F.sum("weight")).first()[0]
-        return Tree(grower.grow(steps, seed, min_weight_share), self.learning_rate)
-
     @property
-    def _weighs_all_alike(self) -> bool:
-        return self.objective == "squared" and self.gradient_rates is None
-
-    @property
-    def _loss(self) -> Objective:
+    def loss(self) -> Objective:
         return OBJECTIVES[self.objective]
 
-    def _seed_of(self, fold: int) -> int:
-        return pow(2, fold - 1, 2**61 - 1) if self.seed is None else self.seed
-
-
-class _RunningScores:
-    """Cards with the ``score`` of all trees so far.
-
-    The newest trees are applied on the fly. Every few trees the scores are stored in the shared
-    folder, so an iteration never gets dearer and a lost executor costs only a reread.
-    """
 
-    def __init__(self, cards: DataFrame, start: float, shards: int):
-        self._table = cards.withColumn("score", F.lit(start))
-        self._columns, self._shards = self._table.columns, shards
-        self._added = self._measured = 0
-        self._resources = ExitStack()
+class _Fit:
+    """Newton boosting of the ``models`` of all folds, round by round."""
+
+    def __init__(
+        self,
+        settings: BoostedTrees,
+        training: TrainingSet,
+        models: dict[int, FoldModel],
+        scores: RunningScores,
+    ):
+        self._settings, self._training = settings, training
+        self._models, self._scores = models, scores
+        self._is_weighted = settings.objective != "squared" or settings.gradient_rates is not None
+        self._derivatives = settings.loss.derivatives(F.col("label"), F.col("score"))
+        gradient, hessian = self._derivatives["gradient"], self._derivatives["hessian"]
+        totals = scores.at_start(F.count("*"), F.sum(hessian), F.sum(gradient**2 / hessian))
+        self._sizes, self._units = {}, {}
+        for fold, (cards, weights, squares) in totals.items():
+            self._sizes[fold] = cards
+            self._units[fold] = Units.of(cards, weights if self._is_weighted else None, squares)
+        by_weight = 0 if self._is_weighted else math.ceil(settings.min_child_weight)
+        self._grower = TreeGrower(
+            weightCol="weight",
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=max(settings.min_data_in_leaf, by_weight),
+            featureSubsetStrategy=input_share(settings.colsample_bytree),
+        )
 
-    @property
-    def room(self) -> int:
-        """How many trees may be added before the next ``measure``."""
-        return TREES_BETWEEN_STORES - self._added % TREES_BETWEEN_STORES
+    def run(self, saves: FitSaves | None) -> None:
+        """Train until every model has stopped, or until ``saves`` asks for a pause."""
+        if saves is None:
+            return self._train_to(self._settings.max_iterations)
+        last = self._rounds + (saves.pause_after or self._settings.max_iterations)
+        while _growing(self._models):
+            if (saved := self._rounds) == last:
+                raise FitPaused(f"paused after round {saved}, which is saved in {saves.folder}")
+            self._train_to(min(saved + saves.every, last))
+            saves.add(self._models, saved)
 
     @property
-    def table(self) -> DataFrame:
-        if self._measured == TREES_BETWEEN_STORES:
-            self._store()
-        return self._table
-
-    def add(self, tree: Tree) -> None:
-        stepped = tree.transform(self.table).selectExpr(
-            "* EXCEPT (score, prediction)", f"score + {literal_sql(tree.weight)} * prediction score"
-        )
-        self._table = stepped.withColumn(f"score_{self._added}", F.col("score"))
-        self._added += 1
-
-    def measure(self, losses: Callable[[Column], list[Column]]) -> Row:
-        """The ``losses`` after each tree added since the last call, from one pass."""
-        due, self._measured = range(self._measured, self._added), self._added
-        return self._table.agg(*(F.array(*losses(F.col(f"score_{n}"))) for n in due)).first()
-
-    def close(self) -> None:
-        self._resources.close()
-
-    def _store(self) -> None:
-        # The previous table is released only once the new one has been written from it.
-        with self._resources.pop_all():
-            latest = self._table.select(self._columns)
-            stored = self._resources.enter_context(temporary_table(latest))
-        self._table = self._resources.enter_context(cached(in_shards(stored, self._shards)))
-        self._added = self._measured = 0
+    def _rounds(self) -> int:
+        return max(len(model.trees) for model in self._models.values())
+
+    def _train_to(self, last: int) -> None:
+        """Rounds that are due whatever their losses are grown first, and then measured together."""
+        spark, objective = self._training.rows.sparkSession, self._settings.loss
+
+        def loss(label: Column, score: Column) -> Column:
+            return metric(objective.metric, label, objective.to_prediction(score))
+
+        while (folds := _growing(self._models)) and self._rounds < last:
+            due = (self._models[fold].curve.iterations_due for fold in folds)
+            rounds = min(self._scores.make_room(), last - self._rounds, *due)
+            plans = [(fold, rounds) for fold in folds]
+            side_by_side(spark, lambda plan: self._grow(*plan), plans, self._training.fits_at_once)
+            for fold, train_loss, valid_loss in self._scores.measure(loss):
+                self._models[fold].curve.record(train_loss, valid_loss)
+
+    def _grow(self, fold: int, rounds: int) -> None:
+        trees, settings = self._models[fold].trees, self._settings
+        first_seed = pow(2, fold - 1, 2**61 - 1) if settings.seed is None else settings.seed
+        for number in range(len(trees), len(trees) + rounds):
+            steps, min_weight_share = self._steps(fold, first_seed + number, number == 0), 0.0
+            if settings.min_child_weight and self._is_weighted:
+                min_weight_share = settings.min_child_weight / steps.agg(F.sum("weight")).first()[0]
+            model = self._grower.grow(steps, first_seed + number, min_weight_share)
+            trees.append(Tree(model, settings.learning_rate))
+            self._scores.add(fold, trees[-1])
+
+    def _steps(self, fold: int, seed: int, is_first: bool) -> DataFrame:
+        """-gradient / Hessian with the Hessian as weight, so that a leaf is a Newton step."""
+        settings, units = self._settings, self._units[fold]
+        cards, share = self._scores.training_cards(fold).withColumns(self._derivatives), F.lit(1.0)
+        if (rates := settings.gradient_rates) is not None and not is_first:
+            share = gradient_weight(cards, "card_id", self._sizes[fold], rates, seed)
+        if settings.subsample < 1:
+            cards = cards.where(is_drawn("card_id", settings.subsample, f"{seed}:tree"))
+        weight_unit, step_unit = map(literal_sql, units)
+        weight = f"greatest(rint(share * hessian / {weight_unit}), 1) * {weight_unit}"
+        step = f"rint(-share * gradient / ({weight}) / {step_unit}) * {step_unit}"
+        drawn = cards.withColumn("share", share).where("share > 0")
+        return drawn.selectExpr("features", f"{weight} AS weight", f"{step} AS label")
+
+
+def _growing(models: dict[int, FoldModel]) -> list[int]:
+    return [fold for fold, model in models.items() if not model.curve.has_stopped]
+
+
+def _power_of_two_above(value: float) -> float:
+    # The margin keeps the last bits of a sum from mattering where it is itself a power of two.
+    return math.ldexp(1.0, math.frexp(value * 1.001)[1])

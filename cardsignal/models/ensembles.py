@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -18,9 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import array_sql
+from cardsignal.functions.names import quoted
 from cardsignal.sources import files
 from cardsignal.sources.scratch import temporary_folder
 
+# MLlib takes its thresholds from a sample of this number squared, which depends on the layout. With
+# the largest that it can square, the sample is every card, and every bin in use gets a threshold.
+_ALL_BINS = 46_340
+
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<gain: double, impurityStats: array<double>, leftChild: int, "
     "split: struct<featureIndex: int>>"
@@ -33,25 +39,25 @@ class Tree(NamedTuple):
     model: JavaObject
     weight: float = 1.0
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the tree's ``prediction``, before its weight."""
-        return DataFrame(self.model.transform(rows._jdf), rows.sparkSession)
-
 
 class TreeGrower:
-    """Grows one tree at a time with the given settings of a forest, which can sample inputs."""
+    """Grows single trees on binned inputs, with the settings of a forest, which can sample inputs.
+
+    Any number of threads may share it.
+    """
 
     def __init__(self, **settings):
-        forest = RandomForestRegressor(numTrees=1, bootstrap=False, **settings)
+        forest = RandomForestRegressor(numTrees=1, bootstrap=False, maxBins=_ALL_BINS, **settings)
         forest._transfer_params_to_java()
         self._forest = forest
 
     def grow(self, rows: DataFrame, seed: int, min_weight_share: float = 0.0) -> JavaObject:
         """A tree with ``min_weight_share`` of all weight in each leaf; from a half on, one leaf."""
-        can_split = min_weight_share < 0.5
-        learner = self._forest._java_obj.setSeed(seed)
-        learner.setMaxDepth(self._forest.getMaxDepth() if can_split else 0)
-        learner.setMinWeightFractionPerNode(min_weight_share if can_split else 0.0)
+        learner = self._forest._java_obj.copy(self._forest._empty_java_param_map()).setSeed(seed)
+        if min_weight_share < 0.5:
+            learner.setMinWeightFractionPerNode(min_weight_share)
+        else:
+            learner.setMaxDepth(0)
         return learner.fit(rows._jdf).trees()[0]
 
 
@@ -84,14 +90,19 @@ def trees_of(ensemble: GBTRegressionModel | RandomForestRegressionModel) -> list
 
 
 def weighted_sum(trees: Sequence[Tree]) -> GBTRegressionModel:
-    """One model that adds up ``trees``. Only MLlib's JVM side exposes this constructor."""
-    context = SparkSession.active().sparkContext
-    regression = context._jvm.org.apache.spark.ml.regression
-    models = context._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = context._gateway.new_array(context._jvm.double, len(trees))
-    for position, tree in enumerate(trees):
-        models[position], weights[position] = tree.model, float(tree.weight)
-    return GBTRegressionModel(regression.GBTRegressionModel("weighted_sum", models, weights))
+    """One model that adds up ``trees``."""
+    return GBTRegressionModel(_weighted_sum(trees))
+
+
+def with_sums(rows: DataFrame, ensembles: Sequence[Sequence[Tree]]) -> DataFrame:
+    """Add the array ``sums``: for each ensemble, what its trees add up to on the ``features``."""
+    summed, sums = rows._jdf, []
+    for number, trees in enumerate(ensembles):
+        sums.append(f"sum_{number}" if trees else "0D")
+        if trees:
+            summed = _weighted_sum(trees).setPredictionCol(sums[-1]).transform(summed)
+    columns = [*map(quoted, rows.columns), f"array({', '.join(sums)}) AS sums"]
+    return DataFrame(summed, rows.sparkSession).selectExpr(*columns)
 
 
 def split_totals(
@@ -118,3 +129,14 @@ def split_totals(
         [SplitTotals(name, *used.get((owner, index), (0, 0.0))) for index, name in enumerate(names)]
         for owner in range(len(ensembles))
     ]
+
+
+def _weighted_sum(trees: Sequence[Tree]) -> JavaObject:
+    """Only MLlib's JVM side exposes this constructor."""
+    gateway, package = SparkContext._gateway, "org.apache.spark.ml.regression"
+    tree_class = getattr(gateway.jvm, f"{package}.DecisionTreeRegressionModel")
+    models = gateway.new_array(tree_class, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for position, tree in enumerate(trees):
+        models[position], weights[position] = tree.model, float(tree.weight)
+    return getattr(gateway.jvm, f"{package}.GBTRegressionModel")("weighted_sum", models, weights)

@@ -1,9 +1,12 @@
 """The random forest whose splits measure how much each input says about the label."""
 
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 
 from cardsignal.models.binning import MAX_BINS
 from cardsignal.models.ensembles import (
@@ -13,10 +16,25 @@ from cardsignal.models.ensembles import (
     trees_of,
     with_vectors,
 )
-from cardsignal.models.validation import TrainingSet
+from cardsignal.models.validation import in_shards, join_in_shards, shards_for
+from cardsignal.operators.importance import ACTUAL_RUN
 from cardsignal.operators.metrics import metric
-from cardsignal.operators.sampling import PERMUTATION_SEED
-from cardsignal.sources.scratch import cached
+from cardsignal.operators.sampling import PERMUTATION_SEED, permute_repeatedly
+from cardsignal.sources.scratch import cached, checkpoint
+
+
+class ForestCards(NamedTuple):
+    """One table for many fits: ``features``, the true ``label`` and the ``shuffled`` ones."""
+
+    rows: DataFrame
+    names: Sequence[str]
+    control_runs: Sequence[int]
+    shards: int
+
+    def of_run(self, run: int) -> DataFrame:
+        """The cards with the ``label`` that they have in ``run``."""
+        label = "label" if run == ACTUAL_RUN else f"shuffled[{self.control_runs.index(run)}]"
+        return self.rows.selectExpr("card_id", "features", f"{label} AS label")
 
 
 class ForestFit(NamedTuple):
@@ -48,8 +66,27 @@ class Forest:
     seed: int = PERMUTATION_SEED
     max_bins: int = MAX_BINS
 
-    def measure(self, training: TrainingSet, run: int = 0) -> ForestFit:
-        """Fit one forest to all labelled cards, binned to ``max_bins``. Each ``run`` draws anew."""
+    @contextmanager
+    def prepare(
+        self, cards: DataFrame, names: Sequence[str], runs: Iterable[int], shards: int | None = None
+    ) -> Iterator[ForestCards]:
+        """Hold the labelled cards, binned to ``max_bins``, ready for ``runs`` during a block.
+
+        Run 0 has the true labels. Those of all others are shuffled on the keys alone, so the wide
+        rows are moved, stored and cached once, however many runs there are.
+        """
+        labelled = cards.where("label IS NOT NULL").select("card_id", "label", "inputs")
+        controls, shards = sorted(set(runs) - {ACTUAL_RUN}), shards_for(labelled.count(), shards)
+        if controls:
+            labels = permute_repeatedly(labelled, "card_id", "label", controls, self.seed)
+            laid_out = join_in_shards(labelled, labels, shards)
+        else:
+            laid_out = in_shards(labelled, shards)
+        with cached(with_vectors(checkpoint(laid_out), len(names))) as rows:
+            yield ForestCards(rows, names, controls, shards)
+
+    def measure(self, cards: ForestCards, run: int = ACTUAL_RUN) -> ForestFit:
+        """Fit one forest to the labels of ``run``. Each run draws its cards and inputs anew."""
         learner = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
@@ -60,8 +97,8 @@ class Forest:
             featureSubsetStrategy=input_share(self.input_share),
             seed=self.seed + run,
         )
-        with cached(with_vectors(training.labelled, len(training.names))) as cards:
-            model = learner.fit(cards)
-            train_rmse = model.transform(cards).agg(metric("rmse")).first().rmse
-        (importances,) = split_totals(cards.sparkSession, [trees_of(model)], training.names)
+        rows = cards.of_run(run)
+        model = learner.fit(rows)
+        train_rmse = model.transform(rows).agg(metric("rmse")).first().rmse
+        (importances,) = split_totals(rows.sparkSession, [trees_of(model)], cards.names)
         return ForestFit(importances, train_rmse)

@@ -2,6 +2,8 @@
 
 MLlib has no network for regression. Here an epoch is one Spark job: every shard trains a copy
 of each fold's network on its own cards, and the copies are averaged. Only weights ever move.
+A shard's cards come in an order that their ids and the epoch decide, so the same cards, seed and
+number of shards give the same networks in any session.
 """
 
 import math
@@ -22,7 +24,9 @@ from cardsignal.models.validation import (
     TrainingSet,
     as_predictions,
     gather_inputs,
+    in_shards,
 )
+from cardsignal.operators.ranking import seeded_draw
 from cardsignal.operators.scaling import FLOAT_LIMIT
 from cardsignal.sources.scratch import cached
 
@@ -59,13 +63,13 @@ class DenseNetwork:
         return gather_inputs(cards, names).withColumn("inputs", clipped)
 
     def cross_validate(self, training: TrainingSet) -> CrossValidation:
-        with cached(training.labelled.drop("card_id")) as cards:
+        with cached(in_shards(training.labelled, training.shards)) as cards:
             untrained = self._untrained(cards, training.folds)
             networks, curves = self._train(cards, untrained, training.shards)
         schema = training.rows.drop("inputs").schema.add("prediction", "double")
         predict = partial(perceptron.predict_partition, networks=networks)
         predicted = training.rows.mapInArrow(predict, schema)
-        return CrossValidation(as_predictions(predicted), curves, ensembles={})
+        return CrossValidation(as_predictions(predicted), curves, models={})
 
     def _untrained(self, cards: DataFrame, folds: Sequence[int]) -> dict[int, Perceptron]:
         """One pass measures every column in every fold; each network combines the other folds."""
@@ -111,9 +115,10 @@ class DenseNetwork:
             networks=networks,
             learning_rate=self.learning_rate,
             batch_size=self.batch_size,
-            seed=(self.seed, epoch),
         )
-        totals = cards.mapInArrow(train, perceptron.TOTALS_SCHEMA)
+        order = seeded_draw("card_id", f"{self.seed}:epoch {epoch}"), "card_id"
+        shuffled = cards.sortWithinPartitions(*order).drop("card_id")
+        totals = shuffled.mapInArrow(train, perceptron.TOTALS_SCHEMA)
         # Added up in tiers, so that no process receives more than a few dozen copies.
         while partitions > MERGE_FAN_IN:
             partitions = math.ceil(partitions / MERGE_FAN_IN)

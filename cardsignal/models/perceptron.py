@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 
 RMSPROP_DECAY = 0.9
 RMSPROP_EPSILON = 1e-7
@@ -101,35 +101,54 @@ class Perceptron:
         return [*values, values[-1] @ matrix + bias]
 
 
+class _Descent:
+    """Trains a copy of a network on mini-batches of one size, however its cards arrive."""
+
+    def __init__(self, network: Perceptron, learning_rate: float, batch_size: int):
+        self._network = network.with_state(network.state)
+        self._learning_rate, self._batch_size = learning_rate, batch_size
+        self._waiting = np.empty((0, network.widths[0] + 1), np.float32)
+
+    def feed(self, inputs: np.ndarray, labels: np.ndarray) -> None:
+        cards = np.vstack([self._waiting, np.column_stack([inputs, labels]).astype(np.float32)])
+        ends = range(self._batch_size, len(cards) + 1, self._batch_size)
+        *batches, rest = np.split(cards, ends)
+        self._waiting = rest.copy()
+        for batch in batches:
+            self._step(batch)
+
+    def finish(self) -> Perceptron:
+        if len(self._waiting):
+            self._step(self._waiting)
+        return self._network
+
+    def _step(self, batch: np.ndarray) -> None:
+        self._network.descend(batch[:, :-1].copy(), batch[:, -1], self._learning_rate)
+
+
 def train_partition(
     batches: Iterator[pa.RecordBatch],
     networks: Mapping[int, Perceptron],
     learning_rate: float,
     batch_size: int,
-    seed: Sequence[int],
 ) -> Iterator[pa.RecordBatch]:
-    """Measure each fold's network on a partition, then train a copy of it there for one epoch.
+    """Measure each fold's network on a partition, and train a copy on its cards in their order.
 
     A fold's totals are its training cards and their summed error, the same for its held-out
     cards, and then the trained state times the training cards. They add up across partitions.
     """
-    draw = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-    trained = {fold: network.with_state(network.state) for fold, network in networks.items()}
+    descents = {fold: _Descent(one, learning_rate, batch_size) for fold, one in networks.items()}
     measures = {fold: np.zeros(4) for fold in networks}
     for batch in batches:
         raw, labels, folds = _matrix(batch), batch["label"].to_numpy(), batch["fold"].to_numpy()
         for fold, network in networks.items():
             inputs, held_out = network.prepare(raw), folds == fold
             errors = np.abs(network.predict(inputs) - labels)
-            order = draw.permutation(np.flatnonzero(~held_out))
             train, valid = errors[~held_out], errors[held_out]
             measures[fold] += len(train), train.sum(), len(valid), valid.sum()
-            shuffled, targets = inputs[order].astype(np.float32), labels[order].astype(np.float32)
-            for start in range(0, len(order), batch_size):
-                rows = slice(start, start + batch_size)
-                trained[fold].descend(shuffled[rows], targets[rows], learning_rate)
+            descents[fold].feed(inputs[~held_out], labels[~held_out])
     for fold, measure in measures.items():
-        weighted_state = measure[0] * trained[fold].state.ravel()
+        weighted_state = measure[0] * descents[fold].finish().state.ravel()
         yield _totals_batch(fold, np.concatenate([measure, weighted_state]))
 
 

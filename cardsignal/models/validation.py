@@ -5,7 +5,6 @@ label nor fold. It trains one model per fold on all the other folds. A labelled
 by the model that left it out, any other card by the mean of all models. There is no final refit.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
@@ -13,27 +12,30 @@ from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsignal.functions.literals import array_sql
 from cardsignal.functions.names import quoted
 from cardsignal.models.ensembles import Tree
 from cardsignal.operators.predictions import split_of
-from cardsignal.operators.sampling import FOLD_SEED, FOLDS, assign_folds, permute_column
-from cardsignal.session import side_by_side
+from cardsignal.operators.sampling import FOLD_SEED, FOLDS, assign_folds
+from cardsignal.session import SHUFFLE_PARTITIONS, side_by_side
 from cardsignal.sources.scratch import checkpoint
 
-SHARDS = 8
-# About as many cards as a task can hold in memory while it trains.
-SHARD_CARDS = 500_000
-
-logger = logging.getLogger(__name__)
+# The labelled cards that a training task gets by default, and the most that it can hold in memory.
+SHARD_CARDS = 50_000
+MAX_SHARD_CARDS = 500_000
+MIN_SHARDS = 2
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored cards with ``label``, ``fold`` and ``inputs``: an array in the order of ``names``."""
+    """Stored cards with ``label``, ``fold`` and ``inputs``: an array in the order of ``names``.
+
+    ``rows`` are spread over all of the session's tasks, and are scored as they lie. For training,
+    the labelled ones are shared among ``shards`` tasks.
+    """
 
     rows: DataFrame
     names: Sequence[str]
@@ -47,16 +49,19 @@ class TrainingSet:
         names: Sequence[str],
         folds: int = FOLDS,
         stratify_by: str | None = None,
-        shards: int = SHARDS,
+        shards: int | None = None,
     ) -> "TrainingSet":
         """Deal encoded cards into folds and store them, for any number of fits to start from.
 
-        Folds are dealt on the keys alone, so the wide rows are shuffled just once, into ``shards``.
+        Folds are dealt on the keys alone, so the wide rows are shuffled just once.
         """
+        spark, size = cards.sparkSession, Observation()
         keys = cards.drop("inputs").where("label IS NOT NULL")
         dealt = assign_folds(keys, "card_id", folds, stratify_by=stratify_by)
-        rows = _store(cards.drop("fold"), dealt.select("card_id", "fold"), shards)
-        return cls(rows, list(names), range(1, folds + 1), shards)
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        wide, narrow = cards.select("card_id", "label", "inputs"), dealt.select("card_id", "fold")
+        rows = checkpoint(join_in_shards(wide, narrow, tasks).observe(size, F.count("label")))
+        return cls(rows, list(names), range(1, folds + 1), shards_for(*size.get.values(), shards))
 
     @property
     def labelled(self) -> DataFrame:
@@ -64,21 +69,13 @@ class TrainingSet:
 
     @property
     def fits_at_once(self) -> int:
-        """Enough fits side by side to keep the cores busy; each caches a copy of the cards."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(4 * cores / self.shards)
+        return fits_at_once(self.rows.sparkSession, self.shards)
 
     @property
     def validations_at_once(self) -> int:
-        """The same for whole cross-validations, each of which has a fit per fold."""
+        """How many whole cross-validations, each with a fit per fold, keep the cores busy."""
         return math.ceil(self.fits_at_once / len(self.folds))
 
-    def with_shuffled_labels(self, seed: int | str) -> "TrainingSet":
-        """The labelled cards with their labels dealt out again at random, as a control."""
-        dealt = permute_column(self.labelled, "card_id", "label", seed)
-        labels = dealt.selectExpr("card_id", "shuffled_label AS label")
-        return replace(self, rows=_store(self.labelled.drop("label"), labels, self.shards))
-
     def only(self, names: Sequence[str]) -> "TrainingSet":
         """The same cards and folds with fewer inputs."""
         positions = array_sql((self.names.index(name) for name in names), "int")
@@ -120,12 +117,31 @@ class LossCurve:
         return self.iterations_due <= 0
 
 
+class FoldModel(NamedTuple):
+    """The trees that leave one fold out. A card's raw score is ``start`` plus theirs.
+
+    ``reused`` counts the rounds that were taken from an earlier attempt instead of being trained.
+    """
+
+    trees: list[Tree]
+    start: float
+    curve: LossCurve | None = None
+    reused: int = 0
+
+    def at_its_best(self) -> "FoldModel":
+        return self._replace(trees=self.trees[: self.curve.best_iteration])
+
+
 class CrossValidation(NamedTuple):
-    """Predictions for all cards, and each fold's loss curve and, for tree learners, its trees."""
+    """Predictions for all cards, and each fold's loss curve and, for tree learners, its model."""
 
     predictions: DataFrame
     curves: dict[int, LossCurve]
-    ensembles: dict[int, list[Tree]]
+    models: dict[int, FoldModel]
+
+    @property
+    def ensembles(self) -> dict[int, list[Tree]]:
+        return {fold: model.trees for fold, model in self.models.items()}
 
 
 class Learner(Protocol):
@@ -186,14 +202,23 @@ def in_shards(cards: DataFrame, shards: int) -> DataFrame:
     return cards.repartition(shards, "card_id").sortWithinPartitions("card_id")
 
 
-def _store(cards: DataFrame, more: DataFrame, shards: int) -> DataFrame:
-    """The cards with the columns of ``more``, stored in the layout of ``in_shards``."""
+def join_in_shards(cards: DataFrame, more: DataFrame, shards: int) -> DataFrame:
+    """The cards with the other columns of ``more``, in the layout of ``in_shards``."""
     # A join would deal both sides out again to the session's partitions; a grouping does not.
     both = cards.unionByName(more, allowMissingColumns=True).repartition(shards, "card_id")
-    merged = [F.first(name, ignorenulls=True).alias(name) for name in ("fold", "label", "inputs")]
-    rows = both.groupBy("card_id").agg(*merged).sortWithinPartitions("card_id")
-    size = Observation()
-    stored = checkpoint(rows.observe(size, F.count("*").alias("cards")))
-    if size.get["cards"] > shards * SHARD_CARDS:
-        logger.warning("%d shards may be too few for %d cards", shards, size.get["cards"])
-    return stored
+    merged = [F.first(name, ignorenulls=True).alias(name) for name in both.drop("card_id").columns]
+    return both.groupBy("card_id").agg(*merged).sortWithinPartitions("card_id")
+
+
+def shards_for(cards: int, shards: int | None = None) -> int:
+    """How many tasks share ``cards`` in training: ``shards``, or else as many as they need."""
+    if shards is None:
+        return max(math.ceil(cards / SHARD_CARDS), MIN_SHARDS)
+    if shards < (least := max(math.ceil(cards / MAX_SHARD_CARDS), 1)):
+        raise ValueError(f"set shards (--shards) to at least {least} for {cards} cards, or unset it")
+    return shards
+
+
+def fits_at_once(spark: SparkSession, shards: int) -> int:
+    """Enough fits side by side to keep the cores busy."""
+    return math.ceil(4 * spark.sparkContext.defaultParallelism / shards)

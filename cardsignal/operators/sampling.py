@@ -1,12 +1,14 @@
 """Seeded folds, permutations and samples that do not depend on how the rows are laid out."""
 
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsignal.functions.literals import array_sql
 from cardsignal.operators.ranking import ordered_rank, row_at, seeded_draw, shuffled_rank
 
 FOLDS = 11
@@ -71,6 +73,30 @@ def permute_column(
     return receivers.join(dealt, "rank").drop("rank", "group_size")
 
 
+def permute_repeatedly(
+    rows: DataFrame, key: str, column: str, runs: Sequence[int], seed: int = PERMUTATION_SEED
+) -> DataFrame:
+    """``key`` and the array ``shuffled``: a value of ``column`` dealt out at random for each run.
+
+    Givers and receivers are each put in a random order once. A run then pairs their ranks by a
+    stride and an offset of its own, so its shuffle does not depend on which others are drawn.
+    """
+    values = rows.select(key, column)
+    size, pairings = max(values.count(), 1), []
+    for run in runs:
+        source, stride = random.Random(f"{seed}:{run}"), 0
+        while math.gcd(stride, size) != 1:
+            stride = source.randrange(min(size, 2**62 // size))
+        pairings.append([stride, source.randrange(size)])
+    dealt = (
+        shuffled_rank(values, key, f"{seed}:give")
+        .selectExpr("*", f"posexplode({array_sql(pairings, 'array<bigint>')}) AS (slot, pairing)")
+        .groupBy(F.expr(f"(rank * pairing[0] + pairing[1]) % {size} + 1 AS rank"))
+        .agg(F.sort_array(F.collect_list(F.struct("slot", column)))[column].alias("shuffled"))
+    )
+    return shuffled_rank(values, key, f"{seed}:receive").join(dealt, "rank").select(key, "shuffled")
+
+
 def sample_by_gradient(
     rows: DataFrame,
     key: str,

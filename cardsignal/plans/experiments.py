@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from cardsignal.features.profiles import ProfileSpec
 from cardsignal.features.table import CARD_CATEGORY_PREFIX, EXTRAS, model_inputs
 from cardsignal.plans.recipes import Recipe
-from cardsignal.plans.training import choose_inputs, deal_for, publish_run
+from cardsignal.plans.training import choose_inputs, deal_for, fit_run
 from cardsignal.plans.workspace import Workspace
 from cardsignal.sources.tables import LOG_TABLES
 
@@ -73,9 +73,8 @@ def run_experiments(
 
     def run(plan: tuple[str, list[str]]) -> Experiment:
         name, own = plan
-        result = recipe.learner.cross_validate(training().only(own))
-        published = publish_run(result, recipe, workspace.runs_dir, name, own)
-        losses = [curve.best_loss for curve in result.curves.values()]
+        published = fit_run(workspace, name, recipe, training().only(own))
+        losses = [curve.best_loss for curve in published.result.curves.values()]
         cards = training().labelled.count()
         return Experiment(name, len(own), cards, losses, published.score, published.folder)
 

@@ -6,9 +6,10 @@ from typing import Any
 
 from cardsignal.features.table import CARD_CATEGORY_PREFIX
 from cardsignal.models.boosting import BoostedTrees
+from cardsignal.models.fit_saves import SAVE_EVERY
 from cardsignal.models.forest import Forest
 from cardsignal.models.network import DenseNetwork
-from cardsignal.models.validation import SHARDS, Learner
+from cardsignal.models.validation import Learner
 from cardsignal.operators.sampling import FOLDS, STRATIFIED_FOLDS, GradientRates
 
 
@@ -25,8 +26,10 @@ class Recipe:
         without_outliers: Whether outliers are removed before the folds are drawn.
         dropped_prefixes: Features whose names start like this are not inputs.
         relative_importance: Whether a feature's gain is reported as a share of its model's.
-        shards: The number of tasks that share the cards in training; choose one for every 500,000
-            cards at least. With the same shards and seeds, any cluster trains the same models.
+        shards: The number of tasks that share the cards in training. By default it follows the
+            number of cards, never the cluster. Boosted trees do not depend on it; networks do.
+        save_every: The rounds between two saves of boosted trees, or None to save nothing. No
+            result depends on it.
     """
 
     learner: Learner
@@ -37,7 +40,8 @@ class Recipe:
     without_outliers: bool = False
     dropped_prefixes: tuple[str, ...] = ()
     relative_importance: bool = False
-    shards: int = SHARDS
+    shards: int | None = None
+    save_every: int | None = field(default=SAVE_EVERY, compare=False)
 
     def with_settings(self, **settings: Any) -> "Recipe":
         """The recipe with some settings of its learner changed."""
@@ -76,7 +80,8 @@ class Budget:
         forest: The forest that measures feature importance.
         null_runs: The number of forests fitted to shuffled targets.
         trials: The number of trials in a search.
-        shards: The ``Recipe.shards`` of all models.
+        shards: The ``Recipe.shards`` of all models. Forests depend on it too.
+        save_every: The ``Recipe.save_every`` of all models.
     """
 
     boosting: Mapping[str, Any] = field(default_factory=dict)
@@ -84,11 +89,12 @@ class Budget:
     forest: Forest = Forest()
     null_runs: int = 100
     trials: int = 200
-    shards: int = SHARDS
+    shards: int | None = None
+    save_every: int | None = field(default=SAVE_EVERY, compare=False)
 
     def recipe(self, name: str) -> Recipe:
         """The named recipe within this budget."""
-        recipe = replace(RECIPES[name], shards=self.shards)
+        recipe = replace(RECIPES[name], shards=self.shards, save_every=self.save_every)
         is_network = isinstance(recipe.learner, DenseNetwork)
         return recipe.with_settings(**(self.network if is_network else self.boosting))
 
@@ -102,7 +108,7 @@ QUICK = Budget(
     forest=Forest(trees=10),
     null_runs=3,
     trials=3,
-    shards=2,
+    save_every=None,
 )
 
 BUDGETS = {"full": FULL, "quick": QUICK}

@@ -75,7 +75,7 @@ def train_and_save(
         training.labelled.select("card_id", "fold").write.parquet(f"{model_dir}/{stage}/folds")
         stages[stage] = {
             "objective": recipe.learner.objective,
-            "edges": dict(zip(names, edges, strict=True)),
+            "bin_ends": dict(zip(names, edges, strict=True)),
             "folds": [{"start": one.start, "trees": len(one.trees)} for one in models.values()],
         }
 
@@ -153,9 +153,9 @@ def _apply_stage(features: DataFrame, model_dir: str, manifest: dict, stage: str
     models = [FoldModel(list(islice(trees, one["trees"])), one["start"]) for one in saved["folds"]]
 
     folds = spark.read.parquet(files.literal(f"{model_dir}/{stage}/folds"))
-    names = list(saved["edges"])
+    names = list(saved["bin_ends"])
     cards = features.join(folds, "card_id", "left")
     inputs = cards.select(F.struct("*").alias("card"), "fold", *map(quoted, names))
-    binned = apply_bins(inputs, names, list(saved["edges"].values()))
+    binned = apply_bins(inputs, names, list(saved["bin_ends"].values()))
     predicted = BoostedTrees(saved["objective"]).predict(binned, models)
     return predicted.select("card.*", "model_predictions", "prediction")

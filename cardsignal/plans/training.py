@@ -2,13 +2,14 @@
 
 The folder ``<output>/runs/<run>_<score>`` receives ``oof.csv`` and ``submission.csv``, the recipe
 in ``params.json``, the scores in ``scores.json``, the loss per iteration in ``curves.json`` and,
-for trees, the ranked features in ``importance.csv``.
+for trees, the ranked features in ``importance.csv``. Boosted trees are saved under
+``<output>/fits/<run>`` while they grow, and a job that is started again goes on from there.
 """
 
 import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsignal.features.cards import drop_outliers
 from cardsignal.features.table import model_inputs
 from cardsignal.functions.names import quoted
+from cardsignal.models.boosting import BoostedTrees
 from cardsignal.models.ensembles import Tree, split_totals
+from cardsignal.models.fit_saves import SAVE_EVERY, FitSaves
 from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet
 from cardsignal.operators import metrics
 from cardsignal.operators.predictions import SPLITS, attach_prediction
@@ -35,11 +38,15 @@ logger = logging.getLogger(__name__)
 
 
 class Run(NamedTuple):
-    """A finished run: its folder below the runs' root, its pooled score and its predictions."""
+    """A finished run: its folder below the runs' root, its pooled score and what it found."""
 
     folder: str
     score: float
-    predictions: DataFrame
+    result: CrossValidation
+
+    @property
+    def predictions(self) -> DataFrame:
+        return self.result.predictions
 
 
 def train_run(
@@ -48,14 +55,48 @@ def train_run(
     recipe: Recipe,
     dropped: Iterable[str] = (),
     outlier_scores: DataFrame | None = None,
+    pause_after: int | None = None,
 ) -> Run:
     """Cross-validate ``recipe`` on the features that are not ``dropped`` and write its folder.
 
-    ``outlier_scores`` are the predictions of a classifier, which then become one more input.
+    ``outlier_scores`` are the predictions of a classifier, which then become one more input. With
+    ``pause_after``, boosted trees grow for at most so many more rounds and then raise
+    ``FitPaused``, which lets a long fit run in several slots of time.
     """
     training = prepare_training(workspace, recipe, dropped, outlier_scores)
-    result = recipe.learner.cross_validate(training)
-    return publish_run(result, recipe, workspace.runs_dir, name, training.names)
+    return fit_run(workspace, name, recipe, training, pause_after=pause_after)
+
+
+def fit_run(
+    workspace: Workspace,
+    name: str,
+    recipe: Recipe,
+    training: TrainingSet,
+    with_importances: bool = True,
+    pause_after: int | None = None,
+) -> Run:
+    """Like ``train_run``, for cards that are already prepared and may serve other runs too."""
+    learner = recipe.learner
+    if isinstance(learner, BoostedTrees):
+        models = learner.fit_folds(training, saves_for(workspace, name, recipe, pause_after))
+        result = learner.validation_of(training, models)
+    elif pause_after is None:
+        result = learner.cross_validate(training)
+    else:
+        raise ValueError("only boosted trees can be paused")
+    as_trained = replace(recipe, shards=training.shards)
+    inputs = training.names if with_importances else ()
+    return publish_run(result, as_trained, workspace.runs_dir, name, inputs)
+
+
+def saves_for(
+    workspace: Workspace, name: str, recipe: Recipe, pause_after: int | None = None
+) -> FitSaves | None:
+    """Where the fits called ``name`` are saved, unless neither the recipe nor a pause needs it."""
+    if recipe.save_every is None and pause_after is None:
+        return None
+    every = SAVE_EVERY if recipe.save_every is None else recipe.save_every
+    return FitSaves(workspace.spark, files.below(workspace.fits_dir, name), every, pause_after)
 
 
 def prepare_training(
@@ -106,7 +147,7 @@ def publish_run(
     scores = score_folds(predictions, recipe.metrics)
     log_scores(name, scores)
     score = scores[0][recipe.metrics[0]]
-    run = Run(scored_name(name, score), score, predictions)
+    run = Run(scored_name(name, score), score, result._replace(predictions=predictions))
 
     folder = files.below(root, run.folder)
     documents = {

@@ -1,7 +1,8 @@
 """The tuning job: a resumable random search of boosting settings (Bergstra and Bengio, 2012).
 
 Trials do not depend on each other, so they can run side by side and in any order. Each one leaves
-a run folder, which makes it a candidate for stacking.
+a run folder, which makes it a candidate for stacking. After a stop, finished trials are kept and
+the others go on from their saved trees.
 """
 
 import json
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cardsignal.operators.metrics import metric
 from cardsignal.operators.sampling import GradientRates
 from cardsignal.plans.recipes import Recipe
-from cardsignal.plans.training import prepare_training, publish_run
+from cardsignal.plans.training import fit_run, prepare_training
 from cardsignal.plans.workspace import Workspace
 from cardsignal.session import small_table
 from cardsignal.sources import files
@@ -113,9 +114,8 @@ def search(
 
     def run_trial(plan: tuple[int, dict]) -> Trial:
         number, settings = plan
-        variation = varied(recipe, settings)
-        result = variation.learner.cross_validate(training())
-        run = publish_run(result, variation, workspace.runs_dir, f"{name}/{number:04d}")
+        variation, run_name = varied(recipe, settings), f"{name}/{number:04d}"
+        run = fit_run(workspace, run_name, variation, training(), with_importances=False)
         is_outlier = F.col("label") < workspace.settings.outlier_below
         folds = run.predictions.where("fold IS NOT NULL").groupBy("fold")
         per_fold = sorted(folds.agg(F.count("*"), F.count_if(is_outlier), metric("rmse")).collect())

@@ -46,6 +46,10 @@ class Workspace:
     def runs_dir(self) -> str:
         return f"{self.output_dir}/runs"
 
+    @property
+    def fits_dir(self) -> str:
+        return f"{self.output_dir}/fits"
+
     @property
     def history_dir(self) -> str:
         return f"{self.output_dir}/history"

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cardsignal.features import table
 from cardsignal.features.cards import card_features
 from cardsignal.operators import predictions, scaling
+from cardsignal.plans import feature_reports
+from cardsignal.plans.workspace import Workspace
 from cardsignal.queries import profiles
 from cardsignal.queries.cards import ALL_CARDS_SQL, ENTITY_FEATURES_SQL
 from cardsignal.session import side_by_side
@@ -140,3 +142,58 @@ ATTACH_PREDICTION_SQL = f"""
     SELECT cards.*, probability AS outlier_prob
     FROM cards LEFT JOIN outlier_scores USING (card_id, split)
 """
+
+
+def bin_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact edges of 255 bins of every candidate feature, stored with every card's bins."""
+    return feature_reports.store_bins(Workspace.fresh(spark, data_dir), 255).edges.rows
+
+
+_FEATURE_VALUES_SQL = f"""
+    SELECT is_train, feature, boxed[1] AS value FROM (
+        UNPIVOT (
+            SELECT target IS NOT NULL AS is_train,
+                   [COLUMNS(* EXCLUDE ({", ".join(table.NOT_INPUTS)}))::DOUBLE]
+            FROM ({FEATURE_TABLE_SQL})
+        ) ON COLUMNS(* EXCLUDE is_train) INTO NAME feature VALUE boxed
+    )
+"""
+
+BIN_EDGES_SQL = f"""
+    SELECT feature, cut::INT AS cut, filled, edges[cut] AS edge
+    FROM (
+        SELECT feature, filled, [sorted[(k * filled + 254) // 255] FOR k IN range(1, 255)] AS edges
+        FROM (
+            SELECT feature, count(value) FILTER (is_train) AS filled,
+                   list_sort(list(value) FILTER (is_train AND value IS NOT NULL)) AS sorted
+            FROM ({_FEATURE_VALUES_SQL}) GROUP BY feature
+        )
+    ), range(1, 255) AS cuts (cut)
+"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each candidate feature among the cards to score departs from the training cards."""
+    return feature_reports.report_drift(Workspace.fresh(spark, data_dir)).rows
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH pooled AS MATERIALIZED ({_FEATURE_VALUES_SQL}),
+    steps AS (
+        SELECT feature, value, count(*) FILTER (is_train) train, count(*) FILTER (NOT is_train) test
+        FROM pooled WHERE value IS NOT NULL GROUP BY feature, value
+    ),
+    gaps AS (
+        SELECT feature, abs(sum(train) OVER upto / nullif(sum(train) OVER whole, 0)
+                            - sum(test) OVER upto / nullif(sum(test) OVER whole, 0)) AS gap
+        FROM steps
+        WINDOW whole AS (PARTITION BY feature), upto AS (PARTITION BY feature ORDER BY value)
+        QUALIFY coalesce(lead(value) OVER upto - value >= 1e-9, true)
+    )
+    SELECT feature,
+           avg((value IS NULL)::INT) FILTER (is_train) AS train_null_share,
+           avg((value IS NULL)::INT) FILTER (NOT is_train) AS test_null_share,
+           avg(value) FILTER (is_train) AS train_mean, avg(value) FILTER (NOT is_train) AS test_mean,
+           (SELECT max(gap) FROM gaps WHERE gaps.feature = pooled.feature) AS distance
+    FROM pooled GROUP BY feature
+"""

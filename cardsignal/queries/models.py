@@ -1,5 +1,6 @@
 """Queries that train models. They use all cards, within the quick budget."""
 
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardsignal.models import validation
 from cardsignal.models.baseline import GroupMean
-from cardsignal.models.boosting import FoldModel
+from cardsignal.models.fit_saves import FitPaused
+from cardsignal.models.validation import FoldModel
 from cardsignal.operators.importance import ACTUAL_RUN, threshold_feature_lists
 from cardsignal.operators.predictions import attach_prediction
 from cardsignal.plans import experiments, saved_models, training, tuning
@@ -85,6 +87,35 @@ def two_stage_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resumable_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target from a fit that is stopped after three rounds and finished by a second job.
+
+    The jobs share nothing but their output folder. A labelled card also shows its model's best
+    and last round, its held-out RMSE and the rounds that the second job found saved.
+    """
+    recipe = replace(QUICK.recipe("trees"), save_every=3)
+    recipe = recipe.with_settings(learning_rate=0.3, max_iterations=12, patience=3)
+    first, dropped = Workspace.fresh(spark, data_dir), stored_drop_list(spark, data_dir)
+    with suppress(FitPaused):
+        training.train_run(first, "resumed", recipe, dropped, pause_after=3)
+    second = Workspace(spark, data_dir, first.output_dir)
+    run = training.train_run(second, "resumed", recipe, dropped)
+
+    rounds = [
+        (fold, curve.best_iteration, curve.best_loss, len(curve.valid), reused)
+        for fold, (_trees, _start, curve, reused) in run.result.models.items()
+    ]
+    schema = "fold int, best_round int, valid_loss double, last_round int, reused_rounds int"
+    per_fold = small_table(spark, rounds, schema)
+    return run.predictions.join(F.broadcast(per_fold), "fold", "left").select(
+        *("card_id", "split", "fold", F.col("label").alias("target"), "prediction"),
+        *per_fold.columns[1:],
+        F.lit(recipe.learner.learning_rate).alias("step_size"),
+        F.lit(recipe.learner.max_iterations).alias("max_rounds"),
+        F.lit(recipe.learner.patience).alias("patience"),
+    )
+
+
 def _fold_models(spark: SparkSession, data_dir: str) -> tuple[dict[int, FoldModel], list[str]]:
     recipe, dropped = QUICK.recipe("trees"), stored_drop_list(spark, data_dir)
     cards = training.prepare_training(Workspace.fresh(spark, data_dir), recipe, dropped)

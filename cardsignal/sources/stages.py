@@ -77,8 +77,7 @@ class StageStore:
         Only if an item is still due is ``prepare`` called, first; it sets up what the jobs share
         and says how many of them may run side by side.
         """
-        records = [self._record(name, [depends_on, item]) for item in items]
-        due = [record for record in records if not files.exists(self.spark, record)]
+        due = self.due(name, depends_on, items)
         logger.info("%s: %d of %d are still to do", name, len(due), len(items))
 
         def result_of(item: Any) -> Any:
@@ -86,6 +85,11 @@ class StageStore:
 
         return side_by_side(self.spark, result_of, items, at_once=prepare() if due else 1)
 
+    def due(self, name: str, depends_on: Any, items: Sequence) -> list:
+        """The items for which ``each`` has no result yet."""
+        records = ((item, self._record(name, [depends_on, item])) for item in items)
+        return [item for item, record in records if not files.exists(self.spark, record)]
+
     def _record(self, name: str, depends_on: Any) -> str:
         return f"{self._home(name, depends_on)}.json"
 
@@ -108,7 +112,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def _as_json(value: Any) -> Any:
     if is_dataclass(value):
-        return [type(value).__name__, {f.name: getattr(value, f.name) for f in fields(value)}]
+        compared = {f.name: getattr(value, f.name) for f in fields(value) if f.compare}
+        return [type(value).__name__, compared]
     if isinstance(value, date):
         return value.isoformat()
     raise TypeError(f"a stage cannot depend on a {type(value).__name__}")

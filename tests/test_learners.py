@@ -1,7 +1,9 @@
 """The learners, on cards whose label is planted in two of four inputs."""
 
 import math
+import re
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +12,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
-from cardsignal.models import boosting, network
+from cardsignal.models import boosting, network, running_scores, validation
+from cardsignal.models import forest as forests
 from cardsignal.models.baseline import GroupMean
 from cardsignal.models.binning import bin_inputs
 from cardsignal.models.ensembles import split_totals, weighted_sum, with_vectors
@@ -121,21 +124,74 @@ def test_the_learning_rate_scales_every_tree(binned):
 
 def test_models_do_not_depend_on_how_the_work_is_spread(cards, configure):
     trees = boosting.BoostedTrees(**SMALL_TREES, subsample=0.6, max_iterations=2)
-    dense = network.DenseNetwork(max_iterations=2, batch_size=16)
+    dense, forest = network.DenseNetwork(max_iterations=2, batch_size=16), Forest(trees=4)
 
     def outcomes(partitions):
         configure("spark.sql.shuffle.partitions", str(partitions))
         spread = cards.repartition(partitions)
         for learner in (dense, trees):
             training = TrainingSet.deal(learner.encode(spread, NAMES), NAMES, folds=3, shards=3)
-            assert training.rows.rdd.getNumPartitions() == 3
+            assert training.rows.rdd.getNumPartitions() >= partitions
             yield [row[-1] for row in as_tuples(learner.cross_validate(training).predictions)]
-        yield [total.gain for total in Forest(trees=4).measure(training).importances]
+        with forest.prepare(training.rows, NAMES, [0, 1], shards=3) as both:
+            assert both.rows.rdd.getNumPartitions() == 3
+            yield [total.gain for run in (0, 1) for total in forest.measure(both, run).importances]
 
-    for few, many in zip(list(outcomes(1)), list(outcomes(7)), strict=True):
+    for few, many in zip(list(outcomes(1)), list(outcomes(19)), strict=True):
         assert few == pytest.approx(many, rel=1e-9)
 
 
+@pytest.mark.parametrize("objective, label", [("squared", "worth"), ("logistic", "worth > 1")])
+def test_two_and_sixteen_tasks_grow_the_same_trees_on_many_cards(spark, objective, label):
+    # A sample of these cards would miss rare bins, and the mirrored input ties with another.
+    names = ["wave", "mirrored", "rare"]
+    drawn = spark.range(30_000).selectExpr("*", "sin(id) wave", "if(id % 1500 = 0, id, 0) rare")
+    cards = drawn.selectExpr(
+        "string(id) AS card_id",
+        "wave",
+        "-wave AS mirrored",
+        "rare",
+        "wave + cos(7 * id) + 30 * sin(rare) AS worth",
+        f"double({label}) AS label",
+    )
+    settings = {"max_depth": 5, "min_data_in_leaf": 1, "max_iterations": 2, "subsample": 0.9}
+    learner = boosting.BoostedTrees(objective, **SMALL_TREES | settings)
+    training = TrainingSet.deal(learner.encode(cards, names), names, folds=2)
+
+    def trees(shards):
+        models = learner.fit_folds(replace(training, shards=shards)).values()
+        return [tree.model.toDebugString().splitlines()[1:] for one in models for tree in one.trees]
+
+    assert trees(2) == trees(16)
+
+
+def test_shards_follow_the_cards_and_too_few_are_refused(cards, monkeypatch):
+    monkeypatch.setattr(validation, "SHARD_CARDS", 50)
+    monkeypatch.setattr(validation, "MAX_SHARD_CARDS", 100)
+    encoded = validation.gather_inputs(cards, NAMES)
+    assert TrainingSet.deal(encoded, NAMES).shards == 9
+    with pytest.raises(ValueError, match=r"shards \(--shards\) to at least 5 for 450 cards"):
+        TrainingSet.deal(encoded, NAMES, shards=4)
+    with pytest.raises(ValueError, match="--shards"), Forest().prepare(encoded, NAMES, [0], 4):
+        pass
+
+
+def test_all_folds_share_each_loss_pass_and_each_store(binned, monkeypatch):
+    learner = boosting.BoostedTrees(**SMALL_TREES, max_iterations=5)
+    unstored, calls = learner.fit_folds(binned), []
+
+    def counted(function):
+        return lambda *arguments: calls.append(function.__name__) or function(*arguments)
+
+    scores = running_scores.RunningScores
+    monkeypatch.setattr(running_scores, "ROUNDS_BETWEEN_STORES", 2)
+    monkeypatch.setattr(running_scores, "temporary_table", counted(running_scores.temporary_table))
+    monkeypatch.setattr(scores, "measure", counted(scores.measure))
+    for fold, model in learner.fit_folds(binned).items():
+        assert model.curve.valid == pytest.approx(unstored[fold].curve.valid, rel=1e-12)
+    assert calls == ["measure", "temporary_table", "measure", "temporary_table", "measure"]
+
+
 @pytest.mark.parametrize(
     "objective, limits", [("squared", (0, 100, 200)), ("logistic", (0, 20, 99))]
 )
@@ -181,7 +237,7 @@ def test_gains_add_up_to_the_squared_error_that_full_steps_remove(spark, binned)
     ],
 )
 def test_boosting_lowers_its_own_loss(binned, monkeypatch, settings, name):
-    monkeypatch.setattr(boosting, "TREES_BETWEEN_STORES", 2)
+    monkeypatch.setattr(running_scores, "ROUNDS_BETWEEN_STORES", 2)
     if name == "log_loss":
         binned = replace(binned, rows=binned.rows.withColumn("label", F.expr("double(label > 4)")))
     learner = boosting.BoostedTrees(**SMALL_TREES, max_iterations=5, **settings)
@@ -194,14 +250,30 @@ def test_boosting_lowers_its_own_loss(binned, monkeypatch, settings, name):
 
 
 def test_a_forest_finds_the_signal_only_in_the_true_labels(binned):
-    def gains(training):
-        return {t.feature: t.gain for t in Forest(trees=10).measure(training).importances}
-
-    actual, chance = gains(binned), gains(binned.with_shuffled_labels(seed=1))
+    forest = Forest(trees=10)
+    with forest.prepare(binned.rows, NAMES, [0, 1]) as cards:
+        fits = [forest.measure(cards, run) for run in (0, 1)]
+    actual, chance = ({total.feature: total.gain for total in fit.importances} for fit in fits)
     assert actual["signal"] > actual["gap"] > 3 * max(actual["noise"], *chance.values())
     assert actual["empty"] == chance["empty"] == 0
 
 
+def test_any_number_of_shuffles_moves_the_inputs_once(binned, monkeypatch, capsys):
+    def labels(cards, run):
+        return dict(cards.of_run(run).select("card_id", "label").collect())
+
+    monkeypatch.setattr(forests, "checkpoint", lambda rows: rows.explain("formatted") or rows)
+    with Forest().prepare(binned.rows, NAMES, range(31)) as many:
+        true, first, second = (labels(many, run) for run in (0, 1, 30))
+    shuffles = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("inputs" in shuffle for shuffle in shuffles) == 1
+    assert sorted(true.values()) == sorted(first.values()) == sorted(second.values())
+    for one, other in combinations((true, first, second), 2):
+        assert len(one.items() & other.items()) < 45
+    with Forest().prepare(binned.rows, NAMES, [30]) as alone:
+        assert labels(alone, 30) == second
+
+
 def test_the_networks_gradient_matches_finite_differences():
     draw = np.random.default_rng(1)
     inputs, labels = draw.random((20, 3)), draw.normal(size=20)
@@ -228,6 +300,17 @@ def test_networks_learn_when_averaged_over_partitions(cards, monkeypatch):
     assert all(curve.best_loss < to_beat for curve in result.curves.values())
 
 
+def test_networks_do_not_depend_on_the_size_of_arrow_batches(cards, configure):
+    learner = network.DenseNetwork(max_iterations=3, batch_size=16)
+    training = TrainingSet.deal(learner.encode(cards, NAMES), NAMES, folds=3)
+
+    def predictions(rows_per_batch):
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_per_batch))
+        return [row[-1] for row in as_tuples(learner.cross_validate(training).predictions)]
+
+    assert predictions(7) == pytest.approx(predictions(10_000), rel=1e-9)
+
+
 def test_a_networks_output_is_linear_and_stays_finite(cards):
     learner = network.DenseNetwork(max_iterations=1)
     far_out = cards.withColumn("signal", F.expr("if(label IS NULL, signal * 1e300, signal)"))

@@ -92,6 +92,17 @@ def test_curves_end_when_patience_or_iterations_run_out(answer):
         assert curve.train_loss.is_monotonic_decreasing
 
 
+def test_a_resumed_fit_reports_the_rounds_of_each_fold(answer, cards):
+    rows = answer(models.resumable_training)
+    assert_beats_a_constant(rows, cards)
+    assert rows[rows.fold.isna()][["best_round", "valid_loss", "last_round"]].isna().all(axis=None)
+    for _fold, own in rows.groupby("fold"):
+        model = own.iloc[0]
+        assert model.valid_loss == pytest.approx(own.eval("(target - prediction) ** 2").mean() ** 0.5)
+        assert model.last_round == min(model.max_rounds, model.best_round + model.patience)
+        assert 3 == model.reused_rounds < model.last_round
+
+
 def test_every_input_has_an_importance_in_every_fold(answer):
     rows = answer(models.tree_importance)
     assert rows.groupby("fold").feature.nunique().tolist() == [196] * 11
