@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import os
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -16,8 +17,9 @@ from cardsignal.features.profiles import HISTORY, RECENT, ProfileSpec
 from cardsignal.features.settings import DEFAULTS, FeatureSettings
 from cardsignal.features.table import LABELS
 from cardsignal.models.blending import BLENDS, DEFAULT_BLEND
+from cardsignal.models.fit_saves import FitPaused
 from cardsignal.operators.importance import METRICS
-from cardsignal.plans import ingest, saved_models, stacking
+from cardsignal.plans import feature_reports, ingest, run_admission, saved_models, stacking
 from cardsignal.plans.experiments import EXPERIMENTS, run_experiments
 from cardsignal.plans.recipes import BUDGETS, RECIPES, Budget, Recipe
 from cardsignal.plans.run_checks import validate_runs
@@ -94,6 +96,19 @@ def features(spark: SparkSession, args: argparse.Namespace) -> None:
     _workspace(spark, args).features()
 
 
+def bins(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut every feature at exact quantiles, and store the edges and every card's bins."""
+    for stage in feature_reports.store_bins(_workspace(spark, args), args.bins):
+        print(stage.path)
+
+
+def drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report how far each feature among the cards to score departs from the training cards."""
+    report = feature_reports.report_drift(_workspace(spark, args))
+    report.rows.orderBy("distance", ascending=False).show(truncate=False)
+    print(report.path)
+
+
 def import_lists(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move the text lists of the input's drop_lists table into the output's store."""
     lists = drop_lists.parse_drop_lists(tables.read_table(spark, args.input, "drop_lists"))
@@ -106,11 +121,15 @@ def select(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cross-validate one model and write its run folder."""
+    """Cross-validate one model and write its run folder, going on from its saved trees."""
     workspace, recipe = _workspace(spark, args), _recipe(args)
     scores = scan_runs(spark, workspace.runs_dir, [args.first_stage]) if args.first_stage else None
-    run = train_run(workspace, args.run or args.recipe, recipe, _dropped(workspace, args), scores)
-    print(run.folder)
+    name, dropped = args.run or args.recipe, _dropped(workspace, args)
+    try:
+        print(train_run(workspace, name, recipe, dropped, scores, args.pause_after).folder)
+    except FitPaused as pause:
+        logging.getLogger(__name__).info("%s", pause)
+        raise SystemExit(os.EX_TEMPFAIL) from None
 
 
 def tune(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,17 +165,27 @@ def check_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     report.orderBy("run", "split").show(1000, truncate=False)
 
 
+def admit_runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the sound run folders under the input as one table, and quarantine malformed records."""
+    report = run_admission.admit_runs(spark, args.input, args.output)
+    report.orderBy("run", "split").show(1000, truncate=False)
+
+
 def stack(spark: SparkSession, args: argparse.Namespace) -> None:
     """Blend the named runs, a greedy choice of runs or, by default, all finished runs."""
     workspace, cards = _workspace(spark, args), tables.read_cards(spark, args.input)
-    if args.greedy:
+    if not (args.admitted or args.greedy or args.members):
+        stacking.stack_discovered(cards, workspace.runs_dir, workspace.stack_dir, args.blend)
+        return
+    if args.admitted:
+        predictions = run_admission.admitted_predictions(spark, args.admitted, args.members)
+    else:
         predictions = scan_runs(spark, workspace.runs_dir, args.members)
+    if args.greedy:
         stacking.stack_greedy(cards, predictions, workspace.stack_dir, args.blend)
-    elif args.members:
-        predictions = scan_runs(spark, workspace.runs_dir, args.members)
-        stacking.stack_selected(cards, predictions, args.members, workspace.stack_dir, args.blend)
     else:
-        stacking.stack_discovered(cards, workspace.runs_dir, workspace.stack_dir, args.blend)
+        members = args.members or stacking.finished_runs(predictions)
+        stacking.stack_selected(cards, predictions, members, workspace.stack_dir, args.blend)
 
 
 def submit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -206,6 +235,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(narrow).add_argument("--keep-doubles", action="store_true", help="narrow only integers")
     add(sample).add_argument("--rows", type=int, default=ingest.DEBUG_ROWS, help="rows per table")
     add(features)
+    add(bins).add_argument("--bins", type=int, default=feature_reports.BINS, help="per feature")
+    add(drift)
     add(import_lists)
     options = add(select, _budget_options)
     options.add_argument("--no-sweep", action="store_true", help="do not validate the kept sets")
@@ -213,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(train, _budget_options, _model_options)
     options.add_argument("--first-stage", help="the run folder whose predictions become an input")
     options.add_argument("--run", help="the name of the run folder, before its score")
+    options.add_argument("--pause-after", type=int, help="rounds to train before exiting with 75")
 
     options = add(tune, _budget_options, _model_options)
     options.add_argument("--seed", type=int, default=0, help="seeds the trials' settings")
@@ -228,8 +260,10 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(score).add_argument("--model", required=True, help="the folder of a saved model")
     add(check_runs).add_argument("--runs", required=True, help="the root of the run folders")
+    add(admit_runs)
 
     options = add(stack)
+    options.add_argument("--admitted", help="the output of admit-runs, instead of the run folders")
     options.add_argument("--members", nargs="+", help="run folders below <output>/runs")
     options.add_argument("--greedy", action="store_true", help="choose by forward selection")
     options.add_argument("--blend", choices=BLENDS, default=DEFAULT_BLEND)
@@ -254,6 +288,7 @@ def _budget_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--null-runs", type=int, help="forests fitted to shuffled targets")
     options.add_argument("--trials", type=int, help="trials in a search")
     options.add_argument("--shards", type=int, help="tasks that share the cards in training")
+    options.add_argument("--save-every", type=int, help="rounds between saves of boosted trees")
 
 
 def _model_options(options: argparse.ArgumentParser) -> None:
@@ -297,7 +332,8 @@ def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
 
 
 def _budget(args: argparse.Namespace) -> Budget:
-    return replace(BUDGETS[args.budget], **_given(args, "null_runs", "trials", "shards"))
+    changes = _given(args, "null_runs", "trials", "shards", "save_every")
+    return replace(BUDGETS[args.budget], **changes)
 
 
 def _dropped(workspace: Workspace, args: argparse.Namespace) -> list[str]:

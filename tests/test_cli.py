@@ -3,11 +3,13 @@ import shutil
 import zipfile
 from datetime import date
 
+import numpy as np
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
 from cardsignal import cli
+from cardsignal.plans.workspace import Workspace
 from cardsignal.sources import tables
 from cardsignal.streaming.deliveries import ProfileStore
 from cardsignal.streaming.leaderboard import leaderboard_table
@@ -64,15 +66,36 @@ def test_runs_are_trained_and_stacked(spark, tiny_dir, tmp_path, configuration,
     run("import-lists", tiny_dir, tmp_path)
     run("train", tiny_dir, tmp_path, *options, "--recipe", "dense_net", "--label", "outliers")
     first = capsys.readouterr().out.strip()
-    run("train", tiny_dir, tmp_path, *options, "--first-stage", first, "--stratified")
+    options += "--first-stage", first, "--stratified", "--set", "max_iterations=2"
+    with pytest.raises(SystemExit, match="75"):
+        run("train", tiny_dir, tmp_path, *options, "--pause-after", 1)
+    run("train", tiny_dir, tmp_path, *options, "--pause-after", 1)
     second = capsys.readouterr().out.strip()
     run("stack", tiny_dir, tmp_path, "--blend", "ridge")
+    run("admit-runs", tmp_path / "runs", tmp_path / "landed")
+    run("stack", tiny_dir, tmp_path / "again", "--blend", "ridge", "--admitted", tmp_path / "landed")
 
     (report,) = (tmp_path / "runs" / second / "importance.csv").glob("*.csv")
     inputs = set(pyarrow.csv.read_csv(report)["feature"].to_pylist())
     assert {"outlier_prob", "hist_weekday_mode", "feature_outlier_prob_sum"} <= inputs
     (summary,) = (tmp_path / "stack").glob("members_*.json")
     assert json.loads(summary.read_text())["members"] == [first, second]
+    assert (tmp_path / "again" / "stack" / summary.name).exists()
+
+
+def test_bins_and_drift_are_stored_and_their_places_printed(spark, tiny_dir, tmp_path, capsys):
+    run("bins", tiny_dir, tmp_path, "--bins", 200)
+    edges, bins = (pq.read_table(path).to_pandas() for path in capsys.readouterr().out.split())
+    cards = Workspace(spark, tiny_dir, str(tmp_path)).features().toPandas().set_index("card_id")
+    bins = bins.set_index("card_id").loc[cards.index]
+    assert bins.shape == (len(cards), 198) and bins.target.equals(cards.target)
+    for feature, own in edges.groupby("feature"):
+        values = cards[feature].to_numpy(float)
+        below = (values[:, None] > own.edge.unique()).sum(axis=1)
+        assert np.array_equal(bins[feature], np.where(np.isnan(values), np.nan, below), True)
+
+    run("drift", tiny_dir, tmp_path)
+    assert pq.read_table(capsys.readouterr().out.split()[-1]).num_rows == 197
 
 
 def test_a_search_and_experiments_leave_runs_that_can_be_checked(spark, tiny_dir, tmp_path):
