@@ -86,7 +86,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``doc_ids`` and ``offsets``, and its ``ids``."""
+    """One row per sequence: ``sequence_id``, its ``doc_ids`` and ``offsets``, and its ``ids``.
+
+    ``packed`` is what ``pack_pieces`` made of pieces with ids. A document is listed once for each
+    piece that it has there, also if it repeats another or is only an end id. Offsets never tie, and
+    the capacity bounds a row. Other columns are ignored, and no pieces give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

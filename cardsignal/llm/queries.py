@@ -174,7 +174,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, and whether that rejects it."""
+    """Each document's probability of being toxic, and whether that rejects it.
+
+    Every row with an id gets a result, repeated or not and whatever its text. Other columns are not
+    read, and no documents give no rows.
+    """
     score = toxicity_score(F.col("text"), toxicity_model(spark, data_dir))
     return (
         identified(read_corpus_table(spark, data_dir, "documents"))

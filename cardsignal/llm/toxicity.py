@@ -65,7 +65,8 @@ class Uses(NamedTuple):
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """The probability that ``text`` is toxic. It depends on the text alone, all of which is read.
 
-    Null and empty texts score like any other text that uses no term.
+    Null and empty texts score like any other text that uses no term. Being a column, the score
+    keeps repeated rows, reads no other column whatever its name, and adds no row to an empty table.
     """
 
     @F.arrow_udf("double")

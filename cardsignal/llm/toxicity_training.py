@@ -6,10 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardsignal.llm.arrays import bounds_of, list_column, owners_of, ranges, regrouped, run_bounds
+from cardsignal.llm.arrays import bounds_of, list_column, mixed, owners_of, regrouped, run_bounds
 from cardsignal.llm.corpus import identified
 from cardsignal.llm.intermediates import Intermediates
 from cardsignal.llm.lexicon import MAX_TERM_LENGTH, STEM_MARK
@@ -21,7 +21,7 @@ from cardsignal.llm.toxicity import (
     plain_words,
     readable,
 )
-from cardsignal.llm.words import AT_PUNCTUATION, fingerprints, shingles, split_words
+from cardsignal.llm.words import AT_PUNCTUATION, chained, fingerprints, shingles, split_words
 
 STEM_LENGTHS = range(3, 9)
 # Every word is counted with all its stems, so less text is taken at a time.
@@ -33,9 +33,10 @@ MIN_TOXIC_USES = 5
 MIN_PRECISION = 0.75
 MIN_GAIN = 3.0
 
-# These bound the model, which travels with every task, and what each example adds to its fit.
-MAX_CANDIDATES = 5000
-CANDIDATES_PER_TEXT = 100
+# What makes an example a near copy of another, and the least hashes by which they find each other.
+SHINGLE_WORDS = 5
+NEAR_COPY_FROM = 0.75
+LEAST_HASHES = 4
 
 
 def fit_toxicity(
@@ -43,6 +44,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 30_000,
     start: ToxicityModel = ToxicityModel(),
+    max_terms: int = 100_000,
 ) -> ToxicityModel:
     """Extend the model ``start`` from the documents that ``labels.toxic`` marks with 0 or 1.
 
@@ -51,8 +53,10 @@ def fit_toxicity(
     a logistic regression then turns the abuse in a text into a probability.
 
     Copies and most near copies of an example count once, so that their other words are not taken
-    for insults. Null labels are ignored and an id labelled both ways is toxic. Null texts are
-    empty. Without examples, the model stays as it was.
+    for insults; texts that merely share a passage all count. Null labels are ignored and an id
+    labelled both ways is toxic. Null texts are empty, long ones count whole, and other columns are
+    ignored. Without examples, the model stays as it was. The model travels with every task, so more
+    than ``max_terms`` candidate terms or harmless words are an error.
     """
     chosen = (
         identified(labels)
@@ -65,26 +69,64 @@ def fit_toxicity(
     texts = docs.select("doc_id", readable(F.col("text")).alias("text"))
     labelled = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text")
     with Intermediates() as store:
-        examples = store.table(
-            labelled.mapInArrow(_with_likeness, "toxic boolean, text string, likeness bigint")
-            .groupBy("toxic", "likeness")
-            .agg(F.min("text").alias("text"))
-        )
-        model = replace(start, terms=tuple(sorted({*start.terms, *_learn_terms(examples)})))
-        harmless = {*start.harmless, *_near_misses(examples, model)}
+        numbered = labelled.withColumn("example", F.xxhash64("toxic", "text"))
+        examples = _without_near_copies(store, store.table(numbered.dropDuplicates(["example"])))
+        terms = {*start.terms, *_learn_terms(examples, max_terms)}
+        model = replace(start, terms=tuple(sorted(terms)))
+        harmless = {*start.harmless, *_near_misses(examples, model, max_terms)}
         model = replace(model, harmless=tuple(sorted(harmless)))
         return replace(model, weights=_calibrate(examples, model, max_examples))
 
 
-def _with_likeness(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the least hash of each text's word triples, which near copies mostly share."""
-    for batch in regrouped(batches):
-        words = split_words(batch["text"], AT_PUNCTUATION)
-        hashes, counts = shingles(fingerprints(words.vocabulary)[words.codes], words.bounds, 3)
-        least = np.zeros(batch.num_rows, np.int64)
-        firsts = bounds_of(counts[counts > 0])[:-1]
-        least[counts > 0] = np.minimum.reduceat(hashes.view(np.int64), firsts)
-        yield batch.append_column("likeness", pa.array(least))
+def _without_near_copies(store: Intermediates, examples: DataFrame) -> DataFrame:
+    """Drop the examples that prove to be near copies of the first with one of their least hashes."""
+    hashed = store.table(examples.mapInArrow(_least_hashes, "example bigint, least bigint"))
+    firsts = hashed.groupBy("least").agg(F.min("example").alias("first"))
+    pairs = hashed.join(firsts, "least").where("example <> first").select("example", "first")
+    originals = examples.selectExpr("example AS first", "text AS original")
+    suspects = store.table(pairs.distinct()).join(examples, "example").join(originals, "first")
+    copies = store.table(suspects.mapInArrow(_near_copies, "example bigint"))
+    return examples.join(copies, "example", "left_anti")
+
+
+def _shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts, AT_PUNCTUATION)
+    return shingles(fingerprints(words.vocabulary)[words.codes], words.bounds, SHINGLE_WORDS)
+
+
+def _least_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's first shingle in several random orders, which differ between the two labels."""
+    for batch in regrouped(batches, batch_bytes=COUNTED_BYTES):
+        hashes, counts = _shingles_of(batch["text"])
+        hashes += np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), counts)
+        worded, firsts = batch["example"].filter(counts > 0), bounds_of(counts[counts > 0])[:-1]
+        for _order in range(LEAST_HASHES):
+            hashes = mixed(hashes)
+            least = np.minimum.reduceat(hashes.view(np.int64), firsts)
+            yield pa.record_batch({"example": worded, "least": least})
+
+
+def _near_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The examples whose exact Jaccard similarity to their ``original`` is high enough."""
+
+    def distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes, counts = _shingles_of(texts)
+        rows = np.repeat(np.arange(len(texts)), counts)
+        keys, first = np.unique(chained(rows.astype(np.uint64), hashes), return_index=True)
+        return keys, rows[first]
+
+    for batch in batches:
+        (own, rows), (theirs, their_rows) = distinct(batch["text"]), distinct(batch["original"])
+        shared = np.bincount(rows[np.isin(own, theirs, assume_unique=True)], minlength=len(batch))
+        union = np.bincount(np.append(rows, their_rows), minlength=len(batch)) - shared
+        yield batch.select(["example"]).filter(shared >= NEAR_COPY_FROM * union)
+
+
+def _all_of(words: DataFrame, max_terms: int) -> list[Row]:
+    rows = words.limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"the labels teach over {max_terms} words; raise max_terms")
+    return rows
 
 
 def _term_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -121,24 +163,21 @@ def _presence(uses: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(2 * uses))
 
 
-def _learn_terms(examples: DataFrame) -> list[str]:
+def _learn_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """Choose terms one by one for the toxic examples they explain, less the clean ones they hit.
 
     An example weighs less with each term that explains it already, which keeps out the words that
     merely stand beside insults. On ties a word beats a stem, and a long stem a short one.
     """
     schema = "term string, texts bigint, uses bigint, toxic bigint, clean bigint"
-    rows = (
+    telling = (
         examples.mapInArrow(_term_counts, schema)
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in ("texts", "uses", "toxic", "clean")))
         .where(f"texts >= {MIN_TOXIC_TEXTS} AND uses >= {MIN_TOXIC_USES}")
         .where(f"toxic >= {MIN_PRECISION} * (toxic + clean)")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(MAX_CANDIDATES)
-        .collect()
     )
-    if not rows:
+    if not (rows := sorted(_all_of(telling, max_terms))):
         return []
     rows.sort(key=lambda row: (-row.toxic, row.term.endswith(STEM_MARK), -len(row.term)))
     candidates, penalty = [row.term for row in rows], np.array([row.clean for row in rows], float)
@@ -164,7 +203,7 @@ def _learn_terms(examples: DataFrame) -> list[str]:
 
 
 def _candidate_uses(examples: DataFrame, candidates: list[str]) -> tuple[np.ndarray, ...]:
-    """Example, candidate and count, for the first ``CANDIDATES_PER_TEXT`` that each one uses."""
+    """Example, candidate and count, for every candidate that each example uses."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regrouped(batches, batch_bytes=COUNTED_BYTES):
@@ -173,18 +212,15 @@ def _candidate_uses(examples: DataFrame, candidates: list[str]) -> tuple[np.ndar
             found = np.flatnonzero(term >= 0)
             found = found[np.lexsort((term[found], text[found]))]
             bounds = run_bounds(text[found])
-            sizes = np.minimum(np.diff(bounds), CANDIDATES_PER_TEXT)
-            kept, bounds = found[ranges(bounds[:-1], sizes)], bounds_of(sizes)
-            yield pa.record_batch(
-                {"terms": list_column(term[kept], bounds), "uses": list_column(uses[kept], bounds)}
-            )
+            lists = [list_column(column[found], bounds) for column in (term, uses)]
+            yield pa.record_batch(lists, names=["terms", "uses"])
 
     found = examples.mapInArrow(find, "terms array<int>, uses array<bigint>").toArrow()
     term, uses = (pc.list_flatten(column).to_numpy() for column in found.columns)
     return pc.list_parent_indices(found["terms"].combine_chunks()).to_numpy(), term, uses
 
 
-def _near_misses(examples: DataFrame, model: ToxicityModel) -> list[str]:
+def _near_misses(examples: DataFrame, model: ToxicityModel, max_terms: int) -> list[str]:
     """The words that lie within a few edits of a term but occur mostly in clean examples."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,10 +235,8 @@ def _near_misses(examples: DataFrame, model: ToxicityModel) -> list[str]:
         .groupBy("word")
         .agg(F.expr("count_if(NOT toxic) - count_if(toxic) AS lead"))
         .where("lead > 0")
-        .orderBy(F.desc("lead"), "word")
-        .limit(MAX_CANDIDATES)
     )
-    return [row.word for row in words.collect()]
+    return [row.word for row in _all_of(words, max_terms)]
 
 
 def _calibrate(examples: DataFrame, model: ToxicityModel, max_examples: int) -> tuple[float, ...]:
@@ -211,11 +245,11 @@ def _calibrate(examples: DataFrame, model: ToxicityModel, max_examples: int) ->
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regrouped(batches):
             features = features_of(batch["text"], model).tolist()
-            yield batch.select(["likeness", "toxic"]).append_column("features", pa.array(features))
+            yield batch.select(["example", "toxic"]).append_column("features", pa.array(features))
 
-    schema = "likeness bigint, toxic boolean, features array<double>"
+    schema = "example bigint, toxic boolean, features array<double>"
     described = examples.mapInArrow(describe, schema)
-    rows = described.orderBy("likeness", "toxic").limit(max_examples).toArrow()
+    rows = described.orderBy("example").limit(max_examples).toArrow()
     prior = np.array(model.weights)
     features = pc.list_flatten(rows["features"]).to_numpy().reshape(-1, len(prior))
     is_toxic, weights = rows["toxic"].to_numpy(), prior

@@ -1,6 +1,9 @@
 """Toxicity scoring. The insults and their misspellings are made up for the tests."""
 
+import math
 import random
+import re
+from collections import defaultdict
 from functools import cache
 
 import pyarrow as pa
@@ -9,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cardsignal.llm import queries
+from cardsignal.llm import queries, toxicity, toxicity_training
 from cardsignal.llm.corpus import read_corpus_table
+from cardsignal.llm.intermediates import Intermediates
 from cardsignal.llm.lexicon import NO_MATCH, Trie, allowed_edits, edits_to_lexicon
 from cardsignal.llm.toxicity import (
     ToxicityModel,
@@ -40,6 +44,30 @@ def fewest_edits(word, terms):
     return min(found, default=NO_MATCH)
 
 
+def score_by_hand(text, model):
+    """The score of a text of plain letters, from one word after the other."""
+    weights, n_words = defaultdict(list), 0
+    for line in (text or "").lower().split("\n"):
+        found = list(re.finditer(r"[a-z0-9]+", line))
+        words, n_words = [match[0] for match in found], n_words + len(found)
+        marks = [sum(w.start() < at for w in found) for at, c in enumerate(line) if c == '"']
+        for place, word in enumerate(words):
+            edits = fewest_edits(word, model.terms)
+            if edits == NO_MATCH or (edits and word in model.harmless):
+                continue
+            quotations = zip(marks[::2], marks[1::2], strict=False)
+            is_quoted = line.startswith(">") or any(
+                0 <= place - start <= 30 and 0 < end - place <= 30 for start, end in quotations
+            )
+            before, after = words[max(place - 5, 0) : place], words[place + 1 : place + 6]
+            weight = 0.6**edits * (0.5 if set(before) & set(toxicity.REPORTING_WORDS) else 1)
+            is_addressed = set(before + after) & set(toxicity.ADDRESSING_WORDS)
+            weights[word].append(weight * (0.2 if is_quoted else 1.5 if is_addressed else 1))
+    abuse = sum(sum(own) / math.sqrt(len(own)) for own in weights.values())
+    features = 1, math.log1p(abuse), math.log1p(100 * abuse / (n_words + 20))
+    return 1 / (1 + math.exp(-sum(x * w for x, w in zip(features, model.weights, strict=True))))
+
+
 def labels(spark, rows):
     return small_table(spark, rows, "doc_id bigint, toxic int").withColumn("text", F.lit("idiot"))
 
@@ -81,6 +109,43 @@ def test_spelling_and_context_weigh_each_use(text, weights):
     assert uses.weight.tolist() == pytest.approx(weights) and set(uses.text) <= {1}
 
 
+def test_scores_are_those_worked_out_word_by_word(spark):
+    draw = random.Random(3)
+    pieces = [*"Idiot idoit moron mormon loser lose you said".split(), '"', '"', "\n", "\n>"]
+    pieces += ["so,", "and so it goes", "on " * 14] * 3
+    rows = [(n, " ".join(draw.choices(pieces, k=draw.randrange(40)))) for n in range(400)]
+    scored = documents(spark, rows).select("doc_id", toxicity_score(F.col("text"), ToxicityModel()))
+    expected = {doc_id: score_by_hand(text, ToxicityModel()) for doc_id, text in rows}
+    assert dict(scored.collect()) == pytest.approx(expected)
+
+
+def test_only_true_near_copies_of_an_example_are_dropped(spark):
+    footer, original = prose("footer", 60), prose("original", 200)
+    texts = [f"{prose(number, 30)}\n{footer}" for number in range(100)] + ["", "?"]
+    texts += [f"{original} copy{number}" for number in range(50)]
+    rows = [(number == 151, text, number) for number, text in enumerate(texts)]
+    examples = small_table(spark, rows, "toxic boolean, text string, example bigint")
+    with Intermediates() as store:
+        kept = toxicity_training._without_near_copies(store, examples).collect()
+    assert sorted(row.example for row in kept) == [*range(103), 151]
+
+
+def test_too_many_terms_are_an_error_and_not_cut(spark):
+    rows = [(number, f"{prose(number, 9)} grobbel snarfle") for number in range(9)]
+    with pytest.raises(ValueError, match="raise max_terms"):
+        fit_toxicity(documents(spark, rows), labels(spark, [(n, 1) for n in range(9)]), max_terms=3)
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_the_query_scores_every_row_that_has_an_id(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    marks = [(doc_id, mark) for doc_id, _text in rows for mark in (0, None)]
+    labels(spark, marks).write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.toxicity_scores(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in found) == sorted(n for n, _text in rows if n is not None)
+    assert all(0 <= row.score < 0.7 and row.predicted == 0 for row in found)
+
+
 def test_abuse_goes_while_quotation_and_odd_rows_stay(spark):
     rows = [
         (1, "you stupid idiot"),
