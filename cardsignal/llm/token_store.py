@@ -8,7 +8,8 @@ away. A store is a folder that holds:
 - ``data/*.bin``: ``MAGIC``, the dictionary's SHA-256, then one frame per document in order of id,
   each holding little-endian ids of two bytes, or of four if the vocabulary needs them;
 - ``index/``: a Parquet table of ``INDEX_SCHEMA`` that says where each frame lies;
-- ``manifest.json``: the hashes, the width of an id and the totals. It is written last.
+- ``manifest.json``: the hashes, the width of an id, the totals and whether the dictionary could be
+  trained. It is written last.
 
 Tasks write data files through PyArrow under names of their own. A file counts only once the index
 names it, so what a lost executor left half written is never read.
@@ -42,8 +43,13 @@ INDEX_SCHEMA = (
 )
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
-# Longer documents gain little from a dictionary, so it is not trained on them.
-SHORT_DOCUMENT_BYTES = 16 << 10
+# The dictionary is trained on chunks of text of at most this size.
+SAMPLE_BYTES = 16 << 10
+# Training needs several samples, and several times as many bytes as the smallest dictionary has.
+MIN_SAMPLES = 16
+MIN_DICTIONARY_BYTES = 256
+SAMPLED_PER_DICTIONARY_BYTE = 4
+
 TOKENS_PER_READ = 1 << 20
 TOKENS_PER_TASK = 1 << 26
 
@@ -59,12 +65,17 @@ def write_token_store(
 ) -> dict:
     """Store the ids of every text, followed by ``end_id``, in a new folder; return its manifest.
 
-    The dictionary is trained on the short ones among at most ``max_samples`` documents, chosen by
-    a hash of their ids. A null or empty text is stored as the end id alone. Rows that share an id
-    are all stored, in the order of their texts. Rows without an id are left out, other columns are
-    ignored, and no documents give an empty store.
+    The dictionary is trained on at most ``max_samples`` chunks of documents of any length, chosen
+    by a hash of their ids, and shrinks if they are few. Under a kilobyte of ids is too little to
+    train on; it then serves as the dictionary, and ``dictionary_trained`` is false.
+
+    A null or empty text is stored as the end id alone. Rows that share an id are all stored, in the
+    order of their texts. Rows without an id are left out, other columns are ignored, and no
+    documents give an empty store.
     """
     spark = docs.sparkSession
+    if dictionary_bytes < MIN_DICTIONARY_BYTES:
+        raise ValueError(f"dictionary_bytes must be at least {MIN_DICTIONARY_BYTES}")
     if files.entries(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     uri = _uri(spark, folder)
@@ -73,7 +84,7 @@ def write_token_store(
     encoder = encoder_of(tokenizer)
     id_type = "<u2" if max(end_id, *encoder.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
     samples = _serialized(encoder, _sample(texts, max_samples), end_id, id_type)
-    dictionary = _train_dictionary(samples, dictionary_bytes, level)
+    dictionary, is_trained = _train_dictionary(samples, dictionary_bytes, level)
     system, root = FileSystem.from_uri(uri)
     system.create_dir(f"{root}/data")
     with system.open_output_stream(f"{root}/dictionary.zstd", compression=None) as stream:
@@ -91,6 +102,7 @@ def write_token_store(
         "end_id": end_id,
         "tokenizer_sha256": hashlib.sha256(tokenizer.value["definition"].encode()).hexdigest(),
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
+        "dictionary_trained": is_trained,
         **totals,
     }
     files.commit_json(spark, f"{folder}/manifest.json", manifest)
@@ -143,20 +155,28 @@ def _serialized(encoder: Encoder, texts: pa.Array, end_id: int, id_type: str) ->
 
 
 def _sample(texts: DataFrame, max_samples: int) -> pa.ChunkedArray:
+    """Chunks from anywhere in the drawn texts. No text gives a second before all gave one."""
     draw = F.xxhash64("doc_id")
     draws = texts.select(draw.alias("draw")).orderBy("draw").limit(max_samples)
     is_drawn = draw <= F.lit(draws.agg(F.max("draw")).first()[0])
-    short = texts.where(is_drawn & (F.length("text") <= SHORT_DOCUMENT_BYTES))
-    return short.orderBy(draw, "text").limit(max_samples).toArrow()["text"]
-
-
-def _train_dictionary(samples: list[np.ndarray], size: int, level: int) -> bytes:
-    """A trained dictionary or, where the samples are too few to train on, the samples as such."""
-    serialized = [sample.tobytes() for sample in samples]
-    if len(serialized) < 8 or sum(map(len, serialized)) <= size:
-        return bytes(8) + b"".join(serialized)[:size]
-    trained = zstandard.train_dictionary(size, serialized, k=200, d=6, split_point=1.0, level=level)
-    return trained.as_bytes()
+    starts = f"sequence(1, greatest(length(text), 1), {SAMPLE_BYTES})"
+    cut = f"posexplode(transform({starts}, at -> substring(text, at, {SAMPLE_BYTES})))"
+    chunks = texts.where(is_drawn).select(
+        draw.alias("draw"), F.expr(f"size({starts}) AS n"), F.expr(f"{cut} AS (number, chunk)")
+    )
+    in_turn = chunks.orderBy(F.expr("(number + pmod(draw, n)) % n"), "draw", "chunk")
+    return in_turn.limit(max_samples).toArrow()["chunk"]
+
+
+def _train_dictionary(samples: list[np.ndarray], size: int, level: int) -> tuple[bytes, bool]:
+    """A dictionary, and whether it is trained or just the samples behind a blank header."""
+    size = min(size, sum(sample.nbytes for sample in samples) // SAMPLED_PER_DICTIONARY_BYTE)
+    if size < MIN_DICTIONARY_BYTES:
+        return bytes(8) + b"".join(sample.tobytes() for sample in samples), False
+    step = sum(map(len, samples)) // MIN_SAMPLES
+    pieces = [one[at : at + step].tobytes() for one in samples for at in range(0, len(one), step)]
+    trained = zstandard.train_dictionary(size, pieces, k=200, d=6, split_point=1.0, level=level)
+    return trained.as_bytes(), True
 
 
 def _write_file(

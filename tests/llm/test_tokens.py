@@ -99,6 +99,16 @@ def test_the_dictionary_shrinks_short_documents(spark, tmp_path):
     assert stored(spark, str(tmp_path)) == in_order(expected)
 
 
+@pytest.mark.parametrize("sizes", [[6_000] * 12, [60_000], [400], [3, 3]])
+def test_a_dictionary_is_trained_unless_there_is_next_to_nothing(spark, tmp_path, sizes):
+    rows = [(number, prose(number, size)) for number, size in enumerate(sizes)]
+    docs = documents(spark, rows)
+    manifest = write_token_store(docs, str(tmp_path), tokenizer_path(BYTE_LEVEL), 2)
+    dictionary = zstandard.ZstdCompressionDict((tmp_path / "dictionary.zstd").read_bytes())
+    assert manifest["dictionary_trained"] == bool(dictionary.dict_id()) == (sum(sizes) > 6)
+    assert stored(spark, str(tmp_path)) == in_order(expected_store(rows, 2))
+
+
 def test_leftovers_are_ignored_and_damage_is_refused(spark, tmp_path):
     rows, folder = [(1, prose(1, 200))], str(tmp_path)
     with pytest.raises(FileNotFoundError):
