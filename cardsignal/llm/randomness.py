@@ -1,7 +1,7 @@
 """Telling machine-generated random tokens from words, names and paths, in Spark's own functions.
 
 The null hypothesis is that a token was drawn uniformly from the alphabet of its encoding. A token
-that the tests cannot tell from such a draw is taken for a key.
+that the tests cannot tell from such a draw may be a key.
 """
 
 import math
@@ -69,12 +69,20 @@ def with_p_values(tokens: DataFrame) -> DataFrame:
 def keep_random(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     """Drop the tokens that their ``p_value`` shows not to be random.
 
-    The Benjamini-Hochberg procedure holds the expected share of random tokens among those dropped
-    to ``false_discovery_rate``. It runs apart for each doubling of the length: the tests reject
-    long tokens easily, and those rejections must not loosen the bar for short ones. Only a
-    histogram of the p-values is ranked, so the corpus is never sorted.
+    The expected share of random tokens among those dropped is at most ``false_discovery_rate``.
     """
-    floored = F.greatest("p_value", F.lit(P_VALUE_FLOOR))
+    judged = discoveries(tested, "p_value", false_discovery_rate)
+    return judged.where("NOT is_discovery").drop("is_discovery")
+
+
+def discoveries(tested: DataFrame, p_value: str, false_discovery_rate: float) -> DataFrame:
+    """Add ``is_discovery``: whether Benjamini and Hochberg's procedure rejects the ``p_value``.
+
+    It runs apart for each doubling of the ``token``'s length: long tokens are rejected easily, and
+    those rejections must not loosen the bar for short ones. Only a histogram of the p-values is
+    ranked, so the corpus is never sorted.
+    """
+    floored = F.greatest(p_value, F.lit(P_VALUE_FLOOR))
     graded = tested.withColumns(
         {
             "length_class": F.floor(F.log2(F.length("token"))),
@@ -93,7 +101,7 @@ def keep_random(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     )
     # There is one bar per power of two, so at most 31.
     judged = graded.join(F.broadcast(bars), "length_class", "left")
-    return judged.where("bar IS NULL OR grade < bar").select(*tested.columns)
+    return judged.select(*tested.columns, F.expr("coalesce(grade >= bar, false) AS is_discovery"))
 
 
 def _symbol_test(token: Column, alphabet: Column, length: Column, size: Column) -> Column:
@@ -127,17 +135,17 @@ def _class_test(token: Column, alphabet: Column, length: Column, size: Column) -
 
 
 def _runs_test(codes: Column, length: Column, size: Column) -> Column:
-    changes = _over_neighbours(codes, lambda a, b: ((2 * a < size) != (2 * b < size)).cast("int"))
+    changes = over_neighbours(codes, lambda a, b: ((2 * a < size) != (2 * b < size)).cast("int"))
     return 2 * _normal_tail(F.abs(2 * changes - (length - 1)) / F.sqrt(length - 1))
 
 
 def _serial_test(codes: Column, length: Column, size: Column) -> Column:
     middle, variance = (size - 1) / 2, (size * size - 1) / 12
-    products = _over_neighbours(codes, lambda a, b: (a - middle) * (b - middle))
+    products = over_neighbours(codes, lambda a, b: (a - middle) * (b - middle))
     return 2 * _normal_tail(F.abs(products) / variance / F.sqrt(length - 1))
 
 
-def _over_neighbours(codes: Column, term) -> Column:
+def over_neighbours(codes: Column, term) -> Column:
     """The sum of ``term`` over all pairs of adjacent codes."""
     pairs = F.size(codes) - 1
     terms = F.zip_with(F.slice(codes, 1, pairs), F.slice(codes, 2, pairs), term)

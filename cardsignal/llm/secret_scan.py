@@ -3,12 +3,15 @@
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsignal.functions.names import quoted
 from cardsignal.llm.corpus import identified, texts_of, version_of
 from cardsignal.llm.intermediates import Intermediates, join_side
+from cardsignal.llm.names import drop_names, with_name_p_values
 from cardsignal.llm.randomness import keep_random, with_p_values
 
 ASSIGN, ACCESS, HEX, RANDOM = "assign", "access", "hex", "random"
@@ -26,6 +29,15 @@ PATTERNS = {
 }
 MIN_ASSIGNED_LENGTH = 6
 
+# A key often follows a prefix or stands in a path, so these parts of a long token are tested: those
+# in either base64 alphabet, those between any signs, and the rest after its leading words.
+PARTS = {
+    "base64": r"[A-Za-z0-9+/]{20,}",
+    "base64url": r"[A-Za-z0-9_-]{20,}",
+    "between_signs": r"[A-Za-z0-9]{20,}",
+    "after_words": r"(?<![A-Za-z0-9])(?![A-Z]?[a-z]*+[0-9]{0,2}[+/_-]).{20,}",
+}
+
 DOCUMENT = ["doc_id", "version"]
 CHUNK_LENGTH = 4096
 
@@ -34,9 +46,10 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     """``doc_id`` and ``spans``: the ``kind``, ``start`` and ``end`` of each secret, by start.
 
     A span is a whole match of one of the ``PATTERNS``, in code points from 0 with the end
-    excluded. Spans of different kinds may overlap, and ties keep the order of the patterns. Tokens
-    of the kind ``random`` stay only if the test battery cannot tell them from random draws, with
-    ``false_discovery_rate`` controlled over the whole corpus.
+    excluded. Spans of different kinds may overlap, and ties keep the order of the patterns. Of the
+    kind ``random``, only the widest ``PARTS`` stay that the test battery cannot tell from random
+    draws and that are shown not to be names. ``false_discovery_rate`` bounds both kinds of mistake
+    over the whole corpus.
 
     Null and empty texts have no spans. Each row gets a result, but a repeated row counts once
     towards the corpus's statistics. Rows without an id are left out, other columns are ignored,
@@ -98,25 +111,38 @@ def _find_spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     columns = [*DOCUMENT, "kind", "start", "end"]
     value = F.regexp_extract("token", PATTERNS[ASSIGN], 2)
     long_enough = (F.col("kind") != ASSIGN) | (F.length(value) >= MIN_ASSIGNED_LENGTH)
+    texts = texts_of(docs).withColumn("version", version_of("text"))
     with Intermediates() as store:
-        matches = store.table(_matches(texts_of(docs)).where(long_enough))
-        tested = store.table(with_p_values(matches.where(F.col("kind") == RANDOM)))
-        by_pattern = matches.where(F.col("kind") != RANDOM).select(columns)
-        by_tests = keep_random(tested, false_discovery_rate).select(columns)
-        return store.result(by_pattern.unionByName(by_tests))
-
-
-def _matches(texts: DataFrame) -> DataFrame:
+        matches = store.table(_matches(texts, PATTERNS, DOCUMENT).where(long_enough))
+        parts = _parts_of(matches.where(F.col("kind") == RANDOM))
+        tested = store.table(with_name_p_values(with_p_values(parts)))
+        keys = drop_names(keep_random(tested, false_discovery_rate), false_discovery_rate)
+        wider = Window.partitionBy(*DOCUMENT).orderBy("start", F.desc("end"))
+        reach = F.max("end").over(wider.rowsBetween(Window.unboundedPreceding, -1))
+        by_tests = keys.withColumn("reach", reach).where("reach IS NULL OR reach < end")
+        by_pattern = matches.where(F.col("kind") != RANDOM)
+        return store.result(by_pattern.select(columns).union(by_tests.select(columns)))
+
+
+def _parts_of(tokens: DataFrame) -> DataFrame:
+    """The distinct ``PARTS`` of matched tokens, with their places in the documents."""
+    texts = tokens.selectExpr(*DOCUMENT, "start AS offset", "token AS text")
+    places = "offset + start AS start", "offset + end AS end"
+    parts = _matches(texts, PARTS, [*DOCUMENT, "offset"])
+    return parts.selectExpr(*DOCUMENT, f"'{RANDOM}' AS kind", "token", *places).distinct()
+
+
+def _matches(texts: DataFrame, patterns: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
     """Every match of every pattern with its place, from one scan that shuffles only the matches.
 
-    Spark's regular expressions report no positions. A match ends where the lengths of the matches
-    and gaps up to it add up to.
+    ``keys`` tell the texts apart. Spark's regular expressions report no positions. A match ends
+    where the lengths of the matches and gaps up to it add up to.
     """
     found = texts.withColumns(
-        {kind: F.regexp_extract_all("text", F.lit(regex), 0) for kind, regex in PATTERNS.items()}
+        {kind: F.regexp_extract_all("text", F.lit(regex), 0) for kind, regex in patterns.items()}
     )
     per_kind = []
-    for kind, regex in PATTERNS.items():
+    for kind, regex in patterns.items():
         with_gaps = F.zip_with(
             kind,
             F.slice(F.split("text", regex), 1, F.size(kind)),
@@ -124,12 +150,12 @@ def _matches(texts: DataFrame) -> DataFrame:
         )
         matches = F.when(F.size(kind) > 0, with_gaps)
         per_kind.append(F.struct(F.lit(kind).alias("kind"), matches.alias("matches")))
-    so_far = Window.partitionBy(*DOCUMENT, "kind").orderBy("pos")
+    so_far = Window.partitionBy(*keys, "kind").orderBy("pos")
     return (
-        found.select("doc_id", version_of("text").alias("version"), F.array(*per_kind).alias("all"))
-        .select(*DOCUMENT, F.inline_outer("all"))
-        .select(*DOCUMENT, "kind", F.posexplode("matches"))
-        .select(*DOCUMENT, "kind", "pos", "col.*")
+        found.select(*keys, F.array(*per_kind).alias("all"))
+        .select(*keys, F.inline_outer("all"))
+        .select(*keys, "kind", F.posexplode("matches"))
+        .select(*keys, "kind", "pos", "col.*")
         .distinct()
         .withColumn("end", F.sum(F.col("gap") + F.length("token")).over(so_far))
         .withColumn("start", F.col("end") - F.length("token"))

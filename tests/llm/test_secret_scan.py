@@ -1,17 +1,24 @@
 """Secret scanning. Every key, token and password here is made up for the tests."""
 
 import hashlib
+import http
+import logging
+import math
 import random
 import re
 import string
 import uuid
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardsignal.llm import queries
 from cardsignal.llm.corpus import read_corpus_table
-from cardsignal.llm.randomness import ENCODINGS, TESTS, keep_random, with_p_values
+from cardsignal.llm.names import CLASS_TRANSITIONS, LETTER_FREQUENCIES, with_name_p_values
+from cardsignal.llm.randomness import ENCODINGS, SYMBOL_CLASSES, TESTS, keep_random, with_p_values
 from cardsignal.llm.secret_scan import redact_secrets, scan_secrets
 from cardsignal.session import small_table
 from tests.llm.samples import documents, in_order, named, odd_rows, prose
@@ -46,6 +53,96 @@ def p_values(spark, tokens):
     return with_p_values(small_table(spark, [[token] for token in tokens], "token string"))
 
 
+def p_values_by_hand(token):
+    """The four tests' p-values and that of being a name, with the exact normal distribution."""
+
+    def normal_tail(z):
+        return math.erfc(z / math.sqrt(2)) / 2
+
+    def chi_squared_tail(value, freedom):
+        spread = 2 / 9 / freedom
+        return normal_tail((math.cbrt(value / freedom) - 1 + spread) / math.sqrt(spread))
+
+    def class_of(symbol):
+        return [symbol in symbols for symbols in SYMBOL_CLASSES].index(True)
+
+    alphabet = next(symbols for symbols in ENCODINGS.values() if set(token) <= set(symbols))
+    n, k = len(token), len(alphabet)
+    statistic = sum((token.count(symbol) - n / k) ** 2 * k / n for symbol in alphabet)
+    variance = 2 * (k - 1) * (n - 1) / n
+    freedom = variance**3 / 2 / ((k - 1) * (2 + (k - 8) / n - (k - 6) / n**2)) ** 2
+    matched = freedom + (statistic - k + 1) * math.sqrt(2 * freedom / variance)
+    due, seen = Counter(map(class_of, alphabet)), Counter(map(class_of, token))
+    by_class = sum((seen[one] - n * due[one] / k) ** 2 / (n * due[one] / k) for one in due)
+    products = [a * b for a, b in pairwise(alphabet.index(one) - (k - 1) / 2 for one in token)]
+    runs, serial = sum(math.copysign(1, one) for one in products), sum(products) * 12 / (k * k - 1)
+
+    odds = 1.0
+    for before, symbol in pairwise("_" + (token.lower() if token == token.upper() else token)):
+        share = 1 / len(SYMBOL_CLASSES[class_of(symbol)])
+        if symbol.isalpha():
+            share = LETTER_FREQUENCIES[ord(symbol.lower()) - ord("a")] / sum(LETTER_FREQUENCIES)
+        odds *= CLASS_TRANSITIONS[class_of(before)][class_of(symbol)] * share * k
+    two_sided = (2 * normal_tail(abs(total) / math.sqrt(n - 1)) for total in (runs, serial))
+    fits = chi_squared_tail(matched, freedom), chi_squared_tail(by_class, len(due) - 1)
+    return *fits, *two_sided, min(odds, 1.0)
+
+
+def rejected_by_hand(p_of, rate=0.01):
+    """The spans that Benjamini and Hochberg reject among those of each doubling of the length."""
+    rejected = set()
+    for length in {(end - start).bit_length() for _id, start, end in p_of}:
+        own = [span for span in p_of if (span[2] - span[1]).bit_length() == length]
+        own.sort(key=p_of.get)
+        grid = [2 ** (math.ceil(8 * math.log2(max(p_of[span], 2**-64))) / 8) for span in own]
+        passing = [rank for rank, p in enumerate(grid, 1) if p <= rate * rank / len(own)]
+        rejected |= set(own[: max(passing, default=0)])
+    return rejected
+
+
+def random_spans_by_hand(rows):
+    tests = {}
+    for doc_id, text in rows:
+        spans = {m.span() for s in ("+/", "_-", "") for m in re.finditer(f"[A-Za-z0-9{s}]+", text)}
+        for match in re.finditer("[A-Za-z0-9+/_-]+", text):
+            words = re.match("([A-Z]?[a-z]*[0-9]{0,2}[+/_-])*", match[0])
+            spans.add((match.start() + words.end(), match.end()))
+        for start, end in (span for span in spans if span[1] - span[0] >= 20):
+            token, plain = text[start:end], re.sub("[+/_-]", "", text[start + 1 : end])
+            is_word = re.fullmatch("[^0-9][a-z]*|[^a-z0-9][A-Z]*|[^A-Za-z][0-9]*", token[0] + plain)
+            has_encoding = any(set(token) <= set(symbols) for symbols in ENCODINGS.values())
+            if has_encoding and not is_word:
+                tests[doc_id, start, end] = p_values_by_hand(token)
+    ordered = rejected_by_hand({span: min(1, 4 * min(p[:4])) for span, p in tests.items()})
+    keys = rejected_by_hand({span: p[4] for span, p in tests.items() if span not in ordered})
+    return sorted(
+        (doc_id, start, end)
+        for doc_id, start, end in keys
+        if sum(n == doc_id and low <= start and end <= high for n, low, high in keys) == 1
+    )
+
+
+def random_spans(spark, rows):
+    found = scan_secrets(documents(spark, rows)).collect()
+    return sorted((row.doc_id, *s[1:]) for row in found for s in row.spans if s.kind == "random")
+
+
+def source_code():
+    """Some of Python's own modules, which are full of long names and hold no secret."""
+    paths = [path for one in (http, logging) for path in Path(one.__file__).parent.glob("*.py")]
+    return [(-number, path.read_text()) for number, path in enumerate(paths, 1)]
+
+
+# Where keys stand, their encoding and their length.
+SETTINGS = [
+    ("ghp_{}", "base62", 36),
+    ("key_{}", "base64", 32),
+    ("https://example.com/api/v2/hooks/{}", "base62", 24),
+    ("https://example.com/download/{}/report.pdf", "base36", 26),
+    ("sk_live_{}", "base36", 24),
+    ("sk-project-{}", "base64url", 40),
+]
+
 LEAKS = [
     (1, f"😀é TOKEN = \"{key('hex', 40, 1)}\" and Api_Key':'abc.def'"),
     (2, f"passwd=short token=token = abcdefgh AKIA{key('base32', 15, 2)} {'a' * 23}"),
@@ -118,6 +215,27 @@ def test_each_test_rejects_its_kind_of_order(spark, token, encoding, test):
     assert row.p_value == pytest.approx(len(TESTS) * min(row[name] for name in TESTS))
 
 
+def test_p_values_are_those_worked_out_by_hand(spark):
+    tokens = [key(name, size, 0) for name in ENCODINGS for size in (20, 33, 200)]
+    tokens += ["BaseHTTPRequestHandler", "CERTIFICATE2REQUESTHANDLER", "1a1aa11a1a11aa1a1aaa11a1"]
+    found = with_name_p_values(p_values(spark, tokens)).select("token", *TESTS, "p_name").collect()
+    assert len(found) == len(tokens)
+    for token, *values in found:
+        assert values == pytest.approx(p_values_by_hand(token), rel=0.004, abs=1e-250)
+
+
+def test_keys_behind_prefixes_and_in_paths_are_found_and_names_are_spared(spark):
+    keys = [(setting, key(*kind, seed)) for setting, *kind in SETTINGS for seed in range(100)]
+    rows = [(n, f"Use {setting.format(own)} now") for n, (setting, own) in enumerate(keys)]
+    found = random_spans(spark, rows + source_code())
+    assert found == random_spans_by_hand(rows + source_code())
+    whole = {n for n, start, end in found if n >= 0 and keys[n][1] in rows[n][1][start:end]}
+    per_setting = Counter(keys[number][0] for number in whole)
+    assert len(per_setting) == len(SETTINGS) and min(per_setting.values()) >= 90
+    assert not [span for span in found if span[0] < 0]
+    assert random_spans(spark, source_code()) == []
+
+
 def test_false_discoveries_are_controlled_within_each_length(spark):
     rows = [("s" * 20, p) for p in (0.004, 0.5, 0.6, 0.7)]
     rows += [("l" * 80, p) for p in (0.004, 0.0, 1e-9, 0.7)]
