@@ -1,86 +1,102 @@
-"""Trust and distrust spread over the links between hosts.
+"""Trust and distrust spread over the links between hosts, by personalised PageRank.
 
-Trust is personalised PageRank from trusted seeds along links (Gyöngyi et al., 2004). Distrust is
-the same walk from blocked seeds against the links (Krishnan and Raj, 2006): a host answers for
-what it links to, not for who links to it. Both walks share every Spark job.
+A walker follows one of a host's links at random, and gives up at each step unless ``damping`` lets
+it go on. A host's trust is how often walkers from the trusted seeds visit it (Gyöngyi et al.,
+2004). Its distrust is how often its own walker visits blocked seeds, and is pushed from them against
+the links (Andersen et al., 2007). So a host answers for the share of its links that lead to
+trouble, however many other hosts link there too, and never for who links to it.
 """
 
-from functools import reduce
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardsignal.llm.intermediates import Intermediates
+from cardsignal.operators.lookup import Lookup
+from cardsignal.session import SHUFFLE_PARTITIONS
+from cardsignal.sources.scratch import cached
 
 TRUST, DISTRUST = "trust", "distrust"
 
-# The links of one host are dealt over this many join keys, so that a hub fills no single task.
-LANES = 1024
+# A host's links are dealt over one join key for every so many, so that a hub fills no single task.
+LINKS_PER_LANE = 100_000
+
+_SENDER = ["kind", "host"]
+_LANE = [*_SENDER, "lane"]
 
 
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` for every host that a seed reaches.
+    """``host``, ``trust``, ``distrust`` and ``is_blocked`` for every seed and every linked host.
 
     ``links`` has a ``source`` and a ``target`` host; repeats, loops and nulls are ignored.
-    ``seeds`` has a ``host`` and its ``kind``, trust or distrust. A walk that cannot go on starts
-    again at a seed. The scores of a kind add up to its number of seeds, so that 1 is the whole
-    weight of one seed in a graph of any size. Mass is passed on until less than ``tolerance`` of it
-    is still moving.
+    ``seeds`` has a ``host`` and its ``kind``, trust or distrust, of which it starts with 1. Both
+    kinds share every Spark job. They are passed on until the trust that still moves is at most
+    ``tolerance`` per seed, and no host's distrust has grown by more than that.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    with Intermediates() as store:
-        channels = store.table(_channels(links))
-        outlets = store.table(
-            channels.groupBy("kind", "host").agg(
-                F.count("*").alias("degree"), F.collect_set("lane").alias("lanes")
-            )
-        )
-        starts = seeds.select("kind", "host").dropna().distinct()
-        waves = [store.table(starts.withColumn("mass", F.lit(1.0)))]
-        masses = [_mass_by_kind(waves[0])]
-        while any(mass > tolerance * masses[0][kind] for kind, mass in masses[-1].items()):
-            waves.append(store.table(_passed_on(waves[-1], outlets, channels, damping)))
-            masses.append(_mass_by_kind(waves[-1]))
-
-        scores = []
-        for kind in (TRUST, DISTRUST):
-            total = sum(wave.get(kind, 0.0) for wave in masses)
-            scale = masses[0][kind] / total if total else 0.0
-            received = F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)
-            scores.append((F.sum(received) * scale).alias(kind))
-        return store.result(reduce(DataFrame.unionByName, waves).groupBy("host").agg(*scores))
-
-
-def _channels(links: DataFrame) -> DataFrame:
-    """Every link once for each kind, pointing the way in which that kind flows."""
-    flows = f"stack(2, '{TRUST}', source, target, '{DISTRUST}', target, source)"
-    return (
-        links.select("source", "target")
-        .where("source <> target")
-        .distinct()
-        .selectExpr(f"{flows} AS (kind, host, receiver)")
-        .withColumn("lane", F.pmod(F.hash("receiver"), F.lit(LANES)))
-    )
-
-
-def _passed_on(
-    wave: DataFrame, outlets: DataFrame, channels: DataFrame, damping: float
-) -> DataFrame:
-    shares = wave.join(outlets, ["kind", "host"]).select(
-        "kind",
-        "host",
-        (damping * F.col("mass") / F.col("degree")).alias("share"),
-        F.explode("lanes").alias("lane"),
-    )
-    return (
-        shares.join(channels, ["kind", "host", "lane"])
-        .groupBy("kind", F.col("receiver").alias("host"))
-        .agg(F.sum("share").alias("mass"))
+    partitions = int(links.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    with Intermediates() as store, ExitStack() as latest:
+
+        def stored(scores: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+            """Only the latest scores are kept. What still moves is measured as they are written."""
+            moving = Observation()
+            measures = [
+                F.expr(f"zeroifnull({how}(if(kind = '{kind}' AND lanes > 0, mass, 0))) AS {kind}")
+                for kind, how in ((TRUST, "sum"), (DISTRUST, "max"))
+            ]
+            with latest.pop_all():
+                own = latest.enter_context(Intermediates())
+                return own.table(scores.observe(moving, *measures)), moving.get
+
+        edges = store.table(links.select("source", "target").where("source <> target").distinct())
+        channels, outlets = _channels(edges)
+        starts = store.table(seeds.select(_SENDER).dropna().distinct())
+        scores, moving = stored(_added(outlets, starts.selectExpr("*", "1D mass", "1D total")))
+        limits = {TRUST: tolerance * starts.where(starts.kind == TRUST).count(), DISTRUST: tolerance}
+
+        # The edges are shuffled and sorted this once. A lost part is rebuilt from its stored table.
+        laid_out = store.table(channels).repartition(partitions, *_LANE).sortWithinPartitions(_LANE)
+        with cached(laid_out):
+            while any(moving[kind] > limit for kind, limit in limits.items()):
+                received = _passed_on(scores, laid_out, damping)
+                scores, moving = stored(_added(scores.drop("mass"), received))
+
+        totals = (F.expr(f"sum(if(kind = '{kind}', total, 0)) AS {kind}") for kind in limits)
+        blocked = starts.selectExpr("*", "0D AS total", f"kind = '{DISTRUST}' AS is_blocked")
+        hosts = scores.unionByName(blocked, allowMissingColumns=True).groupBy("host")
+        return store.result(hosts.agg(*totals, F.expr("count_if(is_blocked) > 0 AS is_blocked")))
+
+
+def _channels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every link once per kind, pointing the way in which that kind flows; each sender's lanes.
+
+    Either way, a link's ``weight`` is its share among the links of its source.
+    """
+    ways = f"stack(2, '{TRUST}', source, target, '{DISTRUST}', target, source)"
+    flows = edges.selectExpr("source", f"{ways} AS (kind, host, receiver)")
+    lanes = F.ceil(F.count("*") / LINKS_PER_LANE).cast("int").alias("lanes")
+    outlets = Lookup.of(flows.groupBy(_SENDER).agg(lanes))
+    shares = Lookup.of(edges.groupBy("source").agg((1 / F.count("*")).alias("weight")))
+    weighted = outlets.attach_to(shares.attach_to(flows, ["source"]), _SENDER)
+    lane = "pmod(hash(receiver), lanes) AS lane"
+    return weighted.selectExpr(*_SENDER, lane, "receiver", "weight"), outlets.table
+
+
+def _passed_on(scores: DataFrame, channels: DataFrame, damping: float) -> DataFrame:
+    senders = scores.where("mass > 0 AND lanes > 0")
+    dealt = senders.selectExpr(*_SENDER, "mass", "explode(sequence(0, lanes - 1)) AS lane")
+    mass = damping * F.col("weight") * F.col("mass")
+    return dealt.join(channels.hint("merge"), _LANE).select(
+        "kind", F.col("receiver").alias("host"), mass.alias("mass"), mass.alias("total")
     )
 
 
-def _mass_by_kind(wave: DataFrame) -> dict[str, float]:
-    return dict(wave.groupBy("kind").sum("mass").collect())
+def _added(scores: DataFrame, received: DataFrame) -> DataFrame:
+    """Per kind and host: its ``lanes``, the ``mass`` that it has just received and its ``total``."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("mass", "total"))
+    both = scores.unionByName(received, allowMissingColumns=True)
+    return both.groupBy(_SENDER).agg(F.max("lanes").alias("lanes"), *sums)

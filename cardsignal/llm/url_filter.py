@@ -49,19 +49,22 @@ def filter_urls(
     """Judge every row of ``pages``, which has a ``page_id``, a ``url`` and its ``html``.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``. The
-    longest fitting rule decides, the first listed among equals. Without one, a page is blocked if
-    its host has at least ``min_distrust``, and more distrust than trust, after both were spread
-    from ``seeds`` over the pages' links (see ``link_graph.propagate``). A tie allows it.
+    longest fitting rule decides, the first listed among equals. Without one, a page is judged by
+    what its host gets from ``seeds`` over the pages' links (see ``link_graph.propagate``). It is
+    blocked if that is at least ``min_distrust``, more than its trust, and more than linking to the
+    graph's hosts at random would bring it. A tie allows it.
 
     A url that is null or lacks ``://`` has an empty host and path and is allowed. Null html has no
     links. Repeated rows and rows without an id are judged like any other; other columns are
     ignored, and no pages give no rows.
     """
     standing = propagate(host_links(pages), seeds.where("host <> ''"), damping, tolerance)
-    scored = Lookup.of(standing).attach_to(apply_rules(pages, rules), ["host"])
+    by_chance = damping * (standing.agg(F.expr("avg(int(is_blocked))")).first()[0] or 0.0)
+    scored = Lookup.of(standing.drop("is_blocked")).attach_to(apply_rules(pages, rules), ["host"])
     # Rounding keeps the order in which a cluster adds up from deciding a tie.
     trust, distrust = (F.round(F.coalesce(kind, F.lit(0.0)), 12) for kind in (TRUST, DISTRUST))
-    by_links = F.when((distrust >= min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
+    stands_out = distrust > F.greatest(trust, F.lit(round(by_chance, 12)))
+    by_links = F.when((distrust >= min_distrust) & stands_out, BLOCK).otherwise(ALLOW)
     return scored.withColumns(
         {"verdict": F.coalesce("verdict", by_links), TRUST: trust, DISTRUST: distrust}
     )

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from cardsignal.llm import link_graph, queries
 from cardsignal.llm.link_graph import DISTRUST, TRUST, propagate
 from cardsignal.llm.queries import URL_RULES
 from cardsignal.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls, seed_hosts
@@ -25,28 +26,81 @@ def linking(*hosts):
     return "".join(f'<p><A class="x" HREF="https://{host}/page">more</a>' for host in hosts)
 
 
-def test_scores_solve_the_personalised_pagerank_equations(spark):
-    draw, size, damping = random.Random(0), 30, 0.3
-    links = [(draw.randrange(size - 5), draw.randrange(size)) for _ in range(70)]
-    links += [(source, 0) for source in range(10, 20)] * 2
-    starts = {TRUST: [1, 2, 28], DISTRUST: [0, 7]}
-    table = [(str(source), str(target)) for source, target in links] + [(None, "1"), ("1", None)]
+def solved(hosts, links, starts, damping):
+    """Each kind's scores by host, from the personalised PageRank equations."""
+    steps = np.zeros((len(hosts), len(hosts)))
+    for source, target in links:
+        steps[hosts.index(source), hosts.index(target)] = source != target
+    steps /= np.maximum(steps.sum(axis=1, keepdims=True), 1)
+    visits = np.linalg.inv(np.eye(len(hosts)) - damping * steps)
+    trusted, blocked = (np.isin(hosts, starts[kind]) for kind in (TRUST, DISTRUST))
+    scores = {TRUST: trusted @ visits, DISTRUST: visits @ blocked}
+    return {kind: dict(zip(hosts, own, strict=True)) for kind, own in scores.items()}
+
+
+def test_scores_solve_the_personalised_pagerank_equations(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "LINKS_PER_LANE", 3)
+    draw, hosts = random.Random(0), [str(number) for number in range(30)]
+    links = [(draw.choice(hosts[:-5]), draw.choice(hosts)) for _ in range(70)]
+    links += [(source, "0") for source in hosts[10:20]] * 2
+    starts = {TRUST: ["1", "2", "28"], DISTRUST: ["0", "7"]}
     found = propagate(
-        small_table(spark, table, "source string, target string"),
-        seeds(spark, [(str(host), kind) for kind in starts for host in starts[kind] * 2]),
-        damping,
-        tolerance=1e-3,
+        small_table(spark, [*links, (None, "1"), ("1", None)], "source string, target string"),
+        seeds(spark, [(host, kind) for kind in starts for host in starts[kind] * 2]),
+        damping=0.3,
     ).collect()
-
-    forward = np.zeros((size, size))
-    for source, target in links:
-        forward[target, source] = source != target
-    for kind, flows in ((TRUST, forward), (DISTRUST, forward.T)):
-        steps = flows / np.maximum(flows.sum(axis=0), 1)
-        mass = np.linalg.solve(np.eye(size) - damping * steps, np.isin(range(size), starts[kind]))
-        scores = {int(row.host): row[kind] for row in found}
-        expected = mass / mass.sum() * len(starts[kind])
-        assert [scores.get(host, 0) for host in range(size)] == pytest.approx(expected, abs=1e-3)
+    for kind, expected in solved(hosts, links, starts, 0.3).items():
+        scores = dict.fromkeys(hosts, 0) | {row.host: row[kind] for row in found}
+        assert scores == pytest.approx(expected, abs=1e-3)
+
+
+def test_the_query_on_linked_pages_gives_the_verdicts_worked_out_by_hand(spark, tmp_path):
+    draw, starts = random.Random(1), {TRUST: ["h0.org", "h1.org"], DISTRUST: ["casino.net"]}
+    hosts = [*starts[TRUST], *(f"h{number}.net" for number in range(60)), *starts[DISTRUST]]
+    targets = {host: draw.sample(hosts, 3) for host in hosts[:30]}
+    targets |= {host: ["casino.net", draw.choice(hosts)] for host in hosts[30:36]}
+    rows = [(n, f"https://{host}/", linking(*targets.get(host, []))) for n, host in enumerate(hosts)]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+
+    links = [(host, target) for host in targets for target in targets[host] if host != target]
+    scores, verdicts = solved(hosts, links, starts, 0.85), []
+    for row in queries.url_verdicts(spark, str(tmp_path)).collect():
+        trust, distrust = scores[TRUST][row.host], scores[DISTRUST][row.host]
+        assert (row.trust, row.distrust) == pytest.approx((trust, distrust), abs=3e-3)
+        rule = "org/" if row.host.endswith(".org") else None
+        verdicts.append(BLOCK if not rule and distrust > max(0.05, trust) else ALLOW)
+        assert (row.rule, row.verdict) == (rule, verdicts[-1])
+    assert len(verdicts) == len(hosts) and 8 < verdicts.count(BLOCK) < 30
+
+
+@pytest.mark.parametrize("size", [10, 10_000])
+def test_a_farm_of_any_size_is_blocked_but_one_bad_link_in_many_is_not(spark, size):
+    rows = [(n, f"http://farm{n}.test/", linking("bad.test")) for n in range(size)]
+    rows += [(-1, "http://hub.test/", linking("bad.test", *(f"{n}.test" for n in range(999))))]
+    found = filter_urls(pages(spark, rows), [], seeds(spark, [("bad.test", DISTRUST)]))
+    assert [row.host for row in found.where(found.verdict == ALLOW).collect()] == ["hub.test"]
+
+
+def test_no_more_distrust_than_random_links_would_bring_is_allowed(spark):
+    hosts = [f"{number}.test" for number in range(10)]
+    rows = [(1, "http://usual.test/", linking(*hosts[3:])), (2, "http://a.test/", linking(hosts[0]))]
+    found = filter_urls(pages(spark, rows), [], seeds(spark, [(h, DISTRUST) for h in hosts[:5]]))
+    assert [row.verdict for row in sorted(found.collect())] == [ALLOW, BLOCK]
+
+
+def test_a_round_does_not_shuffle_the_edges(spark, monkeypatch, capsys):
+    passed_on = link_graph._passed_on
+
+    def explained(*arguments):
+        received = passed_on(*arguments)
+        received.explain()
+        return received
+
+    monkeypatch.setattr(link_graph, "_passed_on", explained)
+    links = small_table(spark, [("a", "b"), ("b", "c")], "source string, target string")
+    propagate(links, seeds(spark, [("a", TRUST)]))
+    last_round = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    assert last_round.split("InMemoryRelation")[0].count("Exchange") == 1
 
 
 def test_hosts_answer_for_their_own_links(spark):
