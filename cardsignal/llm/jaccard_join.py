@@ -1,28 +1,36 @@
 """The exact Jaccard self-join on word shingles, by prefix filtering (Xiao et al., 2008).
 
 Documents with equal sets form a class, for which the one with the smallest id stands. Classes are
-joined on the shingles of their rare-first prefixes. A pair must pass the length, positional and
-suffix filters, and is then verified once, however many shingles brought it together.
+joined on the shingles of their rare-first prefixes. Where two postings meet, the pair must pass the
+length and positional filters and a comparison of small signatures. Only then do sets travel, once
+for a whole tile of pairs. There a pair goes through the suffix filter and is verified once, however
+many shingles brought it together.
 
 Shingles are compared by hashes, of which two different ones agree once in 2^56 times.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.llm.components import COMPONENT_SCHEMA, with_links
+from cardsignal.llm.arrays import bytes_of, ranges
+from cardsignal.llm.components import COMPONENT_SCHEMA, first_of_groups, with_links
 from cardsignal.llm.intermediates import Intermediates
-from cardsignal.llm.shingle_sets import overlap, overlap_bound, shingle_sets
+from cardsignal.llm.overlaps import SortedSets
+from cardsignal.llm.shingle_sets import SIGNATURE_WORDS, shingle_sets
+from cardsignal.operators.lookup import Lookup
+from cardsignal.session import SHUFFLE_PARTITIONS
 
 # The postings of one shingle meet in tiles with about this many on a side.
 TILE_SIZE = 256
 
+# Pairs are verified in batches whose sets have about this many shingles, counted pair by pair.
+BATCH_SHINGLES = 1 << 19
+
 # With so few open pairs per posting, trying them all is cheaper than another round of pivots.
 FEW_PAIRS_PER_POSTING = 16
 
@@ -52,9 +60,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, similarity: float = 0.75) -> J
     with Intermediates() as store:
         join = _Join(store, docs, width, similarity)
         links = join.verify(join.open_pairs(join.contested(join.postings)))
-        ordered = links.withColumns({"left_id": F.least(*PAIR), "right_id": F.greatest(*PAIR)})
         classes = join.classes.select("digest", F.col("doc_id").alias("class_id"))
-        return JaccardJoin(store.result(join.members(classes, "class_id")), store.result(ordered))
+        return JaccardJoin(store.result(join.members(classes, "class_id")), store.result(links))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: float = 0.75) -> DataFrame:
@@ -92,22 +99,15 @@ def remove_near_duplicates(docs: DataFrame, width: int = 5, similarity: float =
     Null and empty texts resemble nothing and stay. Of rows that share an id, that with the least
     text stays.
     """
-    firsts = near_duplicate_groups(docs, width, similarity).where("doc_id = component_id")
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    same_id = Window.partitionBy("doc_id").orderBy("row.text")
-    return (
-        rows.withColumn("place", F.row_number().over(same_id))
-        .where("place = 1")
-        .join(firsts, "doc_id", "left_semi")
-        .select("row.*")
-    )
+    return first_of_groups(docs, near_duplicate_groups(docs, width, similarity))
 
 
 class _Join:
     """The stored sets and postings of one join, and the pairs that it has tried.
 
     A posting is a prefix ``shingle`` and an ``entry``: the class's ``doc_id`` and ``size``, the
-    ``rest`` of its set from that shingle on, and the ``component`` it is known to be in.
+    number and ``signature`` of its shared shingles, the ``rest`` of its set from that shingle on,
+    and the ``component`` it is known to be in.
     """
 
     def __init__(self, store: Intermediates, docs: DataFrame, width: int, similarity: float):
@@ -116,14 +116,14 @@ class _Join:
         self.store = store
         self.threshold = Fraction(similarity).limit_denominator(10**6)
         self.sets = shingle_sets(store, docs, width, self.threshold)
-        alike = [F.first(name).alias(name) for name in ("size", "prefix", "shared")]
+        alike = [F.first(name).alias(name) for name in ("size", "prefix", "shared", "signature")]
         self.classes = store.table(
             self.sets.where("digest IS NOT NULL")
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), *alike)
         )
         self.postings = self._postings()
-        self.tried = _no_rows(docs, "low bigint, high bigint")
+        self.tried = _no_rows(docs, "left_id bigint, right_id bigint")
 
     def _postings(self) -> DataFrame:
         """The postings of each shingle that is the first to bring just these classes together."""
@@ -133,6 +133,7 @@ class _Join:
             "xxhash64(digest) AS mark",
             "xxhash64(0, digest) AS other_mark",
             "length(shared) div 8 AS n_shared",
+            "signature",
             "prefix",
         ).selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, shingle)")
         firsts = self.store.table(
@@ -142,7 +143,8 @@ class _Join:
             .groupBy("mark", "other_mark")
             .agg(F.min("shingle").alias("shingle"))
         )
-        entry = "struct(doc_id, size, n_shared - place AS rest, doc_id AS component) AS entry"
+        known = "doc_id, size, n_shared, signature, n_shared - place AS rest"
+        entry = f"struct({known}, doc_id AS component) AS entry"
         return self.store.table(listed.join(firsts, "shingle").selectExpr("shingle", entry))
 
     def _suffices(self, shared: Column, total_size: Column) -> Column:
@@ -151,7 +153,7 @@ class _Join:
         return (above + below) * shared >= above * total_size
 
     def filtered_pairs(self, met: DataFrame, left: str, right: str) -> DataFrame:
-        """The pairs of entries, from different components, that pass the two cheap filters.
+        """The pairs of entries, from different components, that pass the filters on postings.
 
         Each meeting is judged as if it were the pair's first, since the first one must pass.
         """
@@ -159,10 +161,13 @@ class _Join:
         sizes = one["size"], other["size"]
         above, below = self.threshold.as_integer_ratio()
         by_length = below * F.least(*sizes) >= above * F.greatest(*sizes)
-        by_position = self._suffices(F.least(one.rest, other.rest), sizes[0] + sizes[1])
-        return met.where((one.component != other.component) & by_length & by_position).select(
-            one.doc_id.alias("left_id"), other.doc_id.alias("right_id"), "shingle"
-        )
+        by_position = self._suffices(F.least(one.rest, other.rest), sum(sizes))
+        words = ((one.signature[at], other.signature[at]) for at in range(SIGNATURE_WORDS))
+        unlike = sum(F.bit_count(own.bitwiseXOR(theirs)) for own, theirs in words)
+        by_signature = self._suffices(one.n_shared + other.n_shared - unlike, 2 * sum(sizes))
+        is_open = (one.component != other.component) & by_length & by_position & by_signature
+        ids = one.doc_id.alias("left_id"), other.doc_id.alias("right_id")
+        return met.where(is_open).select(*ids, "shingle", sum(sizes).alias("weight"))
 
     def facing_pivots(self, postings: DataFrame) -> DataFrame:
         """Give each posting its shingle's ``pivot``: the entry with the fewest rarer shingles."""
@@ -215,23 +220,24 @@ class _Join:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The links among the ``pairs`` not tried before.
 
-        The left set is fetched last. It is that of a pivot or an outsider, which has many partners
-        and would otherwise be shuffled once for each.
+        The pairs that one shingle first brought together have many sets in common. They stay in one
+        batch or, if they weigh more, are cut into a grid of tiles, and a batch gets each set once.
         """
         fresh = self.store.table(
-            pairs.groupBy(F.least(*PAIR).alias("low"), F.greatest(*PAIR).alias("high"))
-            .agg(F.min("left_id").alias("left_id"), F.min("shingle").alias("shingle"))
-            .join(self.tried, ["low", "high"], "left_anti")
+            pairs.groupBy(F.least(*PAIR).alias("left_id"), F.greatest(*PAIR).alias("right_id"))
+            .agg(F.min("shingle").alias("shingle"), F.max("weight").alias("weight"))
+            .join(self.tried, PAIR, "left_anti")
         )
-        self.tried = self.tried.union(fresh.select("low", "high"))
-        loaded = fresh.selectExpr("left_id", "if(left_id = low, high, low) AS right_id", "shingle")
-        for side in ("right", "left"):
-            sets = self.classes.selectExpr(
-                f"doc_id AS {side}_id", f"size AS {side}_size", f"shared AS {side}_shared"
-            )
-            loaded = loaded.join(sets, f"{side}_id")
-        threshold = self.threshold
-        return self.store.table(loaded.mapInArrow(lambda b: _links(b, threshold), LINK_SCHEMA))
+        self.tried = self.tried.union(fresh.select(PAIR))
+        if not (weight := fresh.agg(F.sum("weight")).first()[0]):
+            return _no_rows(pairs, LINK_SCHEMA)
+        batched = _in_batches(fresh, weight)
+        needed = batched.select(F.col("batch").alias("user"), F.explode(F.array(*PAIR))).distinct()
+        sets = needed.toDF("user", "doc_id").join(self.classes, "doc_id")
+        shipped = sets.select("user", "doc_id", "size", "shared").groupBy("user")
+        both, threshold = batched.groupBy("batch").cogroup(shipped), self.threshold
+        links = both.applyInArrow(lambda own, theirs: _links(own, theirs, threshold), LINK_SCHEMA)
+        return self.store.table(links)
 
     def members(self, labels: DataFrame, name: str) -> DataFrame:
         """Every document with its digest's label ``name`` or, without a digest, its own id."""
@@ -274,21 +280,35 @@ def _tiled(
     )
 
 
-def _links(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Put each pair through the suffix filter, and count the overlap of those that pass."""
+def _in_batches(pairs: DataFrame, weight: int) -> DataFrame:
+    """Give stored pairs of so much ``weight`` in all a ``batch``, which holds whole tiles."""
+    batches = max(weight // BATCH_SHINGLES, int(pairs.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    side = F.ceil(F.sqrt(F.sum("weight") / BATCH_SHINGLES)).alias("side")
+    grids = Lookup.of(pairs.groupBy("shingle").agg(side).where("side > 1"))
+    tile = F.xxhash64("shingle", *(F.pmod(F.xxhash64(end), "side") for end in PAIR))
+    batch = F.pmod(tile, F.lit(batches)).alias("batch")
+    return grids.attach_to(pairs, ["shingle"]).select(batch, *PAIR, "shingle")
+
+
+def _links(pairs: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
+    """Put a batch of pairs through the suffix filter, and count the overlaps of those that pass."""
     above, below = threshold.as_integer_ratio()
-    for batch in batches:
-        links = []
-        for pair in batch.to_pylist():
-            left = memoryview(pair["left_shared"]).cast("q")
-            right = memoryview(pair["right_shared"]).cast("q")
-            total_size = pair["left_size"] + pair["right_size"]
-            needed = -(-above * total_size // (above + below))
-            met = bisect_left(left, pair["shingle"]), bisect_left(right, pair["shingle"])
-            if min(met) + overlap_bound(left[met[0] :], right[met[1] :]) < needed:
-                continue
-            if (shared := overlap(left, right)) >= needed:
-                ids = {name: pair[name] for name in PAIR}
-                links.append({**ids, "intersection": shared, "union": total_size - shared})
-        if links:
-            yield pa.RecordBatch.from_pylist(links)
+    sets = sets.sort_by("doc_id")
+    ids, sizes = sets["doc_id"].to_numpy(), sets["size"].to_numpy()
+    elements, bounds = bytes_of(sets["shared"])
+    shared = SortedSets(elements.view(np.int64), bounds // 8)
+
+    # Texts that share an id are several sets, and a pair stands for each choice among them.
+    chosen = np.array([pairs[name].to_numpy() for name in (*PAIR, "shingle")])
+    for side in range(len(PAIR)):
+        first, stop = (np.searchsorted(ids, chosen[side], end) for end in ("left", "right"))
+        chosen = np.repeat(chosen, stop - first, axis=1)
+        chosen[side] = ranges(first, stop - first)
+
+    left, right, met = chosen
+    needed = -(-above * (sizes[left] + sizes[right]) // (above + below))
+    passes = shared.overlap_bounds(left, right, met) >= needed
+    left, right, needed = left[passes], right[passes], needed[passes]
+    common = shared.overlaps(left, right)
+    columns = [ids[left], ids[right], common, sizes[left] + sizes[right] - common]
+    return pa.table(columns, [*PAIR, "intersection", "union"]).filter(common >= needed)

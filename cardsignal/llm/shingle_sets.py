@@ -1,8 +1,7 @@
 """Documents as sets of word shingles in one corpus-wide order, the rarest first."""
 
 import math
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -36,9 +35,13 @@ from cardsignal.llm.words import AT_WHITE_SPACE, fingerprints, shingles, split_w
 HASH_BITS = 56
 CLASSES_PER_DOUBLING = 4
 
-SUFFIX_FILTER_DEPTH = 2
+# The 64-bit words of a signature. Each shared shingle flips one of their bits.
+SIGNATURE_WORDS = 16
 
-SET_SCHEMA = "doc_id bigint, size bigint, digest binary, prefix array<bigint>, shared binary"
+SET_SCHEMA = (
+    "doc_id bigint, size bigint, digest binary, prefix array<bigint>, shared binary, "
+    "signature array<bigint>"
+)
 
 
 def shingle_sets(
@@ -49,7 +52,8 @@ def shingle_sets(
     Two sets can only reach ``threshold`` if their prefixes meet. A shingle that occurs once in the
     corpus meets nothing, so it is counted in ``size`` but listed neither in the ``prefix`` nor
     among the ``shared`` ones. Most documents are then left without a prefix; they have no
-    ``digest`` and list nothing. Of the others, equal sets have equal digests.
+    ``digest`` and list nothing. Of the others, equal sets have equal digests, and two sets differ
+    in at least as many shared shingles as their signatures do in bits (Sandes et al., 2017).
     """
     ask = partial(_shingles, width=width)
     finish = partial(_ordered_sets, threshold=threshold)
@@ -58,29 +62,6 @@ def shingle_sets(
         return store.table(map_with_totals(briefly, blocks, [ask], [np.add], finish, SET_SCHEMA))
 
 
-def overlap_bound(
-    left: Sequence[int], right: Sequence[int], depth: int = SUFFIX_FILTER_DEPTH
-) -> int:
-    """At most how many elements two sorted sets share, judged by a few binary searches.
-
-    Both are split at the middle element of one. Halves can share no more than the smaller holds.
-    """
-    if not depth or not len(left) or not len(right):
-        return min(len(left), len(right))
-    middle = len(right) // 2
-    split = bisect_left(left, right[middle])
-    found = split < len(left) and left[split] == right[middle]
-    below = overlap_bound(left[:split], right[:middle], depth - 1)
-    return below + found + overlap_bound(left[split + found :], right[middle + 1 :], depth - 1)
-
-
-def overlap(left: Sequence[int], right: Sequence[int]) -> int:
-    """How many elements two sorted sets share."""
-    both = np.concatenate([left, right])
-    both.sort(kind="stable")
-    return int(np.count_nonzero(both[1:] == both[:-1]))
-
-
 def _coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in regrouped(batches):
         words = split_words(batch["text"], AT_WHITE_SPACE)
@@ -121,12 +102,23 @@ def _ordered_sets(block: Block, answers: Iterator[Answer], threshold: Fraction)
         # A private shingle makes a set unlike any other.
         own = [private[at], block["doc_id"][at] if private[at] else 0]
         digests[at] = xxhash.xxh3_128_digest(np.append(keys[firsts[at] :][: shared[at]], own))
+    kept = keys[ranges(firsts, listed)]
     return pa.record_batch(
         {
             "doc_id": block["doc_id"],
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
             "prefix": list_column(keys[ranges(firsts, in_prefix)], bounds_of(in_prefix)),
-            "shared": binary_column(keys[ranges(firsts, listed)], bounds_of(listed)),
+            "shared": binary_column(kept, bounds_of(listed)),
+            "signature": _signatures(kept, listed),
         }
     )
+
+
+def _signatures(keys: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The signatures of sets laid end to end. That of an empty set has no words."""
+    bounds = bounds_of(SIGNATURE_WORDS * (sizes > 0))
+    words = np.zeros(bounds[-1], np.int64)
+    places = np.repeat(bounds[:-1], sizes) + keys // 64 % SIGNATURE_WORDS
+    np.bitwise_xor.at(words, places, 1 << keys % 64)
+    return list_column(words, bounds)

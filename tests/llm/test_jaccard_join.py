@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from cardsignal.llm import jaccard_join as joining
 from cardsignal.llm.components import connected_components
 from cardsignal.llm.intermediates import Intermediates
 from cardsignal.llm.jaccard_join import jaccard_join, near_duplicate_groups, remove_near_duplicates
-from cardsignal.llm.shingle_sets import overlap_bound
+from cardsignal.llm.overlaps import SortedSets
 from cardsignal.session import small_table
 from tests.llm.samples import documents, in_order, named, odd_rows, prose
 
@@ -60,10 +61,16 @@ def numbered(texts):
 
 
 @settings(deadline=None, database=None)
-@given(st.sets(st.integers(0, 60)), st.sets(st.integers(0, 60)))
-def test_the_suffix_filter_never_underestimates(left, right):
-    bounds = [overlap_bound(sorted(left), sorted(right), depth) for depth in (0, 1, 2, 8)]
-    assert bounds == sorted(bounds, reverse=True) and bounds[-1] == len(left & right)
+@given(st.lists(st.sets(st.integers(0, 60)), min_size=1, max_size=4), st.integers(0, 61))
+def test_the_suffix_filter_never_underestimates(sets, met):
+    elements = np.array([element for own in sets for element in sorted(own)], int)
+    laid_out = SortedSets(elements, np.cumsum([0, *map(len, sets)]))
+    left, right = np.indices([len(sets)] * 2).reshape(2, -1)
+    exact = [len(sets[one] & sets[other]) for one, other in zip(left, right, strict=True)]
+    bounds = [laid_out.overlap_bounds(left, right, 0 * left, depth) for depth in (0, 1, 2, 6)]
+    assert (np.diff(bounds, axis=0) <= 0).all()
+    assert bounds[-1].tolist() == laid_out.overlaps(left, right).tolist() == exact
+    assert (laid_out.overlap_bounds(left, right, 0 * left + met) >= exact).all()
 
 
 @pytest.mark.parametrize("partitions", [1, 16])
@@ -104,15 +111,36 @@ def test_all_links_and_groups_on_a_tiny_vocabulary(spark, monkeypatch, width, si
     assert in_order(groups.collect()) == brute_force(rows, width, similarity)
 
 
-def test_a_mass_of_near_copies_costs_few_pairs_and_none_twice(spark, monkeypatch):
-    tried, verify = [], joining._Join.verify
+@pytest.fixture
+def tried(monkeypatch):
+    """The pairs whose sets were fetched."""
+    pairs_so_far, verify = [], joining._Join.verify
 
     def recording(join, pairs):
         links = verify(join, pairs)
-        tried[:] = join.tried.collect()
+        pairs_so_far[:] = join.tried.collect()
         return links
 
     monkeypatch.setattr(joining._Join, "verify", recording)
+    return pairs_so_far
+
+
+def template_pages(count):
+    """Pages of 400 words that differ in 24 slots, each of which holds one of four fillings."""
+    draw, template = random.Random(4), prose("template", 400).split()
+    for _ in range(count):
+        template[8:392:16] = (f"filling{draw.randrange(4)}" for _slot in range(24))
+        yield " ".join(template)
+
+
+def test_most_pairs_of_a_template_are_dropped_before_their_sets_travel(spark, tried, monkeypatch):
+    monkeypatch.setattr(joining, "BATCH_SHINGLES", 20_000)
+    rows = numbered(template_pages(150))
+    assert in_order(near_duplicate_groups(documents(spark, rows)).collect()) == brute_force(rows)
+    assert 0 < len(tried) < 0.05 * 150 * 149 / 2
+
+
+def test_a_mass_of_near_copies_costs_few_pairs_and_none_twice(spark, tried):
     rows = numbered(f"{text} tail{n}" for n, text in enumerate(variants("mass", 1500, 150, 2)))
     groups = near_duplicate_groups(documents(spark, rows)).collect()
     assert {row.component_id for row in groups} == {min(rows)[0]}
