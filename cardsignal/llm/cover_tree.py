@@ -24,7 +24,7 @@ class CoverTree(NamedTuple):
     """Points in the order of the leaves, and the nodes over them. Node 0 is the root."""
 
     ids: np.ndarray
-    points: np.ndarray
+    points: np.ndarray  # doubles, or the integers themselves if doubles cannot hold them
     centres: np.ndarray
     radius: np.ndarray  # the distance from the centre to the node's farthest point
     reach: np.ndarray  # the length of the node's longest point
@@ -49,8 +49,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> CoverTree:
     """
     points = vectors.astype(np.float64)
     lengths = np.linalg.norm(points, axis=1)
-    if np.abs(points).max(initial=0) > EXACT_IN_DOUBLES:
-        raise OverflowError("a component is too large to be scored exactly")
+    exact = points if np.abs(points).max(initial=0) <= EXACT_IN_DOUBLES else vectors
     order = np.arange(len(points))
     waiting, nodes = [(0, 0, len(points), 0)], []
     for centre, first, size, depth in waiting:
@@ -66,7 +65,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> CoverTree:
             waiting += [(*child, depth + 1) for child in children]
         reach, n_children = lengths[members].max(), len(waiting) - first_child
         nodes.append((points[centre], radius, reach, first, size, first_child, n_children))
-    return CoverTree(ids[order], points[order], *map(np.array, zip(*nodes, strict=True)))
+    return CoverTree(ids[order], exact[order], *map(np.array, zip(*nodes, strict=True)))
 
 
 def _net(points: np.ndarray, distances: np.ndarray, scale: float) -> tuple[list[int], np.ndarray]:

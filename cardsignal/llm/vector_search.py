@@ -1,19 +1,21 @@
 """Exact top-k search by inner product, with cover trees over both the queries and the data."""
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsignal.llm.block_pairs import paired_blocks
 from cardsignal.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, build_tree
 from cardsignal.llm.intermediates import Intermediates
 
-# A block of queries is broadcast with room for its results. It holds about this many numbers.
-NUMBERS_PER_BLOCK = 4 << 20
+# About how many numbers one tree holds; for queries, the room for their results counts too.
+NUMBERS_PER_BLOCK = 1 << 20
 
 CANDIDATE_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 
@@ -32,27 +34,22 @@ def top_inner_products(
     """For each query, the ``k`` rows of ``data`` with the highest inner products, its own id aside.
 
     Both tables have a ``vec_id`` and an integer ``vector``. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and the exact ``score``; ties go to the smaller id. The data is indexed where it lies
-    and never shuffled. Queries meet it block by block, and each task sends on only its best ``k``.
+    ``vec_id`` and the exact ``score``; ties go to the smaller id. Executors index both sides in
+    blocks, one job pairs all of those, and each task sends on only its best ``k`` for a query.
 
     A row whose id, vector or any component is null takes no part. A short vector continues with
     zeros. Repeated data rows are separate candidates; of queries that share an id, the least vector
-    is used. Other columns are ignored, and an empty side gives no rows. A component beyond 2^52
-    or a score beyond 64 bits is refused rather than rounded.
+    is used. Other columns are ignored, and an empty side gives no rows. A score beyond 64 bits is
+    refused rather than rounded.
     """
     if k < 1:
         raise ValueError("k must be positive")
+    asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     with Intermediates() as store:
-        trees = store.table(_usable(data).mapInArrow(_indexed, "tree binary"))
-        asked = store.table(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-        count, width = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
-        blocks = count * ((width or 0) + 2 * k) // numbers_per_block + 1
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-        found = [
-            store.table(_best(_search(trees, asked.where(block == number).toArrow(), k), k))
-            for number in range(blocks)
-        ]
-        return store.result(reduce(DataFrame.unionByName, found))
+        query_trees = store.table(_indexed(asked, numbers_per_block, 2 * k))
+        data_trees = store.table(_indexed(_usable(data), numbers_per_block, 1))
+        pairs = paired_blocks(query_trees, data_trees)
+        return store.result(_best(pairs.mapInArrow(lambda b: _search(b, k), CANDIDATE_SCHEMA), k))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -67,34 +64,38 @@ def _packed_tree(rows: pa.RecordBatch) -> bytes:
     return pickle.dumps(tuple(build_tree(rows["vec_id"].to_numpy(), vectors)))
 
 
-def _indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield pa.record_batch({"tree": [_packed_tree(batch)]})
+def _indexed(rows: DataFrame, numbers_per_block: int, numbers_beside: int) -> DataFrame:
+    """Trees over the rows of each task. Vectors of a tree differ at most twofold in length."""
 
-
-def _search(trees: DataFrame, queries: pa.Table, k: int) -> DataFrame:
-    """Each task's best candidates for one block of queries."""
-    spark = trees.sparkSession
-    if not queries.num_rows:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    shared = spark.sparkContext.broadcast(_packed_tree(pa.concat_batches(queries.to_batches())))
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = DualTreeSearch(CoverTree(*pickle.loads(shared.value)), k)
+    def trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = defaultdict(list)
         for batch in batches:
-            for tree in batch["tree"]:
-                best.visit(CoverTree(*pickle.loads(tree.as_buffer())))
+            powers = np.frexp(np.maximum(batch["vector"].value_lengths().to_numpy() - 1, 0))[1]
+            for power in np.unique(powers).tolist():
+                waiting[power].append(batch.filter(powers == power))
+                room = max(numbers_per_block // (2**power + numbers_beside), 1)
+                while sum(map(len, waiting[power])) >= room:
+                    alike = pa.concat_batches(waiting[power])
+                    waiting[power] = [alike[room:]]
+                    yield pa.record_batch({"tree": [_packed_tree(alike[:room])]})
+        for rest in filter(len, map(pa.concat_batches, waiting.values())):
+            yield pa.record_batch({"tree": [_packed_tree(rest)]})
+
+    return rows.mapInArrow(trees, "tree binary")
+
+
+def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best candidates of each run of pairs that have the same block of queries."""
+    columns = (batch.select(["query_block", "queries", "data"]).columns for batch in batches)
+    pairs = (pair for own in columns for pair in zip(*own, strict=True))
+    for _block, run in groupby(pairs, key=lambda pair: pair[0].as_py()):
+        best = None
+        for _block, queries, data in run:
+            best = best or DualTreeSearch(CoverTree(*pickle.loads(queries.as_buffer())), k)
+            best.visit(CoverTree(*pickle.loads(data.as_buffer())))
         query, rank = np.nonzero(best.scores != NO_SCORE)
-        yield pa.record_batch(
-            {
-                "query_id": best.queries.ids[query],
-                "vec_id": best.found[query, rank],
-                "score": best.scores[query, rank],
-            }
-        )
-
-    return trees.mapInArrow(search, CANDIDATE_SCHEMA)
+        found = [best.queries.ids[query], best.found[query, rank], best.scores[query, rank]]
+        yield pa.record_batch(found, names=["query_id", "vec_id", "score"])
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardsignal.llm import block_pairs, vector_search
 from cardsignal.llm.cover_tree import BASE, DualTreeSearch, build_tree
 from cardsignal.llm.vector_search import quantized, top_inner_products
 from cardsignal.session import small_table
@@ -77,8 +78,36 @@ def test_scores_beyond_doubles_stay_exact_and_few_rows_are_all_returned(spark):
     data = [(1, [10**9, 1]), (2, [10**9, 2]), (3, [10**9, 3]), (4, [0, 10**12])]
     found = top_inner_products(vectors(spark, data), vectors(spark, data))
     assert in_order(found.collect()) == brute_force(data, data, 10)
-    with pytest.raises(OverflowError):
-        build_tree(np.arange(1), np.array([[10**17]]))
+
+
+def test_a_huge_component_is_scored_exactly_unless_a_score_overflows(spark):
+    data = [(n, [n % 7 - 3, n]) for n in range(80)] + [(99, [1024 * 10**13 + 1, 5])]
+    found = top_inner_products(vectors(spark, data[::10]), vectors(spark, data))
+    assert in_order(found.collect()) == brute_force(data[::10], data, 10)
+    with pytest.raises(Exception, match="OverflowError"):
+        top_inner_products(vectors(spark, [(1, [10**4])]), vectors(spark, data))
+
+
+def test_one_long_vector_does_not_widen_the_others(spark):
+    rows = vectors(spark, [(n, [n] * 8) for n in range(999)] + [(999, [1] * 10_000)])
+    trees = vector_search._indexed(rows.select("vec_id", "vector"), 1 << 20, 1)
+    assert trees.agg(F.sum(F.length("tree"))).first()[0] < 300_000
+
+
+def test_more_blocks_of_queries_take_no_more_jobs(spark, monkeypatch):
+    monkeypatch.setattr(block_pairs, "BROADCAST_BYTES", 0)
+    data = list(enumerate(np.random.default_rng(3).integers(-9, 10, (300, 4)).tolist()))
+    context = spark.sparkContext
+
+    def jobs(numbers_per_block):
+        context.setLocalProperty("spark.jobGroup.id", group := f"blocks of {numbers_per_block}")
+        table = vectors(spark, data)
+        found = top_inner_products(table, table, 3, numbers_per_block).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert in_order(found) == brute_force(data, data, 3)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(100) <= jobs(1_500) + 1
 
 
 @pytest.mark.parametrize("queries, data", [([], []), ([], [(1, [1])]), ([(1, [1])], [])])
