@@ -1,11 +1,13 @@
 """Finding test items inside training documents, with suffix arrays over the training text.
 
 Each shard of the corpus gets a suffix array of its words where it lies, and every suffix of every
-test item is binary-searched in it. No training text is shuffled.
+test item is binary-searched in it; suffixes that start alike are searched together. Few items are
+broadcast, and no training text moves. Many are cut into parts, which all meet the stored arrays in
+one job. Either way each array is built once.
 """
 
+import pickle
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,35 +16,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.llm.arrays import (
+    BATCH_BYTES,
     list_column,
     merged,
     owner_at,
-    owners_of,
     ranges,
     regrouped,
     run_bounds,
     struct_column,
 )
+from cardsignal.llm.block_pairs import paired_blocks
 from cardsignal.llm.corpus import identified, texts_of, version_of
 from cardsignal.llm.intermediates import Intermediates, join_side
 from cardsignal.llm.suffixes import first_row_from, sort_suffixes
 from cardsignal.llm.words import AT_PUNCTUATION, split_words
 
-# The test items are broadcast in parts of about this size, with one pass over the corpus for each.
-BROADCAST_BYTES = 16 << 20
+# The test items that a task holds at a time. Shards are as large, unless there are fewer items.
+PART_BYTES = 16 << 20
 
-# Stands between documents, and for every training word that no test item has.
-OTHER = 0
+# Stands between documents and between items. The symbols of words count from 1.
+BETWEEN = 0
+
+DOCUMENT = ["doc_id", "version"]
 
 FOUND_SCHEMA = (
-    "doc_id bigint, version bigint, n_words bigint, "
+    "part bigint, doc_id bigint, version bigint, n_words bigint, "
     "passages array<struct<start: bigint, end: bigint, item_id: string>>, "
     "longest struct<n_words: bigint, start: bigint, item_id: string, item_start: bigint>"
 )
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Report where each document repeats ``window`` consecutive words of a ``benchmark`` item.
 
@@ -52,31 +57,32 @@ def find_contamination(
     each ``item_id`` covers, and the ``longest`` verbatim match with its place in the document and
     in the item, the earliest on ties and null in a clean document. Places count words from 0.
 
-    Null texts have no words. Repeated documents and items count once. An item without an id still
-    hits; documents without one are left out. Other columns are ignored. No documents give no rows,
-    and no items leave every document clean.
+    Null texts have no words, and texts of any length count whole. Each row of ``docs`` gets a
+    result, repeated or not; a repeated item counts once. An item without an id still hits;
+    documents without one are left out. Other columns are ignored. No documents give no rows, and no
+    items leave every document clean.
     """
     if window < 1:
         raise ValueError("window must be positive")
     texts = texts_of(docs, "binary").withColumn("version", version_of("text"))
     items = benchmark.selectExpr("string(item_id) AS item_id", "binary(text) AS text")
     items = items.where("text IS NOT NULL").distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = size // part_bytes + 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    by_length = F.when(F.expr("longest IS NOT NULL"), F.expr("(-longest.n_words, longest)"))
+    by_length = F.expr("(-longest.n_words, longest)")
     with Intermediates() as store:
-        found = [
-            store.table(_search_corpus(texts, items.where(part == number).toArrow(), window))
-            for number in range(parts)
-        ]
-        return store.result(
-            reduce(DataFrame.unionByName, found)
-            .groupBy("doc_id", "version", "n_words")
+        found = store.table(_search_corpus(store, texts, items, window, part_bytes))
+        hits = (
+            found.where("longest IS NOT NULL")
+            .groupBy(DOCUMENT)
             .agg(
                 F.expr("sort_array(array_distinct(flatten(collect_set(passages)))) AS passages"),
                 F.min_by("longest", by_length).alias("longest"),
             )
+        )
+        once = found.where(F.col("part") == F.lit(found.agg(F.min("part")).first()[0]))
+        return store.result(
+            once.select(*DOCUMENT, "n_words")
+            .join(join_side(hits), DOCUMENT, "left")
+            .withColumn("passages", F.coalesce("passages", F.array()))
             .withColumn("n_hit", _covered(F.col("passages")))
         )
 
@@ -100,74 +106,129 @@ def _covered(passages: Column) -> Column:
     return F.aggregate(passages, F.expr("named_struct('words', 0L, 'reach', 0L)"), extend).words
 
 
-def _search_corpus(texts: DataFrame, items: pa.Table, window: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_test_set(items, window))
+def _search_corpus(
+    store: Intermediates, texts: DataFrame, items: DataFrame, window: int, part_bytes: int
+) -> DataFrame:
+    """A row of ``FOUND_SCHEMA`` for every text and every ``part`` of the items."""
+    sizes = (F.zeroifnull(how(F.length("text"))) for how in (F.sum, F.max))
+    n_bytes, longest = items.agg(*sizes).first()
+    shard_bytes = max(min(n_bytes, part_bytes), BATCH_BYTES)
+
+    def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        # No match is longer than an item, of which a word and a gap take two bytes at least.
+        return (_shard(rows, longest // 2 + 1) for rows in regrouped(batches, "text", shard_bytes))
+
+    if n_bytes <= part_bytes:
+        shared = texts.sparkSession.sparkContext.broadcast(_test_set(items.toArrow(), window))
+        return texts.mapInArrow(
+            lambda batches: (_search_shard(one, shared.value) for one in shards(batches)),
+            FOUND_SCHEMA,
+        )
+    parts = items.groupBy(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_bytes // part_bytes + 1)))
+    tests = parts.applyInArrow(lambda own: pa.table(_block(_test_set(own, window))), "block binary")
+    arrays = texts.mapInArrow(lambda batches: map(_block, shards(batches)), "block binary")
+    pairs = paired_blocks(store.table(tests), store.table(arrays))
+    return pairs.mapInArrow(_search_pairs, FOUND_SCHEMA)
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in regrouped(batches):
-            yield _search_shard(shard, shared.value)
 
-    return texts.mapInArrow(search, FOUND_SCHEMA)
+def _block(content: dict) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pickle.dumps(content, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _test_set(items: pa.Table, window: int) -> dict:
-    """The items as one text of symbols from 1, each ended by a symbol that no shard holds."""
-    items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
-    words = split_words(items["text"], AT_PUNCTUATION)
-    bounds = words.bounds + np.arange(len(words.bounds))
-    sizes = np.diff(words.bounds)
+def _search_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, *blocks in zip(batch["query_block"], batch["data"], batch["queries"], strict=True):
+            shard, tests = (pickle.loads(block.as_buffer()) for block in blocks)
+            yield _search_shard(shard, tests, part.as_py())
+
+
+def _as_symbols(texts: pa.Array) -> dict:
+    """Some texts as one ``text`` of symbols, their ``bounds`` in it, and the ``vocabulary``."""
+    words = split_words(texts, AT_PUNCTUATION)
     return {
-        "ids": items["item_id"].combine_chunks().cast(pa.string()),
         "vocabulary": words.vocabulary,
-        "text": np.insert(words.codes + 1, words.bounds[1:], len(words.vocabulary) + 1),
-        "bounds": bounds,
-        "item": owners_of(bounds),
-        "windows": np.minimum(sizes, window),
-        "longest": int(sizes.max(initial=1)),
+        "text": np.insert(words.codes + 1, words.bounds[1:], BETWEEN),
+        "bounds": words.bounds + np.arange(len(words.bounds)),
     }
 
 
+def _shard(rows: pa.RecordBatch, depth: int) -> dict:
+    shard = _as_symbols(rows["text"]) | {name: rows[name].to_numpy() for name in DOCUMENT}
+    return shard | {"order": sort_suffixes(shard["text"], depth).astype(np.int32)}
+
+
+def _test_set(items: pa.Table, window: int) -> dict:
+    """The items, and in ``order`` those of their suffixes that hold a whole window."""
+    items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
+    tests = _as_symbols(items["text"])
+    sizes = np.diff(tests["bounds"]) - 1
+    windows, is_long_enough = np.minimum(sizes, window), np.zeros(len(tests["text"]), bool)
+    is_long_enough[ranges(tests["bounds"][:-1], sizes - windows + (sizes > 0))] = True
+    order = sort_suffixes(tests["text"], window).astype(np.int32)
+    ids = items["item_id"].combine_chunks().cast(pa.string())
+    return tests | {"ids": ids, "windows": windows, "order": order[is_long_enough[order]]}
+
+
 def _matching_rows(
-    text: np.ndarray, order: np.ndarray, tests: np.ndarray
+    shard: dict, tests: dict
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each length in turn: the test suffixes that match so far, and their ranges of rows."""
-    suffixes = np.arange(len(tests))
-    low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(text))
+    text, order, suffixes = shard["text"], shard["order"], tests["order"]
+    # The shard's symbol for each of the tests'. Those that it lacks, and an item's end, get -1.
+    known = pc.index_in(tests["vocabulary"], shard["vocabulary"]).fill_null(-2).to_numpy()
+    symbols, window = np.append(-1, known + 1), tests["windows"].max(initial=0)
+    # Suffixes that start alike form a group, which has one range of rows.
+    groups, low, high = np.zeros_like(suffixes), np.array([0]), np.array([len(text)])
     length = 0
     while len(suffixes):
-        wanted = tests[suffixes + length]
-        low = first_row_from(text, order, low, high, length, wanted)
-        high = first_row_from(text, order, low, high, length, wanted + 1)
-        suffixes, low, high = (column[low < high] for column in (suffixes, low, high))
-        length += 1
-        yield length, suffixes, low, high
-
-
-def _search_shard(shard: pa.RecordBatch, tests: dict) -> pa.RecordBatch:
-    words = split_words(shard["text"], AT_PUNCTUATION)
-    symbols = pc.index_in(words.vocabulary, tests["vocabulary"]).fill_null(OTHER - 1).to_numpy() + 1
-    text = np.insert(symbols[words.codes], words.bounds[1:], OTHER)
-    bounds = words.bounds + np.arange(len(words.bounds))
-    order = sort_suffixes(text, tests["longest"])
-
-    # For every training word: the longest match that starts there, and its test suffix.
-    lengths, sources = np.zeros((2, len(text)), np.int64)
+        wanted = symbols[tests["text"][suffixes + length]]
+        bounds = run_bounds(groups, wanted)
+        firsts, sizes = bounds[:-1], np.diff(bounds)
+        wanted, low, high = wanted[firsts], low[groups[firsts]], high[groups[firsts]]
+        low = first_row_from(text, order, np.where(wanted < 0, high, low), high, length, wanted)
+        found = low < high
+        found[found] = text.take(order[low[found]] + length, mode="wrap") == wanted[found]
+        high = first_row_from(text, order, low[found], high[found], length, wanted[found] + 1)
+        suffixes, low = suffixes[np.repeat(found, sizes)], low[found]
+        groups, length = np.repeat(np.arange(len(low)), sizes[found]), length + 1
+        yield length, suffixes, low[groups], high[groups]
+
+        # A suffix whose every window continues one of the suffix before starts no longest match.
+        occurrences = (high - low)[groups] << 32 | suffixes
+        if length == window:
+            of_windows = occurrences
+        elif length == window + 1:
+            inner = np.intersect1d(of_windows, occurrences + 1) & 0xFFFFFFFF
+            goes_on = ~np.isin(suffixes, inner)
+            suffixes, groups = suffixes[goes_on], groups[goes_on]
+
+
+def _search_shard(shard: dict, tests: dict, part: int = 0) -> pa.RecordBatch:
+    order, bounds = shard["order"], shard["bounds"]
+    shortest = tests["windows"][tests["windows"] > 0].min(initial=len(order))
+
+    # For every training word: the longest match that starts there, and its first test suffix.
+    lengths, sources = np.zeros((2, len(order)), np.int64)
     windows = [np.zeros((0, 4), np.int64)]
-    for length, suffixes, low, high in _matching_rows(text, order, tests["text"]):
-        item = tests["item"][suffixes]
+    for length, suffixes, low, high in _matching_rows(shard, tests):
+        if length < shortest:
+            continue
+        item = owner_at(tests["bounds"], suffixes)
         needed = tests["windows"][item]
-        windows.append(np.c_[item, low, high, needed][needed == length])
+        if (is_window := needed == length).any():
+            windows.append(np.column_stack([item, low, high, needed])[is_window])
         counted = np.flatnonzero(needed <= length)
-        counted = counted[np.unique(low[counted], return_index=True)[1]]
+        counted = counted[np.lexsort((suffixes[counted], low[counted]))]
+        counted = counted[run_bounds(low[counted])[:-1]]
         sizes = (high - low)[counted]
         places = order[ranges(low[counted], sizes)]
         lengths[places], sources[places] = length, np.repeat(suffixes[counted], sizes)
 
     return pa.record_batch(
         {
-            "doc_id": shard["doc_id"],
-            "version": shard["version"],
-            "n_words": np.diff(words.bounds),
+            "part": np.full(len(bounds) - 1, part),
+            **{name: shard[name] for name in DOCUMENT},
+            "n_words": np.diff(bounds) - 1,
             "passages": _passages(np.concatenate(windows), order, bounds, tests),
             "longest": _longest_matches(lengths, sources, bounds, tests),
         }
@@ -195,7 +256,7 @@ def _longest_matches(
     places = np.flatnonzero(lengths)
     places = places[np.lexsort((-lengths[places], owner_at(bounds, places)))]
     places = places[run_bounds(owner_at(bounds, places))[:-1]]
-    document, item = owner_at(bounds, places), tests["item"][sources[places]]
+    document, item = owner_at(bounds, places), owner_at(tests["bounds"], sources[places])
     matches = struct_column(
         n_words=lengths[places],
         start=places - bounds[document],

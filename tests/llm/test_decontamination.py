@@ -6,6 +6,7 @@ from itertools import product
 
 import pytest
 
+from cardsignal.llm import block_pairs
 from cardsignal.llm.decontamination import find_contamination, remove_contaminated
 from cardsignal.session import small_table
 from tests.llm.samples import documents, in_order, named, odd_rows, prose, with_clashes
@@ -21,7 +22,7 @@ def words_of(text):
 
 def brute_force(rows, items, window):
     expected = []
-    for doc_id, text in set(named(rows)):
+    for doc_id, text in named(rows):
         words, hit, matches = words_of(text), set(), []
         for item_id, item in ((item_id, words_of(text)) for item_id, text in items):
             places = product((at for at, w in enumerate(words) if w in item), range(len(item)))
@@ -91,6 +92,21 @@ def test_overlapping_windows_on_a_tiny_vocabulary(spark, part_bytes):
     assert reported(spark, rows, items, 5, part_bytes=part_bytes) == brute_force(rows, items, 5)
 
 
+def test_parts_that_are_not_broadcast_meet_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(block_pairs, "BROADCAST_BYTES", 0)
+    assert reported(spark, ROWS, ITEMS, 10, part_bytes=60) == brute_force(ROWS, ITEMS, 10)
+
+
+def test_a_very_long_item_is_followed_to_its_end(spark):
+    item = prose("book", 20_000).split()
+    rows = [(1, " ".join(["x", *item[3:]])), (2, " ".join([*item[:40], "x", *item[900:1000]]))]
+    found = find_contamination(documents(spark, rows), benchmark(spark, [(7, " ".join(item))]))
+    assert sorted((row.doc_id, row.n_hit, *row.longest) for row in found.collect()) == [
+        (1, 19_997, 19_997, 1, "7", 3),
+        (2, 140, 100, 41, "7", 900),
+    ]
+
+
 def test_only_contaminated_rows_are_removed(spark):
     docs = documents(spark, ROWS)
     kept = remove_contaminated(docs, benchmark(spark, ITEMS))
