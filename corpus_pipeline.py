@@ -7,14 +7,19 @@ and read again by the next, so its result can be inspected and a stopped run can
     python corpus_pipeline.py INPUT OUTPUT
 
 Every stage leaves out rows without an id, takes a null text for an empty one, and turns an empty
-table into an empty table. All but the last return the columns that they were given.
+table into an empty table. It reads texts whole, however long, and no column but ``doc_id`` and
+``text``, so others may have any names. All but the last return the columns that they were given.
 """
 
 import argparse
+import hashlib
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsignal import __version__
+from cardsignal.llm import queries
 from cardsignal.llm.corpus import read_corpus_table
 from cardsignal.llm.decontamination import remove_contaminated
 from cardsignal.llm.intermediates import frugal_settings
@@ -22,6 +27,7 @@ from cardsignal.llm.jaccard_join import remove_near_duplicates
 from cardsignal.llm.packing import pack_pieces
 from cardsignal.llm.queries import SEQUENCE_LENGTH, TOXIC_FROM, toxicity_model, training_pieces
 from cardsignal.llm.secret_scan import redact_secrets
+from cardsignal.llm.tokenizing import tokenizer_file
 from cardsignal.llm.toxicity import remove_toxic
 from cardsignal.session import build_session
 from cardsignal.sources.scratch import scratch_folder
@@ -30,29 +36,46 @@ from cardsignal.sources.tables import table_path
 
 INPUT_TABLES = ("documents", "labels", "benchmark")
 
+SHINGLE_WORDS, SIMILAR_FROM = 5, 0.75
+BENCHMARK_WINDOW = 10
+SECRET_MARKER, FALSE_DISCOVERY_RATE = "[SECRET]", 0.01
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of the labels in ``sf_dir`` does not reject."""
+    """Keep the documents that a model of the labels in ``sf_dir`` does not reject.
+
+    A score exactly at the threshold rejects. Repeated rows stay or go together.
+    """
     return remove_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one row of each id."""
-    return remove_near_duplicates(docs, width=5, similarity=0.75)
+    """Keep the first document of each group of near duplicates, and one row of each id.
+
+    A pair exactly at the threshold is a pair of near duplicates. Texts without words all stay.
+    """
+    return remove_near_duplicates(docs, SHINGLE_WORDS, SIMILAR_FROM)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that repeat no ten words of the benchmark in ``sf_dir``."""
-    return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
+    """Keep the documents that repeat no ten words of the benchmark in ``sf_dir``.
+
+    Each row is judged by its own text, so repeated rows stay or go together.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return remove_contaminated(docs, benchmark, BENCHMARK_WINDOW)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each secret."""
-    return redact_secrets(docs)
+    """Keep every row, repeated or not, with one marker in place of each stretch of secrets."""
+    return redact_secrets(docs, SECRET_MARKER, FALSE_DISCOVERY_RATE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its token ids and its place in a sequence."""
+    """One row for each piece of a document, with its token ids and its place in a sequence.
+
+    A repeated row is packed again. Equally long pieces take their places by their ids.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
 
 
@@ -73,18 +96,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> Stage:
     """Store each stage's result under its name in ``output_dir``, and return the last.
 
-    A stage that an earlier run finished on the same input files is not run again.
+    A stage that an earlier run finished is not run again, unless its settings, its input files or
+    those of a stage before it have changed.
     """
     store = StageStore(spark, output_dir)
-    depends_on = [fingerprint(spark, table_path(sf_dir, table)) for table in INPUT_TABLES]
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, settings = read_corpus_table(spark, sf_dir, "documents"), _stage_settings(spark, sf_dir)
+    depends_on = [__version__, fingerprint(spark, table_path(sf_dir, "documents"))]
     for name, function in STAGES:
+        depends_on = [depends_on, name, settings[name]]
         with frugal_settings(spark):
             stage = store.table(name, depends_on, partial(function, spark, docs, sf_dir))
-        docs, depends_on = stage.rows, [depends_on, name]
+        docs = stage.rows
     return stage
 
 
+def _stage_settings(spark: SparkSession, sf_dir: str) -> dict[str, list]:
+    """What the result of each stage depends on, beside the documents that it is given."""
+    labels, benchmark = (fingerprint(spark, table_path(sf_dir, name)) for name in INPUT_TABLES[1:])
+    tokenizer = Path(tokenizer_file(queries.PACKING_TOKENIZER)).read_bytes()
+    return {
+        "toxicity": [labels, queries.HELD_OUT, TOXIC_FROM],
+        "near_duplicates": [SHINGLE_WORDS, SIMILAR_FROM],
+        "decontamination": [benchmark, BENCHMARK_WINDOW],
+        "secrets": [SECRET_MARKER, FALSE_DISCOVERY_RATE],
+        "packing": [hashlib.sha256(tokenizer).hexdigest(), queries.PACKING_END_ID, SEQUENCE_LENGTH],
+    }
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help=f"the folder with the tables {', '.join(INPUT_TABLES)}")
