@@ -1,12 +1,15 @@
 """The pipeline's stages, each on its own input. Insults and secrets are made up for the tests."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cardsignal.llm import queries
 from cardsignal.llm.corpus import SCHEMAS, read_corpus_table
 from cardsignal.session import small_table
-from tests.llm.samples import in_order, odd_rows, prose, with_clashes
+from tests.llm.samples import in_order, odd_rows, prose, tokenizer_path, with_clashes
 
 QUESTION = prose("question", 12)
 PLANTED = [
@@ -53,7 +56,28 @@ def test_every_stage_takes_an_empty_table(spark, folder):
     assert all(stage(spark, nothing, folder).isEmpty() for _, stage in corpus_pipeline.STAGES)
 
 
-def test_a_finished_run_is_not_repeated(spark, folder, tmp_path):
-    first, again = (corpus_pipeline.run_into(spark, folder, str(tmp_path)) for _ in range(2))
-    assert again.reused and not first.reused
-    assert in_order(again.rows.collect()) == in_order(first.rows.collect()) != []
+@pytest.fixture(scope="module")
+def finished(spark, folder, tmp_path_factory):
+    """The output folder of a first run."""
+    output = tmp_path_factory.mktemp("stages")
+    assert not corpus_pipeline.run_into(spark, folder, str(output)).reused
+    return output
+
+
+def test_a_finished_run_is_not_repeated(spark, folder, finished):
+    first = spark.read.parquet(f"{finished}/packing/*/*").collect()
+    again = corpus_pipeline.run_into(spark, folder, str(finished))
+    assert again.reused
+    assert in_order(again.rows.collect()) == in_order(first) != []
+
+
+def test_a_change_rebuilds_its_stage_and_those_after_it(spark, folder, finished, monkeypatch):
+    def versions_after_a_run():
+        corpus_pipeline.run_into(spark, folder, str(finished))
+        return [len(list((finished / name).iterdir())) for name, _stage in corpus_pipeline.STAGES]
+
+    shutil.copy(tokenizer_path("byte_bpe_50k.json"), finished / queries.PACKING_TOKENIZER)
+    monkeypatch.setenv("TOKENIZER_DIR", str(finished))
+    assert versions_after_a_run() == [1, 1, 1, 1, 2]
+    monkeypatch.setattr(corpus_pipeline, "SECRET_MARKER", "***")
+    assert versions_after_a_run() == [1, 1, 1, 2, 3]
