@@ -3,13 +3,14 @@
 Trees only compare values, so a bin number serves as well as the value. Binning once shrinks the
 training set to a byte or two per input and spares every tree the search for quantiles.
 
-Edges are the values at exact ranks. Bin numbers therefore do not depend on how the cards are laid
-out, and no shift, scaling or other increasing change of an input alters them.
+Edges come from the values at exact ranks, and no value is rounded. Bin numbers therefore do not
+depend on how the cards are laid out, nor on a shift or scaling of an input.
 """
 
 import math
+import statistics
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from cardsignal.operators.distributions import MAX_PIVOTS, exact_quantiles
 
 MAX_BINS = 32
 
+# A feature that is added up in another order may differ by this share of its size. An edge keeps so
+# far from its quantile, but no farther than the second share of the range of the quantiles.
+ROUNDING_ERROR = 1e-11
+MAX_CLEARANCE = 1e-9
+
 Edges = list[list[float]]
 
 
@@ -37,12 +43,8 @@ def find_edges(cards: DataFrame, names: Sequence[str], max_bins: int = MAX_BINS)
     if not 4 <= max_bins <= MAX_PIVOTS:
         raise ValueError(f"max_bins must lie within 4 to {MAX_PIVOTS}")
     labelled = gather_inputs(cards.where("label IS NOT NULL"), names)
-    edges = []
-    for quantiles in values_by_position(exact_quantiles(labelled, max_bins - 1), len(names)):
-        repeats = Counter(quantiles)
-        below = [math.nextafter(value, -math.inf) for value in repeats if repeats[value] > 1]
-        edges.append(sorted([*repeats, *below]))
-    return edges
+    quantiles = values_by_position(exact_quantiles(labelled, max_bins - 1), len(names))
+    return [_edges_around(own) for own in quantiles]
 
 
 def apply_bins(cards: DataFrame, names: Sequence[str], edges: Edges) -> DataFrame:
@@ -72,3 +74,32 @@ def values_by_position(quantiles: DataFrame, width: int) -> list[list[float]]:
     for position, value in sorted(zip(*columns, strict=True)):
         values[position].append(value)
     return values
+
+
+def _edges_around(quantiles: list[float]) -> list[float]:
+    """An edge just above each quantile, and one just below each that stands there repeatedly.
+
+    A quantile is some card's value. That card must keep its bin when its features are built again.
+    """
+    repeats, stretches = Counter(quantiles), []
+    for low, high, value in sorted(_surroundings(list(repeats))):
+        if stretches and low < stretches[-1][1]:
+            start, end, count = stretches.pop()
+            stretches.append((start, max(end, high), count + repeats[value]))
+        else:
+            stretches.append((low, high, repeats[value]))
+    return [edge for *both, count in stretches for edge in (both if count > 1 else both[1:])]
+
+
+def _surroundings(values: list[float]) -> Iterator[tuple[float, float, float]]:
+    """For each of some sorted values: a bound below it, one above it, and the value itself."""
+    finite = list(filter(math.isfinite, values))
+    sizes, clearances = list(map(abs, finite)), {}
+    typical = statistics.median(sizes or [0.0])
+    for place, value in enumerate(finite):
+        # Where sums cancel, a tiny value has the error of the ordinary ones beside it.
+        size = max(abs(value), min(typical, max(sizes[max(place - 1, 0) : place + 2])))
+        clearances[value] = min(ROUNDING_ERROR * size, MAX_CLEARANCE * (finite[-1] - finite[0]))
+    for value in values:
+        clearance = clearances.get(value, 0.0)
+        yield math.nextafter(value - clearance, -math.inf), value + clearance, value

@@ -16,6 +16,7 @@ from cardsignal.plans import training, tuning
 from cardsignal.plans.recipes import QUICK
 from cardsignal.plans.selection import FeatureSelection
 from cardsignal.plans.workspace import Workspace
+from cardsignal.queries import models
 from cardsignal.queries.features import stored_drop_list, stored_outlier_scores
 from cardsignal.session import small_table
 from cardsignal.sources.history import load_records
@@ -33,6 +34,7 @@ def forbid_training(monkeypatch) -> None:
         raise AssertionError("a finished fit was started again")
 
     monkeypatch.setattr(BoostedTrees, "encode", refuse)
+    monkeypatch.setattr(Forest, "prepare", refuse)
     monkeypatch.setattr(Forest, "measure", refuse)
 
 
@@ -187,3 +189,16 @@ def test_a_longer_search_keeps_its_finished_trials(spark, workspace, dropped):
     assert found == [redrawn.folder] != [first.folder]
     history = load_records(spark, f"{workspace.history_dir}/search").select("run", "loss")
     assert as_tuples(history) == [("search/0001", redrawn.loss), ("search/0002", trials[1].loss)]
+
+
+@pytest.mark.parametrize(
+    "query, score",
+    [
+        (models.tune_model, "min(loss)"),
+        (models.tune_gradient_sampling, "min(loss)"),
+        (models.feature_group_experiments, "max(score)"),
+    ],
+)
+def test_searches_and_experiments_beat_the_deviation_of_the_sample_targets(workspace, query, score):
+    deviation = workspace.features().selectExpr("stddev_pop(target)").first()[0]
+    assert query(workspace.spark, workspace.data_dir).selectExpr(score).first()[0] < deviation
