@@ -33,7 +33,7 @@ from cardsignal.sources import drop_lists, tables
 from cardsignal.sources.runs import scan_runs
 from cardsignal.streaming import leaderboard, purchases
 from cardsignal.streaming.arrivals import Arrivals
-from cardsignal.streaming.deliveries import ProfileStore
+from cardsignal.streaming.deliveries import BUCKETS, ProfileStore
 
 PURCHASE_STREAMS = {
     "cleaned": purchases.append_cleaned,
@@ -208,7 +208,7 @@ def watch_runs(spark: SparkSession, args: argparse.Namespace) -> None:
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one delivery of purchases into the stored card profiles."""
     raw = spark.read.schema(tables.PURCHASE_SCHEMA).parquet(args.input)
-    ProfileStore(spark, args.output, args.config.settings).apply(args.delivery, raw)
+    ProfileStore(spark, args.output, args.config.settings, args.buckets).apply(args.delivery, raw)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -272,7 +272,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(stream, _stream_options).add_argument("--table", choices=PURCHASE_STREAMS, required=True)
     options = add(watch_runs, _stream_options)
     options.add_argument("--cards", required=True, help="the folder that holds train_cards")
-    add(merge).add_argument("--delivery", required=True, help="a name that is applied only once")
+    options = add(merge)
+    options.add_argument("--delivery", required=True, help="a name that is applied only once")
+    options.add_argument("--buckets", type=int, default=BUCKETS, help="of cards, in a new store")
     return parser
 
 

@@ -1,13 +1,14 @@
 """Insert-or-update on plain Parquet, for clusters without a table format that offers it."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsignal.operators.lookup import Lookup
 from cardsignal.sources import files
 
 PARTS_PER_TIER = 4
@@ -22,6 +23,8 @@ class KeyedTable:
     row of each key. Every ``parts_per_tier`` parts of one tier are folded into one of the next, so
     the parts to read, and the times that a row is rewritten, are logarithmic in the updates.
 
+    Parts are partitioned into ``buckets`` by the first key. The first update fixes their number.
+
     A writer removes the parts that it wrote itself once no kept version lists them. Those of
     earlier writers are left to their owner, who finds them with ``unlisted_parts``.
     """
@@ -32,6 +35,7 @@ class KeyedTable:
         root: str,
         keys: Sequence[str],
         parts_per_tier: int = PARTS_PER_TIER,
+        buckets: int = 1,
     ):
         if parts_per_tier < 2:
             raise ValueError("a tier must hold at least two parts")
@@ -39,6 +43,7 @@ class KeyedTable:
         self._root = root
         self._keys = list(keys)
         self._parts_per_tier = parts_per_tier
+        self._buckets = buckets
         self._version = files.last_number(spark, f"{root}/versions")
         self._written: set[str] = set()
 
@@ -47,15 +52,21 @@ class KeyedTable:
         manifest = self._manifest()
         return manifest["note"] if manifest else None
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, which stay readable until ``KEPT_VERSIONS`` more updates were made.
 
-        ``narrow`` picks rows by their keys. It runs before any shuffle.
+        With ``among``, only those whose first key occurs there, and only their buckets are read.
         """
         manifest = self._manifest()
         if manifest is None:
             raise FileNotFoundError(f"nothing has been written to {self._root} yet")
-        return self._newest_rows(self._read_parts(manifest["parts"], manifest["schema"]), narrow)
+        if among is None:
+            return self._newest_rows(self._read_parts(manifest["parts"], manifest["schema"]))
+        wanted = Lookup.of(among.select(self._keys[0]).distinct())
+        buckets = [row[0] for row in wanted.table.select(self._bucket).distinct().collect()]
+        keys = F.broadcast(wanted.table) if wanted.is_small else wanted.table
+        parts = self._read_parts(manifest["parts"], manifest["schema"], buckets)
+        return self._newest_rows([part.join(keys, self._keys[0], "left_semi") for part in parts])
 
     def upsert(self, changes: DataFrame, note: Any = None) -> None:
         """Insert or replace the rows of ``changes``, which has each key at most once."""
@@ -67,9 +78,14 @@ class KeyedTable:
             carried, kept = carried // self._parts_per_tier, max(kept - self._parts_per_tier + 1, 0)
         part = uuid.uuid4().hex
         folded = self._newest_rows([*self._read_parts(parts[kept:], schema), changes])
-        folded.write.parquet(self._part_path(part))
+        if self._buckets > 1:
+            by_bucket = folded.withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
+            by_bucket.write.partitionBy("_bucket").parquet(self._part_path(part))
+        else:
+            folded.write.parquet(self._part_path(part))
         self._written.add(self._part_path(part))
-        updated = {"schema": schema, "parts": [*parts[:kept], part], "note": note}
+        layout = {"schema": schema, "buckets": self._buckets}
+        updated = {**layout, "parts": [*parts[:kept], part], "note": note}
         files.commit_json(self._spark, self._version_path(self._version + 1), updated)
         if len(self._written) > KEPT_VERSIONS:
             self._expire()
@@ -94,7 +110,13 @@ class KeyedTable:
             self._version += 1
         if self._version == 0:
             return None
-        return files.read_json(self._spark, self._version_path(self._version))
+        manifest = files.read_json(self._spark, self._version_path(self._version))
+        self._buckets = manifest.get("buckets", 1)
+        return manifest
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(self._buckets))
 
     def _version_path(self, version: int) -> str:
         return f"{self._root}/versions/{version:010d}.json"
@@ -102,16 +124,19 @@ class KeyedTable:
     def _part_path(self, part: str) -> str:
         return f"{self._root}/parts/{part}"
 
-    def _read_parts(self, parts: Sequence[str], schema: str) -> list[DataFrame]:
-        paths = [files.literal(self._part_path(part)) for part in parts]
-        return [self._spark.read.schema(schema).parquet(path) for path in paths]
+    def _read_parts(
+        self, parts: Sequence[str], schema: str, buckets: Sequence[int] | None = None
+    ) -> list[DataFrame]:
+        reader = self._spark.read.schema(f"{schema}, _bucket bigint")
+        tables = [reader.parquet(files.literal(self._part_path(part))) for part in parts]
+        if buckets is not None and self._buckets > 1:
+            tables = [table.where(F.col("_bucket").isin(buckets)) for table in tables]
+        return [table.drop("_bucket") for table in tables]
 
-    def _newest_rows(
-        self, parts: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def _newest_rows(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:
-            return narrow(parts[0])
+            return parts[0]
         numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_part")))
-        rows = narrow(reduce(DataFrame.unionByName, numbered)).withColumn("_age", age)
+        rows = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
         return rows.where("_age = 1").drop("_part", "_age")

@@ -2,8 +2,8 @@
 
 Earlier purchases are never read again. Each card keeps the central moments of its amounts, which
 can be merged exactly (Pebay, 2008). The merchants it has used are kept as rows of their own, not
-as a set in its profile, so the busiest card is no harder to update than any other. The stored rows
-of cards that a delivery does not touch are sifted out before anything is shuffled.
+as a set in its profile, so the busiest card is no harder to update than any other. The store is
+partitioned into buckets of cards, and a delivery reads only the buckets that it touches.
 """
 
 import logging
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from cardsignal.features.purchases import clean_purchases
 from cardsignal.features.settings import DEFAULTS, FeatureSettings
-from cardsignal.operators.lookup import sieve
 from cardsignal.sources.keyed_table import KeyedTable
 from cardsignal.sources.scratch import temporary_table
 
+BUCKETS = 32
+
 # A row with a merchant records a visit. The row without one holds the card's state.
 _KEYS = ["card_id", "merchant_id"]
 _IS_STATE = "merchant_id IS NULL"
@@ -63,11 +64,20 @@ logger = logging.getLogger(__name__)
 
 
 class ProfileStore:
-    """The profiles under ``root``. A delivery takes effect completely or not at all."""
-
-    def __init__(self, spark: SparkSession, root: str, settings: FeatureSettings = DEFAULTS):
+    """The profiles under ``root``. A delivery takes effect completely or not at all.
+
+    A new store gets ``buckets``; choose about one for every gigabyte that it will hold.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: FeatureSettings = DEFAULTS,
+        buckets: int = BUCKETS,
+    ):
         self._settings = settings
-        self.table = KeyedTable(spark, root, _KEYS)
+        self.table = KeyedTable(spark, root, _KEYS, buckets=buckets)
 
     def applied_deliveries(self) -> list[str]:
         """The names of the deliveries merged so far, oldest first."""
@@ -80,7 +90,7 @@ class ProfileStore:
             logger.info("delivery %s has already been applied", delivery)
             return False
         purchases = clean_purchases(raw, self._settings).where("card_id IS NOT NULL")
-        stored = self.table.read(sieve(purchases, "card_id")) if applied else None
+        stored = self.table.read(among=purchases) if applied else None
 
         visits = purchases.select(_KEYS).distinct()
         if applied:

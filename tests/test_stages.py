@@ -7,7 +7,6 @@ import pytest
 
 from cardsignal.features.profiles import HISTORY, RECENT
 from cardsignal.features.settings import FeatureSettings
-from cardsignal.operators.lookup import sieve
 from cardsignal.plans.workspace import Workspace
 from cardsignal.session import small_table
 from cardsignal.sources import scratch
@@ -105,7 +104,7 @@ def test_rows_of_untouched_keys_are_sifted_out_before_the_shuffle(spark, tmp_pat
     table = KeyedTable(spark, str(tmp_path), ["id"])
     for update in range(2):
         table.upsert(spark.range(10_000).selectExpr("id", f"{update} AS value"))
-    touched = table.read(sieve(spark.range(5, 8), "id"))
+    touched = table.read(among=spark.range(5, 8))
     touched.explain()
     plan = capsys.readouterr().out
     assert plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")

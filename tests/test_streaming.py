@@ -144,3 +144,19 @@ def test_a_stopped_delivery_leaves_no_trace_and_a_repeated_one_changes_nothing(
     }
     expected = aggregate_by_spec(clean_purchases(history), ["card_id"], spec)
     assert_same_rows(store().profiles().drop("deliveries"), expected)
+
+
+def test_a_delivery_reads_only_the_buckets_of_its_cards(spark, history, tmp_path):
+    store, delivery = ProfileStore(spark, str(tmp_path), buckets=8), history.dropna().limit(1)
+    store.apply("all", history)
+    own = delivery.selectExpr("pmod(xxhash64(card_id), 8)").first()[0]
+    others = {path: path.read_bytes() for path in tmp_path.glob(f"parts/*/*=[!{own}]/*.parquet")}
+    assert others
+    # The other buckets are made unreadable on purpose, for as long as the delivery takes.
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    assert ProfileStore(spark, str(tmp_path)).apply("one more", delivery)
+    for path, content in others.items():
+        path.write_bytes(content)
+    expected = history.union(delivery).dropna(subset="card_id").groupBy("card_id").count()
+    assert as_tuples(store.profiles().select("card_id", "purchases")) == as_tuples(expected)
