@@ -37,7 +37,7 @@ def with_links(store: Intermediates, known: DataFrame, links: DataFrame) -> Data
 
 
 def first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``component_id`` in ``groups``, which has a row for each of them.
+    """One row of ``docs`` for each ``component_id`` in ``groups``, which has a row for each.
 
     It is the row with that id and, if there are several, the least text. Only such repeated ids
     need their texts compared, so only theirs are shuffled for it.

@@ -2,8 +2,8 @@
 
 A walker follows one of a host's links at random, and gives up at each step unless ``damping`` lets
 it go on. A host's trust is how often walkers from the trusted seeds visit it (Gyöngyi et al.,
-2004). Its distrust is how often its own walker visits blocked seeds, and is pushed from them against
-the links (Andersen et al., 2007). So a host answers for the share of its links that lead to
+2004). Its distrust is how often its own walker visits blocked seeds, and is pushed from them
+against the links (Andersen et al., 2007). So a host answers for the share of its links that lead to
 trouble, however many other hosts link there too, and never for who links to it.
 """
 
@@ -56,7 +56,8 @@ def propagate(
         channels, outlets = _channels(edges)
         starts = store.table(seeds.select(_SENDER).dropna().distinct())
         scores, moving = stored(_added(outlets, starts.selectExpr("*", "1D mass", "1D total")))
-        limits = {TRUST: tolerance * starts.where(starts.kind == TRUST).count(), DISTRUST: tolerance}
+        n_trusted = starts.where(starts.kind == TRUST).count()
+        limits = {TRUST: tolerance * n_trusted, DISTRUST: tolerance}
 
         # The edges are shuffled and sorted this once. A lost part is rebuilt from its stored table.
         laid_out = store.table(channels).repartition(partitions, *_LANE).sortWithinPartitions(_LANE)
@@ -96,7 +97,7 @@ def _passed_on(scores: DataFrame, channels: DataFrame, damping: float) -> DataFr
 
 
 def _added(scores: DataFrame, received: DataFrame) -> DataFrame:
-    """Per kind and host: its ``lanes``, the ``mass`` that it has just received and its ``total``."""
+    """Per kind and host: its ``lanes``, the ``mass`` that it just got and its ``total``."""
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("mass", "total"))
     both = scores.unionByName(received, allowMissingColumns=True)
     return both.groupBy(_SENDER).agg(F.max("lanes").alias("lanes"), *sums)

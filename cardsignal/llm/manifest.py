@@ -58,7 +58,8 @@ class Manifest:
         if not files.exists(spark, f"{folder}/{_SUMMARY}"):
             raise FileNotFoundError(f"{folder} holds no finished manifest")
         paths = (files.literal(f"{folder}/{name}") for name in ("leaves", "runs"))
-        return cls(*map(spark.read.parquet, paths), **files.read_json(spark, f"{folder}/{_SUMMARY}"))
+        summary = files.read_json(spark, f"{folder}/{_SUMMARY}")
+        return cls(*map(spark.read.parquet, paths), **summary)
 
     def proofs(self) -> DataFrame:
         """Every row's ``doc_id``, ``source``, ``position``, ``leaf``, ``subroot`` and ``proof``."""
@@ -87,7 +88,7 @@ class Manifest:
         )
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``source`` and ``leaf`` of the rows of ``docs`` that were added or changed."""
+        """``doc_id``, ``source`` and ``leaf`` of the added or changed rows of ``docs``."""
         leaves = _leaves_of(docs, self.fields)
         listed = self.leaves.select("leaf").distinct()
         return leaves.join(listed, "leaf", "left_anti").select(leaves.columns)
@@ -149,8 +150,8 @@ def _as_nodes(ranked: DataFrame, tree: str, digest: str) -> DataFrame:
 class _Pivot:
     """Moves between the levels of any number of trees, a bounded run of nodes at a time.
 
-    A node has a ``tree``, a ``position``, a ``digest`` and the ``width`` of its level. A run has the
-    number of its ``parent``, that parent's ``digest``, its children's ``width`` and their slots.
+    A node has a ``tree``, a ``position``, a ``digest`` and the ``width`` of its level. A run has
+    its ``parent``'s number and ``digest``, its children's ``width`` and their slots.
     """
 
     def __init__(self, fanout: int):
@@ -179,7 +180,7 @@ class _Pivot:
     def levels(self, store: Intermediates, nodes: DataFrame) -> list[DataFrame]:
         """The stored runs of every level, upwards. A tree that is done passes its top along."""
         levels, widest = [], nodes.agg(F.max("width")).first()[0] or 0
-        spread = [f"max(if(slot = {at}, digest, NULL)) {name}" for at, name in enumerate(self.slots)]
+        spread = [f"max(if(slot = {at}, digest, NULL)) AS slot_{at}" for at in range(self.fanout)]
         digest = f"if(width = 1, slot_0, sha2(concat_ws('', {', '.join(self.slots)}), 256))"
         while not levels or widest > self.fanout ** len(levels):
             parents = nodes.withColumns(self.place).groupBy("tree", "parent", "width")

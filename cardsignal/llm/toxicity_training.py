@@ -79,7 +79,7 @@ def fit_toxicity(
 
 
 def _without_near_copies(store: Intermediates, examples: DataFrame) -> DataFrame:
-    """Drop the examples that prove to be near copies of the first with one of their least hashes."""
+    """Drop each example that is truly a near copy of the first with one of its least hashes."""
     hashed = store.table(examples.mapInArrow(_least_hashes, "example bigint, least bigint"))
     firsts = hashed.groupBy("least").agg(F.min("example").alias("first"))
     pairs = hashed.join(firsts, "least").where("example <> first").select("example", "first")

@@ -59,7 +59,7 @@ def table(spark, rows, partitions=3):
 
 def sample_rows():
     """Sources of 1, 2, 16, 17 and 257 rows, whose order differs between UTF-8 and UTF-16."""
-    sizes = {None: 17, "": 1, "web": 257, "￮": 16, "😀": 2}
+    sizes = {None: 17, "": 1, "web": 257, "\uffee": 16, "😀": 2}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     rows = [(-7 * at, source, "é", at, prose(at, 3)) for at, source in enumerate(sources)]
     return rows + [(doc_id, "odd", None, None, text) for doc_id, text in odd_rows()]

@@ -59,7 +59,7 @@ def test_the_query_on_linked_pages_gives_the_verdicts_worked_out_by_hand(spark,
     hosts = [*starts[TRUST], *(f"h{number}.net" for number in range(60)), *starts[DISTRUST]]
     targets = {host: draw.sample(hosts, 3) for host in hosts[:30]}
     targets |= {host: ["casino.net", draw.choice(hosts)] for host in hosts[30:36]}
-    rows = [(n, f"https://{host}/", linking(*targets.get(host, []))) for n, host in enumerate(hosts)]
+    rows = [(n, f"http://{host}/", linking(*targets.get(host, []))) for n, host in enumerate(hosts)]
     pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
 
     links = [(host, target) for host in targets for target in targets[host] if host != target]
@@ -83,7 +83,7 @@ def test_a_farm_of_any_size_is_blocked_but_one_bad_link_in_many_is_not(spark, si
 
 def test_no_more_distrust_than_random_links_would_bring_is_allowed(spark):
     hosts = [f"{number}.test" for number in range(10)]
-    rows = [(1, "http://usual.test/", linking(*hosts[3:])), (2, "http://a.test/", linking(hosts[0]))]
+    rows = [(1, "http://b.test/", linking(*hosts[3:])), (2, "http://a.test/", linking(hosts[0]))]
     found = filter_urls(pages(spark, rows), [], seeds(spark, [(h, DISTRUST) for h in hosts[:5]]))
     assert [row.verdict for row in sorted(found.collect())] == [ALLOW, BLOCK]
 
