@@ -215,7 +215,7 @@ def shards_for(cards: int, shards: int | None = None) -> int:
     if shards is None:
         return max(math.ceil(cards / SHARD_CARDS), MIN_SHARDS)
     if shards < (least := max(math.ceil(cards / MAX_SHARD_CARDS), 1)):
-        raise ValueError(f"set shards (--shards) to at least {least} for {cards} cards, or unset it")
+        raise ValueError(f"set shards (--shards) to at least {least} for {cards} cards")
     return shards
 
 

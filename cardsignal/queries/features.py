@@ -193,7 +193,8 @@ FEATURE_DRIFT_SQL = f"""
     SELECT feature,
            avg((value IS NULL)::INT) FILTER (is_train) AS train_null_share,
            avg((value IS NULL)::INT) FILTER (NOT is_train) AS test_null_share,
-           avg(value) FILTER (is_train) AS train_mean, avg(value) FILTER (NOT is_train) AS test_mean,
+           avg(value) FILTER (is_train) AS train_mean,
+           avg(value) FILTER (NOT is_train) AS test_mean,
            (SELECT max(gap) FROM gaps WHERE gaps.feature = pooled.feature) AS distance
     FROM pooled GROUP BY feature
 """

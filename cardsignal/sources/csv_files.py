@@ -28,7 +28,7 @@ MAX_RECORD_BYTES = 64 << 20
 _VALUES = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _DIALECT = {"header": "true", **_VALUES}
 # An empty field is null and "" is empty text. Spark keeps them apart only if null has a name.
-_NO_TEXT = {"nullValue": "￿"}
+_NO_TEXT = {"nullValue": "\uffff"}
 # Spark counts a record's fields only if it parses all of them.
 _COUNTING = {"columnNameOfCorruptRecord": "misfit", "columnPruning": "false", **_NO_TEXT}
 
@@ -70,7 +70,7 @@ def scan_records(
     records.
     """
     declared, scans = StructType.fromDDL(schema), []
-    layouts = _survey(spark, paths) or {_Layout(tuple(declared.names)): paths}
+    layouts = _layouts_of(spark, paths) or {_Layout(tuple(declared.names)): paths}
     for layout, own in layouts.items():
         lacking = [name for name in declared.names if name not in layout.header]
         if lacking and require_columns:
@@ -112,7 +112,7 @@ def csv_record(*fields: Column | str) -> Column:
     return F.to_csv(F.struct(*fields), _VALUES)
 
 
-def _survey(spark: SparkSession, paths: Sequence[str]) -> dict[_Layout, list[str]]:
+def _layouts_of(spark: SparkSession, paths: Sequence[str]) -> dict[_Layout, list[str]]:
     """The files that are not blank, by layout. One of those that start alike is opened here."""
     lines = spark.read.text([files.literal(path) for path in paths]).where("trim(value) <> ''")
     start = F.first(F.expr("if(_metadata.file_block_start = 0, xxhash64(value), NULL)"), True)

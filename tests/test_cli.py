@@ -72,8 +72,8 @@ def test_runs_are_trained_and_stacked(spark, tiny_dir, tmp_path, configuration,
     run("train", tiny_dir, tmp_path, *options, "--pause-after", 1)
     second = capsys.readouterr().out.strip()
     run("stack", tiny_dir, tmp_path, "--blend", "ridge")
-    run("admit-runs", tmp_path / "runs", tmp_path / "landed")
-    run("stack", tiny_dir, tmp_path / "again", "--blend", "ridge", "--admitted", tmp_path / "landed")
+    run("admit-runs", tmp_path / "runs", tmp_path / "in")
+    run("stack", tiny_dir, tmp_path / "again", "--blend", "ridge", "--admitted", tmp_path / "in")
 
     (report,) = (tmp_path / "runs" / second / "importance.csv").glob("*.csv")
     inputs = set(pyarrow.csv.read_csv(report)["feature"].to_pylist())

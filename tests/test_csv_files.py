@@ -1,4 +1,4 @@
-"""Reading CSV, and keeping damaged runs out. All files and their damage are made up for the tests."""
+"""Reading CSV, and keeping damaged runs out. All files and damage are made up for the tests."""
 
 import csv
 import gzip
@@ -29,9 +29,9 @@ def write_run(folder, header="card_id,target", line="{card},{value}", tail=""):
 def test_columns_are_found_by_the_names_in_each_file(spark, tmp_path):
     texts = [
         "id,amount\na,1\n",
-        "﻿amount,id\r\n2,b\r\n",
+        "\ufeffamount,id\r\n2,b\r\n",
         '\n \nid,"x,y",,,amount\nc,5" wide,,,3\n\n',
-        '﻿"two\r\nlines",id,amount\r\n\r\nz,"d",4',
+        '\ufeff"two\r\nlines",id,amount\r\n\r\nz,"d",4',
         "amount,id\r5,e\r",
         "id,amount\n",
         "",

@@ -104,8 +104,9 @@ def test_a_stopped_trial_and_a_stopped_sweep_keep_their_trees(spark, workspace,
     budget = replace(QUICK, boosting={"max_iterations": 2, "max_depth": 1}, save_every=1)
     schema = "metric string, threshold int, kept array<string>"
     lists = small_table(spark, [("gain", 0, ["quarter"])], schema)
+    in_two_folds = replace(budget.recipe("trees"), folds=2)
     jobs = {
-        2: lambda: tuning.search(workspace, replace(budget.recipe("trees"), folds=2), 1, name="cut"),
+        2: lambda: tuning.search(workspace, in_two_folds, 1, name="cut"),
         11: lambda: FeatureSelection(workspace, budget).sweep(lists),
     }
     for folds, job in jobs.items():

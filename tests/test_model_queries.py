@@ -97,8 +97,8 @@ def test_a_resumed_fit_reports_the_rounds_of_each_fold(answer, cards):
     assert_beats_a_constant(rows, cards)
     assert rows[rows.fold.isna()][["best_round", "valid_loss", "last_round"]].isna().all(axis=None)
     for _fold, own in rows.groupby("fold"):
-        model = own.iloc[0]
-        assert model.valid_loss == pytest.approx(own.eval("(target - prediction) ** 2").mean() ** 0.5)
+        model, errors = own.iloc[0], own.target - own.prediction
+        assert model.valid_loss == pytest.approx(math.sqrt((errors**2).mean()))
         assert model.last_round == min(model.max_rounds, model.best_round + model.patience)
         assert 3 == model.reused_rounds < model.last_round
 
