@@ -113,20 +113,25 @@ def _search_corpus(
     sizes = (F.zeroifnull(how(F.length("text"))) for how in (F.sum, F.max))
     n_bytes, longest = items.agg(*sizes).first()
     shard_bytes = max(min(n_bytes, part_bytes), BATCH_BYTES)
-
-    def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        # No match is longer than an item, of which a word and a gap take two bytes at least.
-        return (_shard(rows, longest // 2 + 1) for rows in regrouped(batches, "text", shard_bytes))
-
     if n_bytes <= part_bytes:
         shared = texts.sparkSession.sparkContext.broadcast(_test_set(items.toArrow(), window))
-        return texts.mapInArrow(
-            lambda batches: (_search_shard(one, shared.value) for one in shards(batches)),
-            FOUND_SCHEMA,
-        )
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tests = shared.value
+            depth = int(np.diff(tests["bounds"]).max(initial=1))
+            for rows in regrouped(batches, batch_bytes=shard_bytes):
+                yield _search_shard(_shard(rows, depth, tests["vocabulary"]), tests)
+
+        return texts.mapInArrow(search, FOUND_SCHEMA)
+
+    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in regrouped(batches, batch_bytes=shard_bytes):
+            # No match is longer than an item, of which a word and a gap take two bytes at least.
+            yield _block(_shard(rows, longest // 2 + 1))
+
     parts = items.groupBy(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_bytes // part_bytes + 1)))
     tests = parts.applyInArrow(lambda own: pa.table(_block(_test_set(own, window))), "block binary")
-    arrays = texts.mapInArrow(lambda batches: map(_block, shards(batches)), "block binary")
+    arrays = texts.mapInArrow(index, "block binary")
     pairs = paired_blocks(store.table(tests), store.table(arrays))
     return pairs.mapInArrow(_search_pairs, FOUND_SCHEMA)
 
@@ -137,7 +142,8 @@ def _block(content: dict) -> pa.RecordBatch:
 
 def _search_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, *blocks in zip(batch["query_block"], batch["data"], batch["queries"], strict=True):
+        columns = batch.select(["query_block", "data", "queries"]).columns
+        for part, *blocks in zip(*columns, strict=True):
             shard, tests = (pickle.loads(block.as_buffer()) for block in blocks)
             yield _search_shard(shard, tests, part.as_py())
 
@@ -152,8 +158,12 @@ def _as_symbols(texts: pa.Array) -> dict:
     }
 
 
-def _shard(rows: pa.RecordBatch, depth: int) -> dict:
+def _shard(rows: pa.RecordBatch, depth: int, wanted: pa.Array | None = None) -> dict:
+    """Documents with their suffix array. Blanking all but the ``wanted`` words speeds its sort."""
     shard = _as_symbols(rows["text"]) | {name: rows[name].to_numpy() for name in DOCUMENT}
+    if wanted is not None:
+        symbols = pc.index_in(shard["vocabulary"], wanted).fill_null(BETWEEN - 1).to_numpy() + 1
+        shard |= {"text": np.insert(symbols, 0, BETWEEN)[shard["text"]], "vocabulary": wanted}
     return shard | {"order": sort_suffixes(shard["text"], depth).astype(np.int32)}
 
 
