@@ -290,7 +290,7 @@ def _budget_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--null-runs", type=int, help="forests fitted to shuffled targets")
     options.add_argument("--trials", type=int, help="trials in a search")
     options.add_argument("--shards", type=int, help="tasks that share the cards in training")
-    options.add_argument("--save-every", type=int, help="rounds between saves of boosted trees")
+    options.add_argument("--save-every", type=int, help="rounds or epochs between saves of a fit")
 
 
 def _model_options(options: argparse.ArgumentParser) -> None:

@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from cardsignal.functions.literals import literal_sql
 from cardsignal.models.binning import MAX_BINS, bin_inputs
 from cardsignal.models.ensembles import Tree, TreeGrower, input_share, with_sums, with_vectors
-from cardsignal.models.fit_saves import FitPaused, FitSaves
+from cardsignal.models.fit_saves import FitSaves
 from cardsignal.models.objectives import OBJECTIVES, Objective
 from cardsignal.models.running_scores import RunningScores
 from cardsignal.models.validation import (
+    CARDS_DIGEST,
     CrossValidation,
     FoldModel,
     LossCurve,
     TrainingSet,
     as_predictions,
+    curves_of,
 )
 from cardsignal.operators.metrics import metric
 from cardsignal.operators.sampling import GradientRates, gradient_weight, is_drawn
@@ -111,7 +113,7 @@ class BoostedTrees:
 
         With ``saves``, a fit of the same cards and settings goes on from where it was last saved.
         """
-        totals = F.count("*"), F.sum("label"), F.expr("bit_xor(xxhash64(card_id, label, inputs))")
+        totals = F.count("*"), F.sum("label"), F.expr(CARDS_DIGEST)
         per_fold = sorted(training.labelled.groupBy("fold").agg(*totals).collect())
         models = {}
         for fold in training.folds:
@@ -120,7 +122,7 @@ class BoostedTrees:
             models[fold] = FoldModel([], self.loss.start(sum(sums) / sum(sizes)), curve)
         if saves is not None:
             saves = saves.of([self, list(training.names), [row[3] for row in per_fold]])
-            models = saves.restore(models)
+            models = saves.restore_trees(models)
         if _growing(models):
             with closing(RunningScores(training, models)) as scores:
                 _Fit(self, training, models, scores).run(saves)
@@ -129,8 +131,7 @@ class BoostedTrees:
     def validation_of(self, training: TrainingSet, models: dict[int, FoldModel]) -> CrossValidation:
         """What the fitted ``models`` make of the cards of ``training``."""
         predictions = as_predictions(self.predict(training.rows, list(models.values())))
-        curves = {fold: model.curve for fold, model in models.items()}
-        return CrossValidation(predictions, curves, models)
+        return CrossValidation(predictions, curves_of(models), models)
 
     def predict(self, cards: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
         """Apply the models of folds 1, 2 and so on in one pass over the encoded cards.
@@ -185,12 +186,9 @@ class _Fit:
         """Train until every model has stopped, or until ``saves`` asks for a pause."""
         if saves is None:
             return self._train_to(self._settings.max_iterations)
-        last = self._rounds + (saves.pause_after or self._settings.max_iterations)
-        while _growing(self._models):
-            if (saved := self._rounds) == last:
-                raise FitPaused(f"paused after round {saved}, which is saved in {saves.folder}")
-            self._train_to(min(saved + saves.every, last))
-            saves.add(self._models, saved)
+        for saved, last in saves.stretches(curves_of(self._models)):
+            self._train_to(last)
+            saves.add_trees(self._models, saved)
 
     @property
     def _rounds(self) -> int:

@@ -1,23 +1,29 @@
-"""Trees and loss curves saved while a fit runs, so that a stopped fit need not start over."""
+"""Models and loss curves saved while a fit runs, so that a stopped fit need not start over."""
 
+import io
 import logging
+import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import islice
 from typing import Any
 
+import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from cardsignal.models.ensembles import Tree, trees_of, weighted_sum
-from cardsignal.models.validation import FoldModel
+from cardsignal.models.validation import FoldModel, LossCurve, curves_of, rounds_of
 from cardsignal.session import side_by_side
 from cardsignal.sources import files
 from cardsignal.sources.stages import digest
 
 SAVE_EVERY = 50
 
+Curves = Mapping[int, LossCurve]
+Arrays = Mapping[str, np.ndarray]
+
 logger = logging.getLogger(__name__)
 
 
@@ -29,9 +35,10 @@ class FitPaused(Exception):
 class FitSaves:
     """Where and how often a fit is saved.
 
-    A save is a folder with the trees grown since the one before, and a record of their losses that
-    is named after the round it follows. The record is committed last, so a save counts whole or not
-    at all, and nothing is ever overwritten.
+    A round is one tree or one epoch in every fold. A save holds the trees grown since the one
+    before, or the networks as they stand, and a record of the new losses that is named after the
+    round it follows. The record is committed last, so a save counts whole or not at all, and
+    nothing is ever overwritten.
 
     Attributes:
         folder: Holds the saves. Fits that differ in their cards or settings keep theirs apart.
@@ -49,34 +56,65 @@ class FitSaves:
             raise ValueError("saves and pauses must be at least one round apart")
 
     def of(self, fit: Any) -> "FitSaves":
-        """The saves of one fit, described by everything that its trees depend on."""
+        """The saves of one fit, described by everything that its models depend on."""
         return replace(self, folder=f"{self.folder}/{digest(fit)}")
 
-    def restore(self, models: Mapping[int, FoldModel]) -> dict[int, FoldModel]:
+    def stretches(self, curves: Curves) -> Iterator[tuple[int, int]]:
+        """Until all ``curves`` stop: the rounds saved so far, and the next round to save."""
+        last = rounds_of(curves) + (self.pause_after or math.inf)
+        while not all(curve.has_stopped for curve in curves.values()):
+            if (saved := rounds_of(curves)) == last:
+                raise FitPaused(f"paused after round {saved}, which is saved in {self.folder}")
+            yield saved, min(saved + self.every, last)
+
+    def restore_trees(self, models: Mapping[int, FoldModel]) -> dict[int, FoldModel]:
         """Give the untrained ``models`` their saved trees and losses."""
-        records, saved_rounds = [], 0
-        while files.exists(self.spark, self._record_after(saved_rounds)):
-            records.append(files.read_json(self.spark, self._record_after(saved_rounds)))
-            saved_rounds += max(len(rounds) for _fold, rounds in records[-1]["losses"])
+        records = self._replay(curves_of(models))
         loaded = side_by_side(self.spark, self._trees_of, records)
         for record, trees in zip(records, map(iter, loaded), strict=True):
             for fold, rounds in record["losses"]:
                 models[fold].trees.extend(islice(trees, len(rounds)))
-                for train_loss, valid_loss in rounds:
-                    models[fold].curve.record(train_loss, valid_loss)
         return {fold: model._replace(reused=len(model.trees)) for fold, model in models.items()}
 
-    def add(self, models: Mapping[int, FoldModel], saved_rounds: int) -> None:
+    def add_trees(self, models: Mapping[int, FoldModel], saved_rounds: int) -> None:
         """Save what the ``models`` have beyond the ``saved_rounds``."""
-        name, trees, losses = f"trees-{uuid.uuid4().hex}", [], []
-        for fold, model in models.items():
-            trees += model.trees[saved_rounds:]
-            both = zip(model.curve.train, model.curve.valid, strict=True)
-            losses.append((fold, list(both)[saved_rounds:]))
+        name = f"trees-{uuid.uuid4().hex}"
+        trees = [tree for model in models.values() for tree in model.trees[saved_rounds:]]
         weighted_sum(trees).save(f"{self.folder}/{name}")
-        record = {"trees": name, "losses": losses}
+        self._commit({"trees": name}, curves_of(models), saved_rounds)
+
+    def restore_arrays(self, curves: Curves) -> Arrays:
+        """Give the empty ``curves`` their saved losses, and return the latest arrays, if any."""
+        if not (records := self._replay(curves)):
+            return {}
+        content = files.read_bytes(self.spark, f"{self.folder}/{records[-1]['arrays']}")
+        return dict(np.load(io.BytesIO(content)))
+
+    def add_arrays(self, arrays: Arrays, curves: Curves, saved_rounds: int) -> None:
+        """Save the whole state of a fit, and the losses beyond the ``saved_rounds``."""
+        name, content = f"arrays-{uuid.uuid4().hex}.npz", io.BytesIO()
+        np.savez(content, **arrays)
+        files.write_bytes(self.spark, f"{self.folder}/{name}", content.getvalue())
+        self._commit({"arrays": name}, curves, saved_rounds)
+
+    def _replay(self, curves: Curves) -> list[dict]:
+        """Add the losses of all committed records to ``curves``, and return those records."""
+        records = []
+        while files.exists(self.spark, path := self._record_after(rounds_of(curves))):
+            records.append(files.read_json(self.spark, path))
+            for fold, rounds in records[-1]["losses"]:
+                for train_loss, valid_loss in rounds:
+                    curves[fold].record(train_loss, valid_loss)
+        return records
+
+    def _commit(self, contents: dict[str, str], curves: Curves, saved_rounds: int) -> None:
+        losses = [
+            (fold, list(zip(curve.train, curve.valid, strict=True))[saved_rounds:])
+            for fold, curve in curves.items()
+        ]
+        record = {**contents, "losses": losses}
         files.commit_json(self.spark, self._record_after(saved_rounds), record)
-        logger.info("saved %d more trees in %s", len(trees), self.folder)
+        logger.info("saved round %d in %s", rounds_of(curves), self.folder)
 
     def _record_after(self, saved_rounds: int) -> str:
         return f"{self.folder}/after-{saved_rounds}.json"

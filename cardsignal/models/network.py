@@ -8,23 +8,26 @@ number of shards give the same networks in any session.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.models import perceptron
+from cardsignal.models.fit_saves import Arrays, Curves, FitSaves
 from cardsignal.models.perceptron import Perceptron, Spread
 from cardsignal.models.validation import (
+    CARDS_DIGEST,
     CrossValidation,
     LossCurve,
     TrainingSet,
     as_predictions,
     gather_inputs,
     in_shards,
+    rounds_of,
 )
 from cardsignal.operators.ranking import seeded_draw
 from cardsignal.operators.scaling import FLOAT_LIMIT
@@ -33,6 +36,32 @@ from cardsignal.sources.scratch import cached
 MERGE_FAN_IN = 32
 
 
+class _Networks(NamedTuple):
+    """By fold, the network that the next epoch measures and trains on, and the best so far."""
+
+    latest: dict[int, Perceptron]
+    best: dict[int, Perceptron]
+
+    def as_arrays(self) -> Arrays:
+        """All that training needs to go on: the scaling, the weights and RMSprop's memory."""
+        return {
+            "folds": np.array(list(self.latest)),
+            "widths": np.array([network.widths for network in self.latest.values()]),
+            "inputs": np.array([astuple(network.inputs) for network in self.latest.values()]),
+            "latest": np.array([network.state for network in self.latest.values()]),
+            "best": np.array([self.best[fold].state for fold in self.latest]),
+        }
+
+    @classmethod
+    def from_arrays(cls, arrays: Arrays) -> "_Networks":
+        latest, best = {}, {}
+        for at, fold in enumerate(arrays["folds"].tolist()):
+            widths, inputs = arrays["widths"][at].tolist(), Spread(*arrays["inputs"][at])
+            latest[fold] = Perceptron(widths, inputs, arrays["latest"][at])
+            best[fold] = Perceptron(widths, inputs, arrays["best"][at])
+        return cls(latest, best)
+
+
 @dataclass(frozen=True)
 class DenseNetwork:
     """A network that minimises mean absolute error with RMSprop.
@@ -62,15 +91,40 @@ class DenseNetwork:
         clipped = F.expr(f"transform(inputs, {clip})")
         return gather_inputs(cards, names).withColumn("inputs", clipped)
 
-    def cross_validate(self, training: TrainingSet) -> CrossValidation:
+    def cross_validate(
+        self, training: TrainingSet, saves: FitSaves | None = None
+    ) -> CrossValidation:
+        """With ``saves``, an earlier fit of the same cards, settings and shards is continued."""
+        curves = {fold: LossCurve(self.max_iterations, self.patience) for fold in training.folds}
         with cached(in_shards(training.labelled, training.shards)) as cards:
-            untrained = self._untrained(cards, training.folds)
-            networks, curves = self._train(cards, untrained, training.shards)
+            networks = self._fit(replace(training, rows=cards), curves, saves)
         schema = training.rows.drop("inputs").schema.add("prediction", "double")
-        predict = partial(perceptron.predict_partition, networks=networks)
+        predict = partial(perceptron.predict_partition, networks=networks.best)
         predicted = training.rows.mapInArrow(predict, schema)
         return CrossValidation(as_predictions(predicted), curves, models={})
 
+    def _fit(self, cards: TrainingSet, curves: Curves, saves: FitSaves | None) -> _Networks:
+        """Train on labelled ``cards``, laid out in their shards, until all ``curves`` stop."""
+        if saves is None:
+            networks = self._after_first_epoch(cards)
+            self._train_to(self.max_iterations, cards, networks, curves)
+            return networks
+        saves = saves.of([self, list(cards.names), cards.shards, _digests(cards.rows)])
+        stored = saves.restore_arrays(curves)
+        networks = _Networks.from_arrays(stored) if stored else self._after_first_epoch(cards)
+        for saved, last in saves.stretches(curves):
+            self._train_to(last, cards, networks, curves)
+            saves.add_arrays(networks.as_arrays(), curves, saved)
+        return networks
+
+    def _after_first_epoch(self, cards: TrainingSet) -> _Networks:
+        untrained = self._untrained(cards.rows, cards.folds)
+        trained = {
+            fold: untrained[fold].with_state(totals[4:] / totals[0])
+            for fold, totals in sorted(self._run_epoch(cards, untrained, 0).items())
+        }
+        return _Networks(trained, dict(trained))
+
     def _untrained(self, cards: DataFrame, folds: Sequence[int]) -> dict[int, Perceptron]:
         """One pass measures every column in every fold; each network combines the other folds."""
         per_fold = (
@@ -88,27 +142,21 @@ class DenseNetwork:
             networks[fold] = Perceptron.untrained(self.hidden_units, inputs, self.seed + fold)
         return networks
 
-    def _train(
-        self, cards: DataFrame, networks: dict[int, Perceptron], partitions: int
-    ) -> tuple[dict[int, Perceptron], dict[int, LossCurve]]:
+    def _train_to(self, last: int, cards: TrainingSet, networks: _Networks, curves: Curves) -> None:
         """Every pass measures the previous epoch's networks while it trains the next ones."""
-        curves = {fold: LossCurve(self.max_iterations, self.patience) for fold in networks}
-        best = {}
-        for epoch in count():
-            following = {}
-            for fold, totals in self._run_epoch(cards, networks, epoch, partitions).items():
+        latest, best = networks
+        for epoch in range(rounds_of(curves) + 1, last + 1):
+            going = {fold: one for fold, one in latest.items() if not curves[fold].has_stopped}
+            if not going:
+                return
+            for fold, totals in self._run_epoch(cards, going, epoch).items():
                 train_cards, train_error, valid_cards, valid_error = totals[:4].tolist()
-                curve = curves[fold]
-                if epoch > 0 and curve.record(train_error / train_cards, valid_error / valid_cards):
-                    best[fold] = networks[fold]
-                if not curve.has_stopped:
-                    following[fold] = networks[fold].with_state(totals[4:] / train_cards)
-            if not following:
-                return best, curves
-            networks = following
+                if curves[fold].record(train_error / train_cards, valid_error / valid_cards):
+                    best[fold] = latest[fold]
+                latest[fold] = latest[fold].with_state(totals[4:] / train_cards)
 
     def _run_epoch(
-        self, cards: DataFrame, networks: dict[int, Perceptron], epoch: int, partitions: int
+        self, cards: TrainingSet, networks: dict[int, Perceptron], epoch: int
     ) -> dict[int, np.ndarray]:
         train = partial(
             perceptron.train_partition,
@@ -117,11 +165,17 @@ class DenseNetwork:
             batch_size=self.batch_size,
         )
         order = seeded_draw("card_id", f"{self.seed}:epoch {epoch}"), "card_id"
-        shuffled = cards.sortWithinPartitions(*order).drop("card_id")
-        totals = shuffled.mapInArrow(train, perceptron.TOTALS_SCHEMA)
+        shuffled = cards.rows.sortWithinPartitions(*order).drop("card_id")
+        totals, partitions = shuffled.mapInArrow(train, perceptron.TOTALS_SCHEMA), cards.shards
         # Added up in tiers, so that no process receives more than a few dozen copies.
         while partitions > MERGE_FAN_IN:
             partitions = math.ceil(partitions / MERGE_FAN_IN)
             tier = totals.repartition(partitions)
             totals = tier.mapInArrow(perceptron.merge_partition, perceptron.TOTALS_SCHEMA)
         return perceptron.add_totals(totals.toArrow().to_batches())
+
+
+def _digests(cards: DataFrame) -> list[int]:
+    """One for the cards of each fold. A hash skips nulls, so NaN holds a missing input's place."""
+    filled = cards.withColumn("inputs", F.expr("transform(inputs, x -> nvl(x, double('NaN')))"))
+    return [row[1] for row in sorted(filled.groupBy("fold").agg(F.expr(CARDS_DIGEST)).collect())]

@@ -6,7 +6,7 @@ by the model that left it out, any other card by the mean of all models. There i
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple, Protocol
@@ -28,6 +28,9 @@ SHARD_CARDS = 50_000
 MAX_SHARD_CARDS = 500_000
 MIN_SHARDS = 2
 
+# Changes with any card, label or input, but not with their order.
+CARDS_DIGEST = "bit_xor(xxhash64(card_id, label, inputs))"
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -154,6 +157,15 @@ class Learner(Protocol):
         """Train the fold models and predict every card."""
 
 
+def curves_of(models: Mapping[int, FoldModel]) -> dict[int, LossCurve]:
+    return {fold: model.curve for fold, model in models.items()}
+
+
+def rounds_of(curves: Mapping[int, LossCurve]) -> int:
+    """How many iterations the folds that have gone farthest have behind them."""
+    return max(len(curve.valid) for curve in curves.values())
+
+
 def gather_inputs(cards: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace the columns ``names`` with the array ``inputs``, in which NaN counts as missing."""
     values = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in names)

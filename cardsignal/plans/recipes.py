@@ -28,7 +28,7 @@ class Recipe:
         relative_importance: Whether a feature's gain is reported as a share of its model's.
         shards: The number of tasks that share the cards in training. By default it follows the
             number of cards, never the cluster. Boosted trees do not depend on it; networks do.
-        save_every: The rounds between two saves of boosted trees, or None to save nothing. No
+        save_every: The rounds or epochs between two saves of a fit, or None to save nothing. No
             result depends on it.
     """
 

@@ -27,7 +27,14 @@ from cardsignal.models.ensembles import trees_of, weighted_sum
 from cardsignal.operators.lookup import Lookup
 from cardsignal.operators.predictions import SPLITS, split_of
 from cardsignal.plans.recipes import Recipe
-from cardsignal.plans.training import FIRST_STAGE_INPUT, Run, choose_inputs, deal_for, publish_run
+from cardsignal.plans.training import (
+    FIRST_STAGE_INPUT,
+    Run,
+    choose_inputs,
+    deal_for,
+    publish_run,
+    saves_for,
+)
 from cardsignal.plans.workspace import Workspace
 from cardsignal.session import side_by_side
 from cardsignal.sources import files, tables
@@ -47,7 +54,8 @@ def train_and_save(
 ) -> dict[str, Run]:
     """Train both stages, write their run folders, and save them in the new folder ``model_dir``.
 
-    Indicators cover the codes that the card tables use.
+    Indicators cover the codes that the card tables use. ``model_dir`` stays empty until both stages
+    are trained, so a job that stopped before can be run again, and goes on from its saved trees.
     """
     spark, dropped = workspace.spark, list(dropped)
     if files.entries(spark, model_dir):
@@ -55,30 +63,33 @@ def train_and_save(
     cards = tables.read_cards(spark, workspace.data_dir)
     settings = with_levels_of(cards, workspace.settings)
     features = replace(workspace, settings=settings).features()
-    card_encodings(cards, settings).table.write.parquet(f"{model_dir}/encodings")
-    for prefix, log in tables.LOG_TABLES.items():
-        means = category_means(tables.read_table(spark, workspace.data_dir, log), settings)
-        means.table.write.parquet(f"{model_dir}/category_means/{prefix}")
 
-    runs, stages, earlier = {}, {}, None
+    runs, stages, fitted, earlier = {}, {}, {}, None
     for stage, recipe in ((CLASSIFIER, classifier), (REGRESSION, regression)):
         chosen, names = choose_inputs(features, recipe, dropped, earlier)
         edges = find_edges(chosen, names, recipe.learner.max_bins)
         training = deal_for(recipe, apply_bins(chosen, names, edges), names)
-        models = recipe.learner.fit_folds(training)
+        models = recipe.learner.fit_folds(training, saves_for(workspace, stage, recipe))
         result = recipe.learner.validation_of(training, models)
         runs[stage] = publish_run(result, recipe, workspace.runs_dir, stage, names)
         earlier = runs[stage].predictions
 
         trees = [tree for model in models.values() for tree in model.trees]
-        weighted_sum(trees).save(f"{model_dir}/{stage}/trees")
-        training.labelled.select("card_id", "fold").write.parquet(f"{model_dir}/{stage}/folds")
+        fitted[stage] = trees, training.labelled.select("card_id", "fold")
         stages[stage] = {
             "objective": recipe.learner.objective,
             "bin_ends": dict(zip(names, edges, strict=True)),
             "folds": [{"start": one.start, "trees": len(one.trees)} for one in models.values()],
         }
 
+    card_encodings(cards, settings).table.write.parquet(f"{model_dir}/encodings")
+    for prefix, log in tables.LOG_TABLES.items():
+        means = category_means(tables.read_table(spark, workspace.data_dir, log), settings)
+        means.table.write.parquet(f"{model_dir}/category_means/{prefix}")
+    for stage, (trees, folds) in fitted.items():
+        weighted_sum(trees).save(f"{model_dir}/{stage}/trees")
+        folds.write.parquet(f"{model_dir}/{stage}/folds")
+
     holidays = {name: day.isoformat() for name, day in settings.holidays.items()}
     manifest = {
         "settings": asdict(settings) | {"as_of": settings.as_of.isoformat(), "holidays": holidays},

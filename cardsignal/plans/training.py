@@ -2,8 +2,8 @@
 
 The folder ``<output>/runs/<run>_<score>`` receives ``oof.csv`` and ``submission.csv``, the recipe
 in ``params.json``, the scores in ``scores.json``, the loss per iteration in ``curves.json`` and,
-for trees, the ranked features in ``importance.csv``. Boosted trees are saved under
-``<output>/fits/<run>`` while they grow, and a job that is started again goes on from there.
+for trees, the ranked features in ``importance.csv``. Boosted trees and networks are saved under
+``<output>/fits/<run>`` while they train, and a job that is started again goes on from there.
 """
 
 import logging
@@ -21,6 +21,7 @@ from cardsignal.functions.names import quoted
 from cardsignal.models.boosting import BoostedTrees
 from cardsignal.models.ensembles import Tree, split_totals
 from cardsignal.models.fit_saves import SAVE_EVERY, FitSaves
+from cardsignal.models.network import DenseNetwork
 from cardsignal.models.validation import CrossValidation, LossCurve, TrainingSet
 from cardsignal.operators import metrics
 from cardsignal.operators.predictions import SPLITS, attach_prediction
@@ -60,7 +61,7 @@ def train_run(
     """Cross-validate ``recipe`` on the features that are not ``dropped`` and write its folder.
 
     ``outlier_scores`` are the predictions of a classifier, which then become one more input. With
-    ``pause_after``, boosted trees grow for at most so many more rounds and then raise
+    ``pause_after``, boosted trees and networks train for at most so many more rounds and then raise
     ``FitPaused``, which lets a long fit run in several slots of time.
     """
     training = prepare_training(workspace, recipe, dropped, outlier_scores)
@@ -80,10 +81,12 @@ def fit_run(
     if isinstance(learner, BoostedTrees):
         models = learner.fit_folds(training, saves_for(workspace, name, recipe, pause_after))
         result = learner.validation_of(training, models)
+    elif isinstance(learner, DenseNetwork):
+        result = learner.cross_validate(training, saves_for(workspace, name, recipe, pause_after))
     elif pause_after is None:
         result = learner.cross_validate(training)
     else:
-        raise ValueError("only boosted trees can be paused")
+        raise ValueError("only boosted trees and networks can be paused")
     as_trained = replace(recipe, shards=training.shards)
     inputs = training.names if with_importances else ()
     return publish_run(result, as_trained, workspace.runs_dir, name, inputs)

@@ -61,16 +61,21 @@ def below(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document, replacing the content of an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing the content of an earlier one."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small JSON document, replacing the content of an earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode() + b"\n")
+
+
 def commit_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON file that readers see whole or not at all. It must not exist yet."""
     folder, name = path.rsplit("/", 1)
@@ -102,10 +107,14 @@ def last_number(spark: SparkSession, folder: str) -> int:
     return max((int(stem) for stem in stems if stem.isdigit()), default=0)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))

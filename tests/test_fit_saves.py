@@ -1,4 +1,4 @@
-"""A boosted fit that is stopped goes on from its saves, and ends with the same model."""
+"""A fit that is stopped goes on from its saves, and ends with the same model."""
 
 from dataclasses import replace
 from itertools import count
@@ -11,10 +11,13 @@ from cardsignal.models import fit_saves
 from cardsignal.models.boosting import BoostedTrees
 from cardsignal.models.ensembles import TreeGrower, split_totals
 from cardsignal.models.fit_saves import FitPaused, FitSaves
+from cardsignal.models.network import DenseNetwork
 from cardsignal.models.validation import TrainingSet
 from cardsignal.plans import tuning
-from cardsignal.plans.recipes import QUICK
+from cardsignal.plans.recipes import QUICK, Recipe
+from cardsignal.plans.saved_models import train_and_save
 from cardsignal.plans.selection import FeatureSelection
+from cardsignal.plans.training import fit_run
 from cardsignal.session import small_table
 from tests.comparing import as_tuples
 
@@ -22,6 +25,7 @@ NAMES = ["wave", "ripple"]
 LEARNER = BoostedTrees(
     learning_rate=0.7, max_iterations=9, patience=2, max_depth=2, min_data_in_leaf=3, subsample=0.8
 )
+NETWORK = DenseNetwork((8, 4), learning_rate=0.1, batch_size=16, max_iterations=12, patience=2)
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +121,75 @@ def test_a_stopped_trial_and_a_stopped_sweep_keep_their_trees(spark, workspace,
         job()
         assert len(trees) == folds
     assert len(list(Path(workspace.fits_dir).glob("cut/0001/*/after-*.json"))) == 2
+
+
+@pytest.fixture
+def epochs(monkeypatch):
+    """The numbers of the epochs that are run from now on."""
+    run_epoch, seen = DenseNetwork._run_epoch, []
+
+    def counted(learner, cards, networks, epoch):
+        seen.append(epoch)
+        return run_epoch(learner, cards, networks, epoch)
+
+    monkeypatch.setattr(DenseNetwork, "_run_epoch", counted)
+    return seen
+
+
+def test_a_stopped_network_ends_with_the_same_predictions(
+    workspace, training, tmp_path, epochs, monkeypatch
+):
+    whole = NETWORK.cross_validate(training)
+    lengths = [len(curve.valid) for curve in whole.curves.values()]
+    assert 2 < min(lengths) < max(lengths)
+
+    def attempt(pause_after=None):
+        epochs.clear()
+        own = replace(workspace, output_dir=str(tmp_path))
+        recipe = Recipe(NETWORK, folds=3, save_every=2)
+        return fit_run(own, "net", recipe, training, pause_after=pause_after).result
+
+    with pytest.raises(FitPaused, match=f"after round {max(lengths) - 1},"):
+        attempt(pause_after=max(lengths) - 1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(fit_saves.files, "commit_json", lambda *_arguments: 1 / 0)
+        attempt()
+    for still_to_run in ([max(lengths)], []):
+        result = attempt()
+        assert epochs == still_to_run
+        assert result.curves == whole.curves
+        assert as_tuples(result.predictions) == as_tuples(whole.predictions)
+
+
+def test_a_network_trained_one_epoch_at_a_time_takes_the_same_steps(spark, training, tmp_path):
+    learner = replace(NETWORK, max_iterations=3)
+    saves = FitSaves(spark, str(tmp_path / "a [fit]"), pause_after=1)
+    for _epoch in range(2):
+        with pytest.raises(FitPaused):
+            learner.cross_validate(training, saves)
+    assert learner.cross_validate(training, saves).curves == learner.cross_validate(training).curves
+
+
+def test_a_network_starts_over_on_other_shards_or_inputs(spark, training, tmp_path, epochs):
+    saves, learner = FitSaves(spark, str(tmp_path)), replace(NETWORK, max_iterations=1)
+
+    def trains(inputs: str, shards: int) -> bool:
+        epochs.clear()
+        rows = training.rows.withColumn("inputs", F.expr(f"if(card_id = '7', {inputs}, inputs)"))
+        learner.cross_validate(replace(training, rows=rows, shards=shards), saves)
+        return bool(epochs)
+
+    assert trains("array(1D, NULL)", 2) and not trains("array(1D, NULL)", 2)
+    assert trains("array(NULL, 1D)", 2) and trains("array(1D, NULL)", 3)
+
+
+def test_a_model_stopped_in_its_second_stage_is_saved_by_the_next_run(workspace, tmp_path, grown):
+    budget = replace(QUICK, boosting={"max_iterations": 2, "max_depth": 1}, save_every=1)
+    recipes = [replace(budget.recipe(name), folds=2) for name in ("outlier_classifier", "trees")]
+    dropped = set(workspace.features().columns) - {"hist_purchase_date_uptonow"}
+    grown(fail_at=7)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        train_and_save(workspace, str(tmp_path), *recipes, dropped)
+    trees = grown()
+    train_and_save(workspace, str(tmp_path), *recipes, dropped)
+    assert len(trees) == 2 and (tmp_path / "model.json").exists()
