@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No result depends on these. They tidy up checkpoints, keep the state of streams off the heap and
-# make plans quicker to build.
+# make plans quicker to build and to run.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,6 +26,11 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Folds and rounds repeat a few hundred generated classes, which then compile only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Batch jobs want throughput, not short pauses. A JVM that spark-submit started keeps its own.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
 
