@@ -281,13 +281,22 @@ def _tiled(
 
 
 def _in_batches(pairs: DataFrame, weight: int) -> DataFrame:
-    """Give stored pairs of so much ``weight`` in all a ``batch``, which holds whole tiles."""
+    """Give stored pairs of so much ``weight`` in all a ``batch`` with about an equal share of it.
+
+    Pairs around one document, such as a pivot, fill only one line of their grid. A tile that weighs
+    more than a share is therefore cut again, pair by pair.
+    """
     batches = max(weight // BATCH_SHINGLES, int(pairs.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
     side = F.ceil(F.sqrt(F.sum("weight") / BATCH_SHINGLES)).alias("side")
     grids = Lookup.of(pairs.groupBy("shingle").agg(side).where("side > 1"))
     tile = F.xxhash64("shingle", *(F.pmod(F.xxhash64(end), "side") for end in PAIR))
-    batch = F.pmod(tile, F.lit(batches)).alias("batch")
-    return grids.attach_to(pairs, ["shingle"]).select(batch, *PAIR, "shingle")
+    tiled = grids.attach_to(pairs, ["shingle"]).withColumn("tile", tile)
+
+    shares = F.ceil(F.sum("weight") / (weight / batches)).alias("shares")
+    heavy = Lookup.of(tiled.groupBy("tile").agg(shares).where("shares > 1"))
+    piece = F.xxhash64("tile", F.pmod(F.xxhash64(*PAIR), "shares"))
+    batch = F.pmod(piece, F.lit(batches)).alias("batch")
+    return heavy.attach_to(tiled, ["tile"]).select(batch, *PAIR, "shingle")
 
 
 def _links(pairs: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:

@@ -147,6 +147,17 @@ def test_a_mass_of_near_copies_costs_few_pairs_and_none_twice(spark, tried):
     assert len(set(tried)) == len(tried) < 10 * len(rows)
 
 
+@pytest.mark.parametrize("hubs", [1, 3, 200])
+def test_batches_stay_small_whatever_shape_their_pairs_have(spark, monkeypatch, hubs):
+    n_pairs, per_batch, weight = 40_000, 100, 50
+    monkeypatch.setattr(joining, "BATCH_SHINGLES", per_batch * weight)
+    ends = f"id % {hubs} AS left_id", f"{hubs} + id div {hubs} AS right_id"
+    pairs = spark.range(n_pairs).selectExpr(*ends, "7L AS shingle", f"{weight} AS weight")
+    batched = joining._in_batches(pairs, n_pairs * weight).toPandas()
+    assert len(batched) == len(batched.drop_duplicates(joining.PAIR)) == n_pairs
+    assert batched["batch"].value_counts().max() <= 8 * per_batch
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     rows = [(3, prose(1, 80)), (2, prose(1, 80) + " more"), (4, prose(1, 80).title()), (5, None)]
     docs = documents(spark, rows + odd_rows())
