@@ -12,7 +12,6 @@ from dataclasses import asdict, replace
 from datetime import date
 from itertools import islice
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from cardsignal.features.table import feature_table
 from cardsignal.functions.names import quoted
 from cardsignal.models.binning import apply_bins, find_edges
 from cardsignal.models.boosting import BoostedTrees, FoldModel
-from cardsignal.models.ensembles import trees_of, weighted_sum
+from cardsignal.models.ensembles import load_trees, save_trees
 from cardsignal.operators.lookup import Lookup
 from cardsignal.operators.predictions import SPLITS, split_of
 from cardsignal.plans.recipes import Recipe
@@ -87,7 +86,7 @@ def train_and_save(
         means = category_means(tables.read_table(spark, workspace.data_dir, log), settings)
         means.table.write.parquet(f"{model_dir}/category_means/{prefix}")
     for stage, (trees, folds) in fitted.items():
-        weighted_sum(trees).save(f"{model_dir}/{stage}/trees")
+        save_trees(spark, trees, f"{model_dir}/{stage}/trees")
         folds.write.parquet(f"{model_dir}/{stage}/folds")
 
     holidays = {name: day.isoformat() for name, day in settings.holidays.items()}
@@ -160,7 +159,7 @@ def _saved_features(
 def _apply_stage(features: DataFrame, model_dir: str, manifest: dict, stage: str) -> DataFrame:
     """Add a stage's ``fold``, ``model_predictions`` and ``prediction`` to a feature table."""
     spark, saved = features.sparkSession, manifest["stages"][stage]
-    trees = iter(trees_of(GBTRegressionModel.load(f"{model_dir}/{stage}/trees")))
+    trees = iter(load_trees(spark, f"{model_dir}/{stage}/trees"))
     models = [FoldModel(list(islice(trees, one["trees"])), one["start"]) for one in saved["folds"]]
 
     folds = spark.read.parquet(files.literal(f"{model_dir}/{stage}/folds"))

@@ -104,7 +104,8 @@ def test_other_cards_or_settings_never_continue_a_save(spark, training, tmp_path
     assert [one.fit_folds(cards, saves)[1].reused for one, cards in attempts] == [0, 0, 0, 1]
 
 
-def test_a_stopped_trial_and_a_stopped_sweep_keep_their_trees(spark, workspace, grown):
+def test_a_stopped_trial_and_a_stopped_sweep_keep_their_trees(spark, workspace, tmp_path, grown):
+    workspace = replace(workspace, output_dir=str(tmp_path))
     budget = replace(QUICK, boosting={"max_iterations": 2, "max_depth": 1}, save_every=1)
     schema = "metric string, threshold int, kept array<string>"
     lists = small_table(spark, [("gain", 0, ["quarter"])], schema)
