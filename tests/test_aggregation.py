@@ -140,3 +140,15 @@ def test_joining_around_hot_keys_equals_a_left_join(spark, skewed):
     table = small_table(spark, [(key, -key) for key in range(0, 60, 2)], "key int, found int")
     joined = join_around_hot_keys(skewed, table, ["key"], hot_keys=5)
     assert as_tuples(joined) == as_tuples(skewed.join(table, "key", "left"))
+
+
+def test_a_long_log_in_few_partitions_is_shuffled_narrow(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr(profiles, "SCATTERED_ROWS", 10)
+    raw = read_table(spark, awkward_dir, "hist_transactions")
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(aggregate, "TASK_ROWS", raw.count() // tasks + 1)
+    profile = profiles.card_profile(raw, profiles.HISTORY)
+    profile.explain()
+    (shuffle,) = [line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line]
+    assert f", {tasks}), REPARTITION_BY_NUM" in shuffle
+    assert_matches_sql(profile, HISTORY_PROFILE_SQL, awkward_dir)
