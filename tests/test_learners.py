@@ -337,3 +337,17 @@ def test_fewer_than_two_folds_predict_nothing(cards, folds, size):
     some = cards.withColumn("fold", F.expr(f"if(fold <= {folds}, fold, NULL)"))
     predicted = cross_val_predict(GroupMean(["empty"]), some)
     assert [row.prediction for row in predicted.collect()] == [None] * size
+
+
+def test_the_driver_gets_one_network_per_fold_however_many_shards(cards, monkeypatch):
+    learner, received = network.DenseNetwork(max_iterations=1), []
+    training = TrainingSet.deal(learner.encode(cards, NAMES), NAMES, folds=3, shards=6)
+    to_arrow = type(cards).toArrow
+
+    def counted(rows):
+        received.append(to_arrow(rows))
+        return received[-1]
+
+    monkeypatch.setattr(type(cards), "toArrow", counted)
+    learner.cross_validate(training)
+    assert [len(table) for table in received if "totals" in table.column_names] == [3, 3]
