@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cardsignal.features import profiles
-from cardsignal.operators import aggregate, lookup
+from cardsignal.operators import aggregate, lookup, sorted_groups
 from cardsignal.operators.aggregate import (
     add_group_statistics,
     aggregate_by_spec,
@@ -152,3 +153,32 @@ def test_a_long_log_in_few_partitions_is_shuffled_narrow(spark, awkward_dir, mon
     (shuffle,) = [line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line]
     assert f", {tasks}), REPARTITION_BY_NUM" in shuffle
     assert_matches_sql(profile, HISTORY_PROFILE_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("batch_rows", [2, 10_000])
+def test_scattered_keys_are_rolled_up_in_batches(spark, monkeypatch, configure, capsys, batch_rows):
+    monkeypatch.setattr(sorted_groups, "CHUNK_ROWS", 5)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    extremes = {
+        "infinite": [-math.inf, 1.0, 2.0],
+        "undefined": [1.0, math.nan, 1.0],
+        "all undefined": [math.nan] * 3,
+        "far": [1e6, 1e6 + 1, 1e6 + 5],
+    }
+    values = [(key, value) for key, own in (GROUPS | extremes).items() for value in own]
+    rows = small_table(spark, values, "key string, x double")
+
+    def derive(some):
+        return some.selectExpr("*", "try_cast(x AS int) AS `a.b`", "string(x) AS text")
+
+    names = ["size", "count", "sum", "mean", "min", "max", "var", "skew", "mode"]
+    spec = {"x": names, "a.b": [*names, "nunique"], "text": ["count", "nunique"]}
+    found = aggregate_scattered(rows, "key", take_overview(rows, "key").busy_keys, derive, spec)
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    expected = aggregate_by_spec(derive(rows), ["key"], spec)
+    assert found.dtypes == expected.dtypes
+    for ours, theirs in zip(as_tuples(found), as_tuples(expected), strict=True):
+        assert ours[0] == theirs[0]
+        for value, wanted in zip(ours[1:], theirs[1:], strict=True):
+            assert value == (wanted and pytest.approx(wanted, rel=1e-9, nan_ok=True))
