@@ -85,3 +85,26 @@ def test_deep_trees_equal_mllibs_and_send_only_filled_bins(cards):
     levels = {1: histograms.Level(root, {0: np.arange(len(NAMES))})}
     (sent,) = histograms.count_partition(bundles, levels, Limits(len(NAMES), 16, 1, 0.0))
     assert len(sent["totals"][0].as_py()) == len(NAMES) * 3 * 8
+
+
+@pytest.fixture
+def levels(monkeypatch):
+    """Every level that is asked for from now on."""
+    seen = []
+
+    def recorded(*fields):
+        seen.append(histograms.Level(*fields))
+        return seen[-1]
+
+    monkeypatch.setattr(ensembles, "Level", recorded)
+    return seen
+
+
+@pytest.mark.parametrize("least_weight, room", [(None, 1_000), (40.0, 3)])
+def test_larger_children_follow_by_subtraction(cards, levels, monkeypatch, least_weight, room):
+    monkeypatch.setattr(ensembles, "KEPT_CARDS_PER_BIN", 1)
+    monkeypatch.setattr(ensembles, "KEPT_BYTES", room * len(NAMES) * 16 * 32)
+    assert_grows_as_mllib_does(cards, 6, 0.5665, least_weight)
+    assert max(len(level.kept) for level in levels) <= room
+    spared = [level.nodes["totals"][list(level.siblings.values()), 0].sum() for level in levels]
+    assert spared[1] >= 3_000 and spared[2] >= 1_500
