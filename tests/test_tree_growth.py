@@ -108,3 +108,21 @@ def test_larger_children_follow_by_subtraction(cards, levels, monkeypatch, least
     assert max(len(level.kept) for level in levels) <= room
     spared = [level.nodes["totals"][list(level.siblings.values()), 0].sum() for level in levels]
     assert spared[1] >= 3_000 and spared[2] >= 1_500
+
+
+def test_a_node_with_few_cards_sends_less_than_its_histogram(cards, monkeypatch):
+    packed = ensembles.with_packed_inputs(cards).selectExpr("inputs", "label AS step_1").limit(12)
+    bundles = list(histograms.bundle_partition(packed.toArrow().to_batches()))
+    leaf = -1, -1, -1, 0, -1, 0, [1, 1, 0, 0]
+    nodes = np.array([(0, 1, 2, 15, *leaf[4:]), leaf, leaf], histograms.NODE)
+    asked = {1: histograms.Level(nodes, {1: np.arange(len(NAMES))})}, Limits(len(NAMES), 16, 1, 0.0)
+
+    def size_and_split():
+        (sent,) = histograms.count_partition(bundles, *asked)
+        (split,) = histograms.split_partition([sent], *asked, {})
+        return sent.nbytes, split.to_pylist()
+
+    listed = size_and_split()
+    monkeypatch.setattr(histograms, "LISTED_PER_BIN", 0)
+    counted = size_and_split()
+    assert 2 * listed[0] < counted[0] and listed[1] == counted[1]
