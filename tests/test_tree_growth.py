@@ -8,6 +8,7 @@ from cardsignal.models import ensembles, histograms
 from cardsignal.models.boosting import BoostedTrees
 from cardsignal.models.ensembles import Tree, TreeGrower
 from cardsignal.models.histograms import Limits
+from cardsignal.models.running_scores import even_parts
 from cardsignal.models.validation import TrainingSet
 from cardsignal.sources.scratch import checkpoint
 
@@ -126,3 +127,8 @@ def test_a_node_with_few_cards_sends_less_than_its_histogram(cards, monkeypatch)
     monkeypatch.setattr(histograms, "LISTED_PER_BIN", 0)
     counted = size_and_split()
     assert 2 * listed[0] < counted[0] and listed[1] == counted[1]
+
+
+@pytest.mark.parametrize("fewest, cores, parts", [(2, 8, 2), (3, 8, 4), (15, 12, 24), (2, 97, 2)])
+def test_the_parts_of_a_pass_leave_no_core_idle(fewest, cores, parts):
+    assert even_parts(fewest, cores) == parts
