@@ -132,3 +132,10 @@ def test_a_node_with_few_cards_sends_less_than_its_histogram(cards, monkeypatch)
 @pytest.mark.parametrize("fewest, cores, parts", [(2, 8, 2), (3, 8, 4), (15, 12, 24), (2, 97, 2)])
 def test_the_parts_of_a_pass_leave_no_core_idle(fewest, cores, parts):
     assert even_parts(fewest, cores) == parts
+
+
+def test_a_round_holds_its_steps_and_weights_only_once(cards, monkeypatch):
+    training, persist, held = TrainingSet.deal(cards, NAMES, 2), type(cards).persist, []
+    monkeypatch.setattr(type(cards), "persist", lambda rows: held.append(rows) or persist(rows))
+    BoostedTrees("quartic", max_iterations=1, max_depth=1).fit_folds(training)
+    assert [rows.columns for rows in held[1:]] == [["cards"]]
