@@ -124,3 +124,19 @@ def test_a_slice_may_end_between_repeated_rows(spark, monkeypatch, fan_in):
     values = [(1, None), (2, "b"), (2, "b"), (None, "a"), (3, "a")]
     rows = small_table(spark, values, "n int, t string")
     assert as_tuples(summaries.first_rows(rows, 3, "t")) == [(None, "a"), (2, "b"), (3, "a")]
+
+
+@pytest.mark.parametrize("top, other, ranks", [(0.25, 0.75, [225]), (0.375, 0.625, [188, 2])])
+def test_the_last_row_drawn_is_sought_from_the_near_end(gradients, monkeypatch, top, other, ranks):
+    rates, sought = sampling.GradientRates(top, other), []
+
+    def recorded(rows, value, tie, rank, size):
+        sought.append(rank)
+        return ranking.row_at(rows, value, tie, rank, size)
+
+    monkeypatch.setattr(sampling, "row_at", recorded)
+    weight = sampling.gradient_weight(gradients, "card_id", 300, rates, seed=5)
+    assert sought == ranks
+    ranked = sampling.sample_by_gradient(gradients, "card_id", rates=rates, seed=5)
+    expected = as_tuples(ranked.select("card_id", "weight"))
+    assert as_tuples(gradients.select("card_id", weight)) == expected
