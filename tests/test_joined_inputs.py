@@ -3,8 +3,9 @@
 import pytest
 
 from cardsignal.models.boosting import BoostedTrees
-from cardsignal.plans import experiments
+from cardsignal.plans import experiments, training
 from cardsignal.plans.recipes import QUICK
+from cardsignal.queries.features import stored_outlier_scores
 
 
 @pytest.fixture
@@ -28,3 +29,9 @@ def test_modes_are_joined_before_encoding(workspace, plan_to_encode):
     recipe = QUICK.recipe("trees").with_settings(seed=7)
     plan = plan_to_encode(experiments.run_experiments, workspace, recipe, names=["modes"])
     assert "FileScan" in plan and "Join" not in plan
+
+
+def test_first_stage_scores_are_joined_before_encoding(spark, workspace, plan_to_encode):
+    scores = stored_outlier_scores(spark, workspace.data_dir)
+    plan = plan_to_encode(training.prepare_training, workspace, QUICK.recipe("trees"), (), scores)
+    assert "FileScan" in plan and "Join" not in plan
