@@ -8,6 +8,7 @@ A model folder holds all that scoring takes from training:
 """
 
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import asdict, replace
 from datetime import date
 from itertools import islice
@@ -19,10 +20,10 @@ from cardsignal.features.cards import card_encodings, card_features, with_levels
 from cardsignal.features.profiles import ProfileSpec, card_profile, category_means
 from cardsignal.features.settings import FeatureSettings
 from cardsignal.features.table import feature_table
-from cardsignal.functions.names import quoted
-from cardsignal.models.binning import apply_bins, find_edges
+from cardsignal.models.binning import apply_bins, bin_numbers, find_edges
 from cardsignal.models.boosting import BoostedTrees, FoldModel
 from cardsignal.models.ensembles import load_trees, save_trees
+from cardsignal.models.validation import input_array
 from cardsignal.operators.lookup import Lookup
 from cardsignal.operators.predictions import SPLITS, split_of
 from cardsignal.plans.recipes import Recipe
@@ -38,7 +39,7 @@ from cardsignal.plans.workspace import Workspace
 from cardsignal.session import side_by_side
 from cardsignal.sources import files, tables
 from cardsignal.sources.runs import write_predictions
-from cardsignal.sources.scratch import checkpoint
+from cardsignal.sources.scratch import checkpoint, temporary_table
 
 CLASSIFIER, REGRESSION = "outliers", "two_stage"
 _MANIFEST = "model.json"
@@ -66,8 +67,9 @@ def train_and_save(
     runs, stages, fitted, earlier = {}, {}, {}, None
     for stage, recipe in ((CLASSIFIER, classifier), (REGRESSION, regression)):
         chosen, names = choose_inputs(features, recipe, dropped, earlier)
-        edges = find_edges(chosen, names, recipe.learner.max_bins)
-        training = deal_for(recipe, apply_bins(chosen, names, edges), names)
+        with nullcontext(chosen) if earlier is None else temporary_table(chosen) as joined:
+            edges = find_edges(joined, names, recipe.learner.max_bins)
+            training = deal_for(recipe, apply_bins(joined, names, edges), names)
         models = recipe.learner.fit_folds(training, saves_for(workspace, stage, recipe))
         result = recipe.learner.validation_of(training, models)
         runs[stage] = publish_run(result, recipe, workspace.runs_dir, stage, names)
@@ -110,10 +112,11 @@ def score_cards(spark: SparkSession, data_dir: str, model_dir: str, output_dir:
         raise FileNotFoundError(f"{model_dir} holds no finished model")
     manifest = files.read_json(spark, f"{model_dir}/{_MANIFEST}")
     features = _saved_features(spark, data_dir, model_dir, manifest)
-    # Stored, the features are not derived again for every input that refers to them.
-    first = _apply_stage(checkpoint(features), model_dir, manifest, CLASSIFIER)
-    first = first.drop("fold", "model_predictions")
-    first = first.withColumnRenamed("prediction", FIRST_STAGE_INPUT)
+    first = _apply_stage(_binned(features, manifest), model_dir, manifest, CLASSIFIER)
+    edges = manifest["stages"][REGRESSION]["bin_ends"][FIRST_STAGE_INPUT]
+    first = first.drop("fold", "model_predictions").withColumn(FIRST_STAGE_INPUT, first.prediction)
+    first = apply_bins(first, ["prediction"], [edges])
+    first = first.withColumn(REGRESSION, F.concat(REGRESSION, "inputs")).drop("inputs")
     scored = checkpoint(
         _apply_stage(first, model_dir, manifest, REGRESSION).select(
             "card_id",
@@ -156,16 +159,24 @@ def _saved_features(
     return feature_table(encoded, history, recent, settings)
 
 
-def _apply_stage(features: DataFrame, model_dir: str, manifest: dict, stage: str) -> DataFrame:
-    """Add a stage's ``fold``, ``model_predictions`` and ``prediction`` to a feature table."""
-    spark, saved = features.sparkSession, manifest["stages"][stage]
+def _binned(features: DataFrame, manifest: dict) -> DataFrame:
+    """Each card's bin numbers, in a column per stage. They take a byte or two per input.
+
+    The regression still lacks its last input, which is the classifier's prediction.
+    """
+    for stage, saved in manifest["stages"].items():
+        edges = {name: own for name, own in saved["bin_ends"].items() if name != FIRST_STAGE_INPUT}
+        gathered = features.withColumn("inputs", input_array(list(edges)))
+        features = gathered.withColumn(stage, bin_numbers(list(edges.values()), 1, missing=0))
+    return features.select("card_id", *manifest["stages"])
+
+
+def _apply_stage(cards: DataFrame, model_dir: str, manifest: dict, stage: str) -> DataFrame:
+    """Replace a stage's bin numbers with its ``fold``, ``model_predictions`` and ``prediction``."""
+    spark, saved = cards.sparkSession, manifest["stages"][stage]
     trees = iter(load_trees(spark, f"{model_dir}/{stage}/trees"))
     models = [FoldModel(list(islice(trees, one["trees"])), one["start"]) for one in saved["folds"]]
 
     folds = spark.read.parquet(files.literal(f"{model_dir}/{stage}/folds"))
-    names = list(saved["bin_ends"])
-    cards = features.join(folds, "card_id", "left")
-    inputs = cards.select(F.struct("*").alias("card"), "fold", *map(quoted, names))
-    binned = apply_bins(inputs, names, list(saved["bin_ends"].values()))
-    predicted = BoostedTrees(saved["objective"]).predict(binned, models)
-    return predicted.select("card.*", "model_predictions", "prediction")
+    binned = cards.withColumnRenamed(stage, "inputs").join(folds, "card_id", "left")
+    return BoostedTrees(saved["objective"]).predict(binned, models)

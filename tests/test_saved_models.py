@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardsignal.plans import saved_models
 from cardsignal.plans.recipes import QUICK
 from cardsignal.plans.saved_models import CLASSIFIER, REGRESSION, score_cards, train_and_save
 from cardsignal.queries.features import stored_drop_list
@@ -75,3 +76,10 @@ def test_an_unfinished_save_and_an_incomplete_input_are_refused(
     folder = copy_tables(workspace, tmp_path, test_cards=lambda cards: cards.drop("feature_2"))
     with pytest.raises(ValueError, match="feature_2 should be int but is missing"):
         score_cards(spark, folder, model_dir, f"{tmp_path}/out")
+
+
+def test_scoring_stores_only_its_result(spark, data_dir, trained, model_dir, tmp_path, monkeypatch):
+    stored, store = [], saved_models.checkpoint
+    monkeypatch.setattr(saved_models, "checkpoint", lambda rows: stored.append(rows) or store(rows))
+    scored = score_cards(spark, data_dir, model_dir, str(tmp_path))
+    assert [rows.columns for rows in stored] == [scored.columns]
