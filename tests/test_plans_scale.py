@@ -62,3 +62,7 @@ def test_filters_reach_the_scan(plan_of):
 
 def test_purchases_get_their_group_statistics_without_a_shuffle(plan_of):
     assert "hashpartitioning" not in plan_of(purchases.group_stat_columns)
+
+
+def test_a_purchases_age_needs_no_interval_arithmetic(plan_of):
+    assert "make_dt_interval" not in plan_of(purchases.amount_time_terms)
