@@ -10,6 +10,7 @@ from cardsignal.models.ensembles import Tree, TreeGrower
 from cardsignal.models.histograms import Limits
 from cardsignal.models.running_scores import even_parts
 from cardsignal.models.validation import TrainingSet
+from cardsignal.session import BATCH_BYTES
 from cardsignal.sources.scratch import checkpoint
 
 NAMES = ["wave", "mirrored", "gaps", "rare", "constant", "noise", "flag"]
@@ -139,3 +140,17 @@ def test_a_round_holds_its_steps_and_weights_only_once(cards, monkeypatch):
     monkeypatch.setattr(type(cards), "persist", lambda rows: held.append(rows) or persist(rows))
     BoostedTrees("quartic", max_iterations=1, max_depth=1).fit_folds(training)
     assert [rows.columns for rows in held[1:]] == [["cards"]]
+
+
+def test_bundles_reach_a_task_a_few_at_a_time(spark, monkeypatch):
+    rows = spark.range(0, 300_000, 1, 1).selectExpr("array(tinyint(id % 4)) inputs", "1D step_1")
+    received, count = spark.sparkContext.accumulator(0), histograms.count_partition
+
+    def counted(batches, **options):
+        batches = list(batches)
+        received.add(len(batches))
+        return count(batches, **options)
+
+    monkeypatch.setattr(histograms, "count_partition", counted)
+    TreeGrower(Limits(1, 4, 1, 0.0), 0).grow_together(ensembles.with_packed_inputs(rows), {1: 0})
+    assert received.value >= 3 and spark.conf.get(BATCH_BYTES, None) is None
