@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from cardsignal.models.binning import bin_numbers
+from cardsignal.models.binning import bin_inputs, bin_numbers
 from cardsignal.session import small_table
 
 
@@ -22,3 +22,15 @@ def test_whole_batches_are_binned_at_once(spark, capsys, size, missing, kind):
     ]
     binned.explain()
     assert "ArrowEvalPython" in capsys.readouterr().out
+
+
+def test_columns_are_binned_without_gathering_them_first(spark, capsys):
+    values = [None, math.nan, -1.0, 2.0, 3.0, math.inf]
+    rows = [(number, value, 0.0) for number, value in enumerate(values)]
+    cards = small_table(spark, rows, "id int, x double, label double").repartition(2)
+    binned = bin_inputs(cards.selectExpr("*", "x AS twin", "id AS whole"), ["x", "twin", "whole"])
+    assert [row.inputs for row in sorted(binned.collect())] == [
+        [number, number, 2 * place] for place, number in enumerate([0, 0, 2, 4, 6, 8], start=1)
+    ]
+    binned.explain()
+    assert "array(" not in capsys.readouterr().out
